@@ -1,0 +1,34 @@
+"""The tables of the lake, and the spelling of their columns.
+
+Bronze, silver and gold store column names as slugs with hyphens (``codigo-fabricante``). Code and
+the warehouse spell them with underscores, which need no quoting.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from gearlake.operators.headers import hyphen_headers, underscore_headers
+from gearlake.sources.lake import Table, Version
+
+BRONZE_ALIAS = "bronze/alias"
+BRONZE_PRODUCTS = "bronze/products"
+BRONZE_VEHICLES = "bronze/vehicles"
+SILVER_ALIAS = "silver/alias"
+SILVER_PRODUCTS = "silver/products"
+SILVER_VEHICLES = "silver/vehicles"
+GOLD = "gold/catalog"
+WAREHOUSE = "warehouse/catalog"
+
+
+def load(table: Table, version: Version | None = None) -> DataFrame:
+    """A layer table's rows, with underscores in the column names."""
+    return underscore_headers(table.read(version))
+
+
+def store(
+    table: Table, rows: DataFrame, note: dict | Callable[[DataFrame], dict] | None = None
+) -> Table:
+    """Replace a layer table by ``rows``, with hyphens in the column names."""
+    table.write(hyphen_headers(rows), note)
+    return table

@@ -1,0 +1,64 @@
+"""Streams over folders of Parquet files, and replaying stored history through a streaming job."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gearlake.sources.lake import Lake
+from gearlake.sources.tables import SCHEMAS, read_table
+from gearlake.streaming.sink import StreamJob
+
+# The column that tells when a row of each input table arrived.
+ARRIVAL = {
+    "alias_files": "landed_at",
+    "api_responses": "fetched_at",
+    "code_aliases": "dt_insert",
+    "product_attributes": "dt_insert",
+    "product_workbooks": "landed_at",
+    "vehicle_feed": "received_at",
+}
+
+# A backlog is worked off in batches of about this size.
+BATCH_BYTES = 256 * 2**30
+
+
+def watch(spark: SparkSession, folder: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The Parquet files that appear in ``folder``, as a stream with the schema of table ``name``."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(folder)
+
+
+def by_arrival(rows: DataFrame, arrival: str, periods: int) -> list[DataFrame]:
+    """All of ``rows``, cut into equally long periods of arrival."""
+    first, last = rows.select(F.unix_micros(F.min(arrival)), F.unix_micros(F.max(arrival))).first()
+    if first is None:
+        return [rows] * periods
+    span = last + 1 - first
+    cuts = [F.timestamp_micros(F.lit(first + span * n // periods)) for n in range(periods + 1)]
+    time = F.col(arrival)
+    return [rows.where((time >= start) & (time < end)) for start, end in zip(cuts, cuts[1:])]
+
+
+def replay(
+    spark: SparkSession,
+    data_dir: str,
+    names: Sequence[str],
+    define: Callable[..., StreamJob],
+    periods: int = 2,
+) -> DataFrame:
+    """Feed stored tables to the job ``define(lake, *streams)`` as they once arrived.
+
+    The stream stops after each period and resumes from its checkpoint for the next. Returns the
+    job's table at the end.
+    """
+    lake = Lake.scratch(spark)
+    inboxes = [f"{lake.root}/inbox/{name}" for name in names]
+    tables = [by_arrival(read_table(spark, data_dir, name), ARRIVAL[name], periods) for name in names]
+    job = None
+    for arrivals in zip(*tables):
+        for rows, inbox in zip(arrivals, inboxes):
+            rows.write.mode("append").parquet(inbox)
+        job = job or define(lake, *[watch(spark, *source) for source in zip(inboxes, names)])
+        job.catch_up()
+    return job.result.read()

@@ -1,0 +1,114 @@
+"""The table that a stream keeps current, exactly once."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from gearlake.operators.headers import hyphen_headers
+from gearlake.plans.layers import load
+from gearlake.sources.lake import Lake, Table, Version
+
+# A part of a table below this size is always rewritten together with the next batch.
+SMALL_PART_BYTES = 256 * 2**20
+
+
+class RollingTable:
+    """A lake table that takes in one micro-batch after another.
+
+    ``combine`` reduces rows to one per key, and must give the same result however they are batched
+    or ordered; without it, rows are appended. The table is thus the stream's whole state: no
+    watermark is needed and no row is ever too late.
+
+    Rewriting a large table for each batch would cost far more than the batch. So a batch is merged
+    only into the newest parts, and an older part is rewritten once the newer ones have outgrown it.
+    That leaves a logarithmic number of parts, which :meth:`read` combines.
+    """
+
+    def __init__(
+        self,
+        table: Table,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        small_part_bytes: int = SMALL_PART_BYTES,
+    ):
+        self.table = table
+        self.combine = combine
+        self.small_part_bytes = small_part_bytes
+
+    def exists(self) -> bool:
+        """Whether any batch has been taken in."""
+        return self.table.latest() is not None
+
+    def read(self) -> DataFrame:
+        """The table's current rows."""
+        version = self.table.latest()
+        rows = load(self.table, version)
+        return rows if len(version.folders) == 1 else self.combine(rows)
+
+    def take(self, rows: DataFrame, batch: str) -> None:
+        """Merge in a batch. Its name commits with the rows, so a replayed batch is skipped."""
+        version = self.table.latest()
+        if version and version.note.get("batch") == batch:
+            return
+        keep = self._settled(version) if version else []
+        if version and keep != version.folders:
+            newer = Version(version.number, version.folders[len(keep) :], version.schema, {})
+            rows = load(self.table, newer).unionByName(rows)
+        self.table.write(hyphen_headers(self.combine(rows)), {"batch": batch}, keep=keep)
+
+    def compact(self) -> None:
+        """Merge all parts into one, which also brings the table's SQL name up to date."""
+        version = self.table.latest()
+        if version and len(version.folders) > 1:
+            self.table.write(hyphen_headers(self.read()), version.note)
+
+    def _settled(self, version: Version) -> list[str]:
+        """The oldest parts, as far as each is large and larger than all later ones together."""
+        sizes = [self.table.size(folder) for folder in version.folders]
+        for place, size in enumerate(sizes):
+            if size <= max(self.small_part_bytes, sum(sizes[place + 1 :])):
+                return version.folders[:place]
+        return version.folders
+
+
+@dataclass(frozen=True)
+class StreamJob:
+    """A stream that is ready to start, and the table that it keeps.
+
+    Use ``writer.trigger(...).start()`` to run it for good, or :meth:`catch_up` on a schedule.
+    """
+
+    writer: DataStreamWriter
+    result: RollingTable
+
+    def catch_up(self) -> None:
+        """Resume from the checkpoint, process what has arrived since, and stop."""
+        self.writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def stream_job(
+    lake: Lake,
+    stream: DataFrame,
+    result: RollingTable,
+    handle: Callable[[DataFrame, str], None] | None = None,
+) -> StreamJob:
+    """Send each batch and its name to ``handle``, by default straight into ``result``.
+
+    The name includes the id of the checkpoint's query, so that a stream started afresh is not
+    mistaken for a replay.
+    """
+
+    def on_batch(rows: DataFrame, batch_id: int) -> None:
+        query_id = lake.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        (handle or result.take)(rows, f"{query_id}/{batch_id}")
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
+    return StreamJob(writer.option("checkpointLocation", f"{result.table.path}/stream"), result)
+
+
+def per_key(key: Sequence[str], **aggregates: str) -> Callable[[DataFrame], DataFrame]:
+    """A ``combine`` that reduces each named column by ``min``, ``max`` or ``sum``."""
+    columns = [F.expr(f"{how}({name}) AS {name}") for name, how in aggregates.items()]
+    return lambda rows: rows.groupBy(*key).agg(*columns)
