@@ -10,7 +10,7 @@ from gearlake.columns import CODE
 from gearlake.operators.graph import nearest_sources, with_roots
 from gearlake.operators.joins import lookup_join
 from gearlake.plans.links import alias_pairs, fits
-from gearlake.session import checkpoint
+from gearlake.session import materialize
 from gearlake.sources.tables import read_catalog, read_table
 
 
@@ -21,7 +21,7 @@ def families(aliases: DataFrame) -> DataFrame:
     """
     pairs = alias_pairs(aliases)
     lowest = pairs.groupBy("codigo").agg(F.min(CODE).alias("other"))
-    edges = checkpoint(lookup_join(pairs, lowest, ["codigo"]).selectExpr(f"{CODE} AS node", "other"))
+    edges = materialize(lookup_join(pairs, lowest, ["codigo"]).selectExpr(f"{CODE} AS node", "other"))
     codes = edges.groupBy("node").agg(F.expr("count_if(node = other)").alias("aliases"))
     members = with_roots(codes, edges)
     sizes = members.groupBy("root").agg(
@@ -32,23 +32,34 @@ def families(aliases: DataFrame) -> DataFrame:
     )
 
 
-def nearest_fitted(attributes: DataFrame, aliases: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """For each seller code, the nearest code that has vehicles and the ``hops`` to it.
+def _bridges(pairs: DataFrame) -> DataFrame:
+    """Edges for the aliases that lead from a code without vehicles to another code.
 
-    Only aliases that bridge from a code without vehicles to another code enter the search. They are
-    nodes themselves, so a hop is two edges; a prefix keeps their names apart from the codes'.
+    A hop has length 2. An alias with two codes is one such edge. An alias with more is a node of
+    its own, half a hop from each, so that its codes are never paired.
     """
+    bridges = pairs.groupBy("codigo").agg(
+        F.count("*").alias("codes"), F.min("node").alias("lowest"), F.every("fitted").alias("idle")
+    )
+    return lookup_join(pairs, bridges.where("codes > 1 AND NOT idle"), ["codigo"]).selectExpr(
+        "node",
+        "if(codes = 2, lowest, 'a' || codigo) AS other",
+        "if(codes = 2, 2, 1) AS length",
+        "fitted",
+    )
+
+
+def nearest_fitted(attributes: DataFrame, aliases: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """For each seller code, the nearest code that has vehicles and the ``hops`` to it."""
     fitted = fits(vehicles).withColumn("fitted", F.lit(True))
-    pairs = checkpoint(
+    # An alias may have the same text as a code, so node names start with "a" or "c".
+    pairs = materialize(
         lookup_join(alias_pairs(aliases), fitted, [CODE], "left").selectExpr(
             "codigo", f"'c' || {CODE} AS node", "fitted IS NOT NULL AS fitted"
         )
     )
-    bridges = pairs.groupBy("codigo").agg(F.expr("count(*) > 1 AND NOT every(fitted) AS bridge"))
-    graph = checkpoint(lookup_join(pairs, bridges.where("bridge"), ["codigo"]))
-    nearest = nearest_sources(
-        graph.selectExpr("node", "'a' || codigo AS other"), graph.where("fitted").select("node")
-    )
+    edges = materialize(_bridges(pairs))
+    nearest = nearest_sources(edges, edges.where("fitted").select("node"))
     way = "if(fitted, struct(0L AS distance, node AS source), struct(distance, source))"
     found = (
         lookup_join(pairs, nearest, ["node"], "left")

@@ -9,7 +9,7 @@ from gearlake.operators.ranking import top_k
 from gearlake.operators.reshape import missing_combinations
 from gearlake.plans.links import fits, listings, product_links, seller_reach, sold_codes
 from gearlake.plans.questions import codes_per
-from gearlake.session import checkpoint, checkpoint_all
+from gearlake.session import materialize, materialize_all
 from gearlake.sources.tables import read_catalog, read_products, read_table
 
 
@@ -18,7 +18,7 @@ def hierarchy_counts(attributes: DataFrame, aliases: DataFrame, vehicles: DataFr
     node = ["level", *VEHICLE_YEAR]
     level = "elt(1 + bit_count(grouping_id()), 'ano', 'modelo', 'marca', 'all') AS level"
     levels = [[CODE, *VEHICLE_YEAR[:depth]] for depth in range(4)]
-    links, nodes = checkpoint_all(
+    links, nodes = materialize_all(
         product_links(attributes, aliases),
         listings(vehicles, *VEHICLE_YEAR).groupingSets(levels, *levels[-1]).agg(F.expr(level)),
     )
@@ -40,11 +40,11 @@ def uncovered_categories(
     attributes: DataFrame, aliases: DataFrame, vehicles: DataFrame
 ) -> DataFrame:
     """Each vehicle with each category that sells nothing for it."""
-    known, sold = checkpoint_all(
+    known, sold = materialize_all(
         vehicles.dropna(subset=VEHICLE).select(CODE, *VEHICLE).distinct(),
         sold_codes(attributes, aliases, "categoria").dropna(),
     )
-    covered = checkpoint(known.join(sold, CODE, "left").select(*VEHICLE, "categoria").distinct())
+    covered = materialize(known.join(sold, CODE, "left").select(*VEHICLE, "categoria").distinct())
     counts = covered.groupBy(*VEHICLE).agg(F.count("categoria").alias("covered_categories"))
     categories = attributes.select("categoria").dropna().distinct()
     return missing_combinations(covered, counts.select(*VEHICLE), categories).join(counts, VEHICLE)
@@ -63,11 +63,11 @@ def best_vehicles_by_category(
 def maker_shares(attributes: DataFrame, aliases: DataFrame, vehicles: DataFrame) -> DataFrame:
     """The vehicles that each maker reaches in a category: how many, how many alone, what share."""
     maker = ["categoria", "fabricante"]
-    sold, fitted = checkpoint_all(
+    sold, fitted = materialize_all(
         sold_codes(attributes.dropna(subset=["fabricante"]), aliases, *maker),
         fits(vehicles, *VEHICLE),
     )
-    reach = checkpoint(fanout_join(sold, fitted, [CODE]).select(*maker, *VEHICLE).distinct())
+    reach = materialize(fanout_join(sold, fitted, [CODE]).select(*maker, *VEHICLE).distinct())
     sources = reach.groupBy("categoria", *VEHICLE).agg(F.count("*").alias("makers"))
     counts = (
         null_safe_join(reach, sources, ["categoria", *VEHICLE])
@@ -82,7 +82,7 @@ def maker_shares(attributes: DataFrame, aliases: DataFrame, vehicles: DataFrame)
 def make_trends(attributes: DataFrame, aliases: DataFrame, feed: DataFrame) -> DataFrame:
     """Sold codes per pull and make, 0 where there are none, with the change since the last pull."""
     sold = sold_codes(attributes, aliases).withColumn("sold", F.lit(True))
-    counts = checkpoint(
+    counts = materialize(
         feed.select(LOAD_TIME, "marca", CODE)
         .distinct()
         .join(sold, CODE, "left")

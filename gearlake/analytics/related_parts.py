@@ -8,7 +8,7 @@ from gearlake.functions.text import words
 from gearlake.operators.joins import fanout_join, lookup_join
 from gearlake.operators.similarity import near_matches, set_fingerprints, similar_sets
 from gearlake.plans.links import fits, sold_codes
-from gearlake.session import checkpoint
+from gearlake.session import materialize
 from gearlake.sources.tables import read_catalog, read_table
 
 
@@ -20,7 +20,7 @@ def _fitment_sets(vehicles: DataFrame) -> DataFrame:
 def _equal_set_groups(attributes: DataFrame, aliases: DataFrame, members: DataFrame) -> DataFrame:
     """Each category's codes, with the lowest and highest of those that fit exactly the same."""
     sets = set_fingerprints(members).toDF(CODE, "fitments", "fingerprint")
-    codes = checkpoint(sold_codes(attributes, aliases, "categoria").dropna().join(sets, CODE))
+    codes = materialize(sold_codes(attributes, aliases, "categoria").dropna().join(sets, CODE))
     group = ["categoria", "fitments", "fingerprint"]
     groups = codes.groupBy(*group).agg(
         F.min(CODE).alias("group_code"),
@@ -45,8 +45,8 @@ def substitutes(
 
     Codes with equal sets stand in for each other, and only one of them takes part in the search.
     """
-    members = checkpoint(_fitment_sets(vehicles))
-    groups = checkpoint(_equal_set_groups(attributes, aliases, members))
+    members = materialize(_fitment_sets(vehicles))
+    groups = materialize(_equal_set_groups(attributes, aliases, members))
     equal = groups.where("group_size > 1").selectExpr(
         "categoria",
         CODE,
@@ -61,7 +61,7 @@ def substitutes(
 
 def similar_names(attributes: DataFrame, threshold: float) -> DataFrame:
     """All pairs of product names whose sets of words are ``threshold`` alike or more."""
-    names = checkpoint(
+    names = materialize(
         attributes.select("nome_sku")
         .dropna()
         .distinct()
@@ -69,7 +69,7 @@ def similar_names(attributes: DataFrame, threshold: float) -> DataFrame:
     ).where("size(tokens) > 0")
     sets = names.groupBy("tokens").count()
     respelled = sets.where("count > 1").selectExpr("tokens", "tokens", "1D")
-    pairs = checkpoint(similar_sets(sets.select("tokens"), threshold).union(respelled))
+    pairs = materialize(similar_sets(sets.select("tokens"), threshold).union(respelled))
     halves = pairs.join(names.toDF("one", "tokens"), "tokens")
     return (
         fanout_join(halves, names.toDF("two", "other"), ["other"])

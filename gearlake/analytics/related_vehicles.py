@@ -8,14 +8,14 @@ from gearlake.operators.graph import with_roots
 from gearlake.operators.joins import lookup_join
 from gearlake.operators.overlap import similarity_links, top_neighbours
 from gearlake.plans.links import fits
-from gearlake.session import checkpoint
+from gearlake.session import materialize
 from gearlake.sources.tables import read_table
 
 
 def vehicle_parts(vehicles: DataFrame) -> DataFrame:
     """The distinct pairs of a vehicle (``owner``) and a code (``item``), computed once."""
     pairs = fits(vehicles, *VEHICLE).select(F.struct(*VEHICLE), CODE)
-    return checkpoint(pairs.toDF("owner", "item"))
+    return materialize(pairs.toDF("owner", "item"))
 
 
 def closest_vehicles(vehicles: DataFrame, k: int) -> DataFrame:

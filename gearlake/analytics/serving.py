@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gearlake.columns import CODE, VEHICLE, VEHICLE_YEAR
 from gearlake.operators.joins import fanout_join
 from gearlake.plans.links import product_links
-from gearlake.session import checkpoint_all, scratch_path
+from gearlake.session import materialize_all, scratch_path
 from gearlake.sources.lake import Lake, Table
 from gearlake.sources.landing import read_json_lines
 from gearlake.sources.tables import read_catalog, read_table
@@ -40,7 +40,7 @@ def _sorted_union(lists: str) -> Column:
 
 def parts_by_vehicle(attributes: DataFrame, aliases: DataFrame, vehicles: DataFrame) -> DataFrame:
     """One row per make, model, year, category and seller code, with the trims that it fits."""
-    links, trims = checkpoint_all(
+    links, trims = materialize_all(
         product_links(attributes, aliases, "categoria"),
         vehicles.dropna(subset=[CODE, *VEHICLE_YEAR])
         .groupBy(CODE, *VEHICLE_YEAR)
@@ -71,7 +71,7 @@ def read_make(lookup: Table, make: str) -> DataFrame:
 
 def product_documents(attributes: DataFrame, aliases: DataFrame, vehicles: DataFrame) -> DataFrame:
     """One nested row per seller code, with its manufacturer codes and its vehicles' years."""
-    links, years = checkpoint_all(
+    links, years = materialize_all(
         product_links(attributes, aliases),
         vehicles.dropna(subset=[CODE, *VEHICLE])
         .groupBy(CODE, *VEHICLE)

@@ -12,6 +12,9 @@ _COMMA_BETWEEN_DIGITS = r"(?<=[0-9]),(?=[0-9])"
 _WORD = r"[a-z0-9]+"
 _NOT_ASCII = r"[^\x00-\x7f]"
 
+# Characters beyond Latin-1, and its three fractions.
+_RARE = r"[^\x00-\xbb\xbf-\xff]"
+
 # Above the first two planes, Unicode has no character that decomposes into ASCII.
 _DECOMPOSABLE = range(0x80, 0x20000)
 
@@ -26,27 +29,31 @@ def slug_name(name: str) -> str:
 
 
 @functools.cache
-def _spellings() -> tuple[str, str, str]:
-    """Characters that fold to one ASCII character, those characters, and the rest as JSON."""
-    folded = {char: _ascii(char) for char in map(chr, _DECOMPOSABLE)}
-    single = {char: text for char, text in folded.items() if len(text) == 1}
-    several = {char: text for char, text in folded.items() if len(text) > 1}
-    return "".join(single), "".join(single.values()), json.dumps(several, ensure_ascii=False)
+def _spellings() -> dict[str, str]:
+    """Every non-ASCII character that leaves something in ASCII, with what it leaves."""
+    return {char: text for char in map(chr, _DECOMPOSABLE) if (text := _ascii(char))}
+
+
+def _translate(text: Column | str, spellings: dict[str, str]) -> Column:
+    single = {char: plain for char, plain in spellings.items() if len(plain) == 1}
+    return F.translate(text, "".join(single), "".join(single.values()))
 
 
 def fold(text: Column | str) -> Column:
     """The NFKD form of ``text`` without non-ASCII characters, in lower case.
 
-    Spark has no Unicode normaliser, but the ASCII part of NFKD can be had character by character.
-    ``translate`` does that for accented letters. Only the rare text that is then still not ASCII
-    is walked through, for ligatures and the like. No row leaves the JVM.
+    Spark has no Unicode normaliser, but the ASCII part of NFKD can be had character by character,
+    so no row need leave the JVM. ``translate`` does that for Latin-1. Only text with rarer
+    characters is walked through, since ligatures and the like give several letters.
     """
-    accented, plain, several = _spellings()
-    spellings = F.from_json(F.lit(several), "map<string,string>")
-    simple = F.translate(text, accented, plain)
-    spelled = F.transform(F.split(simple, ""), lambda char: F.coalesce(spellings[char], char))
-    stripped = F.regexp_replace(F.array_join(spelled, ""), _NOT_ASCII, "")
-    return F.lower(F.when(simple.rlike(_NOT_ASCII), stripped).otherwise(simple))
+    spellings = _spellings()
+    latin = {char: plain for char, plain in spellings.items() if char <= "\xff"}
+    several = {char: plain for char, plain in spellings.items() if len(plain) > 1}
+    spelled_out = F.from_json(F.lit(json.dumps(several)), "map<string,string>")
+    chars = F.split(_translate(text, spellings), "")
+    walked = F.array_join(F.transform(chars, lambda char: F.coalesce(spelled_out[char], char)), "")
+    folded = F.when(F.rlike(text, F.lit(_RARE)), walked).otherwise(_translate(text, latin))
+    return F.lower(F.regexp_replace(folded, _NOT_ASCII, ""))
 
 
 def words(text: Column | str) -> Column:

@@ -19,7 +19,7 @@ from gearlake.operators.merge import keep_greatest
 from gearlake.operators.ranking import top_k
 from gearlake.plans.links import alias_pairs
 from gearlake.quality.vehicles import PLAUSIBLE_YEARS
-from gearlake.session import checkpoint, checkpoint_all, side_by_side
+from gearlake.session import materialize, materialize_all, side_by_side
 from gearlake.sources.lake import Lake
 from gearlake.sources.tables import read_catalog
 
@@ -85,7 +85,7 @@ def candidate_links(names: DataFrame, code_facts: DataFrame, k: int) -> DataFram
     clue = ["evidence", "clue"]
     codes, models = side_by_side(
         names.sparkSession,
-        lambda: checkpoint(_clues(code_facts, CODE)),
+        lambda: materialize(_clues(code_facts, CODE)),
         lambda: small_side(code_facts.select("model").distinct()),
     )
     rivals = codes.groupBy(*clue).agg(F.count("*").alias("rivals"))
@@ -111,7 +111,7 @@ def rank_codes(attributes: DataFrame, aliases: DataFrame, vehicles: DataFrame, k
     ``linked`` tells whether it has links already, ``held_out`` whether they were kept from
     training, and ``label`` whether the proposal is one of them.
     """
-    names, links, code_facts = checkpoint_all(
+    names, links, code_facts = materialize_all(
         attributes.dropna(subset=["codigo"])
         .groupBy("codigo", "nome_sku", "fabricante")
         .agg(F.min("row_id").alias("first_row")),
@@ -124,7 +124,7 @@ def rank_codes(attributes: DataFrame, aliases: DataFrame, vehicles: DataFrame, k
         .join(links.groupBy("codigo").count(), "codigo", "left")
         .select("codigo", F.isnotnull("count").alias("linked"), held_out().alias("held_out"))
     )
-    candidates = checkpoint(
+    candidates = materialize(
         candidate_links(names, code_facts, k)
         .join(links.withColumn("label", F.lit(1.0)), _LINK, "left")
         .join(sellers.selectExpr("codigo", "linked AND NOT held_out AS training"), "codigo")
@@ -146,7 +146,7 @@ def match_rates(ranked: DataFrame) -> DataFrame:
 
 def alias_match_model(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Propose manufacturer codes for the seller codes that have none, with the evidence."""
-    ranked = checkpoint(rank_codes(*read_catalog(spark, data_dir), k))
+    ranked = materialize(rank_codes(*read_catalog(spark, data_dir), k))
     report(Lake.scratch(spark), "alias_match_model", match_rates(ranked))
     proposals = ranked.where(f"NOT linked AND {CODE} IS NOT NULL")
     return proposals.select("codigo", "rank", CODE, "probability", "evidence", "rivals")

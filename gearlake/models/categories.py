@@ -13,7 +13,7 @@ from gearlake.columns import PRODUCT_KEY
 from gearlake.functions.text import words
 from gearlake.models.evaluation import held_out, report
 from gearlake.operators.joins import small_side
-from gearlake.session import checkpoint
+from gearlake.session import materialize
 from gearlake.sources.lake import Lake
 from gearlake.sources.tables import read_table
 
@@ -43,7 +43,7 @@ def _products_with_clues(attributes: DataFrame) -> DataFrame:
 
 def predict_categories(attributes: DataFrame) -> DataFrame:
     """Every product with its ``predicted`` category and the ``confidence`` in it."""
-    products = checkpoint(_products_with_clues(attributes))
+    products = materialize(_products_with_clues(attributes))
     clues = products.selectExpr(
         "first_row", "if(held_out, NULL, categoria) AS label", "explode(clues) AS clue"
     )
@@ -80,6 +80,6 @@ def category_accuracy(predictions: DataFrame) -> DataFrame:
 
 def category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every product's category, to fill missing ones and question doubtful ones."""
-    predictions = checkpoint(predict_categories(read_table(spark, data_dir, "product_attributes")))
+    predictions = materialize(predict_categories(read_table(spark, data_dir, "product_attributes")))
     report(Lake.scratch(spark), "category_prediction", category_accuracy(predictions))
     return predictions

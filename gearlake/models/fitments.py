@@ -14,7 +14,7 @@ from gearlake.models.evaluation import report
 from gearlake.operators.joins import small_side
 from gearlake.operators.overlap import telling_overlaps
 from gearlake.operators.ranking import global_rank, top_k
-from gearlake.session import checkpoint, side_by_side
+from gearlake.session import materialize, side_by_side
 from gearlake.sources.lake import Lake
 from gearlake.sources.tables import read_table
 
@@ -81,6 +81,6 @@ def fitment_suggestions(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
         lambda: vehicle_parts(read_table(spark, data_dir, "vehicle_feed")),
     )
     popular = popular_candidates(known, k)
-    suggested = checkpoint(suggest(known, popular, k))
+    suggested = materialize(suggest(known, popular, k))
     report(Lake.scratch(spark), "fitment_suggestions", hit_rates(known, later, suggested, popular, k))
     return suggested.selectExpr(f"item AS {CODE}", "rank", "owner.*", "score")

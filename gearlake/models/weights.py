@@ -13,7 +13,7 @@ from gearlake.columns import PRODUCT_KEY
 from gearlake.models.evaluation import held_out, linear_score, report
 from gearlake.operators.joins import null_safe_join, small_side
 from gearlake.plans.products import product_measures
-from gearlake.session import checkpoint
+from gearlake.session import materialize
 from gearlake.sources.lake import Lake
 from gearlake.sources.tables import read_table
 
@@ -55,7 +55,7 @@ def _with_features(products: DataFrame) -> DataFrame:
 
 def predict_weights(attributes: DataFrame) -> DataFrame:
     """Every product with ``predicted_kg``, and its category's median weight as ``baseline_kg``."""
-    products = checkpoint(product_measures(attributes).withColumn("held_out", held_out()))
+    products = materialize(product_measures(attributes).withColumn("held_out", held_out()))
     columns = [*PRODUCT_KEY, "held_out", WEIGHT]
     known = _with_usual_values(products)
     if known is None:

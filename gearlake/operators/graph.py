@@ -1,14 +1,16 @@
 """Connectivity and distance in undirected graphs, given as edges ``(node, other)``.
 
-Both algorithms run until nothing changes, shorten chains geometrically, and checkpoint every pass.
+Both algorithms run until nothing changes, shorten chains geometrically, and materialize every pass.
 A hub's edges only meet map-side aggregates and joins that adaptive execution can split.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gearlake.operators.joins import null_safe_join
-from gearlake.session import checkpoint, checkpoint_counting, side_by_side
+from gearlake.session import materialize, materialize_counting, side_by_side
 
 
 def with_roots(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -20,11 +22,11 @@ def with_roots(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     links = edges.where("node <> other").selectExpr(
         "greatest(node, other) AS high", "least(node, other) AS low"
     )
-    links, moved = checkpoint_counting(links.distinct())
+    links, moved = materialize_counting(links.distinct())
     while moved:
-        links, moved = checkpoint_counting(_small_star(_large_star(links)), F.col("moved"))
+        links, moved = materialize_counting(_small_star(_large_star(links)), F.col("moved"))
     rooted = nodes.join(links.selectExpr("high AS node", "low AS root"), "node", "left")
-    return checkpoint(rooted.withColumn("root", F.coalesce("root", "node")))
+    return materialize(rooted.withColumn("root", F.coalesce("root", "node")))
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
@@ -54,24 +56,25 @@ def _small_star(links: DataFrame) -> DataFrame:
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """``(node, distance, source)``: the lowest of the nearest ``sources`` that a node can reach.
 
-    Each pass relaxes all edges, as in Bellman-Ford, and also *jumps*: exact shortcuts along
+    Edges have a positive ``length``. Each pass relaxes them all, as in Bellman-Ford, and also *jumps*: exact shortcuts along
     unbranched chains, which double in length with every pass.
     """
     both_ways = edges.where("node <> other").selectExpr(
-        "stack(2, node, other, other, node) AS (node, other)"
+        "stack(2, node, other, other, node) AS (node, other)", "bigint(length) AS length"
     )
-    steps, step_count = checkpoint_counting(both_ways.distinct())
-    jumps, growing = checkpoint_counting(_first_jumps(steps), F.isnotnull("onward"))
+    shortest = both_ways.groupBy("node", "other").agg(F.min("length").alias("length"))
+    steps, step_count = materialize_counting(shortest)
+    jumps, growing = materialize_counting(_first_jumps(steps), F.isnotnull("onward"))
     best = sources.distinct().selectExpr("node", "0L AS distance", "node AS source")
-    improved = True
+    improved, span = True, 1
     while improved:
-        passes = [lambda: checkpoint_counting(_relax(best, steps, jumps), F.col("improved"))]
-        if growing:
-            longer = _doubled(jumps, step_count)
-            passes.append(lambda: checkpoint_counting(longer, F.isnotnull("onward")))
+        passes = [partial(materialize_counting, _relax(best, steps, jumps), F.col("improved"))]
+        # Only on a ring could a jump grow to more steps than the graph has.
+        if growing and span < step_count:
+            passes.append(partial(materialize_counting, _doubled(jumps), F.isnotnull("onward")))
         (best, improved), *doubled = side_by_side(edges.sparkSession, *passes)
         if doubled:
-            jumps, growing = doubled[0]
+            (jumps, growing), span = doubled[0], 2 * span
     return best.drop("improved")
 
 
@@ -84,27 +87,21 @@ def _first_jumps(steps: DataFrame) -> DataFrame:
         .where("degree = 2")
     )
     return null_safe_join(steps, inner, ["other"], "left").selectExpr(
-        "node", "other AS via", "other", "1L AS length", "if(node = one, two, one) AS onward"
+        "node", "other AS via", "other", "length", "if(node = one, two, one) AS onward"
     )
 
 
-def _doubled(jumps: DataFrame, longest: int) -> DataFrame:
-    """Extend each jump by the one that starts where it lands; only a ring passes ``longest``."""
+def _doubled(jumps: DataFrame) -> DataFrame:
+    """Extend each jump by the one that starts where it lands."""
     sequels = jumps.selectExpr("node AS other", "via AS onward", "struct(*) AS sequel")
     extended = jumps.join(sequels, ["other", "onward"]).selectExpr(
-        "node",
-        "via",
-        "sequel.other",
-        "length + sequel.length AS length",
-        f"if(length < {longest}, sequel.onward, NULL) AS onward",
+        "node", "via", "sequel.other", "length + sequel.length AS length", "sequel.onward"
     )
     return extended.unionByName(jumps.where("onward IS NULL"))
 
 
 def _relax(best: DataFrame, steps: DataFrame, jumps: DataFrame) -> DataFrame:
-    moves = steps.selectExpr("node", "other", "1L AS length").union(
-        jumps.where("length > 1").select("node", "other", "length")
-    )
+    moves = steps.union(jumps.where("via <> other").select(*steps.columns))
     offers = moves.join(best.withColumnRenamed("node", "other"), "other").selectExpr(
         "node", "struct(distance + length AS distance, source, true AS improved) AS way"
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gearlake.operators.joins import CELL_ROWS, lookup_join, null_safe_join
+from gearlake.operators.joins import CELL_ROWS, lookup_join, null_safe_join, small_side
 from gearlake.session import shuffle_partitions
 
 
@@ -36,12 +36,8 @@ def merge_changes(
     match. The source must hold each other key once; see :func:`keep_greatest`.
     """
     values = F.struct(*[name for name in target.columns if name != key])
-    pairs = lookup_join(
-        target.select(key, values.alias("_old")),
-        source.select(key, values.alias("_new")),
-        [key],
-        "full",
-    )
+    old, new = target.select(key, values.alias("_old")), source.select(key, values.alias("_new"))
+    pairs = lookup_join(old, new, [key], "full")
     action = (
         F.when(F.isnull("_old"), "inserted")
         .when(F.isnotnull("_new"), "updated")
@@ -74,7 +70,7 @@ def row_differences(old: DataFrame, new: DataFrame) -> DataFrame:
 def apply_differences(old: DataFrame, differences: DataFrame) -> DataFrame:
     """Turn ``old`` into the table that :func:`row_differences` compared it with."""
     columns = old.columns
-    shrunk = differences.where("delta < 0").select(*columns)
+    shrunk = small_side(differences.where("delta < 0").select(*columns))
     written = differences.select(*columns, F.expr("if(delta < 0, copies, delta)").alias("_times"))
     return null_safe_join(old, shrunk, columns, "left_anti").union(repeat_rows(written, "_times"))
 
@@ -91,12 +87,9 @@ def repeat_rows(rows: DataFrame, times: str, run: int = CELL_ROWS) -> DataFrame:
     )
 
 
-def same_rows(first: DataFrame, second: DataFrame) -> bool:
-    """Whether two tables hold the same rows equally often, by checksum and without a shuffle."""
+def checksum(rows: DataFrame) -> tuple:
+    """A value that is equal for tables with the same rows in any order, found without a shuffle."""
     # Spark's hashes skip nulls, so each value goes in with a flag that tells where they were.
-    flagged = ", ".join(f"`{name}`, isnull(`{name}`)" for name in first.columns)
+    flagged = ", ".join(f"`{name}`, isnull(`{name}`)" for name in rows.columns)
     digest = f"CAST(xxhash64({flagged}) AS DECIMAL(28, 0))"
-    signed = first.selectExpr("1 AS rows", f"{digest} AS digest").union(
-        second.selectExpr("-1", f"-{digest}")
-    )
-    return not any(signed.selectExpr("sum(rows)", "sum(digest)").first())
+    return tuple(rows.selectExpr("count(*)", f"sum({digest})").first())

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gearlake.operators.joins import fanout_join
 from gearlake.operators.ranking import top_k
-from gearlake.session import checkpoint
+from gearlake.session import materialize
 
 # An item is wide if it has more owners than this and is among the widest that a mask can hold.
 WIDE_OWNERS = 50
@@ -60,7 +60,7 @@ def _narrow_pairs(holdings: DataFrame) -> DataFrame:
 def _sufficient_pairs(holdings: DataFrame, leaders: int, wide_owners: int) -> DataFrame:
     """Ordered pairs that share a narrow item or have a leader as ``other``, measured exactly."""
     holdings = _with_bits(holdings, wide_owners)
-    profiles = checkpoint(
+    profiles = materialize(
         holdings.groupBy("owner").agg(
             F.count("*").alias("size"), F.expr("nvl(bit_or(shiftleft(1L, bit)), 0)").alias("mask")
         )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gearlake.operators.joins import null_safe_join
-from gearlake.session import checkpoint
+from gearlake.session import materialize
 
 
 def top_k(
@@ -28,7 +28,7 @@ def commonest(rows: DataFrame, group: Sequence[str], value: str, weight: str) ->
 
 def global_rank(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Number all rows from 1 as ``rank``: a parallel sort, then an offset for each partition."""
-    ranges = checkpoint(rows.orderBy(*order).withColumn("_range", F.spark_partition_id()))
+    ranges = materialize(rows.orderBy(*order).withColumn("_range", F.spark_partition_id()))
     offsets = (
         ranges.groupBy("_range")
         .count()

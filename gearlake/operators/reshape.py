@@ -1,17 +1,16 @@
 """Changes of shape: packed lists to rows, maps to columns, the holes in a grid."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gearlake.operators.joins import MAX_BROADCAST_ROWS
-from gearlake.session import checkpoint_counting
+from gearlake.session import materialize_counting
 
-# Names found in the data become columns up to this number. Rarer ones share the map column
-# OVERFLOW, so that a flood of free-text labels loses no value and cannot swamp the schema.
-MAX_COLUMNS = 500
+# The map column that holds the values whose names are too many to become columns. So a flood of
+# free-text labels loses nothing and cannot swamp the schema.
 OVERFLOW = "outras__colunas"
 
 PAGE_SIZE = 1000
@@ -34,24 +33,15 @@ def split_rows(
     )
 
 
-def spread_map(
-    rows: DataFrame,
-    column: str,
-    names: DataFrame,
-    always: Sequence[str] = (),
-    max_columns: int = MAX_COLUMNS,
-) -> DataFrame:
-    """Replace a map by a column per key, in alphabetical order.
+def map_to_columns(rows: DataFrame, column: str, names: Iterable[str], complete: bool) -> DataFrame:
+    """Replace a map by a column for each of ``names``, in alphabetical order.
 
-    ``names`` lists the keys that occur as ``(name, count)``, from wherever that is cheapest to
-    read. The keys in ``always`` get a column even if no row has them.
+    Unless the names are ``complete``, the map's other entries stay in the column ``OVERFLOW``.
     """
-    commonest = names.groupBy("name").sum("count").orderBy(F.desc("sum(count)"), "name")
-    found = [row.name for row in commonest.limit(max_columns + 1).collect()]
-    chosen = sorted({*always, *found[:max_columns]})
+    chosen = sorted(set(names))
     cells = F.col(column)
     columns = [cells[name].alias(name) for name in chosen]
-    if len(found) > max_columns:
+    if not complete:
         columns.append(F.map_filter(cells, lambda name, _: ~name.isin(chosen)).alias(OVERFLOW))
     return rows.select(*[name for name in rows.columns if name != column], *columns)
 
@@ -65,7 +55,7 @@ def missing_combinations(
     takes what it has away from every page, so only missing combinations ever become rows.
     """
     (value,) = values.columns
-    values, count = checkpoint_counting(values)
+    values, count = materialize_counting(values)
     pages = count // page_size + 1
     page = F.expr(f"pmod(hash({value}), {pages})").alias("_page")
     wanted = values.groupBy(page).agg(F.collect_list(value).alias("_wanted"))

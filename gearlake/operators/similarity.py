@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gearlake.operators.joins import fanout_join, lookup_join
-from gearlake.session import checkpoint
+from gearlake.session import materialize
 
 # Sets of up to SHORT_SET tokens are signed by combinations of SIGNATURE_TOKENS tokens.
 SIGNATURE_TOKENS = 4
@@ -32,7 +32,7 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie strictly between 0 and 1")
     tokens = sets.select("tokens", F.explode("tokens").alias("token"))
-    ordered = checkpoint(
+    ordered = materialize(
         lookup_join(tokens, tokens.groupBy("token").count(), ["token"])
         .groupBy("tokens")
         .agg(F.expr("sort_array(collect_list(struct(count, token))).token").alias("rarest"))
@@ -92,7 +92,7 @@ def near_matches(blocks: DataFrame, members: DataFrame, threshold: float) -> Dat
     still unmatched meet all their bucket mates.
     """
     bands = math.ceil(math.log(MISS_CHANCE) / math.log(max(1 - threshold**BAND_ROWS, MISS_CHANCE)))
-    buckets = checkpoint(blocks.join(_sketches(members, bands), "id")).selectExpr(
+    buckets = materialize(blocks.join(_sketches(members, bands), "id")).selectExpr(
         "block", "seeking", "struct(size, id, parity) AS own", "explode(bands) AS band"
     )
     bucket = ["block", "band"]
@@ -104,9 +104,9 @@ def near_matches(blocks: DataFrame, members: DataFrame, threshold: float) -> Dat
         .where("pair[0] <> pair[1]")
         .selectExpr(*bucket, "explode(pair) AS mate")
     )
-    early = checkpoint(_best_match(lookup_join(seekers, delegates, bucket), members, threshold))
+    early = materialize(_best_match(lookup_join(seekers, delegates, bucket), members, threshold))
     unmatched = seekers.selectExpr("*", "own.id").join(early, ["block", "id"], "left_anti")
-    mates = fanout_join(checkpoint(unmatched), buckets.selectExpr(*bucket, "own AS mate"), bucket)
+    mates = fanout_join(materialize(unmatched), buckets.selectExpr(*bucket, "own AS mate"), bucket)
     return early.union(_best_match(mates, members, threshold))
 
 
@@ -133,7 +133,7 @@ def _best_match(candidates: DataFrame, members: DataFrame, threshold: float) ->
     """
     differing = "greatest(abs(own.size - mate.size), bit_count(own.parity ^ mate.parity))"
     allowed = (1 - threshold) / (1 + threshold) + _ROUNDING
-    pairs = checkpoint(
+    pairs = materialize(
         candidates.where(f"own.id <> mate.id AND {differing} <= {allowed}D * (own.size + mate.size)")
         .selectExpr("block", "own.id", "mate.id AS other", "own.size + mate.size AS sizes")
         .distinct()

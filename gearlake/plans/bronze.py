@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from gearlake.columns import ALIAS_FIELDS, ATTRIBUTE_FIELDS, LOAD_TIME, VEHICLE_FIELDS
 from gearlake.operators.headers import slug_headers, with_load_time
-from gearlake.operators.reshape import spread_map
+from gearlake.operators.labels import Labels
+from gearlake.operators.partitioning import spread
+from gearlake.operators.reshape import map_to_columns
 from gearlake.plans.layers import BRONZE_ALIAS, BRONZE_PRODUCTS, BRONZE_VEHICLES, load, store
 from gearlake.session import cached, side_by_side
 from gearlake.sources.csv_files import csv_records
 from gearlake.sources.lake import Lake, Table
-from gearlake.sources.records import named_cells, pick_fields, spread_files
+from gearlake.sources.records import named_cells, pick_fields
 from gearlake.sources.responses import json_records
 from gearlake.sources.tables import read_table
 from gearlake.sources.workbooks import workbook_records
@@ -112,7 +114,7 @@ def ingest(
     """Replace a bronze table by the declared fields of ``files``, and report unusable files."""
     position = [F.col("position").alias(delivery.position)] if delivery.position else []
     table = lake.table(delivery.table)
-    with cached(delivery.parse(spread_files(files, delivery.file_id))) as parsed:
+    with cached(delivery.parse(spread(files, delivery.file_id))) as parsed:
         _report(lake, delivery, delivery.rejected(parsed))
         rows = accepted(parsed).select(delivery.file_id, *position, *delivery.fields)
         table.write(slug_headers(with_load_time(rows, loaded_at)))
@@ -128,13 +130,13 @@ def ingest_all_columns(
     are reported.
     """
     lineage = [delivery.file_id, "position"]
-    with cached(delivery.read_all(spread_files(files, delivery.file_id))) as records:
+    with cached(delivery.read_all(spread(files, delivery.file_id))) as records:
         _report(lake, delivery, delivery.rejected(pick_fields(records, [], required=False)))
         named = records.dropna(subset=["position"]).select(
             *lineage, named_cells([*lineage, LOAD_TIME]).alias("named")
         )
-        names = named.selectExpr("explode(map_keys(named)) AS name", "1 AS count")
-        rows = spread_map(named, "named", names)
+        names = Labels(named.selectExpr("explode(map_keys(named)) AS name"), "name")
+        rows = map_to_columns(named, "named", names.common, names.complete)
         return store(lake.table(delivery.table), with_load_time(rows, loaded_at))
 
 

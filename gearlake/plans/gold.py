@@ -20,7 +20,7 @@ from gearlake.plans.aliases import refresh_aliases
 from gearlake.plans.layers import GOLD, SILVER_ALIAS, SILVER_PRODUCTS, SILVER_VEHICLES, load
 from gearlake.plans.products import build_products
 from gearlake.plans.vehicles import adopt_vehicles
-from gearlake.session import checkpoint, side_by_side
+from gearlake.session import side_by_side
 from gearlake.sources.lake import Lake, Table
 from gearlake.sources.tables import read_catalog
 
@@ -60,21 +60,28 @@ def with_original_codes(products: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def catalog_rows(products: DataFrame, aliases: DataFrame, vehicles: DataFrame) -> DataFrame:
     """One row per pairing of product, alias row and vehicle row, with all their columns."""
-    linked = checkpoint(with_original_codes(products, aliases))
+    linked = with_original_codes(products, aliases)
     fits = prefix_headers(vehicles, "veiculo_").withColumnRenamed(f"veiculo_{CODE}", ORIGINAL_CODE)
     paired = fanout_join(linked, fits, [ORIGINAL_CODE], "left")
     return paired.select(*linked.columns, *fits.drop(ORIGINAL_CODE).columns)
 
 
-def build_gold(
+def gold_rows(
     lake: Lake, candidate_name: str = DEFAULT_AUTHOR, loaded_at: datetime | None = None
-) -> Table:
-    """Replace the gold table from the three silver tables. ``candidate_name`` says who built it."""
+) -> DataFrame:
+    """Gold as it is stored, from the three silver tables. ``candidate_name`` says who built it."""
     silver = [load(lake.table(name)) for name in (SILVER_PRODUCTS, SILVER_ALIAS, SILVER_VEHICLES)]
     signed = catalog_rows(*silver).withColumn("candidate_name", F.lit(candidate_name))
     rows = hyphen_headers(with_load_time(signed, loaded_at))
+    return rows.withColumnRenamed("candidate-name", "candidate_name")
+
+
+def build_gold(
+    lake: Lake, candidate_name: str = DEFAULT_AUTHOR, loaded_at: datetime | None = None
+) -> Table:
+    """Replace the gold table by :func:`gold_rows`."""
     table = lake.table(GOLD)
-    table.write(rows.withColumnRenamed("candidate-name", "candidate_name"))
+    table.write(gold_rows(lake, candidate_name, loaded_at))
     return table
 
 

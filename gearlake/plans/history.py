@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearlake.columns import CODE, LOAD_TIME, VEHICLE_FIELDS, VEHICLE_YEAR
+from gearlake.columns import CODE, LOAD_TIME, VEHICLE_YEAR
 from gearlake.operators.joins import small_side
 from gearlake.plans.layers import load, store
-from gearlake.plans.vehicles import split_trims
+from gearlake.plans.vehicles import split_trims, spread_records
 from gearlake.sources.lake import Lake
 from gearlake.sources.tables import read_table
 
@@ -35,7 +35,7 @@ def _listings(feed: DataFrame) -> DataFrame:
     """
     over = f"OVER (PARTITION BY {', '.join(FITMENT)} ORDER BY {LOAD_TIME})"
     return (
-        split_trims(feed.select(*VEHICLE_FIELDS, LOAD_TIME))
+        split_trims(spread_records(feed))
         .groupBy(*FITMENT, LOAD_TIME)
         .agg(F.max("fabricante").alias("fabricante"))
         .selectExpr(

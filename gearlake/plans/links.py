@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gearlake.columns import CODE
 from gearlake.operators.joins import fanout_join, lookup_join, null_safe_join
-from gearlake.session import checkpoint
+from gearlake.session import materialize
 
 
 def alias_pairs(aliases: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def seller_reach(links: DataFrame, reached: DataFrame) -> tuple[DataFrame, DataF
     """
     widths = reached.groupBy(CODE).count()
     widest = F.max(F.struct(F.zeroifnull("count").alias("width"), CODE))
-    main = checkpoint(
+    main = materialize(
         null_safe_join(links, widths, [CODE], "left")
         .groupBy("codigo")
         .agg(F.count("*").alias("codes"), widest.alias("widest"))

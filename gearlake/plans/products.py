@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from gearlake.columns import ATTRIBUTE_FIELDS, LOAD_TIME, MEASURES, PRODUCT_KEY
 from gearlake.functions.keys import hash_key
 from gearlake.functions.numbers import decimal_comma
-from gearlake.functions.text import slug
 from gearlake.operators.headers import convert_columns, with_load_time
-from gearlake.operators.reshape import MAX_COLUMNS, OVERFLOW, spread_map
+from gearlake.operators.labels import MAX_LABELS, Labels
+from gearlake.operators.partitioning import spread
+from gearlake.operators.reshape import OVERFLOW, map_to_columns
 from gearlake.plans.layers import SILVER_PRODUCTS, load, store
 from gearlake.sources.lake import Lake, Table
 from gearlake.sources.tables import read_table
@@ -27,41 +28,34 @@ RESERVED = [*PRODUCT_KEY, LOAD_TIME, "codigo_alias", "codigo_original_fabricante
 RESERVED_SUFFIX = "__atributo"
 
 
-def _with_column_name(attributes: DataFrame) -> DataFrame:
-    """Add ``name``: the silver column for the row's label, null if it has no usable one."""
-    name = F.col("name")
-    apart = F.when(name.isin(RESERVED), F.concat(name, F.lit(RESERVED_SUFFIX)))
-    slugged = attributes.withColumn("name", slug("nome_atributo", "_"))
-    return slugged.withColumn("name", apart.when(name != "", name))
-
-
-def wide_products(attributes: DataFrame, max_columns: int = MAX_COLUMNS) -> DataFrame:
-    """One row per product with a column per attribute; the six measures are always there, as floats.
+def wide_products(attributes: DataFrame, max_labels: int = MAX_LABELS) -> DataFrame:
+    """One row per product with a column per attribute; the six measures always, as floats.
 
     Rows are first reduced to one per product and attribute, so the cost per row does not grow with
     the number of columns and a much-repeated product stays small.
     """
-    first_value = "min_by(valor_atributo, if(valor_atributo IS NULL, NULL, row_id))"
-    entries = "collect_list(struct(name, value)) FILTER (WHERE name IS NOT NULL AND value IS NOT NULL)"
+    labels = Labels(attributes, "nome_atributo", max_labels)
+    entry = "if(name <> '' AND value IS NOT NULL, struct(name, value), NULL)"
+    name = F.col("name")
     products = (
-        _with_column_name(attributes)
-        .groupBy(*PRODUCT_KEY, "name")
-        .agg(F.expr(first_value).alias("value"))
+        spread(attributes, *PRODUCT_KEY)
+        .groupBy(*PRODUCT_KEY, labels.slug("_").alias("name"))
+        .agg(F.expr("min_by(valor_atributo, nvl2(valor_atributo, row_id, NULL)) AS value"))
+        .withColumn("name", F.concat(name, F.when(name.isin(RESERVED), RESERVED_SUFFIX).otherwise("")))
         .groupBy(*PRODUCT_KEY)
-        .agg(F.map_from_entries(F.expr(entries)).alias("values"))
+        .agg(F.expr(f"map_from_entries(collect_list({entry})) AS cells"))
     )
-    labels = attributes.groupBy("nome_atributo").count()
-    names = _with_column_name(labels).select("name", "count").dropna()
-    wide = spread_map(products, "values", names, MEASURES, max_columns)
+    found = [s + RESERVED_SUFFIX if s in RESERVED else s for s in labels.slugs("_").values() if s]
+    wide = map_to_columns(products, "cells", [*MEASURES, *found], labels.complete)
     return convert_columns(wide, MEASURES, decimal_comma)
 
 
 def measure_readings(attributes: DataFrame) -> DataFrame:
     """Each attribute row in product form: per measure its number and, as ``<measure>_row``, the
     ``row_id`` if this row gives that measure a value."""
-    parsed = attributes.withColumns(
-        {"measure": slug("nome_atributo", "_"), "number": decimal_comma("valor_atributo")}
-    )
+    named = attributes.withColumn("measure", Labels(attributes, "nome_atributo").slug("_"))
+    number = F.when(F.col("measure").isin(MEASURES), decimal_comma("valor_atributo"))
+    parsed = named.withColumn("number", number)
     return parsed.selectExpr(
         *PRODUCT_KEY,
         "row_id AS first_row",

@@ -14,7 +14,7 @@ from gearlake.columns import CODE, VEHICLE, VEHICLE_YEAR
 from gearlake.plans.gold import ORIGINAL_CODE
 from gearlake.plans.links import fits, listings, sold_codes
 from gearlake.plans.warehouse import published_catalog
-from gearlake.session import checkpoint
+from gearlake.session import materialize
 from gearlake.sources.tables import read_catalog, read_products
 
 
@@ -55,7 +55,7 @@ def column_maxima(counts: DataFrame) -> DataFrame:
 
 def questions_report(warehouse: DataFrame) -> DataFrame:
     """All five answers as ``(question, subject, detail, amount)``, from one scan of the table."""
-    facts = checkpoint(
+    facts = materialize(
         warehouse.select("produto_categoria", ORIGINAL_CODE, *[f"veiculo_{c}" for c in VEHICLE_YEAR])
         .toDF("categoria", CODE, *VEHICLE_YEAR)
         .distinct()

@@ -5,10 +5,11 @@ The compatibility service sends a full listing per *pull*: the records that shar
 
 from datetime import UTC, datetime
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from gearlake.columns import CODE, FITMENT_KEY, LOAD_TIME, VEHICLE_FIELDS
+from gearlake.columns import CODE, FITMENT_KEY, LOAD_TIME, VEHICLE_FIELDS, VEHICLE_YEAR
 from gearlake.functions.keys import hash_key, key_text, safe_key
 from gearlake.operators.merge import (
     keep_greatest,
@@ -17,6 +18,7 @@ from gearlake.operators.merge import (
     surviving_rows,
     upsert,
 )
+from gearlake.operators.partitioning import spread
 from gearlake.operators.reshape import split_rows
 from gearlake.plans.layers import SILVER_VEHICLES, load, store
 from gearlake.session import side_by_side
@@ -44,6 +46,11 @@ def is_keyless() -> Column:
     return F.expr(" OR ".join(f"{field} IS NULL" for field in FITMENT_KEY))
 
 
+def spread_records(records: DataFrame) -> DataFrame:
+    """Spread a small scan over the cores, a generic code too, but keep each fitment together."""
+    return spread(records, CODE, *VEHICLE_YEAR)
+
+
 def split_trims(records: DataFrame) -> DataFrame:
     """One row per piece of ``complemento``; a record without a list gives none."""
     return split_rows(records, "complemento", "|")
@@ -82,7 +89,7 @@ def merge_source(records: DataFrame) -> DataFrame:
 
 def adopt_vehicles(lake: Lake, trims: DataFrame) -> Table:
     """Set up the silver table from an existing copy that has one trim per row but no ids."""
-    return store(lake.table(SILVER_VEHICLES), with_id(trims))
+    return store(lake.table(SILVER_VEHICLES), with_id(spread_records(trims)))
 
 
 def merge_vehicles(
@@ -174,8 +181,8 @@ def merge_log(table: Table) -> DataFrame:
     """One row per merged pull, with the counts that were committed with it."""
     counts = ["source_rows", *_MERGE_COUNTS]
     notes = [version.note for version in table.history() if "pull" in version.note]
-    schema = ", ".join(f"{name} bigint" for name in ["pull", *counts])
-    log = table.spark.createDataFrame(notes, schema)
+    schema = pa.schema({name: pa.int64() for name in ["pull", *counts]})
+    log = table.spark.createDataFrame(pa.Table.from_pylist(notes, schema))
     return log.select(F.timestamp_micros("pull").alias(LOAD_TIME), *counts)
 
 
@@ -247,5 +254,5 @@ def vehicle_store_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_trims_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the feed's trim lists into numbered, keyed rows; records without a list stay."""
-    feed = read_table(spark, data_dir, "vehicle_feed")
+    feed = spread_records(read_table(spark, data_dir, "vehicle_feed"))
     return with_id(split_rows(feed, "complemento", "|", position="position"), "position")

@@ -1,31 +1,23 @@
 """Gold to warehouse: a flat Parquet export with plain column names, and a table over it."""
 
-from datetime import UTC, datetime
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from gearlake.columns import CODE, LOAD_TIME, PRODUCT_KEY, VEHICLE_YEAR
 from gearlake.functions.numbers import round_float
 from gearlake.operators.headers import convert_columns, underscore_headers
-from gearlake.operators.merge import apply_differences, row_differences, same_rows
 from gearlake.plans.gold import (
     FITMENT_COLUMNS,
     ORIGINAL_CODE,
     PRODUCT_COLUMNS,
     SELLER_CODE,
-    build_gold,
-    catalog_rows,
+    gold_rows,
     silver_lake,
 )
 from gearlake.plans.layers import WAREHOUSE
-from gearlake.session import checkpoint, checkpoint_counting
 from gearlake.sources.lake import Lake, Table
-from gearlake.sources.tables import read_catalog
 
 # The measures that analysts see rounded to one decimal.
 ROUNDED = ["produto_peso_bruto_kg", "produto_peso_liquido_kg", "produto_numero_de_espirais"]
-LAST_SYNC = datetime(2024, 6, 1, tzinfo=UTC)
 
 
 def publish(lake: Lake, gold: DataFrame, files: int | None = None) -> Table:
@@ -34,17 +26,19 @@ def publish(lake: Lake, gold: DataFrame, files: int | None = None) -> Table:
     The export has no partition folders, and as many files as there are tasks. A loader that needs
     a certain number of ``files`` can have it, but a single file is written by a single task.
     """
-    expected = gold.count()
+    seen = Observation()
 
     def check(exported: DataFrame) -> dict:
-        found = exported.count()
+        found, expected = exported.count(), seen.get["rows"]
         if found != expected:
             raise RuntimeError(f"the export has {found} rows, but gold has {expected}")
         return {"rows": found}
 
     rows = underscore_headers(gold)
+    if files is not None:
+        rows = rows.repartition(files)
     table = lake.table(WAREHOUSE)
-    table.write(rows if files is None else rows.repartition(files), check)
+    table.write(rows.observe(seen, F.count("*").alias("rows")), check)
     return table
 
 
@@ -53,61 +47,10 @@ def rounded_measures(warehouse: DataFrame) -> DataFrame:
     return convert_columns(warehouse, ROUNDED, round_float)
 
 
-def fitment_catalog(attributes: DataFrame, aliases: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Gold without attributes and load times: the columns that a sync keeps in step."""
-    products = attributes.select(*PRODUCT_KEY).distinct()
-    return catalog_rows(products, aliases, vehicles.select(CODE, *VEHICLE_YEAR, "complemento"))
-
-
-def touched_sellers(
-    attributes: DataFrame, aliases: DataFrame, vehicles: DataFrame, since: datetime
-) -> DataFrame:
-    """The seller codes whose gold rows can depend on a row loaded at or after ``since``."""
-    recent = F.col(LOAD_TIME) >= F.lit(since)
-    refitted = aliases.join(vehicles.where(recent).select(CODE).distinct(), CODE, "left_semi")
-    relinked = aliases.where(recent).unionByName(refitted).select("alias")
-    return attributes.where(recent).select("codigo").union(relinked).distinct()
-
-
-def sync(
-    lake: Lake,
-    attributes: DataFrame,
-    aliases: DataFrame,
-    vehicles: DataFrame,
-    since: datetime | None = None,
-    verify: bool = False,
-) -> DataFrame:
-    """Bring a published :func:`fitment_catalog` up to date; return the rows applied, with ``delta``.
-
-    With ``since``, only products touched by rows loaded from then on are joined and compared; leave
-    it out if input rows were deleted. Nothing is written when nothing differs. With ``verify``, the
-    result is compared with a full rebuild before it becomes visible.
-    """
-    table = lake.table(WAREHOUSE)
-    published, products = table.read(), attributes
-    if since is not None:
-        touched = checkpoint(touched_sellers(attributes, aliases, vehicles, since)).toDF("touched")
-        products = products.join(touched, F.expr("codigo <=> touched"), "left_semi")
-        published = published.join(touched, F.expr(f"{SELLER_CODE} <=> touched"), "left_semi")
-    current = fitment_catalog(products, aliases, vehicles)
-    differences, count = checkpoint_counting(row_differences(published, current))
-
-    def check(synced: DataFrame) -> dict:
-        if verify and not same_rows(synced, fitment_catalog(attributes, aliases, vehicles)):
-            raise RuntimeError("the synced warehouse table would differ from gold")
-        return {"differences": count}
-
-    if count:
-        table.write(apply_differences(table.read(), differences), check)
-    else:
-        check(table.read())
-    return differences.drop("copies")
-
-
 def published_catalog(spark: SparkSession, data_dir: str, files: int | None = None) -> Table:
     """The warehouse table of a scratch lake built from the tables in ``data_dir``."""
     lake = silver_lake(spark, data_dir)
-    return publish(lake, build_gold(lake).read(), files)
+    return publish(lake, gold_rows(lake), files)
 
 
 def warehouse_publish(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
@@ -120,16 +63,3 @@ def warehouse_measures_rounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the warehouse table with weights and coil counts rounded to one decimal."""
     warehouse = published_catalog(spark, data_dir).read()
     return rounded_measures(warehouse).select(SELLER_CODE, ORIGINAL_CODE, *ROUNDED)
-
-
-def warehouse_incremental_sync(
-    spark: SparkSession, data_dir: str, cutoff: datetime = LAST_SYNC
-) -> DataFrame:
-    """Publish what was loaded before a cutoff, sync the rest in, and return the differences."""
-    lake, tables = Lake.scratch(spark), read_catalog(spark, data_dir)
-    earlier = [rows.where(F.col(LOAD_TIME) < F.lit(cutoff)) for rows in tables]
-    lake.table(WAREHOUSE).write(fitment_catalog(*earlier))
-    applied = sync(lake, *tables, since=cutoff, verify=True)
-    if not sync(lake, *tables, since=cutoff).isEmpty():
-        raise RuntimeError("a second sync still found differences")
-    return applied.toDF(*PRODUCT_KEY, CODE, *VEHICLE_YEAR, "complemento", "delta")

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from gearlake.columns import LOAD_TIME, PRODUCT_KEY
 from gearlake.functions.text import is_blank, slug, slug_name
 from gearlake.operators.joins import null_safe_join
+from gearlake.operators.labels import Labels
 from gearlake.sources.tables import read_table
 
 _DESCRIPTION = [name for name in PRODUCT_KEY if name != "codigo"]
 
 
-def label_slugs(attributes: DataFrame) -> DataFrame:
+def label_columns(attributes: DataFrame) -> DataFrame:
     """Each label's column name in silver, gold and the warehouse, and whether that is usable."""
     labels = (
         attributes.dropna(subset=["nome_atributo"])
@@ -41,7 +42,7 @@ def cell_conflicts(attributes: DataFrame) -> DataFrame:
     """The attributes of a product that came with several values: the one kept and the latest."""
     return (
         attributes.dropna(subset=["nome_atributo", "valor_atributo"])
-        .groupBy(*PRODUCT_KEY, slug("nome_atributo").alias("slug"), "valor_atributo")
+        .groupBy(*PRODUCT_KEY, Labels(attributes, "nome_atributo").slug().alias("slug"), "valor_atributo")
         .agg(F.min("row_id").alias("first_row"), F.max("row_id").alias("last_row"))
         .groupBy(*PRODUCT_KEY, "slug")
         .agg(
@@ -58,7 +59,7 @@ def completeness(attributes: DataFrame) -> DataFrame:
     totals = attributes.select(*PRODUCT_KEY).distinct().groupBy("categoria").count()
     having = (
         attributes.where(~is_blank("valor_atributo"))
-        .select(*PRODUCT_KEY, slug("nome_atributo").alias("slug"))
+        .select(*PRODUCT_KEY, Labels(attributes, "nome_atributo").slug().alias("slug"))
         .distinct()
         .groupBy("categoria", "slug")
         .agg(F.count_if(F.col("slug") != "").alias("products_with"))
@@ -85,7 +86,7 @@ def merged_variants(attributes: DataFrame) -> DataFrame:
 
 def attribute_label_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every attribute label to its column names, and flag those that would clash."""
-    return label_slugs(read_table(spark, data_dir, "product_attributes"))
+    return label_columns(read_table(spark, data_dir, "product_attributes"))
 
 
 def attribute_cell_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearlake.operators.joins import lookup_join
+from gearlake.operators.partitioning import spread
 from gearlake.plans.bronze import DELIVERIES, Delivery
-from gearlake.session import checkpoint
+from gearlake.session import materialize
 from gearlake.sources.lake import Lake
-from gearlake.sources.records import spread_files
 from gearlake.sources.responses import json_fields
 from gearlake.sources.tables import read_table
 
@@ -18,7 +18,7 @@ UNUSABLE_FILES = "quarantine/landing_files"
 
 def _file_summaries(delivery: Delivery, files: DataFrame) -> DataFrame:
     """One small row per file, from a single pass over the contents."""
-    digested = spread_files(files, delivery.file_id).select(
+    digested = spread(files, delivery.file_id).select(
         F.lit(delivery.source).alias("source"),
         F.col(delivery.file_id).alias("file_id"),
         F.unhex(F.sha2(delivery.content, 256)).alias("digest"),
@@ -36,7 +36,7 @@ def audit_files(lake: Lake, landed: list[tuple[Delivery, DataFrame]]) -> DataFra
 
     The files that cannot be loaded are also written to a quarantine table.
     """
-    files = checkpoint(reduce(DataFrame.union, [_file_summaries(*pair) for pair in landed]))
+    files = materialize(reduce(DataFrame.union, [_file_summaries(*pair) for pair in landed]))
     unusable = files.where("status <> 'ok'").select("source", "file_id", "status")
     lake.table(UNUSABLE_FILES).write(unusable)
     originals = files.groupBy("source", "digest").agg(F.min("file_id").alias("original"))
@@ -47,7 +47,7 @@ def audit_files(lake: Lake, landed: list[tuple[Delivery, DataFrame]]) -> DataFra
 
 def schema_drift(responses: DataFrame) -> DataFrame:
     """How often, and from when to when, each key came with each JSON type."""
-    fields = json_fields(spread_files(responses, "response_id"))
+    fields = json_fields(spread(responses, "response_id"))
     return fields.groupBy("field", "json_type").agg(
         F.count("*").alias("records"),
         F.count_distinct("response_id").alias("responses"),

@@ -10,7 +10,7 @@ from gearlake.functions.text import normal_code
 from gearlake.operators.joins import lookup_join, null_safe_join
 from gearlake.operators.ranking import commonest
 from gearlake.plans.links import alias_pairs, fits, product_links, seller_reach
-from gearlake.session import checkpoint_all, side_by_side
+from gearlake.session import materialize_all, side_by_side
 from gearlake.sources.tables import read_catalog, read_table
 
 
@@ -98,7 +98,7 @@ def gold_fanout(attributes: DataFrame, aliases: DataFrame, vehicles: DataFrame)
 
 def _reach(aliases: DataFrame, vehicles: DataFrame, spell: Callable[[str], Column]) -> DataFrame:
     """``(alias, codes, vehicles)``: what each alias reaches when codes are spelled by ``spell``."""
-    links, fitted = checkpoint_all(
+    links, fitted = materialize_all(
         alias_pairs(aliases.withColumns({name: spell(name) for name in ("alias", CODE)})),
         fits(vehicles.withColumn(CODE, spell(CODE)), *VEHICLE),
     )
@@ -112,7 +112,7 @@ def normalization_gains(
     attributes: DataFrame, aliases: DataFrame, vehicles: DataFrame
 ) -> DataFrame:
     """Each seller code's codes and vehicles, when codes match exactly and in normal form."""
-    sellers, fitted = checkpoint_all(
+    sellers, fitted = materialize_all(
         attributes.select("codigo").dropna().distinct().withColumn("normal", normal_code("codigo")),
         fits(vehicles, *VEHICLE),
     )

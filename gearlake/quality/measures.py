@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from gearlake.columns import MEASURES, PRODUCT_KEY
 from gearlake.functions.numbers import decimal_comma, grouped_decimal
-from gearlake.functions.text import is_blank, slug
+from gearlake.functions.text import is_blank
 from gearlake.operators.joins import null_safe_join, small_side
+from gearlake.operators.labels import Labels
 from gearlake.operators.ranking import middle_values
 from gearlake.plans.products import measure_values, product_measures
-from gearlake.session import checkpoint
+from gearlake.session import materialize
 from gearlake.sources.lake import Lake
 from gearlake.sources.tables import read_table
 
@@ -32,7 +33,7 @@ def parse_measures(lake: Lake, attributes: DataFrame) -> DataFrame:
         .otherwise("rejected")
     )
     parsed = (
-        attributes.withColumn("measure", slug("nome_atributo", "_"))
+        attributes.withColumn("measure", Labels(attributes, "nome_atributo").slug("_"))
         .where(F.col("measure").isin(MEASURES))
         .withColumns({"plain": decimal_comma(text), "grouped": grouped_decimal(text)})
         .withColumn("status", status)
@@ -98,7 +99,7 @@ def measure_statistics(products: DataFrame) -> DataFrame:
 
 def _products(spark: SparkSession, data_dir: str, keys: Sequence[str] = PRODUCT_KEY) -> DataFrame:
     products = product_measures(read_table(spark, data_dir, "product_attributes"))
-    return checkpoint(products.select(*keys, *MEASURES))
+    return materialize(products.select(*keys, *MEASURES))
 
 
 def measure_values_parse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from gearlake.functions.keys import hash_key, key_text
 from gearlake.functions.text import is_blank, words
 from gearlake.operators.ranking import commonest
 from gearlake.plans.layers import load, store
-from gearlake.plans.vehicles import is_keyless, split_trims
-from gearlake.session import checkpoint, side_by_side
+from gearlake.plans.vehicles import is_keyless, split_trims, spread_records
+from gearlake.session import materialize, side_by_side
 from gearlake.sources.lake import Lake, Table
 from gearlake.sources.tables import read_table
 
@@ -69,7 +69,7 @@ def source_conflicts(feed: DataFrame, target: DataFrame) -> DataFrame:
     """The ids that one pull holds more than once, and what a strict merge would make of them."""
     text = key_text(FITMENT_KEY).alias("text")
     repeated = (
-        split_trims(feed.where(~is_keyless()))
+        split_trims(spread_records(feed).where(~is_keyless()))
         .groupBy(LOAD_TIME, text)
         .agg(F.count("*").alias("source_rows"), F.count_distinct("fabricante").alias("makers"))
         .where("source_rows > 1")
@@ -100,7 +100,7 @@ def key_collisions(trims: DataFrame) -> DataFrame:
 
 def standard_names(vehicles: DataFrame) -> DataFrame:
     """Each spelling of a make and model, with the commonest spelling of the same words."""
-    spellings = checkpoint(
+    spellings = materialize(
         vehicles.dropna(subset=VEHICLE)
         .groupBy(*VEHICLE)
         .agg(F.count("*").alias("row_count"))

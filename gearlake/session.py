@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,7 +20,6 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -47,9 +47,8 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="gearlake-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="gearlake-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -58,20 +57,32 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/gearlake/{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a table in the shared folder, where they outlive any executor.
+
+    Unlike a checkpoint, the table is columnar and has a true size, from which later joins are
+    planned. Its folder is new, and is removed when the application ends.
+    """
+    spark, path = rows.sparkSession, scratch_path(rows.sparkSession)
+    rows.write.parquet(path)
+    written = spark._jvm.org.apache.hadoop.fs.Path(path)
+    written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
-def checkpoint_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-    """Checkpoint ``rows`` and, in the same pass, count them or those that meet ``condition``."""
+def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """Materialize ``rows`` and, in the same pass, count them or those that meet ``condition``."""
     seen = Observation()
     count = F.count("*") if condition is None else F.count_if(condition)
-    saved = checkpoint(rows.observe(seen, count.alias("rows")))
+    saved = materialize(rows.observe(seen, count.alias("rows")))
     return saved, seen.get["rows"]
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """Materialize several independent results side by side."""
+    return side_by_side(tables[0].sparkSession, *[partial(materialize, rows) for rows in tables])
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several writes use them; lost blocks are recomputed."""
@@ -87,10 +98,3 @@ def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
         running = [pool.submit(inherit(job)) for job in jobs]
     return [job.result() for job in running]
-
-
-def checkpoint_all(*tables: DataFrame) -> list[DataFrame]:
-    """Checkpoint several independent results side by side."""
-    spark = tables[0].sparkSession
-    shared_folder(spark)
-    return side_by_side(spark, *[rows.checkpoint for rows in tables])

@@ -16,8 +16,6 @@ from pyspark.sql.types import StructType
 
 from gearlake.session import scratch_path
 
-SCRATCH_DATABASE = "gearlake_scratch"
-
 
 @dataclass(frozen=True)
 class Version:
@@ -46,8 +44,9 @@ class Lake:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
-        """An empty lake in the shared folder. SQL names point to the latest scratch run."""
-        return cls(spark, scratch_path(spark), SCRATCH_DATABASE)
+        """An empty lake in the shared folder, with a database of its own."""
+        root = scratch_path(spark)
+        return cls(spark, root, f"gearlake_{root[-12:]}")
 
     def table(self, name: str) -> "Table":
         """The table at ``<root>/<name>``, where ``name`` is like ``silver/vehicles``."""
@@ -129,7 +128,8 @@ class Table:
                 return
             sql(f"DROP TABLE {self.sql_name}")
         else:
-            sql(f"CREATE DATABASE IF NOT EXISTS `{self.lake.database}`")
+            home = _quoted(self._files.makeQualified(self._to_path(self.lake.root, "_sql")).toString())
+            sql(f"CREATE DATABASE IF NOT EXISTS `{self.lake.database}` LOCATION {home}")
         layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         sql(
             f"CREATE TABLE {self.sql_name} ({schema.toNullable().toDDL()})"

@@ -12,14 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def spread_files(files: DataFrame, file_id: str) -> DataFrame:
-    """Give every core some files when the input has too few splits; large inputs stay put."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if not files.isStreaming and files.rdd.getNumPartitions() < cores:
-        return files.repartition(cores, file_id)
-    return files
-
-
 def pick_fields(records: DataFrame, fields: Sequence[str], required: bool) -> DataFrame:
     """Add a column per field, from the leftmost header with its slug, and the file's ``status``.
 

@@ -5,11 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from gearlake.columns import ALIAS_FIELDS, LOAD_TIME, VEHICLE_FIELDS
+from gearlake.operators.partitioning import spread
 from gearlake.plans.bronze import ALIAS_FILES, RESPONSES, Delivery, accepted
 from gearlake.plans.layers import BRONZE_VEHICLES
 from gearlake.session import cached
 from gearlake.sources.lake import Lake
-from gearlake.sources.records import spread_files
 from gearlake.streaming.replay import replay
 from gearlake.streaming.sink import RollingTable, StreamJob, per_key, stream_job
 
@@ -27,7 +27,7 @@ def _ingest_stream(
     quarantine = RollingTable(delivery.quarantine(lake))
 
     def handle(arrived: DataFrame, batch: str) -> None:
-        with cached(delivery.parse(spread_files(arrived, delivery.file_id))) as parsed:
+        with cached(delivery.parse(spread(arrived, delivery.file_id))) as parsed:
             quarantine.take(delivery.rejected(parsed), batch)
             result.take(shape(accepted(parsed)), batch)
 

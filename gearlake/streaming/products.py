@@ -20,7 +20,11 @@ def keep_products_wide(lake: Lake, attributes: DataFrame) -> StreamJob:
     Each measure is stored with the ``row_id`` that gave it, so a late but earlier row replaces it.
     """
     products = RollingTable(lake.table(PRODUCT_MEASURES), first_readings)
-    return stream_job(lake, measure_readings(attributes), products)
+
+    def handle(arrived: DataFrame, batch: str) -> None:
+        products.take(measure_readings(arrived), batch)
+
+    return stream_job(lake, attributes, products, handle)
 
 
 def link_products(lake: Lake, attributes: DataFrame, aliases: DataFrame) -> StreamJob:

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gearlake.operators.partitioning import spread
 from gearlake.sources.lake import Lake
 from gearlake.sources.tables import SCHEMAS, read_table
 from gearlake.streaming.sink import StreamJob
@@ -58,7 +59,7 @@ def replay(
     job = None
     for arrivals in zip(*tables):
         for rows, inbox in zip(arrivals, inboxes):
-            rows.write.mode("append").parquet(inbox)
+            spread(rows, rows.columns[0]).write.mode("append").parquet(inbox)
         job = job or define(lake, *[watch(spark, *source) for source in zip(inboxes, names)])
         job.catch_up()
     return job.result.read()

@@ -10,7 +10,7 @@ from gearlake.operators.joins import fanout_join, null_safe_join
 from gearlake.plans.layers import SILVER_VEHICLES
 from gearlake.plans.links import fits, product_links, sold_codes
 from gearlake.plans.vehicles import KEYLESS, is_keyless, keyed_rows, keyless_rows, latest_per_id
-from gearlake.session import cached, checkpoint, side_by_side
+from gearlake.session import cached, materialize, side_by_side
 from gearlake.sources.lake import Lake
 from gearlake.sources.tables import read_products, read_table
 from gearlake.streaming.replay import replay
@@ -41,7 +41,7 @@ def enrich_records(
     lake: Lake, records: DataFrame, attributes: DataFrame, aliases: DataFrame
 ) -> StreamJob:
     """Keep, for each product and vehicle year, when the service last listed the pairing."""
-    links = checkpoint(product_links(attributes, aliases, "categoria"))
+    links = materialize(product_links(attributes, aliases, "categoria"))
     fitment = [CODE, *VEHICLE_YEAR]
     pairings = RollingTable(
         lake.table(PRODUCT_VEHICLES), per_key(["codigo", "categoria", *fitment], last_listed="max")
@@ -59,7 +59,7 @@ def enrich_records(
 def announce_fitments(lake: Lake, records: DataFrame, vehicles: DataFrame) -> StreamJob:
     """Append each code, make, model and year that ``vehicles`` lacks, the first time it is seen."""
     fitment = [CODE, *VEHICLE_YEAR]
-    known = checkpoint(fits(vehicles, *VEHICLE_YEAR))
+    known = materialize(fits(vehicles, *VEHICLE_YEAR))
     announced = RollingTable(lake.table(NEW_FITMENTS))
 
     def handle(arrived: DataFrame, batch: str) -> None:
@@ -76,7 +76,7 @@ def count_coverage(lake: Lake, records: DataFrame, sold: DataFrame) -> StreamJob
     so a batch that is replayed finds the same pairs new as it did the first time.
     """
     pair = [CODE, *VEHICLE]
-    sold = checkpoint(sold)
+    sold = materialize(sold)
     counted = RollingTable(lake.table("state/counted_parts"))
     counts = RollingTable(
         lake.table(COVERAGE), per_key(VEHICLE, qtd_produtos="sum", last_received="max")
