@@ -21,7 +21,9 @@ def families(aliases: DataFrame) -> DataFrame:
     """
     pairs = alias_pairs(aliases)
     lowest = pairs.groupBy("codigo").agg(F.min(CODE).alias("other"))
-    edges = materialize(lookup_join(pairs, lowest, ["codigo"]).selectExpr(f"{CODE} AS node", "other"))
+    ties = lookup_join(pairs, lowest, ["codigo"])
+    edges = materialize(ties.select(F.col(CODE).alias("node"), "other"))
+    # Each alias is counted once, at its lowest code.
     codes = edges.groupBy("node").agg(F.expr("count_if(node = other)").alias("aliases"))
     members = with_roots(codes, edges)
     sizes = members.groupBy("root").agg(

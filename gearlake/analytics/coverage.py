@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearlake.columns import CODE, LOAD_TIME, VEHICLE, VEHICLE_YEAR
-from gearlake.operators.joins import fanout_join, null_safe_join
+from gearlake.operators.joins import lookup_join, null_safe_join
 from gearlake.operators.ranking import top_k
 from gearlake.operators.reshape import missing_combinations
+from gearlake.operators.salting import fanout_join
 from gearlake.plans.links import fits, listings, product_links, seller_reach, sold_codes
 from gearlake.plans.questions import codes_per
 from gearlake.session import materialize, materialize_all
@@ -54,7 +55,8 @@ def best_vehicles_by_category(
     attributes: DataFrame, aliases: DataFrame, vehicles: DataFrame, k: int
 ) -> DataFrame:
     """The ``k`` vehicles with most codes in each category."""
-    covered = fits(vehicles, *VEHICLE).join(sold_codes(attributes, aliases, "categoria"), CODE)
+    sold = sold_codes(attributes, aliases, "categoria")
+    covered = lookup_join(fits(vehicles, *VEHICLE), sold, [CODE])
     counts = codes_per(covered, ["categoria", *VEHICLE])
     ranked = top_k(counts, ["categoria"], [F.desc("qtd_produtos"), *VEHICLE], k)
     return ranked.select("categoria", "rank", *VEHICLE, "qtd_produtos")
@@ -83,9 +85,7 @@ def make_trends(attributes: DataFrame, aliases: DataFrame, feed: DataFrame) -> D
     """Sold codes per pull and make, 0 where there are none, with the change since the last pull."""
     sold = sold_codes(attributes, aliases).withColumn("sold", F.lit(True))
     counts = materialize(
-        feed.select(LOAD_TIME, "marca", CODE)
-        .distinct()
-        .join(sold, CODE, "left")
+        lookup_join(feed.select(LOAD_TIME, "marca", CODE).distinct(), sold, [CODE], "left")
         .groupBy("marca", LOAD_TIME)
         .agg(F.count("sold").alias("codes"))
     )

@@ -46,7 +46,7 @@ def sketch_new_pulls(lake: Lake, feed: DataFrame) -> Table:
         .groupBy(LOAD_TIME)
         .agg(F.hll_sketch_agg(fitment, SKETCH_BITS).alias("sketch"))
     )
-    if table.latest():
+    if table.exists():
         together = sketches.union(table.read()).groupBy(LOAD_TIME)
         sketches = together.agg(F.hll_union_agg("sketch").alias("sketch"))
     table.write(sketches)
@@ -103,15 +103,18 @@ def approx_products_by_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimated_codes_per_vehicle(sold_codes(attributes, aliases), vehicles)
 
 
-def approx_fitments_across_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_fitments_across_pulls(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Estimate distinct fitments per pull and to date, from small stored sketches."""
     feed = read_table(spark, data_dir, "vehicle_feed")
-    return estimated_fitments(sketch_new_pulls(Lake.scratch(spark), feed).read())
+    return estimated_fitments(sketch_new_pulls(lake or Lake.scratch(spark), feed).read())
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate percentiles of sizes and weights per category, to set plausible ranges."""
-    return estimated_percentiles(product_measures(read_table(spark, data_dir, "product_attributes")))
+    attributes = read_table(spark, data_dir, "product_attributes")
+    return estimated_percentiles(product_measures(attributes))
 
 
 def approx_hot_codes(spark: SparkSession, data_dir: str, min_share: float = 0.002) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from gearlake.columns import CODE, VEHICLE_YEAR
 from gearlake.functions.text import words
-from gearlake.operators.joins import fanout_join, lookup_join
+from gearlake.operators.joins import lookup_join
+from gearlake.operators.salting import fanout_join
 from gearlake.operators.similarity import near_matches, set_fingerprints, similar_sets
 from gearlake.plans.links import fits, sold_codes
 from gearlake.session import materialize

@@ -1,17 +1,21 @@
 """Compact forms of the catalogue for shops and print: year ranges, a lookup table, documents."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gearlake.columns import CODE, VEHICLE, VEHICLE_YEAR
-from gearlake.operators.joins import fanout_join
+from gearlake.operators.salting import fanout_join
 from gearlake.plans.links import product_links
-from gearlake.session import materialize_all, scratch_path
+from gearlake.session import materialize_all
 from gearlake.sources.lake import Lake, Table
 from gearlake.sources.landing import read_json_lines
 from gearlake.sources.tables import read_catalog, read_table
 
 LOOKUP = "serving/vehicle_parts"
+EXPORTS = "exports/product_fitments"
+LONGEST_FOLDER_NAME = 100
 DOCUMENT_SCHEMA = (
     "codigo string, codes array<string>,"
     " vehicles array<struct<marca: string, modelo: string, anos: array<int>>>"
@@ -22,12 +26,12 @@ def year_ranges(vehicles: DataFrame) -> DataFrame:
     """One row per code, vehicle, trim and run of consecutive years."""
     fitment = [CODE, *VEHICLE, "complemento"]
     # Years are distinct by now, so a window is short and year minus rank is constant along a run.
-    run = f"bigint(ano) - row_number() OVER (PARTITION BY {', '.join(fitment)} ORDER BY ano)"
+    rank = F.row_number().over(Window.partitionBy(*fitment).orderBy("ano"))
     return (
         vehicles.dropna(subset=[CODE, *VEHICLE_YEAR])
         .select(*fitment, "ano")
         .distinct()
-        .withColumn("run", F.expr(run))
+        .withColumn("run", F.col("ano").cast("bigint") - rank)
         .groupBy(*fitment, "run")
         .agg(F.min("ano").alias("ano_from"), F.max("ano").alias("ano_to"))
         .drop("run")
@@ -35,7 +39,7 @@ def year_ranges(vehicles: DataFrame) -> DataFrame:
 
 
 def _sorted_union(lists: str) -> Column:
-    return F.expr(f"sort_array(array_distinct(flatten(collect_set({lists})))) AS {lists}")
+    return F.sort_array(F.array_distinct(F.flatten(F.collect_set(lists)))).alias(lists)
 
 
 def parts_by_vehicle(attributes: DataFrame, aliases: DataFrame, vehicles: DataFrame) -> DataFrame:
@@ -52,14 +56,16 @@ def parts_by_vehicle(attributes: DataFrame, aliases: DataFrame, vehicles: DataFr
 
 def _make_folder(make: Column | str) -> Column:
     """A safe folder name for a make, which as typed may be empty, long or differ only in case."""
-    return F.hex(F.crc32(F.lower(F.regexp_replace(make, "[^A-Za-z0-9]", ""))))
+    plain = F.lower(F.regexp_replace(make, "[^A-Za-z0-9]", ""))
+    return F.when(F.length(plain).between(1, LONGEST_FOLDER_NAME), plain).otherwise("-")
 
 
 def write_lookup(lake: Lake, parts: DataFrame) -> Table:
-    """Store :func:`parts_by_vehicle` in a folder per make; a large make is written by many tasks."""
+    """Store :func:`parts_by_vehicle` in a folder per make; many tasks write a large make."""
     table = lake.table(LOOKUP)
     rows = parts.withColumn("make_folder", _make_folder("marca")).hint("rebalance", "make_folder")
-    table.write(rows.sortWithinPartitions("make_folder", *VEHICLE_YEAR), partition_by=["make_folder"])
+    ordered = rows.sortWithinPartitions("make_folder", *VEHICLE_YEAR)
+    table.write(ordered, partition_by=["make_folder"])
     return table
 
 
@@ -102,12 +108,16 @@ def fitment_year_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return year_ranges(read_table(spark, data_dir, "vehicle_store"))
 
 
-def vehicle_parts_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_parts_lookup(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Build the table that answers which products fit a make, model and year, and which trims."""
     parts = parts_by_vehicle(*read_catalog(spark, data_dir))
-    return write_lookup(Lake.scratch(spark), parts).read().select(*parts.columns)
+    return write_lookup(lake or Lake.scratch(spark), parts).read().select(*parts.columns)
 
 
-def product_fitment_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_fitment_export(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Export one JSON document per seller code, with its codes and compatible vehicles."""
-    return export_documents(product_documents(*read_catalog(spark, data_dir)), scratch_path(spark))
+    lake = lake or Lake.scratch(spark)
+    folder = f"{lake.root}/{EXPORTS}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    return export_documents(product_documents(*read_catalog(spark, data_dir)), folder)

@@ -4,7 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from gearlake.jobs import all_jobs
+from gearlake.jobs import all_jobs, takes_lake
 from gearlake.plans.catalog import row_counts, run_from_landing
 from gearlake.plans.gold import DEFAULT_AUTHOR
 from gearlake.session import build_session
@@ -18,7 +18,11 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _run(options: argparse.Namespace) -> None:
-    result = all_jobs()[options.job](build_session(), options.data_dir)
+    spark, job = build_session(), all_jobs()[options.job]
+    if options.lake and takes_lake(job):
+        result = job(spark, options.data_dir, lake=Lake(spark, options.lake, options.database))
+    else:
+        result = job(spark, options.data_dir)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -37,7 +41,7 @@ def _build(options: argparse.Namespace) -> None:
         options.export_files,
     )
     row_counts(lake).show()
-    print(f"export: {warehouse.location(warehouse.latest().folders[0])}")
+    print("export:", *warehouse.locations())
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -49,6 +53,8 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run one job on a folder of input tables")
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("data_dir")
+    run.add_argument("--lake", help="folder for the tables that the job keeps; default: scratch")
+    run.add_argument("--database", default="catalog", help="database to register them in")
     run.add_argument("--output", help="a new folder for the result; without it, a few rows print")
     run.set_defaults(command=_run)
 

@@ -14,14 +14,11 @@ PRODUCT_KEY = ["nome_sku", "fabricante", "codigo", "composicao", "categoria"]
 ATTRIBUTE_FIELDS = [*PRODUCT_KEY, "nome_atributo", "valor_atributo"]
 
 # The attributes that are numbers: height, length, width, coils, gross and net weight.
-MEASURES = [
-    "altura_cm",
-    "comprimento_cm",
-    "largura_cm",
-    "numero_de_espirais",
-    "peso_bruto_kg",
-    "peso_liquido_kg",
-]
+DIMENSIONS = ["altura_cm", "comprimento_cm", "largura_cm"]
+COILS = "numero_de_espirais"
+GROSS_WEIGHT = "peso_bruto_kg"
+NET_WEIGHT = "peso_liquido_kg"
+MEASURES = [*DIMENSIONS, COILS, GROSS_WEIGHT, NET_WEIGHT]
 
 # Make and model, then model year.
 VEHICLE = ["marca", "modelo"]

@@ -1 +1 @@
-"""Column expressions: slugs, decimal-comma numbers and hashed keys."""
+"""Column expressions: slugs, decimal-comma numbers, hashed keys and points in time."""

@@ -25,3 +25,8 @@ def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
             functions = inspect.getmembers(importlib.import_module(found.name), inspect.isfunction)
             jobs |= {key: job for key, job in functions if key[0] != "_" and _is_job(job)}
     return jobs
+
+
+def takes_lake(job: Callable) -> bool:
+    """Whether a job keeps tables, in the ``lake`` that it is given or else in a scratch lake."""
+    return "lake" in inspect.signature(job).parameters

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from gearlake.columns import CODE
 from gearlake.functions.text import normal_code, words
 from gearlake.models.evaluation import held_out, linear_score, report
-from gearlake.operators.joins import null_safe_join, small_side
+from gearlake.operators.joins import broadcast_if_small, lookup_join
 from gearlake.operators.merge import keep_greatest
+from gearlake.operators.partitioning import spread
 from gearlake.operators.ranking import top_k
 from gearlake.plans.links import alias_pairs
 from gearlake.quality.vehicles import PLAUSIBLE_YEARS
@@ -35,6 +36,9 @@ CLUES = {
 # A code or a model takes up at most this many words of a name.
 PHRASE_WORDS = 3
 
+# Shorter phrases that end in a digit are years and sizes.
+SHORTEST_CODE = 5
+
 _LINK = ["codigo", CODE]
 
 
@@ -66,13 +70,14 @@ def _product_facts(names: DataFrame, models: DataFrame) -> DataFrame:
         f"""flatten(transform(sequence(1, {PHRASE_WORDS}), n ->
                 transform(words, (w, i) -> array_join(slice(words, i + 1, n), ' ')))) AS phrases""",
     )
-    phrases = spoken.withColumn("model", F.expr("explode(array_union(nvl(phrases, array()), array(codigo)))"))
-    phrase = F.col("model")
-    return phrases.join(models.withColumn("known", F.lit(True)), "model", "left").withColumns(
-        {
-            "model": F.when(F.col("known"), phrase),
-            "code_text": F.when(phrase.rlike("[0-9]$") & (F.length(phrase) > 4), normal_code(phrase)),
-        }
+    # A seller code may itself be a manufacturer code, so it counts as a phrase.
+    phrases = F.array_union(F.coalesce("phrases", F.array()), F.array("codigo"))
+    phrase = F.col("phrase")
+    looks_like_code = phrase.rlike("[0-9]$") & (F.length(phrase) >= SHORTEST_CODE)
+    return (
+        spoken.withColumn("phrase", F.explode(phrases))
+        .join(models, phrase == F.col("model"), "left")
+        .withColumn("code_text", F.when(looks_like_code, normal_code(phrase)))
     )
 
 
@@ -86,11 +91,12 @@ def candidate_links(names: DataFrame, code_facts: DataFrame, k: int) -> DataFram
     codes, models = side_by_side(
         names.sparkSession,
         lambda: materialize(_clues(code_facts, CODE)),
-        lambda: small_side(code_facts.select("model").distinct()),
+        lambda: broadcast_if_small(code_facts.select("model").distinct()),
     )
     rivals = codes.groupBy(*clue).agg(F.count("*").alias("rivals"))
     lowest = top_k(codes, clue, [CODE], k).drop("rank").join(rivals, clue)
-    return null_safe_join(_clues(_product_facts(names, models), "codigo"), lowest, clue).drop("clue")
+    spoken = _clues(_product_facts(spread(names), models), "codigo")
+    return lookup_join(spoken, lowest, clue).drop("clue")
 
 
 def _with_probability(candidates: DataFrame) -> DataFrame:
@@ -144,9 +150,11 @@ def match_rates(ranked: DataFrame) -> DataFrame:
     )
 
 
-def alias_match_model(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+def alias_match_model(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, k: int = 3
+) -> DataFrame:
     """Propose manufacturer codes for the seller codes that have none, with the evidence."""
     ranked = materialize(rank_codes(*read_catalog(spark, data_dir), k))
-    report(Lake.scratch(spark), "alias_match_model", match_rates(ranked))
+    report(lake or Lake.scratch(spark), "alias_match_model", match_rates(ranked))
     proposals = ranked.where(f"NOT linked AND {CODE} IS NOT NULL")
     return proposals.select("codigo", "rank", CODE, "probability", "evidence", "rivals")

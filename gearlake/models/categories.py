@@ -1,18 +1,19 @@
 """A product's category from the words of its name and the attributes that it has.
 
 Each such *clue* votes for the categories in which training has seen it, and votes add up as
-independent evidence (a noisy-or). The model is a table of counts, so it needs no driver memory, and
-a training product's own label can be taken out again before it is predicted. That makes a
-disagreement with the given category worth a look.
+independent evidence (a noisy-or). The model is a table of counts, so it stays distributed however
+many words there are, and a training product's own label can be taken out again before it is
+predicted. That makes a disagreement with the given category worth a look.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearlake.columns import PRODUCT_KEY
 from gearlake.functions.text import words
 from gearlake.models.evaluation import held_out, report
-from gearlake.operators.joins import small_side
+from gearlake.operators.joins import broadcast_if_small, lookup_join
+from gearlake.operators.partitioning import spread
 from gearlake.session import materialize
 from gearlake.sources.lake import Lake
 from gearlake.sources.tables import read_table
@@ -20,66 +21,88 @@ from gearlake.sources.tables import read_table
 # A clue votes for a category that holds at least this share of its products.
 MIN_SHARE = 0.2
 
-# The clue that every product has. Its faint votes decide when no other clue does.
-PRIOR, PRIOR_WEIGHT = "*", 0.05
+# Names open with the kind of part, so besides every word, openings of these lengths are clues.
+OPENING_WORDS = (1, 2, 3)
 
 
 def _products_with_clues(attributes: DataFrame) -> DataFrame:
-    clues = f"""array_distinct(concat(
-        array('{PRIOR}'),
-        words,
-        transform(array(1, 2, 3), n -> 'starts:' || array_join(slice(words, 1, n), ' ')),
-        labels))"""
+    openings = [F.concat_ws(" ", F.lit("opens:"), F.slice("words", 1, n)) for n in OPENING_WORDS]
+    clues = F.array_distinct(F.concat(F.array(*openings), "words", "labels"))
     return (
         attributes.groupBy(*PRODUCT_KEY)
         .agg(
             F.min("row_id").alias("first_row"),
-            F.expr("collect_set('has:' || lower(nome_atributo))").alias("labels"),
+            F.collect_set(F.concat(F.lit("has: "), F.lower("nome_atributo"))).alias("labels"),
         )
-        .withColumns({"held_out": held_out(), "words": F.coalesce(words("nome_sku"), F.array())})
-        .selectExpr(*PRODUCT_KEY, "first_row", "held_out", f"{clues} AS clues")
+        .withColumn("words", F.coalesce(words("nome_sku"), F.array()))
+        .select(*PRODUCT_KEY, "first_row", held_out().alias("held_out"), clues.alias("clues"))
     )
 
 
-def predict_categories(attributes: DataFrame) -> DataFrame:
-    """Every product with its ``predicted`` category and the ``confidence`` in it."""
-    products = materialize(_products_with_clues(attributes))
-    clues = products.selectExpr(
-        "first_row", "if(held_out, NULL, categoria) AS label", "explode(clues) AS clue"
-    )
+def _train(clues: DataFrame) -> DataFrame:
+    """Each clue's votes: of its ``total`` products, ``count`` are in the category ``predicted``."""
     counts = clues.dropna(subset=["label"]).groupBy("clue", "label").count()
-    model = (
-        counts.toDF("clue", "predicted", "count")
-        .join(counts.groupBy("clue").agg(F.sum("count").alias("total")), "clue")
-        .where(f"clue = '{PRIOR}' OR count / total >= {MIN_SHARE}")
-    )
-    share = "(count - int(predicted <=> label)) / (total + 1 - int(label IS NOT NULL))"
-    vote = f"-log1p(-share) * if(clue = '{PRIOR}', {PRIOR_WEIGHT}, 1)"
+    totals = counts.groupBy("clue").agg(F.sum("count").alias("total"))
+    votes = lookup_join(counts, totals, ["clue"]).withColumnRenamed("label", "predicted")
+    return votes.where(F.col("count") / F.col("total") >= MIN_SHARE)
+
+
+def _commonest_category(products: DataFrame) -> Column:
+    """The largest category among the training products, not counting the product itself."""
+    sizes = products.dropna(subset=["label"]).groupBy("label").agg((-F.count("*")).alias("rarity"))
+    leaders = sizes.orderBy("rarity", "label").take(2)
+    if not leaders:
+        return F.lit(None).cast("string")
+    without_own = [
+        F.struct(
+            (F.col("label").eqNullSafe(label).cast("int") + rarity).alias("rarity"),
+            F.lit(label).alias("label"),
+        )
+        for label, rarity in leaders
+    ]
+    return F.array_min(F.array(*without_own))["label"]
+
+
+def predict_categories(attributes: DataFrame) -> DataFrame:
+    """Every product with its ``predicted`` category and the ``confidence`` in it.
+
+    A product for which no clue votes gets the commonest category, with a confidence of 0.
+    """
+    label = F.when(~F.col("held_out"), F.col("categoria"))
+    products = materialize(_products_with_clues(attributes).withColumn("label", label))
+    clues = spread(products).select("first_row", "label", F.explode("clues").alias("clue"))
+
+    own_vote = F.col("predicted").eqNullSafe(F.col("label")).cast("int")
+    others = F.col("total") - F.isnotnull("label").cast("int")
+    share = (F.col("count") - own_vote) / (others + 1)
     best = (
-        clues.join(small_side(model), "clue")
-        .withColumn("share", F.expr(share))
-        .where(f"clue = '{PRIOR}' OR share >= {MIN_SHARE}")
+        clues.join(broadcast_if_small(_train(clues)), "clue")
+        .where(share >= MIN_SHARE)
         .groupBy("first_row", "predicted")
-        .agg(F.sum(F.expr(vote)).alias("votes"))
+        .agg(F.round(F.sum(-F.log1p(-share)), 9).alias("votes"))
         .groupBy("first_row")
         .agg(F.max(F.struct("votes", "predicted")).alias("best"), F.sum("votes").alias("all_votes"))
     )
     # The winner's share of the votes, times the chance that any of its clues is right.
-    confidence = "if(all_votes = 0, 0, best.votes / all_votes * (1 - exp(-best.votes)))"
-    return products.join(best, "first_row", "left").selectExpr(
-        *PRODUCT_KEY, "held_out", "best.predicted", f"{confidence} AS confidence"
+    votes = F.col("best.votes")
+    confidence = F.zeroifnull(votes / F.col("all_votes") * (1 - F.exp(-votes)))
+    return (
+        products.join(best, "first_row", "left")
+        .withColumn("predicted", F.coalesce("best.predicted", _commonest_category(products)))
+        .withColumn("confidence", F.when(F.isnotnull("predicted"), confidence))
+        .select(*PRODUCT_KEY, "held_out", "predicted", "confidence")
     )
 
 
 def category_accuracy(predictions: DataFrame) -> DataFrame:
     """The share of right predictions among the held-out products that have a category."""
-    return predictions.where("held_out AND categoria IS NOT NULL").selectExpr(
-        "count(*) AS products", "avg(int(predicted <=> categoria)) AS accuracy"
-    )
+    right = F.col("predicted").eqNullSafe(F.col("categoria")).cast("int")
+    judged = predictions.where("held_out AND categoria IS NOT NULL")
+    return judged.select(F.count("*").alias("products"), F.avg(right).alias("accuracy"))
 
 
-def category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_prediction(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Predict every product's category, to fill missing ones and question doubtful ones."""
     predictions = materialize(predict_categories(read_table(spark, data_dir, "product_attributes")))
-    report(Lake.scratch(spark), "category_prediction", category_accuracy(predictions))
+    report(lake or Lake.scratch(spark), "category_prediction", category_accuracy(predictions))
     return predictions

@@ -15,20 +15,21 @@ log = logging.getLogger(__name__)
 HOLD_OUT_EVERY = 5
 
 
-def held_out(first_row: str = "first_row") -> Column:
+def held_out() -> Column:
     """Whether a product is kept from training. It is still predicted, and judges the model."""
-    return F.col(first_row) % HOLD_OUT_EVERY == 0
+    return F.col("first_row") % HOLD_OUT_EVERY == 0
 
 
-def linear_score(model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[Column]) -> Column:
+def linear_score(
+    model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[Column]
+) -> Column:
     """A fitted linear model as a column expression, so that scoring is compiled with the query."""
     terms = [feature * float(weight) for feature, weight in zip(features, model.coefficients)]
     return sum(terms, F.lit(model.intercept))
 
 
-def report(lake: Lake, model: str, metrics: DataFrame) -> dict:
-    """Store a model's single row of metrics as ``reports/<model>``, log it and return it."""
+def report(lake: Lake, model: str, metrics: DataFrame) -> None:
+    """Store a model's single row of metrics as ``reports/<model>``, and log it."""
     table = lake.table(f"reports/{model}")
-    figures = table.write(metrics, lambda rows: rows.first().asDict()).note
-    log.info("%s: %s", table.sql_name, figures)
-    return figures
+    version = table.write(metrics, lambda rows: rows.first().asDict())
+    log.info("%s: %s", table.sql_name, version.note)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gearlake.analytics.related_vehicles import vehicle_parts
 from gearlake.columns import CODE
 from gearlake.models.evaluation import report
-from gearlake.operators.joins import small_side
+from gearlake.operators.joins import broadcast_if_small
 from gearlake.operators.overlap import telling_overlaps
 from gearlake.operators.ranking import global_rank, top_k
 from gearlake.session import materialize, side_by_side
@@ -26,8 +26,9 @@ _PAIR = ["item", "owner"]
 def popular_candidates(known: DataFrame, k: int) -> DataFrame:
     """For each code, enough of the most popular vehicles to hold ``k`` that it does not have."""
     ranked = global_rank(known.groupBy("owner").count(), [F.desc("count"), "owner"])
-    places = known.groupBy("item").count().selectExpr("item", f"explode(sequence(1, count + {k})) rank")
-    return places.join(small_side(ranked), "rank").select(*_PAIR)
+    ranks = F.explode(F.sequence(F.lit(1), F.col("count") + k))
+    places = known.groupBy("item").count().select("item", ranks.alias("rank"))
+    return places.join(broadcast_if_small(ranked), "rank").select(*_PAIR)
 
 
 def _best_unpaired(known: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
@@ -37,7 +38,7 @@ def _best_unpaired(known: DataFrame, candidates: DataFrame, k: int) -> DataFrame
         candidates.groupBy(*_PAIR)
         .agg(F.sum("evidence").alias("evidence"))
         .join(known, _PAIR, "left_anti")
-        .join(small_side(popularity), "owner")
+        .join(broadcast_if_small(popularity), "owner")
         .withColumn("score", F.round("evidence", 9) + F.col("count") / max(known.count(), 1))
     )
     return top_k(scored, ["item"], [F.desc("score"), "owner"], k)
@@ -51,20 +52,23 @@ def suggest(known: DataFrame, popular: DataFrame, k: int) -> DataFrame:
         .selectExpr("owner", "other", "shared / (count + 1) AS confidence")
         .where(F.col("confidence") >= MIN_CONFIDENCE)
     )
-    implied = known.join(small_side(rules), "owner").select("item", "other", "confidence")
+    implied = known.join(broadcast_if_small(rules), "owner").select("item", "other", "confidence")
     return _best_unpaired(known, popular.withColumn("evidence", F.lit(0.0)).union(implied), k)
 
 
 def hit_rates(
     known: DataFrame, later: DataFrame, suggested: DataFrame, popular: DataFrame, k: int
 ) -> DataFrame:
-    """Of the codes that ``later`` pairs with a further known vehicle, the share for which one was
-    ``suggested``, and the share for which one was among the ``k`` most popular."""
+    """Judge on the codes that ``later`` pairs with a further known vehicle.
+
+    ``hit_rate`` is the share of them for which such a vehicle was ``suggested``, and
+    ``baseline_hit_rate`` the share for which one was among the ``k`` most popular.
+    """
     baseline = _best_unpaired(known, popular.withColumn("evidence", F.lit(0.0)), k)
     return (
         later.join(known, _PAIR, "left_anti")
         .join(known.select("item").distinct(), "item")
-        .join(small_side(known.select("owner").distinct()), "owner")
+        .join(broadcast_if_small(known.select("owner").distinct()), "owner")
         .join(suggested.selectExpr(*_PAIR, "1 AS hit"), _PAIR, "left")
         .join(baseline.selectExpr(*_PAIR, "1 AS baseline_hit"), _PAIR, "left")
         .groupBy("item")
@@ -73,7 +77,9 @@ def hit_rates(
     )
 
 
-def fitment_suggestions(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def fitment_suggestions(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, k: int = 5
+) -> DataFrame:
     """Suggest further vehicles for each code, and judge that against what later pulls add."""
     known, later = side_by_side(
         spark,
@@ -82,5 +88,6 @@ def fitment_suggestions(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
     )
     popular = popular_candidates(known, k)
     suggested = materialize(suggest(known, popular, k))
-    report(Lake.scratch(spark), "fitment_suggestions", hit_rates(known, later, suggested, popular, k))
+    rates = hit_rates(known, later, suggested, popular, k)
+    report(lake or Lake.scratch(spark), "fitment_suggestions", rates)
     return suggested.selectExpr(f"item AS {CODE}", "rank", "owner.*", "score")

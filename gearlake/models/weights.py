@@ -4,26 +4,34 @@ Weight is roughly density times volume, so the model is linear in logarithms: ho
 from its category's median weight follows from how far it is from the median dimensions.
 """
 
+import math
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearlake.columns import PRODUCT_KEY
+from gearlake.columns import DIMENSIONS, GROSS_WEIGHT, PRODUCT_KEY
 from gearlake.models.evaluation import held_out, linear_score, report
-from gearlake.operators.joins import null_safe_join, small_side
+from gearlake.operators.joins import broadcast_if_small, null_safe_join
 from gearlake.plans.products import product_measures
 from gearlake.session import materialize
 from gearlake.sources.lake import Lake
 from gearlake.sources.tables import read_table
 
-WEIGHT = "peso_bruto_kg"
-DIMENSIONS = ["altura_cm", "comprimento_cm", "largura_cm"]
+# A size 5 times off its category's median, or a weight 50 times, was typed in another unit.
+WRONG_SIZE, WRONG_WEIGHT = math.log(5), math.log(50)
+
+_USUAL = {name: f"usual_{name}" for name in (*DIMENSIONS, GROSS_WEIGHT)}
+
+
+def _is_training() -> Column:
+    return ~F.col("held_out") & (F.col(GROSS_WEIGHT) > 0)
 
-# A value this many times off its category's median was typed in another unit.
-WRONG_SIZE, WRONG_WEIGHT = 5, 50
 
-_TRAINING = f"NOT held_out AND {WEIGHT} > 0"
+def _log_ratio(measure: str) -> Column:
+    """How far a measure is from its usual value; null unless both are positive."""
+    return F.log(measure) - F.log(_USUAL[measure])
 
 
 def _with_usual_values(products: DataFrame) -> DataFrame | None:
@@ -31,59 +39,65 @@ def _with_usual_values(products: DataFrame) -> DataFrame | None:
 
     Returns None if there are no training products.
     """
-    names = {measure: f"usual_{measure}" for measure in (*DIMENSIONS, WEIGHT)}
-    medians = [F.expr(f"percentile_approx(if({m} > 0, {m}, NULL), 0.5) AS {names[m]}") for m in names]
-    usual = small_side(
-        products.where(_TRAINING).rollup("categoria").agg(F.grouping_id().alias("all"), *medians)
-    )
-    overall = usual.where("all = 1").first()
+    medians = [
+        F.percentile_approx(F.when(F.col(name) > 0, F.col(name)), 0.5).alias(usual)
+        for name, usual in _USUAL.items()
+    ]
+    levels = products.where(_is_training()).rollup("categoria")
+    usual = broadcast_if_small(levels.agg((F.grouping_id() == 1).alias("overall"), *medians))
+    overall = usual.where("overall").first()
     if overall is None:
         return None
-    known = null_safe_join(products, usual.where("all = 0"), ["categoria"], "left")
-    return known.fillna({name: overall[name] for name in names.values() if overall[name]})
+    known = null_safe_join(products, usual.where("NOT overall"), ["categoria"], "left")
+    return known.fillna({name: overall[name] for name in _USUAL.values() if overall[name]})
 
 
 def _with_features(products: DataFrame) -> DataFrame:
-    """Turn each dimension into its log ratio to the usual; an unusable one takes the others' mean."""
-    ratios = {name: f"log({name}) - log(usual_{name})" for name in DIMENSIONS}
-    usable = {name: F.expr(f"if(abs({r}) < log({WRONG_SIZE}), {r}, NULL)") for name, r in ratios.items()}
-    total = " + ".join(f"nvl({name}, 0)" for name in ratios)
-    count = " + ".join(f"nvl2({name}, 1, 0)" for name in ratios)
-    filled = {name: F.expr(f"coalesce({name}, try_divide({total}, {count}), 0)") for name in ratios}
+    """Turn each dimension into its log ratio; an unusable one takes the mean of the others."""
+    ratios = {name: _log_ratio(name) for name in DIMENSIONS}
+    usable = {name: F.when(F.abs(ratio) < WRONG_SIZE, ratio) for name, ratio in ratios.items()}
+    count = sum(F.isnotnull(name).cast("int") for name in DIMENSIONS)
+    mean = sum(map(F.zeroifnull, DIMENSIONS)) / F.greatest(count, F.lit(1))
+    filled = {name: F.coalesce(name, mean) for name in DIMENSIONS}
     return products.withColumns(usable).withColumns(filled)
 
 
 def predict_weights(attributes: DataFrame) -> DataFrame:
     """Every product with ``predicted_kg``, and its category's median weight as ``baseline_kg``."""
     products = materialize(product_measures(attributes).withColumn("held_out", held_out()))
-    columns = [*PRODUCT_KEY, "held_out", WEIGHT]
+    columns = [*PRODUCT_KEY, "held_out", GROSS_WEIGHT]
     known = _with_usual_values(products)
     if known is None:
-        return products.selectExpr(*columns, "double(NULL) predicted_kg", "double(NULL) baseline_kg")
-    rows = _with_features(known).withColumn("label", F.log(WEIGHT) - F.log(f"usual_{WEIGHT}"))
-    training = rows.where(f"{_TRAINING} AND abs(label) < log({WRONG_WEIGHT})")
-    examples = training.select("label", array_to_vector(F.array(*DIMENSIONS)).alias("features"))
-    model = LinearRegression(solver="normal", regParam=1e-3).fit(examples)
-    scored = rows.withColumn("score", linear_score(model, [F.col(name) for name in DIMENSIONS]))
-    plausible = f"greatest(least(score, log({WRONG_WEIGHT})), -log({WRONG_WEIGHT}))"
-    return scored.selectExpr(
-        *columns,
-        f"usual_{WEIGHT} * exp({plausible}) AS predicted_kg",
-        f"double(usual_{WEIGHT}) AS baseline_kg",
+        none = F.lit(None).cast("double")
+        return products.select(*columns, none.alias("predicted_kg"), none.alias("baseline_kg"))
+
+    rows, features = _with_features(known), [F.col(name) for name in DIMENSIONS]
+    label = _log_ratio(GROSS_WEIGHT)
+    examples = rows.where(_is_training() & (F.abs(label) < WRONG_WEIGHT)).select(
+        label.alias("label"), array_to_vector(F.array(*features)).alias("features")
     )
+    model = LinearRegression(solver="normal", regParam=1e-3).fit(examples)
+    score = linear_score(model, features)
+    plausible = F.greatest(F.least(score, F.lit(WRONG_WEIGHT)), F.lit(-WRONG_WEIGHT))
+    baseline = F.col(_USUAL[GROSS_WEIGHT]).cast("double")
+    predicted = baseline * F.exp(plausible)
+    return rows.select(*columns, predicted.alias("predicted_kg"), baseline.alias("baseline_kg"))
 
 
 def weight_errors(predictions: DataFrame) -> DataFrame:
     """The median relative error of model and baseline on held-out products with a weight."""
-    return predictions.where(f"held_out AND {WEIGHT} > 0").selectExpr(
-        "count(*) AS products",
-        f"percentile_approx(abs(predicted_kg / {WEIGHT} - 1), 0.5) AS model_error",
-        f"percentile_approx(abs(baseline_kg / {WEIGHT} - 1), 0.5) AS baseline_error",
+    weight = F.col(GROSS_WEIGHT)
+    return predictions.where(F.col("held_out") & (weight > 0)).select(
+        F.count("*").alias("products"),
+        F.percentile_approx(F.abs(F.col("predicted_kg") / weight - 1), 0.5).alias("model_error"),
+        F.percentile_approx(F.abs(F.col("baseline_kg") / weight - 1), 0.5).alias("baseline_error"),
     )
 
 
-def gross_weight_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def gross_weight_prediction(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Estimate every product's gross weight, for those where it is missing or unreadable."""
     predictions = predict_weights(read_table(spark, data_dir, "product_attributes"))
-    report(Lake.scratch(spark), "gross_weight_prediction", weight_errors(predictions))
+    report(lake or Lake.scratch(spark), "gross_weight_prediction", weight_errors(predictions))
     return predictions.drop("baseline_kg")

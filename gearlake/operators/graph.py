@@ -9,8 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gearlake.operators.joins import null_safe_join
-from gearlake.session import materialize, materialize_counting, side_by_side
+from gearlake.operators.joins import lookup_join
+from gearlake.session import materialize, materialize_summing, side_by_side
 
 
 def with_roots(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -19,12 +19,12 @@ def with_roots(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). Edges point from the higher node to the lower and never multiply.
     """
-    links = edges.where("node <> other").selectExpr(
-        "greatest(node, other) AS high", "least(node, other) AS low"
+    links = edges.where("node <> other").select(
+        F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low")
     )
-    links, moved = materialize_counting(links.distinct())
+    links, moved = materialize_summing(links.distinct(), F.lit(1))
     while moved:
-        links, moved = materialize_counting(_small_star(_large_star(links)), F.col("moved"))
+        links, moved = materialize_summing(_small_star(_large_star(links)), F.col("moved"))
     rooted = nodes.join(links.selectExpr("high AS node", "low AS root"), "node", "left")
     return materialize(rooted.withColumn("root", F.coalesce("root", "node")))
 
@@ -36,57 +36,57 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours to its lowest one."""
     lowest = _lowest_neighbours(links).withColumnRenamed("high", "low")
-    return null_safe_join(links, lowest, ["low"], "left").selectExpr(
+    return lookup_join(links, lowest, ["low"], "left").selectExpr(
         "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"
     )
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hand each node's other lower neighbours to its lowest one."""
-    return (
-        null_safe_join(links, _lowest_neighbours(links), ["high"])
-        .selectExpr(
-            "if(low = lowest, high, low) AS high", "lowest AS low", "moved OR low <> lowest AS moved"
-        )
-        .groupBy("high", "low")
-        .agg(F.max("moved").alias("moved"))
+    handed = lookup_join(links, _lowest_neighbours(links), ["high"]).selectExpr(
+        "if(low = lowest, high, low) AS high", "lowest AS low", "moved OR low <> lowest AS moved"
     )
+    return handed.groupBy("high", "low").agg(F.max("moved").alias("moved"))
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """``(node, distance, source)``: the lowest of the nearest ``sources`` that a node can reach.
 
-    Edges have a positive ``length``. Each pass relaxes them all, as in Bellman-Ford, and also *jumps*: exact shortcuts along
-    unbranched chains, which double in length with every pass.
+    Edges have a positive ``length``. Each pass relaxes them all, as in Bellman-Ford, and also
+    *jumps*: exact shortcuts along unbranched chains, which double in length with every pass.
     """
     both_ways = edges.where("node <> other").selectExpr(
         "stack(2, node, other, other, node) AS (node, other)", "bigint(length) AS length"
     )
     shortest = both_ways.groupBy("node", "other").agg(F.min("length").alias("length"))
-    steps, step_count = materialize_counting(shortest)
-    jumps, growing = materialize_counting(_first_jumps(steps), F.isnotnull("onward"))
+    steps, step_count = materialize_summing(shortest, F.lit(1))
+    jumps, growing = materialize_summing(_first_jumps(steps), F.isnotnull("onward"))
     best = sources.distinct().selectExpr("node", "0L AS distance", "node AS source")
     improved, span = True, 1
     while improved:
-        passes = [partial(materialize_counting, _relax(best, steps, jumps), F.col("improved"))]
+        passes = [partial(materialize_summing, _relax(best, steps, jumps), F.col("improved"))]
         # Only on a ring could a jump grow to more steps than the graph has.
         if growing and span < step_count:
-            passes.append(partial(materialize_counting, _doubled(jumps), F.isnotnull("onward")))
+            passes.append(partial(materialize_summing, _doubled(jumps), F.isnotnull("onward")))
         (best, improved), *doubled = side_by_side(edges.sparkSession, *passes)
         if doubled:
-            (jumps, growing), span = doubled[0], 2 * span
+            jumps, growing = doubled[0]
+            span *= 2
     return best.drop("improved")
 
 
 def _first_jumps(steps: DataFrame) -> DataFrame:
-    """A jump per step. It leaves ``node`` ``via`` a neighbour, lands on ``other`` and, if the
-    chain does not end or branch there, could go ``onward``."""
+    """A jump per step.
+
+    It leaves ``node`` ``via`` a neighbour, lands on ``other`` and, if the chain does not end or
+    branch there, could go ``onward``.
+    """
     inner = (
         steps.groupBy("other")
         .agg(F.count("*").alias("degree"), F.min("node").alias("one"), F.max("node").alias("two"))
         .where("degree = 2")
     )
-    return null_safe_join(steps, inner, ["other"], "left").selectExpr(
+    return lookup_join(steps, inner, ["other"], "left").selectExpr(
         "node", "other AS via", "other", "length", "if(node = one, two, one) AS onward"
     )
 
@@ -101,9 +101,11 @@ def _doubled(jumps: DataFrame) -> DataFrame:
 
 
 def _relax(best: DataFrame, steps: DataFrame, jumps: DataFrame) -> DataFrame:
+    """Each node's best way after one more move; ``improved`` tells whether that is a new one."""
     moves = steps.union(jumps.where("via <> other").select(*steps.columns))
     offers = moves.join(best.withColumnRenamed("node", "other"), "other").selectExpr(
         "node", "struct(distance + length AS distance, source, true AS improved) AS way"
     )
     known = best.selectExpr("node", "struct(distance, source, false AS improved) AS way")
-    return known.union(offers).groupBy("node").agg(F.min("way").alias("way")).select("node", "way.*")
+    ways = known.union(offers).groupBy("node").agg(F.min("way").alias("way"))
+    return ways.select("node", "way.*")

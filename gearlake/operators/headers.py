@@ -42,9 +42,14 @@ def underscore_headers(rows: DataFrame) -> DataFrame:
     return rename_all(rows, lambda name: name.replace("-", "_"))
 
 
+def load_time(at: datetime | None = None) -> Column:
+    """``at``, or else the moment at which the rows are written, the same for all of them."""
+    return F.current_timestamp() if at is None else F.lit(at)
+
+
 def with_load_time(rows: DataFrame, at: datetime | None = None) -> DataFrame:
-    """Add the load time: ``at``, or else the moment at which the rows are written."""
-    return rows.withColumn(LOAD_TIME, F.current_timestamp() if at is None else F.lit(at))
+    """Add the :func:`load_time` as the audit column."""
+    return rows.withColumn(LOAD_TIME, load_time(at))
 
 
 def convert_columns(

@@ -1,161 +1,50 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows.
+"""Joins of many rows to few rows per key, in a form whose hot keys Spark can split by itself.
 
-Adaptive execution splits a skewed join only by input bytes, never on the padded side of an outer
-join, and not when a side comes straight from an aggregate on the key. :func:`fanout_join` and
-:func:`lookup_join` close that gap. They count rows per key first. Each heavy key is then salted
-into a grid of cells of about ``cell_rows`` output rows, and the sides are joined on key and cell.
-The rows are exactly those of the plain join, which is what runs if no key is heavy.
+For many-to-many joins, and for hot keys on the padded side of an outer join, see
+:mod:`gearlake.operators.salting`.
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gearlake.session import materialize_counting, shuffle_partitions
+from gearlake.session import materialize_summing
 
-CELL_ROWS = 25_000
-
-# A key gets at most this many cells per task, which is enough for hashing to even them out.
-CELLS_PER_TASK = 64
-
-# Bounds the broadcast list of heavy keys. A key that misses the list is joined whole, and holds
-# at most one ten-thousandth of the work.
-MAX_SPLIT_KEYS = 10_000
-
-MAX_BROADCAST_ROWS = 200_000
-
-
-def fanout_join(
-    left: DataFrame,
-    right: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    cell_rows: int = CELL_ROWS,
-) -> DataFrame:
-    """A many-to-many ``inner``, ``left`` or ``full`` join in which either side may have hot keys.
-
-    The number of tasks is fixed, since small inputs can give a large output and adaptive
-    execution would merge their cells again.
-    """
-    marks = left.selectExpr(*on, "1 AS _left", "0 AS _right").union(right.selectExpr(*on, "0", "1"))
-    sizes = marks.groupBy(*on).agg(F.sum("_left").alias("_left"), F.sum("_right").alias("_right"))
-    tasks = shuffle_partitions(left.sparkSession)
-    return _join_by_cell(left, right, list(on), how, _grids(sizes, on, cell_rows), tasks)
-
-
-def lookup_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    cell_rows: int = CELL_ROWS,
-) -> DataFrame:
-    """An ``inner``, ``left`` or ``full`` join of skewed facts to few rows per key.
-
-    A lookup within the session's broadcast limit is broadcast, which makes skew harmless.
-    """
-    if how in ("inner", "left") and _within_broadcast_limit(lookup):
-        return facts.join(F.broadcast(lookup), list(on), how)
-    sizes = facts.groupBy(*on).agg(F.count("*").alias("_left"), F.lit(1).alias("_right"))
-    return _join_by_cell(facts, lookup, list(on), how, _grids(sizes, on, cell_rows))
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def null_safe_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join on columns in which null is a value.
-
-    Unless one side is broadcast, Spark shuffles both afresh for such a join. So adaptive execution
-    can split its hot left keys even if ``right`` is an aggregate on them.
-    """
+    """Join on columns in which null is a value. They keep their place among the left columns."""
     renamed = {name: f"_right_{name}" for name in on}
-    same = reduce(and_, [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()])
+    same = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def small_side(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute and count a side of narrow rows, and mark it for broadcast only if it is small.
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join of skewed facts to a lookup; null keys never match.
 
-    That spares the other side its shuffle. A larger side gets a shuffle join, which adaptive
-    execution can split.
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle, and a
+    lookup that was just aggregated by its key would not be shuffled again. Spark shuffles afresh
+    for null-safe keys, which give the same rows once the lookup has no nulls.
     """
-    saved, count = materialize_counting(rows)
-    return F.broadcast(saved) if count <= max_rows else saved
+    return null_safe_join(facts, lookup.dropna(subset=list(on)), on, how)
 
 
-def _within_broadcast_limit(rows: DataFrame) -> bool:
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+def row_bytes() -> Column:
+    """A row's size as JSON, which unlike its compressed size bounds the memory that it takes."""
+    return F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
 
 
-def _keyless(on: Sequence[str]) -> str:
-    return "(" + " OR ".join(f"{name} IS NULL" for name in on) + ")"
-
-
-def _grids(sizes: DataFrame, on: Sequence[str], cell_rows: int) -> DataFrame | None:
-    """Into how many parts to cut each side of the heaviest keys; None if no key is heavy.
-
-    Cells are kept as square as possible, which copies the fewest rows. A side is never cut into
-    more parts than it has rows, so a row that is copied is known to have a match.
-    """
-    spark = sizes.sparkSession
-    work = f"if({_keyless(on)}, _left + _right, double(_left) * _right)"
-    cells = f"ceil(least(_work / {cell_rows}, {CELLS_PER_TASK * shuffle_partitions(spark)}))"
-    right_parts = f"least(ceil(sqrt(_right / _left * {cells})), {cells}, _right)"
-    left_parts = f"least(ceil({cells} / {right_parts}), _left)"
-    heavy = (
-        sizes.selectExpr(*on, "greatest(_left, 1) AS _left", "greatest(_right, 1) AS _right")
-        .selectExpr("*", f"{work} AS _work")
-        .where(f"_work > {cell_rows}")
-        .orderBy(F.desc("_work"))
-        .selectExpr(*on, f"int({left_parts}) AS _left_parts", f"int({right_parts}) AS _right_parts")
-        .limit(MAX_SPLIT_KEYS)
-        .toArrow()
-    )
-    return F.broadcast(spark.createDataFrame(heavy)) if heavy.num_rows else None
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Compute and measure one side of a join, and mark it for broadcast only if it is small.
 
-
-def _deal(rows: DataFrame, on: list[str], grids: DataFrame, own: str, other: str) -> DataFrame:
-    """Give each row one part of its own side, and copy it to every part of the other side.
-
-    The part depends on the row and on the partition that holds it, never on row order: a retried
-    task deals the same way, and identical rows are still spread. Rows with a null key match
-    nothing and are scattered freely.
+    That spares the other side its shuffle. A larger side gets a shuffle join, which adaptive
+    execution can split.
     """
-    hashable = [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind]
-    draw = f"hash(spark_partition_id(), {', '.join(hashable)})"
-    return rows.join(grids, on, "left").selectExpr(
-        "* EXCEPT (_left_parts, _right_parts)",
-        f"""CASE WHEN {_keyless(on)} THEN {draw}
-                 WHEN _{own}_parts > 1 THEN pmod({draw}, _{own}_parts)
-                 ELSE 0 END AS _{own}_part""",
-        f"explode(sequence(0, coalesce(_{other}_parts, 1) - 1)) AS _{other}_part",
-        f"coalesce(_{other}_parts, 1) > 1 AS _{own}_copied",
-    )
-
-
-def _join_by_cell(
-    left: DataFrame,
-    right: DataFrame,
-    on: list[str],
-    how: str,
-    grids: DataFrame | None,
-    tasks: int | None = None,
-) -> DataFrame:
-    if how not in ("inner", "left", "full"):
-        raise ValueError(f"cannot balance a {how!r} join")
-    if grids is not None:
-        left, right = _deal(left, on, grids, "left", "right"), _deal(right, on, grids, "right", "left")
-        on = [*on, "_left_part", "_right_part"]
-    if tasks:
-        left, right = left.repartition(tasks, *on), right.repartition(tasks, *on).hint("merge")
-    joined = left.join(right, on, how)
-    if grids is None:
-        return joined
-    # A copy that lands in an empty cell has its match in another cell and must not be padded.
-    stray = "_left_copied AND _right_copied IS NULL OR _right_copied AND _left_copied IS NULL"
-    matched = joined.where(f"({stray}) IS NOT TRUE")
-    return matched.drop("_left_part", "_right_part", "_left_copied", "_right_copied")
+    saved, size = materialize_summing(rows, row_bytes())
+    return F.broadcast(saved) if size <= max_bytes else saved.hint("merge")

@@ -1,12 +1,11 @@
-"""Upserts and row-level differences, expressed as joins over plain Parquet tables."""
+"""Upserts, expressed as joins over plain Parquet tables."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gearlake.operators.joins import CELL_ROWS, lookup_join, null_safe_join, small_side
-from gearlake.session import shuffle_partitions
+from gearlake.operators.salting import full_lookup_join
 
 
 def keep_greatest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -33,63 +32,24 @@ def merge_changes(
 
     Each target row, repeats included, is ``updated`` with its source row's values, or else
     ``kept`` (``deleted`` when mirroring). Other source rows are ``inserted``. Null keys never
-    match. The source must hold each other key once; see :func:`keep_greatest`.
+    match. The source must hold each key once; if :func:`keep_greatest` made it so, the join uses
+    that shuffle and needs no second one of the source.
     """
+    unmatched = F.lit("deleted" if mirror else "kept")
     values = F.struct(*[name for name in target.columns if name != key])
-    old, new = target.select(key, values.alias("_old")), source.select(key, values.alias("_new"))
-    pairs = lookup_join(old, new, [key], "full")
+    old = target.dropna(subset=[key]).select(key, values.alias("_old"))
+    pairs = full_lookup_join(old, source.select(key, values.alias("_new")), [key])
     action = (
-        F.when(F.isnull("_old"), "inserted")
-        .when(F.isnotnull("_new"), "updated")
-        .otherwise("deleted" if mirror else "kept")
+        F.when(F.isnull("_old"), "inserted").when(F.isnull("_new"), unmatched).otherwise("updated")
+    )
+    return (
+        pairs.select(action.alias("action"), key, F.coalesce("_new", "_old").alias("_row"))
+        .select("action", key, "_row.*")
+        .select("action", *target.columns)
+        .union(target.where(F.isnull(key)).select(unmatched, "*"))
     )
-    merged = pairs.select(action.alias("action"), key, F.coalesce("_new", "_old").alias("_row"))
-    return merged.select("action", key, "_row.*").select("action", *target.columns)
 
 
 def surviving_rows(changes: DataFrame) -> DataFrame:
     """The table that the output of :func:`merge_changes` leaves behind."""
     return changes.where("action <> 'deleted'").drop("action")
-
-
-def upsert(target: DataFrame, source: DataFrame, key: str, mirror: bool = False) -> DataFrame:
-    """``target`` with matched rows updated and the other source rows inserted."""
-    return surviving_rows(merge_changes(target, source, key, mirror))
-
-
-def row_differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The distinct rows whose number differs: ``copies`` in ``new``, and ``delta`` from ``old``."""
-    columns = old.columns
-    marked = old.selectExpr("*", "0 AS _new").unionByName(new.selectExpr("*", "1 AS _new"))
-    counts = marked.groupBy(*columns).agg(
-        F.sum("_new").alias("copies"), F.expr("sum(2 * _new - 1)").alias("delta")
-    )
-    return counts.where("delta <> 0")
-
-
-def apply_differences(old: DataFrame, differences: DataFrame) -> DataFrame:
-    """Turn ``old`` into the table that :func:`row_differences` compared it with."""
-    columns = old.columns
-    shrunk = small_side(differences.where("delta < 0").select(*columns))
-    written = differences.select(*columns, F.expr("if(delta < 0, copies, delta)").alias("_times"))
-    return null_safe_join(old, shrunk, columns, "left_anti").union(repeat_rows(written, "_times"))
-
-
-def repeat_rows(rows: DataFrame, times: str, run: int = CELL_ROWS) -> DataFrame:
-    """Each row as often as its column ``times`` says; long runs are made by many tasks."""
-    runs = rows.where(f"{times} > 0").selectExpr(
-        "*", f"explode(sequence(0L, {times} - 1, {run}L)) AS _start"
-    )
-    return (
-        runs.repartition(shuffle_partitions(rows.sparkSession), *runs.columns)
-        .selectExpr("*", f"explode(sequence(1L, least({times} - _start, {run}))) AS _copy")
-        .drop(times, "_start", "_copy")
-    )
-
-
-def checksum(rows: DataFrame) -> tuple:
-    """A value that is equal for tables with the same rows in any order, found without a shuffle."""
-    # Spark's hashes skip nulls, so each value goes in with a flag that tells where they were.
-    flagged = ", ".join(f"`{name}`, isnull(`{name}`)" for name in rows.columns)
-    digest = f"CAST(xxhash64({flagged}) AS DECIMAL(28, 0))"
-    return tuple(rows.selectExpr("count(*)", f"sum({digest})").first())

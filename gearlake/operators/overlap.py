@@ -14,8 +14,8 @@ The functions take ``holdings``: distinct ``(owner, item)`` rows, which they rea
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gearlake.operators.joins import fanout_join
 from gearlake.operators.ranking import top_k
+from gearlake.operators.salting import fanout_join
 from gearlake.session import materialize
 
 # An item is wide if it has more owners than this and is among the widest that a mask can hold.
@@ -74,14 +74,15 @@ def _sufficient_pairs(holdings: DataFrame, leaders: int, wide_owners: int) -> Da
         .join(profiles.toDF("other", "other_size", "other_mask"), "other")
         .join(profiles, "owner")
         .selectExpr("*", "narrow + bit_count(mask & other_mask) AS shared")
-        .selectExpr("owner", "other", "shared", "shared / (size + other_size - shared) AS similarity")
+        .selectExpr("*", "shared / (size + other_size - shared) AS similarity")
+        .select("owner", "other", "shared", "similarity")
     )
 
 
 def _with_bits(holdings: DataFrame, wide_owners: int) -> DataFrame:
     """Add each wide item's ``bit``, from 0 for the widest; it is null for narrow items."""
     owners = holdings.groupBy("item").count().where(F.col("count") > wide_owners)
-    wide = [row.item for row in owners.orderBy(F.desc("count"), "item").limit(MASK_BITS).collect()]
+    wide = [row.item for row in owners.orderBy(F.desc("count"), "item").take(MASK_BITS)]
     place = F.array_position(F.lit(wide), F.col("item")) if wide else F.lit(0)
     return holdings.withColumn("bit", (F.nullifzero(place) - 1).cast("int"))
 

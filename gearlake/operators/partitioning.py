@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Deal a scan's rows out by ``keys`` if it has fewer splits than there are cores.
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan's rows out evenly if its splits would leave most cores idle.
 
     A few well-compressed megabytes can hold much work for what follows. A large input has enough
     splits and is left where it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from gearlake.operators.joins import null_safe_join
 from gearlake.session import materialize
 
+# Bins per doubling of a value, and an offset that keeps the bins of the tiniest floats positive.
+_BINS_PER_OCTAVE, _BIN_OFFSET = 64, 10_000
+
 
 def top_k(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int
@@ -29,16 +32,19 @@ def commonest(rows: DataFrame, group: Sequence[str], value: str, weight: str) ->
 def global_rank(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Number all rows from 1 as ``rank``: a parallel sort, then an offset for each partition."""
     ranges = materialize(rows.orderBy(*order).withColumn("_range", F.spark_partition_id()))
-    offsets = (
-        ranges.groupBy("_range")
-        .count()
-        .selectExpr("_range", "sum(count) OVER (ORDER BY _range) - count AS _offset")
-    )
+    before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
+    offsets = ranges.groupBy("_range").count().select("_range", before.alias("_offset"))
     within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
     ranked = ranges.join(offsets, "_range").withColumn("rank", within + F.col("_offset"))
     return ranked.drop("_range", "_offset")
 
 
+def _bin(value: str) -> Column:
+    """A whole number that never falls as ``value`` rises; each covers about 1% of its values."""
+    magnitude = F.floor(_BINS_PER_OCTAVE * F.log2(F.abs(value))) + _BIN_OFFSET
+    return F.zeroifnull(F.signum(value).cast("int") * magnitude)
+
+
 def middle_values(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """The exact ``lower`` and ``upper`` middle of each group's finite 32-bit floats.
 
@@ -46,31 +52,27 @@ def middle_values(rows: DataFrame, group: Sequence[str], value: str) -> DataFram
     and only that bin is sorted. A float allows at most some 35,000 bins of about 180,000 distinct
     values each, so both windows are bounded however large a group is.
     """
-    keys = ", ".join(group)
-    bin_of_value = f"nvl(int(signum({value})) * (floor(64 * log2(abs({value}))) + 10000), 0)"
-    counts = (
-        rows.dropna(subset=[value])
-        .groupBy(*group, value)
-        .count()
-        .withColumn("_bin", F.expr(bin_of_value))
-    )
+    counts = rows.dropna(subset=[value]).groupBy(*group, value).count()
+    counts = counts.withColumn("_bin", _bin(value))
+
+    all_bins = Window.partitionBy(*group)
+    total = F.sum("_size").over(all_bins)
+    before = F.sum("_size").over(all_bins.orderBy("_bin")) - F.col("_size")
+    places = {"_low": F.ceil(total / 2) - before, "_up": F.floor(total / 2) + 1 - before}
     middle_bins = (
         counts.groupBy(*group, "_bin")
         .agg(F.sum("count").alias("_size"))
-        .selectExpr(
-            "*",
-            f"sum(_size) OVER (PARTITION BY {keys} ORDER BY _bin) - _size AS _before",
-            f"sum(_size) OVER (PARTITION BY {keys}) AS _total",
-        )
-        .selectExpr("*", "(_total + 1) DIV 2 - _before AS _low", "_total DIV 2 + 1 - _before AS _up")
+        .withColumns(places)
         .where("_low <= _size AND _up >= 1")
     )
+
+    def first_reaching(place: str) -> Column:
+        return F.min(F.when(F.col("_upto") >= F.col(place), F.col(value)))
+
+    in_bin = Window.partitionBy(*group, "_bin").orderBy(value)
     return (
         null_safe_join(counts, middle_bins, [*group, "_bin"])
-        .selectExpr("*", f"sum(count) OVER (PARTITION BY {keys}, _bin ORDER BY {value}) AS _upto")
+        .withColumn("_upto", F.sum("count").over(in_bin))
         .groupBy(*group)
-        .agg(
-            F.expr(f"min({value}) FILTER (WHERE _upto >= _low)").alias("lower"),
-            F.expr(f"min({value}) FILTER (WHERE _upto >= _up)").alias("upper"),
-        )
+        .agg(first_reaching("_low").alias("lower"), first_reaching("_up").alias("upper"))
     )

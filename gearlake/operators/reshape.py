@@ -1,19 +1,20 @@
-"""Changes of shape: packed lists to rows, maps to columns, the holes in a grid."""
+"""Changes of shape: packed lists to rows, rows and maps to columns, the holes in a grid."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gearlake.operators.joins import MAX_BROADCAST_ROWS
-from gearlake.session import materialize_counting
+from gearlake.operators.joins import MAX_BROADCAST_BYTES, null_safe_join, row_bytes
+from gearlake.operators.salting import fanout_join
+from gearlake.session import materialize_summing
 
 # The map column that holds the values whose names are too many to become columns. So a flood of
 # free-text labels loses nothing and cannot swamp the schema.
 OVERFLOW = "outras__colunas"
 
-PAGE_SIZE = 1000
+PAGE_BYTES = 64 * 2**10
 
 
 def split_rows(
@@ -27,27 +28,55 @@ def split_rows(
     pieces = F.split(column, re.escape(separator))
     if position is None:
         return rows.withColumn(column, F.explode(pieces))
-    numbered = rows.select("*", F.posexplode_outer(pieces).alias(position, "_piece"))
-    return numbered.withColumns({column: F.col("_piece"), position: F.col(position) + 1}).drop(
-        "_piece"
+    return (
+        rows.select("*", F.posexplode_outer(pieces).alias(position, "_piece"))
+        .withColumns({column: F.col("_piece"), position: F.col(position) + 1})
+        .drop("_piece")
     )
 
 
-def map_to_columns(rows: DataFrame, column: str, names: Iterable[str], complete: bool) -> DataFrame:
+def pivot_first(
+    cells: DataFrame, key: Sequence[str], names: Sequence[str], complete: bool
+) -> DataFrame:
+    """One row per key, with a column for each of ``names``, from ``(name, value, place)`` rows.
+
+    A column takes its first non-null value by ``place``. Unless the names are ``complete``, the
+    values of all other names go into the map column ``OVERFLOW``.
+    """
+    first = F.min_by("value", F.when(F.isnotnull("value"), F.col("place")))
+    wide = cells.groupBy(*key).pivot("name", list(names)).agg(first)
+    if complete:
+        return wide
+    others = (
+        cells.where(~F.col("name").isin(list(names)) & F.isnotnull("value"))
+        .groupBy(*key, "name")
+        .agg(first.alias("value"))
+        .groupBy(*key)
+        .agg(F.map_from_entries(F.collect_list(F.struct("name", "value"))).alias(OVERFLOW))
+    )
+    joined = null_safe_join(wide, others, key, "left")
+    return joined.withColumn(OVERFLOW, F.coalesce(OVERFLOW, F.create_map()))
+
+
+def map_to_columns(rows: DataFrame, column: str, names: Sequence[str], complete: bool) -> DataFrame:
     """Replace a map by a column for each of ``names``, in alphabetical order.
 
     Unless the names are ``complete``, the map's other entries stay in the column ``OVERFLOW``.
     """
-    chosen = sorted(set(names))
+    chosen = sorted(names)
     cells = F.col(column)
     columns = [cells[name].alias(name) for name in chosen]
     if not complete:
         columns.append(F.map_filter(cells, lambda name, _: ~name.isin(chosen)).alias(OVERFLOW))
-    return rows.select(*[name for name in rows.columns if name != column], *columns)
+    return rows.select(*rows.drop(column).columns, *columns)
 
 
 def missing_combinations(
-    present: DataFrame, keys: DataFrame, values: DataFrame, page_size: int = PAGE_SIZE
+    present: DataFrame,
+    keys: DataFrame,
+    values: DataFrame,
+    page_bytes: int = PAGE_BYTES,
+    broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """For each row of ``keys``, the non-null ``values`` that ``present`` does not pair it with.
 
@@ -55,14 +84,16 @@ def missing_combinations(
     takes what it has away from every page, so only missing combinations ever become rows.
     """
     (value,) = values.columns
-    values, count = materialize_counting(values)
-    pages = count // page_size + 1
-    page = F.expr(f"pmod(hash({value}), {pages})").alias("_page")
+    values, size = materialize_summing(values, row_bytes())
+    last_page = size // page_bytes
+    page = F.pmod(F.hash(value), F.lit(last_page + 1)).alias("_page")
     wanted = values.groupBy(page).agg(F.collect_list(value).alias("_wanted"))
     had = present.groupBy(*keys.columns, page).agg(F.collect_set(value).alias("_had"))
-    return (
-        keys.withColumn("_page", F.expr(f"explode(sequence(0, {pages - 1}))"))
-        .join(had, [*keys.columns, "_page"], "left")
-        .join(F.broadcast(wanted) if count <= MAX_BROADCAST_ROWS else wanted, "_page")
-        .selectExpr(*keys.columns, f"explode(array_except(_wanted, nvl(_had, array()))) AS {value}")
-    )
+    paged = keys.withColumn("_page", F.explode(F.sequence(F.lit(0), F.lit(last_page))))
+    paged = paged.join(had, [*keys.columns, "_page"], "left")
+    if size <= broadcast_bytes:
+        paged = paged.join(F.broadcast(wanted), "_page")
+    else:
+        paged = fanout_join(paged, wanted, ["_page"])
+    missing = F.array_except("_wanted", F.coalesce("_had", F.array()))
+    return paged.select(*keys.columns, F.explode(missing).alias(value))

@@ -5,7 +5,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gearlake.operators.joins import fanout_join, lookup_join
+from gearlake.operators.joins import lookup_join
+from gearlake.operators.salting import fanout_join
 from gearlake.session import materialize
 
 # Sets of up to SHORT_SET tokens are signed by combinations of SIGNATURE_TOKENS tokens.
@@ -43,14 +44,12 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     signed = _signatures(
         ordered.where(f"needed <= {SHORT_SET}"), min(SIGNATURE_TOKENS, least_shared)
     ).union(_signatures(ordered.where(f"size(tokens) > {SHORT_SET}"), 1))
+    shared = F.size(F.array_intersect("tokens", "other"))
+    similarity = shared / (F.size("tokens") + F.size("other") - shared)
     return (
         fanout_join(signed, signed.withColumnRenamed("tokens", "other"), ["signature"])
         .where("tokens < other")
-        .selectExpr(
-            "tokens",
-            "other",
-            "size(array_intersect(tokens, other)) / size(array_union(tokens, other)) AS similarity",
-        )
+        .select("tokens", "other", similarity.alias("similarity"))
         .where(F.col("similarity") >= threshold)
         .distinct()
     )
@@ -58,7 +57,7 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
 
 def _signatures(ordered: DataFrame, width: int) -> DataFrame:
     """A hash for each choice of ``width`` tokens from a set's rare end."""
-    chosen = ordered.where(f"size(tokens) >= {width}").selectExpr("*", "-1 AS at", "0L AS signature")
+    chosen = ordered.where(F.size("tokens") >= width).selectExpr("*", "-1 AS at", "0L AS signature")
     for step in range(width):
         last = f"size(tokens) - greatest(needed, {width}) + {step}"
         chosen = chosen.withColumn("at", F.expr(f"explode(sequence(at + 1, {last}))"))
@@ -81,11 +80,11 @@ def set_fingerprints(members: DataFrame) -> DataFrame:
 
 
 def near_matches(blocks: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
-    """For each ``(block, id)`` marked ``seeking``, one other set of its block that is as similar
-    as ``threshold`` or more: ``(block, id, other, similarity)``.
+    """For each ``(block, id)`` marked ``seeking``, one similar enough other set of its block.
 
-    ``members`` holds the sets as distinct ``(id, token)`` rows. Every match is measured exactly,
-    and a set that has one is left without at most with ``MISS_CHANCE``.
+    ``members`` holds the sets as distinct ``(id, token)`` rows, and the result has ``block``,
+    ``id``, ``other`` and ``similarity``. Every match is measured exactly. The chance that a set
+    which has a match gets none is at most ``MISS_CHANCE``.
 
     Sets are bucketed by min-hash bands. One match is enough, so a set first tries just two members
     of each of its buckets. That settles crowded buckets in linear time; only the sets that are then
@@ -131,11 +130,12 @@ def _best_match(candidates: DataFrame, members: DataFrame, threshold: float) ->
     Two sets differ in at least as many tokens as their sizes do, or their parities in bits, which
     rules out most pairs before any token is looked up.
     """
-    differing = "greatest(abs(own.size - mate.size), bit_count(own.parity ^ mate.parity))"
-    allowed = (1 - threshold) / (1 + threshold) + _ROUNDING
+    sizes = F.col("own.size") + F.col("mate.size")
+    differing = F.expr("greatest(abs(own.size - mate.size), bit_count(own.parity ^ mate.parity))")
+    allowed = sizes * ((1 - threshold) / (1 + threshold) + _ROUNDING)
     pairs = materialize(
-        candidates.where(f"own.id <> mate.id AND {differing} <= {allowed}D * (own.size + mate.size)")
-        .selectExpr("block", "own.id", "mate.id AS other", "own.size + mate.size AS sizes")
+        candidates.where((F.col("own.id") != F.col("mate.id")) & (differing <= allowed))
+        .select("block", "own.id", F.col("mate.id").alias("other"), sizes.alias("sizes"))
         .distinct()
     )
     return (

@@ -15,6 +15,7 @@ def refresh_aliases(lake: Lake, bronze: DataFrame) -> Table:
     return table
 
 
-def silver_alias_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_alias_refresh(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Promote the bronze alias table to silver and return the stored rows."""
-    return load(refresh_aliases(Lake.scratch(spark), read_table(spark, data_dir, "code_aliases")))
+    bronze = read_table(spark, data_dir, "code_aliases")
+    return load(refresh_aliases(lake or Lake.scratch(spark), bronze))

@@ -6,11 +6,11 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gearlake.columns import ALIAS_FIELDS, ATTRIBUTE_FIELDS, LOAD_TIME, VEHICLE_FIELDS
-from gearlake.operators.headers import slug_headers, with_load_time
+from gearlake.operators.headers import load_time, slug_headers, with_load_time
 from gearlake.operators.labels import Labels
 from gearlake.operators.partitioning import spread
 from gearlake.operators.reshape import map_to_columns
@@ -48,12 +48,14 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 class Delivery:
     """A kind of landed file and its way into bronze.
 
-    ``parse`` reads the declared fields and each file's status, ``read_all`` whatever the files
-    hold. ``position`` is the bronze column for a record's place in its file, if that is kept.
+    ``file_id``, ``arrival`` and ``content`` name columns of the input table ``source``. ``parse``
+    reads the declared fields and each file's status, ``read_all`` whatever the files hold.
+    ``position`` is the bronze column for a record's place in its file, if that is kept.
     """
 
     source: str
     file_id: str
+    arrival: str
     content: str
     table: str
     position: str | None
@@ -65,6 +67,12 @@ class Delivery:
         """The table that lists this kind's unusable files."""
         return lake.table(f"quarantine/{self.source}")
 
+    def accepted(self, parsed: DataFrame, loaded_at: Column) -> DataFrame:
+        """The records of the usable files in the output of ``parse``, with bronze's columns."""
+        position = [F.col("position").alias(self.position)] if self.position else []
+        records = parsed.where("position IS NOT NULL AND status = 'ok'")
+        return records.select(self.file_id, *position, *self.fields, loaded_at.alias(LOAD_TIME))
+
     def rejected(self, parsed: DataFrame) -> DataFrame:
         """One row per unusable file in the output of ``parse``, with its status."""
         return parsed.where("position IS NULL AND status <> 'ok'").drop("position", *self.fields)
@@ -73,6 +81,7 @@ class Delivery:
 ALIAS_FILES = Delivery(
     source="alias_files",
     file_id="file_id",
+    arrival="landed_at",
     content="content",
     table=BRONZE_ALIAS,
     position=None,
@@ -83,6 +92,7 @@ ALIAS_FILES = Delivery(
 WORKBOOKS = Delivery(
     source="product_workbooks",
     file_id="workbook_id",
+    arrival="landed_at",
     content="content",
     table=BRONZE_PRODUCTS,
     position="sheet_row",
@@ -93,6 +103,7 @@ WORKBOOKS = Delivery(
 RESPONSES = Delivery(
     source="api_responses",
     file_id="response_id",
+    arrival="fetched_at",
     content="body",
     table=BRONZE_VEHICLES,
     position="position",
@@ -103,21 +114,14 @@ RESPONSES = Delivery(
 DELIVERIES = [ALIAS_FILES, WORKBOOKS, RESPONSES]
 
 
-def accepted(parsed: DataFrame) -> DataFrame:
-    """The records of the usable files in the output of a ``parse`` function."""
-    return parsed.where("position IS NOT NULL AND status = 'ok'").drop("status")
-
-
 def ingest(
     lake: Lake, delivery: Delivery, files: DataFrame, loaded_at: datetime | None = None
 ) -> Table:
     """Replace a bronze table by the declared fields of ``files``, and report unusable files."""
-    position = [F.col("position").alias(delivery.position)] if delivery.position else []
     table = lake.table(delivery.table)
-    with cached(delivery.parse(spread(files, delivery.file_id))) as parsed:
+    with cached(delivery.parse(spread(files))) as parsed:
         _report(lake, delivery, delivery.rejected(parsed))
-        rows = accepted(parsed).select(delivery.file_id, *position, *delivery.fields)
-        table.write(slug_headers(with_load_time(rows, loaded_at)))
+        table.write(slug_headers(delivery.accepted(parsed, load_time(loaded_at))))
     return table
 
 
@@ -130,12 +134,12 @@ def ingest_all_columns(
     are reported.
     """
     lineage = [delivery.file_id, "position"]
-    with cached(delivery.read_all(spread(files, delivery.file_id))) as records:
+    with cached(delivery.read_all(spread(files))) as records:
         _report(lake, delivery, delivery.rejected(pick_fields(records, [], required=False)))
         named = records.dropna(subset=["position"]).select(
             *lineage, named_cells([*lineage, LOAD_TIME]).alias("named")
         )
-        names = Labels(named.selectExpr("explode(map_keys(named)) AS name"), "name")
+        names = Labels(named.select(F.explode(F.map_keys("named")).alias("name")), "name")
         rows = map_to_columns(named, "named", names.common, names.complete)
         return store(lake.table(delivery.table), with_load_time(rows, loaded_at))
 
@@ -147,44 +151,52 @@ def ingest_export(table: Table, rows: DataFrame, loaded_at: datetime | None = No
 
 
 def _report(lake: Lake, delivery: Delivery, rejected: DataFrame) -> None:
-    table = delivery.quarantine(lake)
-    if count := table.write(rejected, lambda rows: {"files": rows.count()}).note["files"]:
+    seen = Observation()
+    table = store(delivery.quarantine(lake), rejected.observe(seen, F.count("*").alias("files")))
+    if count := seen.get["files"]:
         log.warning("%d of the %s cannot be used; see %s", count, delivery.source, table.sql_name)
 
 
-def _ingested(spark: SparkSession, data_dir: str, delivery: Delivery) -> DataFrame:
-    return load(ingest(Lake.scratch(spark), delivery, read_table(spark, data_dir, delivery.source)))
+def column_fill(table: Table) -> DataFrame:
+    """For each stored column, its ``value_count`` and the table's ``row_count``."""
+    rows = table.read()
+    counts = F.map_from_arrays(F.lit(rows.columns), F.array(*map(F.count, rows.columns)))
+    return rows.select(counts.alias("counts"), F.count("*").alias("row_count")).select(
+        F.lit(table.name).alias("table_name"),
+        F.explode("counts").alias("column_name", "value_count"),
+        "row_count",
+    )
 
 
-def bronze_alias_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_alias_ingest(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Load the landed alias CSV files into bronze and return the stored rows."""
-    return _ingested(spark, data_dir, ALIAS_FILES)
+    files = read_table(spark, data_dir, "alias_files")
+    return load(ingest(lake or Lake.scratch(spark), ALIAS_FILES, files))
 
 
-def bronze_products_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_products_ingest(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Load the landed product workbooks into bronze and return the stored attribute rows."""
-    return _ingested(spark, data_dir, WORKBOOKS)
+    workbooks = read_table(spark, data_dir, "product_workbooks")
+    return load(ingest(lake or Lake.scratch(spark), WORKBOOKS, workbooks))
 
 
-def bronze_vehicles_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_vehicles_ingest(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Load the compatibility service's responses into bronze and return the stored records."""
-    return _ingested(spark, data_dir, RESPONSES)
+    responses = read_table(spark, data_dir, "api_responses")
+    return load(ingest(lake or Lake.scratch(spark), RESPONSES, responses))
 
 
-def bronze_ingest_any_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_ingest_any_schema(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Load all deliveries with whatever columns they have; report how full each column is."""
-    lake = Lake.scratch(spark)
+    lake = lake or Lake.scratch(spark)
     loads = [
         partial(ingest_all_columns, lake, delivery, read_table(spark, data_dir, delivery.source))
         for delivery in DELIVERIES
     ]
     return reduce(DataFrame.union, map(column_fill, side_by_side(spark, *loads)))
-
-
-def column_fill(table: Table) -> DataFrame:
-    """For each stored column, the table's ``row_count`` and the column's ``value_count``."""
-    rows = table.read()
-    counts = ", ".join(f"'{name}', count(`{name}`)" for name in rows.columns)
-    return rows.selectExpr("count(*) AS row_count", f"map({counts}) AS counts").selectExpr(
-        f"'{table.name}' AS table_name", "explode(counts) AS (column_name, value_count)", "row_count"
-    )

@@ -53,12 +53,15 @@ def stop_at(name: str) -> Callable[[Table], None]:
 
 def _finish(lake: Lake, jobs: dict[str, Callable[[], object]]) -> None:
     """Run, side by side, the jobs whose table this run has not yet committed."""
-
-    def finished(name: str) -> bool:
-        versions = lake.table(name).history()
-        return lake.run_id is not None and any(v.run_id == lake.run_id for v in versions)
-
-    side_by_side(lake.spark, *[job for name, job in jobs.items() if not finished(name)])
+    pending = []
+    for name, job in jobs.items():
+        table = lake.table(name)
+        if lake.run_id and any(version.run_id == lake.run_id for version in table.history()):
+            # The stop may have come between the commit and the registration.
+            table.register()
+        else:
+            pending.append(job)
+    side_by_side(lake.spark, *pending)
 
 
 def run_from_bronze(
@@ -91,9 +94,9 @@ def run_from_landing(
     export_files: int | None = None,
 ) -> Table:
     """Take the three kinds of delivery through every layer; return the warehouse table."""
-    now = datetime.now(UTC)
+    ingest = partial(bronze.ingest, lake, loaded_at=datetime.now(UTC))
     landed = zip(bronze.DELIVERIES, (alias_files, workbooks, responses))
-    _finish(lake, {kind.table: partial(bronze.ingest, lake, kind, f, now) for kind, f in landed})
+    _finish(lake, {kind.table: partial(ingest, kind, files) for kind, files in landed})
     aliases, sheets, records = (layers.load(lake.table(kind.table)) for kind in bronze.DELIVERIES)
     attributes = sheets.selectExpr("*", "struct(workbook_id, sheet_row) AS row_id")
     return run_from_bronze(lake, attributes, aliases, records, candidate_name, export_files)

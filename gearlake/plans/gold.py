@@ -8,14 +8,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearlake.columns import CODE, MEASURES, PRODUCT_KEY
+from gearlake.columns import CODE, LOAD_TIME, MEASURES, PRODUCT_KEY
 from gearlake.operators.headers import (
     hyphen_headers,
     prefix_headers,
     underscore_headers,
     with_load_time,
 )
-from gearlake.operators.joins import fanout_join
+from gearlake.operators.salting import fanout_join
 from gearlake.plans.aliases import refresh_aliases
 from gearlake.plans.layers import GOLD, SILVER_ALIAS, SILVER_PRODUCTS, SILVER_VEHICLES, load
 from gearlake.plans.products import build_products
@@ -96,9 +96,9 @@ def query_catalog(lake: Lake) -> DataFrame:
     return underscore_headers(lake.spark.sql(statement))
 
 
-def silver_lake(spark: SparkSession, data_dir: str) -> Lake:
-    """A scratch lake with the three silver tables built from the tables in ``data_dir``."""
-    lake = Lake.scratch(spark)
+def silver_lake(spark: SparkSession, data_dir: str, lake: Lake | None) -> Lake:
+    """``lake`` or a scratch lake, with its silver tables built from the tables in ``data_dir``."""
+    lake = lake or Lake.scratch(spark)
     attributes, aliases, vehicles = read_catalog(spark, data_dir)
     side_by_side(
         spark,
@@ -109,13 +109,20 @@ def silver_lake(spark: SparkSession, data_dir: str) -> Lake:
     return lake
 
 
-def gold_catalog_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_catalog_build(
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lake | None = None,
+    candidate_name: str = DEFAULT_AUTHOR,
+) -> DataFrame:
     """Build the gold table and return the columns that it has whatever the attributes are."""
-    gold = load(build_gold(silver_lake(spark, data_dir)))
+    gold = load(build_gold(silver_lake(spark, data_dir, lake), candidate_name))
     measures = [f"produto_{name}" for name in MEASURES]
-    return gold.select(*PRODUCT_COLUMNS, *measures, *gold.columns[gold.columns.index(ORIGINAL_CODE) :])
+    vehicle = [name for name in gold.columns if name.startswith("veiculo_")]
+    audit = ["candidate_name", LOAD_TIME]
+    return gold.select(*PRODUCT_COLUMNS, *measures, ORIGINAL_CODE, *vehicle, *audit)
 
 
-def gold_catalog_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_catalog_sql(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Answer with products, codes and vehicles by SQL on the registered silver tables."""
-    return query_catalog(silver_lake(spark, data_dir))
+    return query_catalog(silver_lake(spark, data_dir, lake))

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearlake.columns import CODE, LOAD_TIME, VEHICLE_YEAR
-from gearlake.operators.joins import small_side
+from gearlake.operators.joins import broadcast_if_small
+from gearlake.operators.partitioning import spread
 from gearlake.plans.layers import load, store
-from gearlake.plans.vehicles import split_trims, spread_records
+from gearlake.plans.vehicles import split_trims
 from gearlake.sources.lake import Lake
 from gearlake.sources.tables import read_table
 
@@ -35,7 +36,7 @@ def _listings(feed: DataFrame) -> DataFrame:
     """
     over = f"OVER (PARTITION BY {', '.join(FITMENT)} ORDER BY {LOAD_TIME})"
     return (
-        split_trims(spread_records(feed))
+        split_trims(spread(feed))
         .groupBy(*FITMENT, LOAD_TIME)
         .agg(F.max("fabricante").alias("fabricante"))
         .selectExpr(
@@ -44,7 +45,7 @@ def _listings(feed: DataFrame) -> DataFrame:
             f"lead({LOAD_TIME}) {over} AS seen_after",
             f"lag(fabricante) {over} AS maker_before",
         )
-        .join(small_side(pull_calendar(feed)), LOAD_TIME)
+        .join(broadcast_if_small(pull_calendar(feed)), LOAD_TIME)
         .selectExpr(
             "*",
             "(seen_before = previous_pull) IS TRUE AS listed_before",
@@ -95,7 +96,7 @@ def vehicle_pull_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return pull_changes(read_table(spark, data_dir, "vehicle_feed"))
 
 
-def fitment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def fitment_history(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store and return the periods in which each fitment was listed, and by which maker."""
     periods = listing_periods(read_table(spark, data_dir, "vehicle_feed"))
-    return load(store(Lake.scratch(spark).table(HISTORY), periods))
+    return load(store((lake or Lake.scratch(spark)).table(HISTORY), periods))

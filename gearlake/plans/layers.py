@@ -4,12 +4,10 @@ Bronze, silver and gold store column names as slugs with hyphens (``codigo-fabri
 the warehouse spell them with underscores, which need no quoting.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
 from gearlake.operators.headers import hyphen_headers, underscore_headers
-from gearlake.sources.lake import Table, Version
+from gearlake.sources.lake import Note, Table, Version
 
 BRONZE_ALIAS = "bronze/alias"
 BRONZE_PRODUCTS = "bronze/products"
@@ -26,9 +24,7 @@ def load(table: Table, version: Version | None = None) -> DataFrame:
     return underscore_headers(table.read(version))
 
 
-def store(
-    table: Table, rows: DataFrame, note: dict | Callable[[DataFrame], dict] | None = None
-) -> Table:
+def store(table: Table, rows: DataFrame, note: Note = None) -> Table:
     """Replace a layer table by ``rows``, with hyphens in the column names."""
     table.write(hyphen_headers(rows), note)
     return table

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gearlake.columns import CODE
-from gearlake.operators.joins import fanout_join, lookup_join, null_safe_join
+from gearlake.operators.joins import lookup_join, null_safe_join
+from gearlake.operators.salting import fanout_join
 from gearlake.session import materialize
 
 
@@ -49,7 +50,7 @@ def seller_reach(links: DataFrame, reached: DataFrame) -> tuple[DataFrame, DataF
     widths = reached.groupBy(CODE).count()
     widest = F.max(F.struct(F.zeroifnull("count").alias("width"), CODE))
     main = materialize(
-        null_safe_join(links, widths, [CODE], "left")
+        lookup_join(links, widths, [CODE], "left")
         .groupBy("codigo")
         .agg(F.count("*").alias("codes"), widest.alias("widest"))
         .select("codigo", "codes", "widest.*")

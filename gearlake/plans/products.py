@@ -16,8 +16,7 @@ from gearlake.functions.keys import hash_key
 from gearlake.functions.numbers import decimal_comma
 from gearlake.operators.headers import convert_columns, with_load_time
 from gearlake.operators.labels import MAX_LABELS, Labels
-from gearlake.operators.partitioning import spread
-from gearlake.operators.reshape import OVERFLOW, map_to_columns
+from gearlake.operators.reshape import OVERFLOW, pivot_first
 from gearlake.plans.layers import SILVER_PRODUCTS, load, store
 from gearlake.sources.lake import Lake, Table
 from gearlake.sources.tables import read_table
@@ -29,41 +28,39 @@ RESERVED_SUFFIX = "__atributo"
 
 
 def wide_products(attributes: DataFrame, max_labels: int = MAX_LABELS) -> DataFrame:
-    """One row per product with a column per attribute; the six measures always, as floats.
-
-    Rows are first reduced to one per product and attribute, so the cost per row does not grow with
-    the number of columns and a much-repeated product stays small.
-    """
+    """One row per product with a column per attribute; the six measures always, as floats."""
     labels = Labels(attributes, "nome_atributo", max_labels)
-    entry = "if(name <> '' AND value IS NOT NULL, struct(name, value), NULL)"
-    name = F.col("name")
-    products = (
-        spread(attributes, *PRODUCT_KEY)
-        .groupBy(*PRODUCT_KEY, labels.slug("_").alias("name"))
-        .agg(F.expr("min_by(valor_atributo, nvl2(valor_atributo, row_id, NULL)) AS value"))
-        .withColumn("name", F.concat(name, F.when(name.isin(RESERVED), RESERVED_SUFFIX).otherwise("")))
-        .groupBy(*PRODUCT_KEY)
-        .agg(F.expr(f"map_from_entries(collect_list({entry})) AS cells"))
+    slug = F.col("slug")
+    suffixed = F.concat(slug, F.lit(RESERVED_SUFFIX))
+    cells = (
+        attributes.withColumn("slug", labels.slug("_"))
+        .withColumn("name", F.when(slug.isin(RESERVED), suffixed).when(slug != "", slug))
+        .withColumnsRenamed({"valor_atributo": "value", "row_id": "place"})
     )
-    found = [s + RESERVED_SUFFIX if s in RESERVED else s for s in labels.slugs("_").values() if s]
-    wide = map_to_columns(products, "cells", [*MEASURES, *found], labels.complete)
+    slugs = {*MEASURES, *labels.slugs("_").values()} - {""}
+    names = sorted(found + RESERVED_SUFFIX if found in RESERVED else found for found in slugs)
+    wide = pivot_first(cells, PRODUCT_KEY, names, labels.complete)
     return convert_columns(wide, MEASURES, decimal_comma)
 
 
 def measure_readings(attributes: DataFrame) -> DataFrame:
-    """Each attribute row in product form: per measure its number and, as ``<measure>_row``, the
-    ``row_id`` if this row gives that measure a value."""
-    named = attributes.withColumn("measure", Labels(attributes, "nome_atributo").slug("_"))
-    number = F.when(F.col("measure").isin(MEASURES), decimal_comma("valor_atributo"))
-    parsed = named.withColumn("number", number)
-    return parsed.selectExpr(
-        *PRODUCT_KEY,
-        "row_id AS first_row",
-        *[f"number AS {name}" for name in MEASURES],
-        *[
-            f"if(measure = '{name}' AND valor_atributo IS NOT NULL, row_id, NULL) AS {name}_row"
-            for name in MEASURES
-        ],
+    """Each attribute row in the form of a product, ready for :func:`first_readings`.
+
+    ``<measure>_row`` is the ``row_id`` if this row gives that measure a value, else null.
+    """
+    measure, has_value = F.col("measure"), F.isnotnull("valor_atributo")
+    return (
+        attributes.withColumn("measure", Labels(attributes, "nome_atributo").slug("_"))
+        .withColumn("number", F.when(measure.isin(MEASURES), decimal_comma("valor_atributo")))
+        .select(
+            *PRODUCT_KEY,
+            F.col("row_id").alias("first_row"),
+            *[F.col("number").alias(name) for name in MEASURES],
+            *[
+                F.when((measure == name) & has_value, F.col("row_id")).alias(f"{name}_row")
+                for name in MEASURES
+            ],
+        )
     )
 
 
@@ -71,8 +68,8 @@ def first_readings(readings: DataFrame) -> DataFrame:
     """Reduce readings to one row per product, in the same form, so results can be reduced again."""
     return readings.groupBy(*PRODUCT_KEY).agg(
         F.min("first_row").alias("first_row"),
-        *[F.expr(f"min_by({name}, {name}_row) AS {name}") for name in MEASURES],
-        *[F.expr(f"min({name}_row) AS {name}_row") for name in MEASURES],
+        *[F.min_by(name, f"{name}_row").alias(name) for name in MEASURES],
+        *[F.min(f"{name}_row").alias(f"{name}_row") for name in MEASURES],
     )
 
 
@@ -94,17 +91,24 @@ def build_products(lake: Lake, attributes: DataFrame, loaded_at: datetime | None
 
 def other_attributes(products: DataFrame) -> Column:
     """A wide product's text attributes as a sorted list of ``slug=value``."""
-    fixed = (*PRODUCT_KEY, *MEASURES, LOAD_TIME, OVERFLOW)
-    pairs = ", ".join(f"'{name}', `{name}`" for name in products.columns if name not in fixed)
-    values = f"map_concat(map({pairs}), {OVERFLOW if OVERFLOW in products.columns else 'map()'})"
-    entry = f"translate(replace(e.key, '{RESERVED_SUFFIX}'), '_', '-') || '=' || e.value"
-    return F.expr(f"sort_array(array_compact(transform(map_entries({values}), e -> {entry})))")
+
+    def entry(name: Column, value: Column) -> Column:
+        slug = F.translate(F.replace(name, F.lit(RESERVED_SUFFIX)), "_", "-")
+        return F.concat(slug, F.lit("="), value)
+
+    texts = products.drop(*PRODUCT_KEY, *MEASURES, LOAD_TIME, OVERFLOW).columns
+    entries = F.array(*[entry(F.lit(name), F.col(name)) for name in texts]).cast("array<string>")
+    if OVERFLOW in products.columns:
+        entries = F.concat(entries, F.map_values(F.transform_values(OVERFLOW, entry)))
+    return F.sort_array(F.array_compact(entries))
 
 
-def silver_products_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_products_build(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Build the wide silver product table; return it with its text attributes in one list."""
     attributes = read_table(spark, data_dir, "product_attributes")
-    products = load(build_products(Lake.scratch(spark), attributes))
+    products = load(build_products(lake or Lake.scratch(spark), attributes))
     others = other_attributes(products).alias("other_attributes")
     return products.select(*PRODUCT_KEY, *MEASURES, others, LOAD_TIME)
 

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearlake.columns import CODE, VEHICLE, VEHICLE_YEAR
+from gearlake.operators.joins import lookup_join
 from gearlake.plans.gold import ORIGINAL_CODE
 from gearlake.plans.links import fits, listings, sold_codes
 from gearlake.plans.warehouse import published_catalog
 from gearlake.session import materialize
+from gearlake.sources.lake import Lake
 from gearlake.sources.tables import read_catalog, read_products
 
 
@@ -30,8 +32,8 @@ def codes_per_category(codes: DataFrame) -> DataFrame:
 
 def vehicles_per_code(codes: DataFrame, vehicles: DataFrame) -> DataFrame:
     """For each of the distinct ``codes``, how many makes and models it fits."""
-    counts = fits(vehicles, *VEHICLE).groupBy(CODE).count()
-    return codes.join(counts, CODE, "left").select(CODE, F.zeroifnull("count").alias("qtd_veiculos"))
+    counts = fits(vehicles, *VEHICLE).groupBy(CODE).agg(F.count("*").alias("qtd_veiculos"))
+    return codes.join(counts, CODE, "left").fillna({"qtd_veiculos": 0})
 
 
 def codes_per(listed: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -55,12 +57,10 @@ def column_maxima(counts: DataFrame) -> DataFrame:
 
 def questions_report(warehouse: DataFrame) -> DataFrame:
     """All five answers as ``(question, subject, detail, amount)``, from one scan of the table."""
-    facts = materialize(
-        warehouse.select("produto_categoria", ORIGINAL_CODE, *[f"veiculo_{c}" for c in VEHICLE_YEAR])
-        .toDF("categoria", CODE, *VEHICLE_YEAR)
-        .distinct()
-    )
-    vehicle, year = (best_covered(codes_per(listings(facts, *g), g)) for g in (VEHICLE, ["ano"]))
+    needed = ["produto_categoria", ORIGINAL_CODE, "veiculo_marca", "veiculo_modelo", "veiculo_ano"]
+    facts = materialize(warehouse.select(*needed).toDF("categoria", CODE, *VEHICLE_YEAR).distinct())
+    vehicle = best_covered(codes_per(listings(facts, *VEHICLE), VEHICLE))
+    year = best_covered(codes_per(listings(facts, "ano"), ["ano"]))
     answers = [
         code_count(facts).selectExpr("1", "string(NULL)", "string(NULL)", "qtd_produtos"),
         codes_per_category(facts).selectExpr("2", "categoria", "NULL", "qtd_produto"),
@@ -73,13 +73,15 @@ def questions_report(warehouse: DataFrame) -> DataFrame:
 
 def _sold_codes_per(spark: SparkSession, data_dir: str, group: Sequence[str]) -> DataFrame:
     attributes, aliases, vehicles = read_catalog(spark, data_dir)
-    sold = listings(vehicles, *group).join(sold_codes(attributes, aliases), CODE, "left_semi")
+    sold = lookup_join(listings(vehicles, *group), sold_codes(attributes, aliases), [CODE])
     return codes_per(sold, group).withColumnRenamed("ano", "veiculo_ano")
 
 
-def warehouse_questions_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_questions_report(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Publish the catalogue and answer all five questions from the warehouse table."""
-    return questions_report(published_catalog(spark, data_dir).read())
+    return questions_report(published_catalog(spark, data_dir, lake))
 
 
 def unique_products(spark: SparkSession, data_dir: str) -> DataFrame:

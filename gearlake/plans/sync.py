@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearlake.columns import CODE, LOAD_TIME, PRODUCT_KEY, VEHICLE_YEAR
-from gearlake.operators.joins import null_safe_join, small_side
-from gearlake.operators.merge import apply_differences, checksum, row_differences
+from gearlake.functions.times import instant
+from gearlake.operators.differences import apply_differences, checksum, row_differences
+from gearlake.operators.joins import broadcast_if_small, lookup_join, null_safe_join
 from gearlake.plans.gold import SELLER_CODE, catalog_rows
 from gearlake.session import materialize, side_by_side
 from gearlake.sources.lake import Lake, Table
@@ -48,15 +49,15 @@ def touched_sellers(
     attributes: DataFrame, aliases: DataFrame, vehicles: DataFrame, after: int | None
 ) -> DataFrame:
     """The seller codes whose pairings can depend on a row loaded ``after`` a microsecond."""
-    recent = F.lit(True) if after is None else F.col(LOAD_TIME) > F.timestamp_micros(F.lit(after))
+    recent = F.lit(True) if after is None else F.col(LOAD_TIME) > instant(after)
     refitted = vehicles.where(recent).select(CODE).dropna().distinct()
-    relinked = aliases.where(recent).union(null_safe_join(aliases, refitted, [CODE], "left_semi"))
+    relinked = aliases.where(recent).union(lookup_join(aliases, refitted, [CODE], "left_semi"))
     return attributes.where(recent).select("codigo").union(relinked.select("alias")).distinct()
 
 
 def _differences(published: DataFrame, inputs: Sequence[DataFrame], after: int | None) -> DataFrame:
     attributes, aliases, vehicles = inputs
-    touched = small_side(touched_sellers(*inputs, after))
+    touched = broadcast_if_small(touched_sellers(*inputs, after))
     before = null_safe_join(published, touched.toDF(SELLER_CODE), [SELLER_CODE], "left_semi")
     products = null_safe_join(attributes, touched, ["codigo"], "left_semi")
     return materialize(row_differences(before, pairings(products, aliases, vehicles)))
@@ -90,11 +91,15 @@ def sync_pairings(
 
 
 def warehouse_incremental_sync(
-    spark: SparkSession, data_dir: str, cutoff: datetime = LAST_PUBLISHED
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, cutoff: datetime = LAST_PUBLISHED
 ) -> DataFrame:
-    """Publish what was loaded before a cutoff, sync the rest in, and return the differences."""
-    lake, tables = Lake.scratch(spark), read_catalog(spark, data_dir)
-    publish_pairings(lake, *[rows.where(F.col(LOAD_TIME) < F.lit(cutoff)) for rows in tables])
+    """Sync newly loaded rows into the warehouse, verify it, and return the differences.
+
+    A warehouse that does not exist yet starts with what was loaded before ``cutoff``.
+    """
+    lake, tables = lake or Lake.scratch(spark), read_catalog(spark, data_dir)
+    if not lake.table(PAIRINGS).exists():
+        publish_pairings(lake, *[rows.where(F.col(LOAD_TIME) < F.lit(cutoff)) for rows in tables])
     applied = sync_pairings(lake, *tables, verify=True)
     if not sync_pairings(lake, *tables).isEmpty():
         raise RuntimeError("a second sync still found differences")

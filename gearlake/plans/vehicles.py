@@ -1,23 +1,11 @@
-"""Bronze to silver for vehicles: one row per trim, keyed by hash and merged into the table.
+"""Bronze to silver for vehicles: one row per trim, keyed by hash and merged into the table."""
 
-The compatibility service sends a full listing per *pull*: the records that share a load time.
-"""
-
-from datetime import UTC, datetime
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearlake.columns import CODE, FITMENT_KEY, LOAD_TIME, VEHICLE_FIELDS, VEHICLE_YEAR
-from gearlake.functions.keys import hash_key, key_text, safe_key
-from gearlake.operators.merge import (
-    keep_greatest,
-    merge_changes,
-    require_unique,
-    surviving_rows,
-    upsert,
-)
+from gearlake.columns import CODE, FITMENT_KEY, LOAD_TIME, VEHICLE_FIELDS
+from gearlake.functions.keys import any_null, hash_key, safe_key
+from gearlake.operators.merge import keep_greatest, merge_changes, require_unique, surviving_rows
 from gearlake.operators.partitioning import spread
 from gearlake.operators.reshape import split_rows
 from gearlake.plans.layers import SILVER_VEHICLES, load, store
@@ -28,27 +16,11 @@ from gearlake.sources.tables import read_table
 VALUE_COLUMNS = ["ano", "complemento", CODE, "fabricante", "marca", "modelo", LOAD_TIME]
 KEYLESS = "quarantine/keyless_vehicles"
 CHANGES = "silver/vehicle_changes"
-AS_OF = datetime(2024, 6, 18, tzinfo=UTC)
-
-# How many pending pulls are looked up at a time.
-PULL_PAGE = 1000
-
-_MERGE_COUNTS = {
-    "updated_rows": "action = 'updated'",
-    "inserted_keys": "action = 'inserted' AND id IS NOT NULL",
-    "inserted_null_keys": "action = 'inserted' AND id IS NULL",
-    "table_rows": "true",
-}
 
 
 def is_keyless() -> Column:
     """Whether a null field leaves a row without an id."""
-    return F.expr(" OR ".join(f"{field} IS NULL" for field in FITMENT_KEY))
-
-
-def spread_records(records: DataFrame) -> DataFrame:
-    """Spread a small scan over the cores, a generic code too, but keep each fitment together."""
-    return spread(records, CODE, *VEHICLE_YEAR)
+    return any_null(FITMENT_KEY)
 
 
 def split_trims(records: DataFrame) -> DataFrame:
@@ -69,12 +41,10 @@ def latest_per_id(rows: DataFrame) -> DataFrame:
 def keyed_rows(records: DataFrame) -> DataFrame:
     """The winning silver row for every id in bronze records.
 
-    Repeated records are merged before their lists are split, and only winners are hashed.
+    Every pull repeats most records, so those are merged before their lists are split and hashed.
     """
-    latest = records.where(~is_keyless()).groupBy(*VEHICLE_FIELDS)
-    trims = split_trims(latest.agg(F.max(LOAD_TIME).alias(LOAD_TIME)))
-    winners = latest_per_id(trims.select(key_text(FITMENT_KEY).alias("id"), *VALUE_COLUMNS))
-    return with_id(winners)
+    repeats = records.where(~is_keyless()).groupBy(*VEHICLE_FIELDS)
+    return latest_per_id(with_id(split_trims(repeats.agg(F.max(LOAD_TIME).alias(LOAD_TIME)))))
 
 
 def keyless_rows(records: DataFrame) -> DataFrame:
@@ -82,14 +52,28 @@ def keyless_rows(records: DataFrame) -> DataFrame:
     return with_id(split_trims(records.where(is_keyless())))
 
 
-def merge_source(records: DataFrame) -> DataFrame:
-    """What a merge takes from bronze records: one row per id, and every row without an id."""
-    return keyed_rows(records).union(keyless_rows(records))
+def adopt_vehicles(lake: Lake, trims: DataFrame) -> Table:
+    """Set up the silver table, if it is missing, from a copy with one trim per row but no ids."""
+    table = lake.table(SILVER_VEHICLES)
+    if table.exists():
+        table.register()
+        return table
+    return store(table, with_id(spread(trims)))
 
 
-def adopt_vehicles(lake: Lake, trims: DataFrame) -> Table:
-    """Set up the silver table from an existing copy that has one trim per row but no ids."""
-    return store(lake.table(SILVER_VEHICLES), with_id(spread_records(trims)))
+def vehicle_changes(
+    table: Table, records: DataFrame, insert_keyless: bool = True, mirror: bool = False
+) -> DataFrame:
+    """What merging bronze records would do to the silver table, which may be missing.
+
+    Rows without an id never match, so they bypass the join and every merge inserts them anew.
+    """
+    source = keyed_rows(records)
+    target = load(table) if table.exists() else source.limit(0)
+    changes = merge_changes(target, source, "id", mirror)
+    if not insert_keyless:
+        return changes
+    return changes.unionByName(keyless_rows(records).withColumn("action", F.lit("inserted")))
 
 
 def merge_vehicles(
@@ -97,15 +81,14 @@ def merge_vehicles(
 ) -> Table:
     """Upsert bronze records into the silver table, creating it if it is missing.
 
-    Rows without an id never match, so every merge inserts them anew; ``quarantine_keyless`` sets
-    them aside instead. With ``strict``, a repeated id fails the merge rather than the latest winning.
+    ``quarantine_keyless`` sets rows without an id aside instead of inserting them. With
+    ``strict``, a repeated id fails the merge; otherwise the latest row wins.
     """
     table = lake.table(SILVER_VEHICLES)
     if strict:
         require_unique(with_id(split_trims(records)), "id")
-    source = keyed_rows(records) if quarantine_keyless else merge_source(records)
-    merged = upsert(load(table), source, "id") if table.latest() else source
-    writes = [lambda: store(table, merged)]
+    changes = vehicle_changes(table, records, insert_keyless=not quarantine_keyless)
+    writes = [lambda: store(table, surviving_rows(changes))]
     if quarantine_keyless:
         writes.append(lambda: store(lake.table(KEYLESS), keyless_rows(records)))
     side_by_side(lake.spark, *writes)
@@ -115,86 +98,11 @@ def merge_vehicles(
 def mirror_vehicles(lake: Lake, listing: DataFrame) -> Table:
     """Make the silver table hold exactly a full ``listing``; return the table of changes."""
     table = lake.table(SILVER_VEHICLES)
-    source = merge_source(listing)
-    target = load(table) if table.latest() else source.limit(0)
-    changes = store(lake.table(CHANGES), merge_changes(target, source, "id", mirror=True))
+    changes = store(lake.table(CHANGES), vehicle_changes(table, listing, mirror=True))
     store(table, surviving_rows(load(changes)))
     return changes
 
 
-def latest_pull(feed: DataFrame) -> DataFrame:
-    """The records of the newest pull. Its time is looked up first, so that the scan can skip."""
-    return _pull(feed, feed.select(F.unix_micros(F.max(LOAD_TIME))).first()[0])
-
-
-def _instant(micros: int | None) -> Column:
-    return F.timestamp_micros(F.lit(micros).cast("bigint"))
-
-
-def _pull(feed: DataFrame, micros: int | None) -> DataFrame:
-    return feed.where(F.col(LOAD_TIME) == _instant(micros))
-
-
-def merge_pending_pulls(
-    lake: Lake, feed: DataFrame, max_pulls: int | None = None, keep_keyless: bool = True
-) -> int:
-    """Merge the pulls newer than the last merged one, oldest first; return how many there were.
-
-    Each pull becomes one version of the table, and its time and counts commit with its rows. So a
-    run may stop anywhere, or after ``max_pulls``, and the next one carries on.
-    """
-    table = lake.table(SILVER_VEHICLES)
-    merged = 0
-    while True:
-        wanted = PULL_PAGE if max_pulls is None else min(PULL_PAGE, max_pulls - merged)
-        pulls = _pending_pulls(table, feed).limit(wanted).collect()
-        for pull in pulls:
-            records = _pull(feed, pull.pull)
-            source = merge_source(records) if keep_keyless else keyed_rows(records)
-            _merge_pull(table, source, pull.asDict())
-        merged += len(pulls)
-        if len(pulls) < PULL_PAGE:
-            return merged
-
-
-def _pending_pulls(table: Table, feed: DataFrame) -> DataFrame:
-    last = next((v.note["pull"] for v in table.history() if "pull" in v.note), None)
-    pending = feed if last is None else feed.where(F.col(LOAD_TIME) > _instant(last))
-    return (
-        pending.groupBy(F.unix_micros(LOAD_TIME).alias("pull"))
-        .agg(F.expr("nvl(sum(regexp_count(complemento, '[|]') + 1), 0)").alias("source_rows"))
-        .orderBy("pull")
-    )
-
-
-def _merge_pull(table: Table, source: DataFrame, note: dict) -> None:
-    if table.latest():
-        changes = merge_changes(load(table), source, "id")
-    else:
-        changes = source.withColumn("action", F.lit("inserted"))
-    seen = Observation()
-    counts = [F.expr(f"count_if({rule}) AS {name}") for name, rule in _MERGE_COUNTS.items()]
-    store(table, surviving_rows(changes.observe(seen, *counts)), lambda _: note | seen.get)
-
-
-def merge_log(table: Table) -> DataFrame:
-    """One row per merged pull, with the counts that were committed with it."""
-    counts = ["source_rows", *_MERGE_COUNTS]
-    notes = [version.note for version in table.history() if "pull" in version.note]
-    schema = pa.schema({name: pa.int64() for name in ["pull", *counts]})
-    log = table.spark.createDataFrame(pa.Table.from_pylist(notes, schema))
-    return log.select(F.timestamp_micros("pull").alias(LOAD_TIME), *counts)
-
-
-def vehicles_as_of(table: Table, moment: datetime) -> DataFrame | None:
-    """The table as the last pull at or before ``moment`` left it; None if there was none."""
-    micros = round(moment.timestamp() * 1_000_000)
-    for version in table.history():
-        if "pull" in version.note and version.note["pull"] <= micros:
-            return load(table, version)
-    return None
-
-
 def rekeyed(trims: DataFrame) -> DataFrame:
     """One row per fitment under a key that is never null or ambiguous, with its ``copies``."""
     groups = trims.groupBy(*FITMENT_KEY).agg(
@@ -204,55 +112,39 @@ def rekeyed(trims: DataFrame) -> DataFrame:
     return flat.select(safe_key(FITMENT_KEY).alias("safe_id"), *VALUE_COLUMNS, "copies")
 
 
-def _adopted(spark: SparkSession, data_dir: str) -> Lake:
-    lake = Lake.scratch(spark)
-    adopt_vehicles(lake, read_table(spark, data_dir, "vehicle_store"))
-    return lake
+def rekey_vehicles(table: Table) -> Table:
+    """Replace the silver table by its :func:`rekeyed` form, unless it has that already."""
+    rows = load(table)
+    return table if "safe_id" in rows.columns else store(table, rekeyed(rows))
 
 
-def silver_vehicles_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the whole feed into the existing silver vehicle table and return the table."""
-    feed = read_table(spark, data_dir, "vehicle_feed")
-    return load(merge_vehicles(_adopted(spark, data_dir), feed))
+def stored_vehicles(spark: SparkSession, data_dir: str, lake: Lake | None) -> Table:
+    """The silver table of ``lake`` or of a scratch lake, set up from ``data_dir`` if need be."""
+    return adopt_vehicles(lake or Lake.scratch(spark), read_table(spark, data_dir, "vehicle_store"))
 
 
-def silver_vehicles_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the silver vehicle table from the feed, setting aside rows that have no id."""
-    feed = read_table(spark, data_dir, "vehicle_feed")
-    return load(merge_vehicles(Lake.scratch(spark), feed, quarantine_keyless=True))
-
-
-def silver_vehicles_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make the silver vehicle table mirror the latest pull; return every change that took."""
-    listing = latest_pull(read_table(spark, data_dir, "vehicle_feed"))
-    return load(mirror_vehicles(_adopted(spark, data_dir), listing))
-
-
-def silver_vehicles_backfill(spark: SparkSession, data_dir: str, stop_after: int = 2) -> DataFrame:
-    """Merge all pulls in order, stopping and resuming once on the way; return counts per pull."""
-    lake, feed = _adopted(spark, data_dir), read_table(spark, data_dir, "vehicle_feed")
-    merge_pending_pulls(lake, feed, max_pulls=stop_after)
-    merge_pending_pulls(lake, feed)
-    return merge_log(lake.table(SILVER_VEHICLES))
+def silver_vehicles_upsert(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
+    """Upsert the whole feed into the existing silver vehicle table and return the table."""
+    table = stored_vehicles(spark, data_dir, lake)
+    return load(merge_vehicles(table.lake, read_table(spark, data_dir, "vehicle_feed")))
 
 
-def silver_vehicles_as_of(
-    spark: SparkSession, data_dir: str, moment: datetime = AS_OF
+def silver_vehicles_first_load(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
 ) -> DataFrame:
-    """Store a version of the silver vehicle table per pull; return the one in force at a time."""
-    lake, feed = Lake.scratch(spark), read_table(spark, data_dir, "vehicle_feed")
-    merge_pending_pulls(lake, feed, keep_keyless=False)
-    rows = vehicles_as_of(lake.table(SILVER_VEHICLES), moment)
-    return with_id(feed.limit(0)) if rows is None else rows
+    """Create the silver vehicle table from the feed, setting aside rows that have no id."""
+    feed = read_table(spark, data_dir, "vehicle_feed")
+    return load(merge_vehicles(lake or Lake.scratch(spark), feed, quarantine_keyless=True))
 
 
-def vehicle_store_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_store_rekey(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Migrate the silver vehicle table to the safe key, dropping the copies it has gathered."""
-    table = _adopted(spark, data_dir).table(SILVER_VEHICLES)
-    return load(store(table, rekeyed(load(table))))
+    return load(rekey_vehicles(stored_vehicles(spark, data_dir, lake)))
 
 
 def vehicle_trims_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the feed's trim lists into numbered, keyed rows; records without a list stay."""
-    feed = spread_records(read_table(spark, data_dir, "vehicle_feed"))
+    feed = spread(read_table(spark, data_dir, "vehicle_feed"))
     return with_id(split_rows(feed, "complemento", "|", position="position"), "position")

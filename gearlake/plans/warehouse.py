@@ -47,19 +47,25 @@ def rounded_measures(warehouse: DataFrame) -> DataFrame:
     return convert_columns(warehouse, ROUNDED, round_float)
 
 
-def published_catalog(spark: SparkSession, data_dir: str, files: int | None = None) -> Table:
-    """The warehouse table of a scratch lake built from the tables in ``data_dir``."""
-    lake = silver_lake(spark, data_dir)
-    return publish(lake, gold_rows(lake), files)
+def published_catalog(
+    spark: SparkSession, data_dir: str, lake: Lake | None, files: int | None = None
+) -> DataFrame:
+    """Build and publish the catalogue from the tables in ``data_dir``; read the warehouse table."""
+    lake = silver_lake(spark, data_dir, lake)
+    return publish(lake, gold_rows(lake), files).read()
 
 
-def warehouse_publish(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
+def warehouse_publish(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, files: int | None = None
+) -> DataFrame:
     """Publish gold to the warehouse and return products, codes and vehicles from there."""
-    warehouse = published_catalog(spark, data_dir, files).read()
+    warehouse = published_catalog(spark, data_dir, lake, files)
     return warehouse.select(*PRODUCT_COLUMNS, ORIGINAL_CODE, *FITMENT_COLUMNS)
 
 
-def warehouse_measures_rounded(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_measures_rounded(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Read the warehouse table with weights and coil counts rounded to one decimal."""
-    warehouse = published_catalog(spark, data_dir).read()
+    warehouse = published_catalog(spark, data_dir, lake)
     return rounded_measures(warehouse).select(SELLER_CODE, ORIGINAL_CODE, *ROUNDED)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gearlake.columns import LOAD_TIME, PRODUCT_KEY
 from gearlake.functions.text import is_blank, slug, slug_name
-from gearlake.operators.joins import null_safe_join
+from gearlake.operators.joins import lookup_join, null_safe_join
 from gearlake.operators.labels import Labels
 from gearlake.sources.tables import read_table
 
@@ -28,7 +28,7 @@ def label_columns(attributes: DataFrame) -> DataFrame:
         .when(F.col("count") > 1, "collision")
         .otherwise("ok")
     )
-    return null_safe_join(labels, labels.groupBy("slug").count(), ["slug"]).select(
+    return lookup_join(labels, labels.groupBy("slug").count(), ["slug"]).select(
         "nome_atributo",
         "slug",
         gold_name.alias("gold_name"),
@@ -42,7 +42,8 @@ def cell_conflicts(attributes: DataFrame) -> DataFrame:
     """The attributes of a product that came with several values: the one kept and the latest."""
     return (
         attributes.dropna(subset=["nome_atributo", "valor_atributo"])
-        .groupBy(*PRODUCT_KEY, Labels(attributes, "nome_atributo").slug().alias("slug"), "valor_atributo")
+        .withColumn("slug", Labels(attributes, "nome_atributo").slug())
+        .groupBy(*PRODUCT_KEY, "slug", "valor_atributo")
         .agg(F.min("row_id").alias("first_row"), F.max("row_id").alias("last_row"))
         .groupBy(*PRODUCT_KEY, "slug")
         .agg(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gearlake.operators.joins import lookup_join
 from gearlake.operators.partitioning import spread
 from gearlake.plans.bronze import DELIVERIES, Delivery
+from gearlake.plans.layers import store
 from gearlake.session import materialize
 from gearlake.sources.lake import Lake
 from gearlake.sources.responses import json_fields
@@ -18,7 +19,7 @@ UNUSABLE_FILES = "quarantine/landing_files"
 
 def _file_summaries(delivery: Delivery, files: DataFrame) -> DataFrame:
     """One small row per file, from a single pass over the contents."""
-    digested = spread(files, delivery.file_id).select(
+    digested = spread(files).select(
         F.lit(delivery.source).alias("source"),
         F.col(delivery.file_id).alias("file_id"),
         F.unhex(F.sha2(delivery.content, 256)).alias("digest"),
@@ -38,7 +39,7 @@ def audit_files(lake: Lake, landed: list[tuple[Delivery, DataFrame]]) -> DataFra
     """
     files = materialize(reduce(DataFrame.union, [_file_summaries(*pair) for pair in landed]))
     unusable = files.where("status <> 'ok'").select("source", "file_id", "status")
-    lake.table(UNUSABLE_FILES).write(unusable)
+    store(lake.table(UNUSABLE_FILES), unusable)
     originals = files.groupBy("source", "digest").agg(F.min("file_id").alias("original"))
     return lookup_join(files, originals, ["source", "digest"], "left").selectExpr(
         "source", "file_id", "status", "records", "nullif(original, file_id) AS duplicate_of"
@@ -47,7 +48,7 @@ def audit_files(lake: Lake, landed: list[tuple[Delivery, DataFrame]]) -> DataFra
 
 def schema_drift(responses: DataFrame) -> DataFrame:
     """How often, and from when to when, each key came with each JSON type."""
-    fields = json_fields(spread(responses, "response_id"))
+    fields = json_fields(spread(responses))
     return fields.groupBy("field", "json_type").agg(
         F.count("*").alias("records"),
         F.count_distinct("response_id").alias("responses"),
@@ -56,10 +57,10 @@ def schema_drift(responses: DataFrame) -> DataFrame:
     )
 
 
-def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_file_audit(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Which landed files are usable, how many records they hold, and which came twice."""
     landed = [(delivery, read_table(spark, data_dir, delivery.source)) for delivery in DELIVERIES]
-    return audit_files(Lake.scratch(spark), landed)
+    return audit_files(lake or Lake.scratch(spark), landed)
 
 
 def api_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

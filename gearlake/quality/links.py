@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from gearlake.columns import CODE, LOAD_TIME, PRODUCT_KEY, VEHICLE
 from gearlake.functions.text import normal_code
-from gearlake.operators.joins import lookup_join, null_safe_join
+from gearlake.operators.joins import lookup_join
 from gearlake.operators.ranking import commonest
 from gearlake.plans.links import alias_pairs, fits, product_links, seller_reach
-from gearlake.session import materialize_all, side_by_side
+from gearlake.session import materialize, materialize_all, side_by_side
 from gearlake.sources.tables import read_catalog, read_table
 
 
 def repeated_aliases(aliases: DataFrame) -> DataFrame:
-    """The aliases with several rows: ``ambiguous`` if they name several codes, else ``repeated``."""
+    """Aliases with several rows: ``ambiguous`` if they name several codes, else ``repeated``."""
     return (
         aliases.dropna(subset=["alias"])
         .groupBy("alias", CODE)
@@ -76,7 +76,7 @@ def doubtful_links(attributes: DataFrame, aliases: DataFrame, vehicles: DataFram
     usual = commonest(makers, [CODE], "fabricante", weight="count").toDF(CODE, "listed_fabricante")
     links = product_links(attributes, aliases, "fabricante").dropna()
     unlisted = links.join(makers, [CODE, "fabricante"], "left_anti")
-    return null_safe_join(unlisted, usual, [CODE]).select(
+    return lookup_join(unlisted, usual, [CODE]).select(
         "codigo", "fabricante", CODE, "listed_fabricante"
     )
 
@@ -85,26 +85,30 @@ def gold_fanout(attributes: DataFrame, aliases: DataFrame, vehicles: DataFrame)
     """How many gold rows each code gives, by multiplying counts instead of joining rows."""
     products = attributes.select(*PRODUCT_KEY).distinct().groupBy("codigo").count()
     alias_rows = aliases.groupBy("alias", CODE).count().toDF("codigo", CODE, "alias_rows")
+    linked = lookup_join(alias_rows, products, ["codigo"]).selectExpr(CODE, "count * alias_rows")
+    unlinked = products.join(alias_rows.select("codigo").distinct(), "codigo", "left_anti")
     links = (
-        lookup_join(alias_rows, products, ["codigo"], "full")
-        .dropna(subset=["count"])
+        linked.union(unlinked.select(F.lit(None), "count"))
+        .toDF(CODE, "links")
         .groupBy(CODE)
-        .agg(F.expr("sum(count * nvl(alias_rows, 1))").alias("links"))
+        .agg(F.sum("links").alias("links"))
     )
     return links.join(vehicles.groupBy(CODE).count(), CODE, "left").selectExpr(
         CODE, "links", "nvl(count, 0) AS vehicle_rows", "links * nvl(count, 1) AS gold_rows"
     )
 
 
-def _reach(aliases: DataFrame, vehicles: DataFrame, spell: Callable[[str], Column]) -> DataFrame:
-    """``(alias, codes, vehicles)``: what each alias reaches when codes are spelled by ``spell``."""
+def _reach(
+    aliases: DataFrame, vehicles: DataFrame, form: str, spell: Callable[[str], Column]
+) -> DataFrame:
+    """Each alias in a ``form``, with the codes and vehicles it reaches if all are spelled so."""
     links, fitted = materialize_all(
         alias_pairs(aliases.withColumns({name: spell(name) for name in ("alias", CODE)})),
         fits(vehicles.withColumn(CODE, spell(CODE)), *VEHICLE),
     )
     main, beyond = seller_reach(links, fitted)
     return main.join(beyond.groupBy("codigo").count(), "codigo", "left").selectExpr(
-        "codigo AS alias", "codes", "width + nvl(count, 0) AS vehicles"
+        f"codigo AS {form}", f"codes AS {form}_codes", f"width + nvl(count, 0) AS {form}_vehicles"
     )
 
 
@@ -112,17 +116,20 @@ def normalization_gains(
     attributes: DataFrame, aliases: DataFrame, vehicles: DataFrame
 ) -> DataFrame:
     """Each seller code's codes and vehicles, when codes match exactly and in normal form."""
-    sellers, fitted = materialize_all(
-        attributes.select("codigo").dropna().distinct().withColumn("normal", normal_code("codigo")),
-        fits(vehicles, *VEHICLE),
-    )
+    fitted = materialize(fits(vehicles, *VEHICLE))
     exact, normal = side_by_side(
         attributes.sparkSession,
-        lambda: _reach(aliases, fitted, F.col).toDF("codigo", "exact_codes", "exact_vehicles"),
-        lambda: _reach(aliases, fitted, normal_code).toDF("normal", "normal_codes", "normal_vehicles"),
+        lambda: _reach(aliases, fitted, "exact", F.col),
+        lambda: _reach(aliases, fitted, "normal", normal_code),
+    )
+    sellers = (
+        attributes.select("codigo")
+        .dropna()
+        .distinct()
+        .join(exact.withColumnRenamed("exact", "codigo"), "codigo", "left")
+        .withColumn("normal", normal_code("codigo"))
     )
-    gains = lookup_join(sellers, normal, ["normal"], "left").join(exact, "codigo", "left")
-    return gains.select(*exact.columns, *normal.columns[1:]).fillna(0)
+    return lookup_join(sellers, normal, ["normal"], "left").drop("normal").fillna(0)
 
 
 def alias_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

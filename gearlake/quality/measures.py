@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearlake.columns import MEASURES, PRODUCT_KEY
+from gearlake.columns import COILS, GROSS_WEIGHT, MEASURES, NET_WEIGHT, PRODUCT_KEY
 from gearlake.functions.numbers import decimal_comma, grouped_decimal
 from gearlake.functions.text import is_blank
-from gearlake.operators.joins import null_safe_join, small_side
+from gearlake.operators.joins import broadcast_if_small, null_safe_join
 from gearlake.operators.labels import Labels
 from gearlake.operators.ranking import middle_values
+from gearlake.plans.layers import store
 from gearlake.plans.products import measure_values, product_measures
 from gearlake.session import materialize
 from gearlake.sources.lake import Lake
@@ -20,7 +21,7 @@ REJECTED = "quarantine/measure_values"
 OUTLIER_FACTOR = 8
 
 # Most parts have no coils, so a missing coil count is not a gap.
-FILLABLE = [name for name in MEASURES if name != "numero_de_espirais"]
+FILLABLE = [name for name in MEASURES if name != COILS]
 
 
 def parse_measures(lake: Lake, attributes: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def parse_measures(lake: Lake, attributes: DataFrame) -> DataFrame:
         .withColumn("status", status)
     )
     rejected = parsed.where("status = 'rejected'").select("row_id", "codigo", "measure", text)
-    lake.table(REJECTED).write(rejected)
+    store(lake.table(REJECTED), rejected)
     return parsed.selectExpr("row_id", "measure", "status", "coalesce(plain, grouped) AS value")
 
 
@@ -51,34 +52,42 @@ def _positive_medians(products: DataFrame, measures: Sequence[str]) -> DataFrame
 
 
 def outliers(products: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFrame:
-    """Measures that are not positive, ``factor`` times off their category's median, or a net
-    weight above the gross weight."""
-    values = measure_values(products.withColumn("gross", F.col("peso_bruto_kg")))
-    medians = small_side(_positive_medians(products, MEASURES))
-    reason = f"""CASE WHEN value <= 0 THEN 'not_positive'
-                      WHEN value > double(median) * {factor} THEN 'too_high'
-                      WHEN value < double(median) / {factor} THEN 'too_low'
-                      WHEN measure = 'peso_liquido_kg' AND gross > 0 AND value > gross
-                      THEN 'above_gross' END"""
+    """Implausible measures with the ``reason``.
+
+    They are not positive, ``factor`` times off their category's median, or a net weight above the
+    gross weight.
+    """
+    values = measure_values(products.withColumn("gross", F.col(GROSS_WEIGHT)))
+    medians = broadcast_if_small(_positive_medians(products, MEASURES))
+    value, gross, median = F.col("value"), F.col("gross"), F.col("median").cast("double")
+    reason = (
+        F.when(value <= 0, "not_positive")
+        .when(value > median * factor, "too_high")
+        .when(value < median / factor, "too_low")
+        .when((F.col("measure") == NET_WEIGHT) & (gross > 0) & (value > gross), "above_gross")
+    )
     return (
         null_safe_join(values, medians, ["categoria", "measure"], "left")
-        .selectExpr(*PRODUCT_KEY, "measure", "value", "median", f"{reason} AS reason")
+        .select(*PRODUCT_KEY, "measure", "value", "median", reason.alias("reason"))
         .dropna(subset=["reason"])
     )
 
 
 def filled_measures(products: DataFrame) -> DataFrame:
     """Products with missing measures set to their category's median; ``filled`` names those."""
+    usual = {name: f"usual_{name}" for name in sorted(FILLABLE)}
     medians = (
         _positive_medians(products, FILLABLE)
         .groupBy("categoria")
-        .agg(*[F.expr(f"max(if(measure = '{m}', median, NULL)) AS usual_{m}") for m in FILLABLE])
+        .pivot("measure", FILLABLE)
+        .max("median")
+        .withColumnsRenamed(usual)
     )
-    marks = [f"if({m} IS NULL AND usual_{m} IS NOT NULL, '{m}', NULL)" for m in sorted(FILLABLE)]
-    return null_safe_join(products, small_side(medians), ["categoria"], "left").selectExpr(
+    marks = [F.when(F.isnull(name) & F.isnotnull(usual[name]), name) for name in usual]
+    return null_safe_join(products, broadcast_if_small(medians), ["categoria"], "left").select(
         *PRODUCT_KEY,
-        *[f"coalesce({m}, usual_{m}) AS {m}" for m in FILLABLE],
-        f"array_compact(array({', '.join(marks)})) AS filled",
+        *[F.coalesce(name, usual[name]).alias(name) for name in FILLABLE],
+        F.array_compact(F.array(*marks)).alias("filled"),
     )
 
 
@@ -102,9 +111,10 @@ def _products(spark: SparkSession, data_dir: str, keys: Sequence[str] = PRODUCT_
     return materialize(products.select(*keys, *MEASURES))
 
 
-def measure_values_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+def measure_values_parse(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Parse every measure, recover those with thousands separators and quarantine the rest."""
-    return parse_measures(Lake.scratch(spark), read_table(spark, data_dir, "product_attributes"))
+    attributes = read_table(spark, data_dir, "product_attributes")
+    return parse_measures(lake or Lake.scratch(spark), attributes)
 
 
 def measure_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from gearlake.columns import CODE, FITMENT_KEY, LOAD_TIME, VEHICLE, VEHICLE_FIELDS
 from gearlake.functions.keys import hash_key, key_text
 from gearlake.functions.text import is_blank, words
+from gearlake.operators.joins import lookup_join
+from gearlake.operators.partitioning import spread
 from gearlake.operators.ranking import commonest
 from gearlake.plans.layers import load, store
-from gearlake.plans.vehicles import is_keyless, split_trims, spread_records
+from gearlake.plans.vehicles import is_keyless, split_trims
 from gearlake.session import materialize, side_by_side
 from gearlake.sources.lake import Lake, Table
 from gearlake.sources.tables import read_table
@@ -31,7 +33,8 @@ def validate_records(
     lake: Lake, records: DataFrame, years: Sequence[int] = PLAUSIBLE_YEARS
 ) -> list[Table]:
     """Divide bronze records between a validated table and a quarantine; return the two."""
-    checked = records.select(*VEHICLE_FIELDS, LOAD_TIME, failed_columns(years).alias("failed_columns"))
+    reasons = failed_columns(years).alias("failed_columns")
+    checked = records.select(*VEHICLE_FIELDS, LOAD_TIME, reasons)
     passed = F.size("failed_columns") == 0
     return side_by_side(
         lake.spark,
@@ -69,7 +72,7 @@ def source_conflicts(feed: DataFrame, target: DataFrame) -> DataFrame:
     """The ids that one pull holds more than once, and what a strict merge would make of them."""
     text = key_text(FITMENT_KEY).alias("text")
     repeated = (
-        split_trims(spread_records(feed).where(~is_keyless()))
+        split_trims(spread(feed).where(~is_keyless()))
         .groupBy(LOAD_TIME, text)
         .agg(F.count("*").alias("source_rows"), F.count_distinct("fabricante").alias("makers"))
         .where("source_rows > 1")
@@ -109,13 +112,19 @@ def standard_names(vehicles: DataFrame) -> DataFrame:
     named = spellings
     for name, group in (("marca", ["marca_slug"]), ("modelo", ["marca_slug", "modelo_slug"])):
         standard = commonest(spellings, group, name, weight="row_count")
-        named = named.join(standard.withColumnRenamed(name, f"standard_{name}"), group)
+        named = lookup_join(named, standard.withColumnRenamed(name, f"standard_{name}"), group)
     return named.select(*VEHICLE, "standard_marca", "standard_modelo", "row_count")
 
 
-def fitment_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def fitment_validation(
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lake | None = None,
+    years: Sequence[int] = PLAUSIBLE_YEARS,
+) -> DataFrame:
     """Validate the feed; return the records quarantined for a missing field or impossible year."""
-    _, invalid = validate_records(Lake.scratch(spark), read_table(spark, data_dir, "vehicle_feed"))
+    feed = read_table(spark, data_dir, "vehicle_feed")
+    _, invalid = validate_records(lake or Lake.scratch(spark), feed, years)
     return load(invalid)
 
 

@@ -11,15 +11,14 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from gearlake.sources.filesystem import Location
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -45,7 +44,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="gearlake-"))
         folder = context.getCheckpointDir()
@@ -63,19 +62,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table is columnar and has a true size, from which later joins are
     planned. Its folder is new, and is removed when the application ends.
     """
-    spark, path = rows.sparkSession, scratch_path(rows.sparkSession)
-    rows.write.parquet(path)
-    written = spark._jvm.org.apache.hadoop.fs.Path(path)
-    written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
-    return spark.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    folder = Location(spark, scratch_path(spark))
+    folder.make_temporary_folder()
+    rows.write.parquet(f"{folder.uri}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder.uri}/rows")
 
 
-def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-    """Materialize ``rows`` and, in the same pass, count them or those that meet ``condition``."""
+def materialize_summing(rows: DataFrame, amount: Column) -> tuple[DataFrame, int]:
+    """Materialize ``rows`` and, in the same pass, add up a whole number or count a condition."""
     seen = Observation()
-    count = F.count("*") if condition is None else F.count_if(condition)
-    saved = materialize(rows.observe(seen, count.alias("rows")))
-    return saved, seen.get["rows"]
+    saved = materialize(rows.observe(seen, F.sum(amount.cast("bigint")).alias("total")))
+    return saved, seen.get["total"] or 0
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
@@ -94,7 +92,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """Submit independent jobs together, so that one job's last tasks leave no cores idle."""
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
-        running = [pool.submit(inherit(job)) for job in jobs]
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]

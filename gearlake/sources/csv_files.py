@@ -31,7 +31,6 @@ def csv_records(files: DataFrame, content: str = "content") -> DataFrame:
         .withColumn("header", header)
         .select("*", F.posexplode_outer(content).alias("position", "cells"))
         .drop(content)
-        .withColumns(
-            {"position": F.nullifzero("position"), "cells": F.transform(_fields("cells"), _unquoted)}
-        )
+        .withColumn("position", F.nullifzero("position"))
+        .withColumn("cells", F.transform(_fields("cells"), _unquoted))
     )

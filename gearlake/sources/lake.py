@@ -9,12 +9,17 @@ never disturbed and earlier versions stay readable. A table takes one writer at
 import json
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gearlake.session import scratch_path
+from gearlake.sources.filesystem import Location
+from gearlake.sources.sql_tables import ensure_database, register_batches, register_folder
+
+# What a writer records with a version: figures, or a function from the written rows to figures.
+Note = dict | Callable[[DataFrame], dict] | None
 
 
 @dataclass(frozen=True)
@@ -24,8 +29,10 @@ class Version:
     number: int
     folders: list[str]
     schema: dict
-    note: dict
-    run_id: str | None = None
+    run_id: str | None
+    partition_by: list[str] = field(default_factory=list)
+    appended: bool = False
+    note: dict = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -60,114 +67,90 @@ class Table:
         self.lake = lake
         self.spark = lake.spark
         self.name = name
-        self.path = f"{lake.root}/{name}"
         self.sql_name = f"`{lake.database}`.`{name.replace('/', '_')}`"
-        self._to_path = self.spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._at("").getFileSystem(self.spark._jsc.hadoopConfiguration())
+        self._home = Location(lake.spark, f"{lake.root}/{name}")
+        self._versions = self._home / "versions"
+        self.path = self._home.uri
+
+    def exists(self) -> bool:
+        """Whether any version has been committed."""
+        return self._versions.entry_count() > 0
 
     def history(self) -> Iterator[Version]:
-        """The committed versions, newest first."""
-        for number in range(self._last_number(), 0, -1):
-            stream = self._files.open(self._record(number))
-            try:
-                record = json.loads(bytes(stream.readAllBytes()))
-            finally:
-                stream.close()
-            yield Version(**record)
-
-    def latest(self) -> Version | None:
-        """The version in force, or None before the first commit."""
-        return next(self.history(), None)
+        """The committed versions, newest first. They are numbered from 1 without gaps."""
+        for number in range(self._versions.entry_count(), 0, -1):
+            yield Version(**json.loads(self._record(number).read_text()))
+
+    def latest(self) -> Version:
+        """The version in force."""
+        version = next(self.history(), None)
+        if version is None:
+            raise FileNotFoundError(f"no table has been written at {self.path}")
+        return version
+
+    def locations(self, version: Version | None = None) -> list[str]:
+        """The Parquet folders of a version, by default the latest."""
+        return [f"{self.path}/data/{folder}" for folder in (version or self.latest()).folders]
+
+    def size(self) -> int:
+        """The bytes that the latest version takes."""
+        return sum(Location(self.spark, folder).size() for folder in self.locations())
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the latest."""
         version = version or self.latest()
-        if version is None:
-            raise FileNotFoundError(f"no table has been written at {self.path}")
         reader = self.spark.read.schema(StructType.fromJson(version.schema))
-        return reader.parquet(*[self.location(folder) for folder in version.folders])
+        return reader.parquet(*self.locations(version))
 
     def write(
-        self,
-        rows: DataFrame,
-        note: dict | Callable[[DataFrame], dict] | None = None,
-        partition_by: Sequence[str] = (),
-        keep: Sequence[str] = (),
+        self, rows: DataFrame, note: Note = None, partition_by: Sequence[str] = ()
     ) -> Version:
         """Replace the table's rows and schema, all or nothing.
 
-        ``note`` may be a function of the written rows, to record figures or to refuse them by
-        raising. The folders in ``keep`` stay part of the table beside the new rows.
+        If ``note`` is a function, it can also refuse the written rows by raising.
         """
-        number = self._last_number() + 1
+        draft = replace(self._draft(rows), partition_by=list(partition_by))
+        return self._commit(rows, draft, note)
+
+    def append(self, rows: DataFrame, note: Note = None) -> Version:
+        """Add rows as a further folder, all or nothing. They must have the table's columns."""
+        draft = replace(self._draft(rows), appended=True)
+        if self.exists():
+            current = self.latest()
+            stored = StructType.fromJson(current.schema).simpleString()
+            if current.partition_by or stored != rows.schema.simpleString():
+                raise ValueError(f"the rows do not fit the columns or the layout of {self.path}")
+            draft = replace(draft, folders=current.folders + draft.folders)
+        return self._commit(rows, draft, note)
+
+    def register(self) -> None:
+        """Point the table's SQL name to the latest version. Every write ends with this."""
+        version = self.latest()
+        schema, locations = StructType.fromJson(version.schema), self.locations(version)
+        home = Location(self.spark, f"{self.lake.root}/_sql").uri
+        ensure_database(self.spark, f"`{self.lake.database}`", home)
+        if version.appended:
+            batches = dict(zip(version.folders, locations))
+            register_batches(self.spark, self.sql_name, schema, f"{self.path}/data", batches)
+        else:
+            register_folder(self.spark, self.sql_name, schema, locations[0], version.partition_by)
+
+    def _record(self, number: int) -> Location:
+        return self._versions / f"{number:06d}.json"
+
+    def _draft(self, rows: DataFrame) -> Version:
+        number = self._versions.entry_count() + 1
         folder = f"{number:06d}-{uuid.uuid4().hex[:12]}"
-        rows.write.partitionBy(list(partition_by)).parquet(self.location(folder))
-        folders, schema = [*keep, folder], rows.schema.jsonValue()
-        if callable(note):
-            note = note(self.read(Version(number, folders, schema, {})))
+        return Version(number, [folder], rows.schema.jsonValue(), self.lake.run_id)
+
+    def _commit(self, rows: DataFrame, draft: Version, note: Note) -> Version:
+        rows.write.partitionBy(draft.partition_by).parquet(self.locations(draft)[-1])
+        version = replace(draft, note=note(self.read(draft)) if callable(note) else note or {})
         if self.lake.before_commit:
             self.lake.before_commit(self)
-        version = Version(number, folders, schema, note or {}, self.lake.run_id)
-        self._commit(version)
-        self.register(version, partition_by)
-        return version
-
-    def register(self, version: Version, partition_by: Sequence[str] = ()) -> None:
-        """Point the table's SQL name to ``version``, if that is a single folder."""
-        if len(version.folders) > 1:
-            return
-        sql, catalog = self.spark.sql, self.spark.catalog
-        schema = StructType.fromJson(version.schema)
-        location = _quoted(self.location(version.folders[0]))
-        if catalog.tableExists(self.sql_name):
-            if catalog.getTable(self.sql_name).tableType != "EXTERNAL":
-                raise ValueError(f"{self.sql_name} exists and is not a lake table")
-            same = self.spark.table(self.sql_name).schema.simpleString() == schema.simpleString()
-            if same and not partition_by:
-                sql(f"ALTER TABLE {self.sql_name} SET LOCATION {location}")
-                return
-            sql(f"DROP TABLE {self.sql_name}")
-        else:
-            home = _quoted(self._files.makeQualified(self._to_path(self.lake.root, "_sql")).toString())
-            sql(f"CREATE DATABASE IF NOT EXISTS `{self.lake.database}` LOCATION {home}")
-        layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        sql(
-            f"CREATE TABLE {self.sql_name} ({schema.toNullable().toDDL()})"
-            f" USING parquet {layout} LOCATION {location}"
-        )
-        if partition_by:
-            catalog.recoverPartitions(self.sql_name)
-
-    def location(self, folder: str) -> str:
-        """The full path of one of a version's folders, for readers outside Spark."""
-        return self._files.makeQualified(self._at(f"data/{folder}")).toString()
-
-    def size(self, folder: str) -> int:
-        """The bytes in one of a version's folders."""
-        return self._files.getContentSummary(self._at(f"data/{folder}")).getLength()
-
-    def _at(self, relative: str):
-        return self._to_path(f"{self.path}/{relative}")
-
-    def _record(self, number: int):
-        return self._at(f"versions/{number:06d}.json")
-
-    def _last_number(self) -> int:
-        """Versions are numbered from 1 without gaps."""
-        records = self._files.globStatus(self._at("versions/*.json"))
-        return 0 if records is None else len(records)
-
-    def _commit(self, version: Version) -> None:
-        draft = self._at(f"versions/{version.folders[-1]}.draft")
-        record = self._record(version.number)
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(bytearray(json.dumps(asdict(version)).encode()))
-        finally:
-            stream.close()
-        if self._files.exists(record) or not self._files.rename(draft, record):
+        record = self._home / f"drafts/{version.folders[-1]}.json"
+        record.write_text(json.dumps(asdict(version)))
+        if not record.rename(self._record(version.number)):
             raise RuntimeError(f"another job wrote version {version.number} of {self.path} first")
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        self.register()
+        return version

@@ -1,7 +1,9 @@
-"""The Parquet input tables, always read with a declared schema."""
+"""The Parquet input tables, read whole or as streams, always with a declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gearlake.sources.filesystem import Location
+
 _VEHICLE_RECORD = (
     "codigo_fabricante string, fabricante string, marca string, modelo string, ano int,"
     " complemento string, dt_insert timestamp"
@@ -22,12 +24,28 @@ SCHEMAS = {
     "vehicle_store": _VEHICLE_RECORD,
 }
 
+# A stream works off waiting files in batches of about this size.
+BATCH_BYTES = 256 * 2**30
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The file or folder ``<data_dir>/<name>.parquet``."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def watch_table(
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """The table as a stream: the files that it has, then those that appear in its folder."""
+    path = f"{data_dir}/{name}.parquet"
+    if Location(spark, path).is_file():
+        # A stream takes only folders and patterns; this pattern matches just the file.
+        path = f"{data_dir}/{{{name}.parquet}}"
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    # By default Spark skips files that are stamped a week before the newest one it has seen.
+    return reader.option("maxFileAge", "36500d").parquet(path)
+
+
 def read_products(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """What the seller knows: attribute rows and aliases."""
     attributes = read_table(spark, data_dir, "product_attributes")

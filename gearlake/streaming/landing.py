@@ -1,61 +1,69 @@
-"""Streaming ingest of service responses and alias files."""
+"""Streaming ingest of service responses, product workbooks and alias files."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gearlake.columns import ALIAS_FIELDS, LOAD_TIME, VEHICLE_FIELDS
+from gearlake.columns import ALIAS_FIELDS, LOAD_TIME
 from gearlake.operators.partitioning import spread
-from gearlake.plans.bronze import ALIAS_FILES, RESPONSES, Delivery, accepted
-from gearlake.plans.layers import BRONZE_VEHICLES
+from gearlake.plans.bronze import ALIAS_FILES, RESPONSES, WORKBOOKS, Delivery
 from gearlake.session import cached
 from gearlake.sources.lake import Lake
-from gearlake.streaming.replay import replay
-from gearlake.streaming.sink import RollingTable, StreamJob, per_key, stream_job
+from gearlake.sources.tables import watch_table
+from gearlake.streaming.job import StreamJob
+from gearlake.streaming.sinks import AppendSink, MergeSink, per_key
 
 ALIAS_LINKS = "silver/alias_links"
 
 
 def _ingest_stream(
-    lake: Lake,
     delivery: Delivery,
     files: DataFrame,
-    result: RollingTable,
-    shape: Callable[[DataFrame], DataFrame],
+    result: AppendSink | MergeSink,
+    shape: Callable[[DataFrame], DataFrame] = lambda records: records,
 ) -> StreamJob:
     """Parse each batch of files once, for the result table and for the quarantine."""
-    quarantine = RollingTable(delivery.quarantine(lake))
+    quarantine = AppendSink(delivery.quarantine(result.table.lake))
 
     def handle(arrived: DataFrame, batch: str) -> None:
-        with cached(delivery.parse(spread(arrived, delivery.file_id))) as parsed:
+        with cached(delivery.parse(spread(arrived))) as parsed:
             quarantine.take(delivery.rejected(parsed), batch)
-            result.take(shape(accepted(parsed)), batch)
+            result.take(shape(delivery.accepted(parsed, F.col(delivery.arrival))), batch)
 
-    return stream_job(lake, files, result, handle)
+    return StreamJob(files, result, handle)
 
 
-def append_responses(lake: Lake, responses: DataFrame) -> StreamJob:
-    """Append each response's records to bronze, with the time of the fetch as load time."""
-    columns = ["response_id", "position", *VEHICLE_FIELDS, f"fetched_at AS {LOAD_TIME}"]
-    bronze = RollingTable(lake.table(BRONZE_VEHICLES))
-    return _ingest_stream(lake, RESPONSES, responses, bronze, lambda rows: rows.selectExpr(*columns))
+def append_to_bronze(lake: Lake, delivery: Delivery, files: DataFrame) -> StreamJob:
+    """Append each arriving file's records to bronze, with the time of its arrival as load time."""
+    return _ingest_stream(delivery, files, AppendSink(lake.table(delivery.table)))
 
 
 def collect_alias_links(lake: Lake, files: DataFrame) -> StreamJob:
     """Keep each distinct pair of code and alias with the time at which it first landed."""
 
     def links(lines: DataFrame) -> DataFrame:
-        return lines.selectExpr(*ALIAS_FIELDS, "landed_at AS first_landed_at").dropna()
+        return lines.select(*ALIAS_FIELDS, F.col(LOAD_TIME).alias("first_landed_at")).dropna()
 
-    result = RollingTable(lake.table(ALIAS_LINKS), per_key(ALIAS_FIELDS, first_landed_at="min"))
-    return _ingest_stream(lake, ALIAS_FILES, files, result, links)
+    result = MergeSink(lake.table(ALIAS_LINKS), per_key(ALIAS_FIELDS, first_landed_at="min"))
+    return _ingest_stream(ALIAS_FILES, files, result, links)
 
 
-def stream_api_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_api_to_bronze(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Append service responses to the bronze vehicle table as they arrive, each exactly once."""
-    return replay(spark, data_dir, ["api_responses"], append_responses)
+    responses = watch_table(spark, data_dir, "api_responses")
+    return append_to_bronze(lake or Lake.scratch(spark), RESPONSES, responses).catch_up()
 
 
-def stream_alias_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_workbooks_to_bronze(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
+    """Append workbooks to the bronze product table as they land, each exactly once."""
+    workbooks = watch_table(spark, data_dir, "product_workbooks")
+    return append_to_bronze(lake or Lake.scratch(spark), WORKBOOKS, workbooks).catch_up()
+
+
+def stream_alias_files(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Keep a table of distinct alias links from arriving files, however often they are sent."""
-    return replay(spark, data_dir, ["alias_files"], collect_alias_links)
+    files = watch_table(spark, data_dir, "alias_files")
+    return collect_alias_links(lake or Lake.scratch(spark), files).catch_up()

@@ -1,17 +1,21 @@
 """Streaming jobs over attribute rows and aliases."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gearlake.columns import CODE, LOAD_TIME, MEASURES, PRODUCT_KEY
-from gearlake.operators.joins import null_safe_join
+from gearlake.operators.joins import lookup_join
 from gearlake.plans.products import first_readings, measure_readings
 from gearlake.session import cached, side_by_side
 from gearlake.sources.lake import Lake
-from gearlake.streaming.replay import replay
-from gearlake.streaming.sink import RollingTable, StreamJob, per_key, stream_job
+from gearlake.sources.tables import watch_table
+from gearlake.streaming.job import StreamJob
+from gearlake.streaming.sinks import MergeSink, per_key
 
 PRODUCT_MEASURES = "silver/product_measures"
 PRODUCT_LINKS = "silver/product_links"
+SEEN_SELLERS = "state/seen_seller_codes"
+SEEN_ALIASES = "state/seen_aliases"
 
 
 def keep_products_wide(lake: Lake, attributes: DataFrame) -> StreamJob:
@@ -19,57 +23,64 @@ def keep_products_wide(lake: Lake, attributes: DataFrame) -> StreamJob:
 
     Each measure is stored with the ``row_id`` that gave it, so a late but earlier row replaces it.
     """
-    products = RollingTable(lake.table(PRODUCT_MEASURES), first_readings)
+    products = MergeSink(lake.table(PRODUCT_MEASURES), first_readings)
 
     def handle(arrived: DataFrame, batch: str) -> None:
         products.take(measure_readings(arrived), batch)
 
-    return stream_job(lake, attributes, products, handle)
+    return StreamJob(attributes, products, handle)
+
+
+def _matches(pairs: DataFrame, sellers: DataFrame) -> DataFrame:
+    sold = sellers.select("codigo", F.col("seen_at").alias("sold_at"))
+    linked_at = F.greatest("seen_at", "sold_at").alias("linked_at")
+    return lookup_join(pairs, sold, ["codigo"]).select("codigo", CODE, linked_at)
 
 
 def link_products(lake: Lake, attributes: DataFrame, aliases: DataFrame) -> StreamJob:
     """Link seller codes to manufacturer codes, however long after one side the other arrives.
 
-    A stream-stream join without a time limit would hold both inputs in the executors' state stores.
+    A stream-stream join without a time limit would hold every input row in the executors' state.
     Here each side is reduced into a table, and a batch's arrivals meet the other side's table.
     """
     first_seen = per_key(["codigo", CODE], seen_at="min")
-    sellers = RollingTable(lake.table("state/seen_seller_codes"), first_seen)
-    pairs = RollingTable(lake.table("state/seen_aliases"), first_seen)
-    links = RollingTable(lake.table(PRODUCT_LINKS), per_key(["codigo", CODE], linked_at="min"))
-
-    def matches(alias_rows: DataFrame, seller_rows: DataFrame) -> DataFrame:
-        sold = seller_rows.selectExpr("codigo", "seen_at AS sold_at")
-        joined = null_safe_join(alias_rows, sold, ["codigo"])
-        return joined.selectExpr("codigo", CODE, "greatest(seen_at, sold_at) AS linked_at")
+    sellers = MergeSink(lake.table(SEEN_SELLERS), first_seen)
+    pairs = MergeSink(lake.table(SEEN_ALIASES), first_seen)
+    links = MergeSink(lake.table(PRODUCT_LINKS), per_key(["codigo", CODE], linked_at="min"))
 
     def handle(rows: DataFrame, batch: str) -> None:
         with cached(first_seen(rows)) as arrived:
-            new_sellers = arrived.where(f"{CODE} IS NULL")
-            new_pairs = arrived.where(f"{CODE} IS NOT NULL")
+            new_sellers, new_pairs = arrived.where(F.isnull(CODE)), arrived.where(F.isnotnull(CODE))
             side_by_side(
                 lake.spark,
                 lambda: sellers.take(new_sellers, batch),
                 lambda: pairs.take(new_pairs, batch),
             )
-            found = matches(new_pairs, sellers.read()).union(matches(pairs.read(), new_sellers))
+            found = _matches(new_pairs, sellers.read()).union(_matches(pairs.read(), new_sellers))
             links.take(found, batch)
 
+    # Both inputs travel in one stream, in which a product row is one without a code.
     both = (
         aliases.dropna(subset=[CODE])
-        .selectExpr("alias AS codigo", CODE, f"{LOAD_TIME} AS seen_at")
-        .union(attributes.selectExpr("codigo", "NULL", LOAD_TIME))
+        .select("alias", CODE, LOAD_TIME)
+        .union(attributes.select("codigo", F.lit(None), LOAD_TIME))
+        .toDF("codigo", CODE, "seen_at")
         .dropna(subset=["codigo"])
     )
-    return stream_job(lake, both, links, handle)
+    return StreamJob(both, links, handle)
 
 
-def stream_products_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_products_wide(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Keep wide, typed product rows current while their attribute rows trickle in."""
-    products = replay(spark, data_dir, ["product_attributes"], keep_products_wide)
+    attributes = watch_table(spark, data_dir, "product_attributes")
+    products = keep_products_wide(lake or Lake.scratch(spark), attributes).catch_up()
     return products.select(*PRODUCT_KEY, *MEASURES)
 
 
-def stream_product_alias_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_product_alias_links(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Link products to manufacturer codes when both arrive as streams, in either order."""
-    return replay(spark, data_dir, ["product_attributes", "code_aliases"], link_products)
+    attributes = watch_table(spark, data_dir, "product_attributes")
+    aliases = watch_table(spark, data_dir, "code_aliases")
+    return link_products(lake or Lake.scratch(spark), attributes, aliases).catch_up()

@@ -1,31 +1,37 @@
 """Streaming jobs over the records of the compatibility service."""
 
-from functools import partial
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearlake.columns import CODE, LOAD_TIME, VEHICLE, VEHICLE_YEAR
-from gearlake.operators.joins import fanout_join, null_safe_join
+from gearlake.operators.joins import lookup_join, null_safe_join
+from gearlake.operators.salting import fanout_join
 from gearlake.plans.layers import SILVER_VEHICLES
 from gearlake.plans.links import fits, product_links, sold_codes
 from gearlake.plans.vehicles import KEYLESS, is_keyless, keyed_rows, keyless_rows, latest_per_id
 from gearlake.session import cached, materialize, side_by_side
 from gearlake.sources.lake import Lake
-from gearlake.sources.tables import read_products, read_table
-from gearlake.streaming.replay import replay
-from gearlake.streaming.sink import RollingTable, StreamJob, per_key, stream_job
+from gearlake.sources.tables import read_products, read_table, watch_table
+from gearlake.streaming.job import StreamJob
+from gearlake.streaming.sinks import AppendSink, MergeSink, per_key
 
 PRODUCT_VEHICLES = "gold/product_vehicles"
 NEW_FITMENTS = "serving/new_fitments"
 COVERAGE = "serving/vehicle_coverage"
+COUNTED_PARTS = "state/counted_parts"
 FEED_HOURS = "serving/feed_hours"
 
+LATE_AFTER = timedelta(hours=24)
+
 
 def upsert_vehicles(lake: Lake, records: DataFrame) -> StreamJob:
     """Keep the silver row of the latest pull for each id; rows without an id are quarantined."""
-    silver = RollingTable(lake.table(SILVER_VEHICLES), latest_per_id)
-    quarantine = RollingTable(lake.table(KEYLESS))
+    silver = MergeSink(lake.table(SILVER_VEHICLES), latest_per_id)
+    quarantine = AppendSink(lake.table(KEYLESS))
+    if silver.table.exists() and not silver.read().where(F.isnull("id")).isEmpty():
+        raise ValueError("the silver table has rows without an id, which this stream would merge")
 
     def handle(arrived: DataFrame, batch: str) -> None:
         side_by_side(
@@ -34,7 +40,7 @@ def upsert_vehicles(lake: Lake, records: DataFrame) -> StreamJob:
             lambda: quarantine.take(keyless_rows(arrived), batch),
         )
 
-    return stream_job(lake, records, silver, handle)
+    return StreamJob(records, silver, handle)
 
 
 def enrich_records(
@@ -43,7 +49,7 @@ def enrich_records(
     """Keep, for each product and vehicle year, when the service last listed the pairing."""
     links = materialize(product_links(attributes, aliases, "categoria"))
     fitment = [CODE, *VEHICLE_YEAR]
-    pairings = RollingTable(
+    pairings = MergeSink(
         lake.table(PRODUCT_VEHICLES), per_key(["codigo", "categoria", *fitment], last_listed="max")
     )
 
@@ -52,21 +58,21 @@ def enrich_records(
             pairings.take(fanout_join(links, listed, [CODE]), batch)
 
     usable = records.dropna(subset=[CODE, "complemento"])
-    stream = usable.selectExpr(*fitment, f"{LOAD_TIME} AS last_listed")
-    return stream_job(lake, stream, pairings, handle)
+    stream = usable.select(*fitment, F.col(LOAD_TIME).alias("last_listed"))
+    return StreamJob(stream, pairings, handle)
 
 
 def announce_fitments(lake: Lake, records: DataFrame, vehicles: DataFrame) -> StreamJob:
     """Append each code, make, model and year that ``vehicles`` lacks, the first time it is seen."""
     fitment = [CODE, *VEHICLE_YEAR]
     known = materialize(fits(vehicles, *VEHICLE_YEAR))
-    announced = RollingTable(lake.table(NEW_FITMENTS))
+    announced = AppendSink(lake.table(NEW_FITMENTS))
 
     def handle(arrived: DataFrame, batch: str) -> None:
-        old = known.union(announced.read()) if announced.exists() else known
-        announced.take(fits(arrived, *VEHICLE_YEAR).join(old, fitment, "left_anti"), batch)
+        old = known.union(announced.read()) if announced.table.exists() else known
+        announced.take(arrived.distinct().join(old, fitment, "left_anti"), batch)
 
-    return stream_job(lake, records.select(*fitment), announced, handle)
+    return StreamJob(records.select(*fitment).dropna(), announced, handle)
 
 
 def count_coverage(lake: Lake, records: DataFrame, sold: DataFrame) -> StreamJob:
@@ -77,24 +83,27 @@ def count_coverage(lake: Lake, records: DataFrame, sold: DataFrame) -> StreamJob
     """
     pair = [CODE, *VEHICLE]
     sold = materialize(sold)
-    counted = RollingTable(lake.table("state/counted_parts"))
-    counts = RollingTable(
+    counted = AppendSink(lake.table(COUNTED_PARTS))
+    counts = MergeSink(
         lake.table(COVERAGE), per_key(VEHICLE, qtd_produtos="sum", last_received="max")
     )
 
     def handle(arrived: DataFrame, batch: str) -> None:
-        listed = per_key(pair, last_received="max")(arrived).join(sold, CODE)
-        before = counted.read() if counted.exists() else listed.select(*pair).limit(0)
-        marked = null_safe_join(listed, before.withColumn("qtd_produtos", F.lit(0)), pair, "left")
-        with cached(marked.fillna({"qtd_produtos": 1})) as pairs:
-            counts.take(pairs.drop(CODE), batch)
-            counted.take(pairs.where("qtd_produtos = 1").select(*pair), batch)
+        listed = lookup_join(per_key(pair, last_received="max")(arrived), sold, [CODE])
+        before = counted.read() if counted.table.exists() else listed.select(*pair).limit(0)
+        marked = null_safe_join(listed, before.withColumn("counted", F.lit(True)), pair, "left")
+        is_new = F.isnull("counted")
+        with cached(marked) as pairs:
+            gains = pairs.withColumn("qtd_produtos", is_new.cast("bigint"))
+            counts.take(gains.drop(CODE, "counted"), batch)
+            counted.take(pairs.where(is_new).select(*pair), batch)
 
     usable = records.dropna(subset=[CODE, "marca", "complemento"])
-    return stream_job(lake, usable.selectExpr(*pair, "received_at AS last_received"), counts, handle)
+    stream = usable.select(*pair, F.col("received_at").alias("last_received"))
+    return StreamJob(stream, counts, handle)
 
 
-def monitor_feed(lake: Lake, records: DataFrame, late_hours: int = 24) -> StreamJob:
+def monitor_feed(lake: Lake, records: DataFrame, late_after: timedelta = LATE_AFTER) -> StreamJob:
     """Keep per UTC hour of arrival the number of records, and of keyless and late ones.
 
     Spark's state holds one small row per hour, so it needs no watermark. It emits running totals,
@@ -104,11 +113,11 @@ def monitor_feed(lake: Lake, records: DataFrame, late_hours: int = 24) -> Stream
     totals = records.groupBy(F.window("received_at", "1 hour")["start"].alias("hour_start")).agg(
         F.count("*").alias("records"),
         F.count_if(is_keyless()).alias("keyless"),
-        F.count_if(delay > late_hours * 3_600_000_000).alias("late"),
+        F.count_if(delay > late_after // timedelta(microseconds=1)).alias("late"),
         F.min(LOAD_TIME).alias("oldest_pull"),
     )
     highest = per_key(["hour_start"], records="max", keyless="max", late="max", oldest_pull="min")
-    hours = RollingTable(lake.table(FEED_HOURS), highest)
+    hours = MergeSink(lake.table(FEED_HOURS), highest)
 
     def handle(changed: DataFrame, batch: str) -> None:
         # Spark saves its state only if the batch is computed, even one that the table skips.
@@ -116,33 +125,46 @@ def monitor_feed(lake: Lake, records: DataFrame, late_hours: int = 24) -> Stream
             rows.count()
             hours.take(rows, batch)
 
-    return stream_job(lake, totals, hours, handle)
+    return StreamJob(totals, hours, handle)
 
 
-def stream_vehicles_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_vehicles_upsert(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Keep the silver vehicle table current, never letting a late row overwrite a newer one."""
-    return replay(spark, data_dir, ["vehicle_feed"], upsert_vehicles)
+    feed = watch_table(spark, data_dir, "vehicle_feed")
+    return upsert_vehicles(lake or Lake.scratch(spark), feed).catch_up()
 
 
-def stream_gold_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_gold_enrich(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Attach products to arriving records and keep a product-to-vehicle table current."""
+    feed = watch_table(spark, data_dir, "vehicle_feed")
     attributes, aliases = read_products(spark, data_dir)
-    job = partial(enrich_records, attributes=attributes, aliases=aliases)
-    return replay(spark, data_dir, ["vehicle_feed"], job)
+    return enrich_records(lake or Lake.scratch(spark), feed, attributes, aliases).catch_up()
 
 
-def stream_new_fitments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Announce each fitment that silver does not know exactly once, though every pull repeats it."""
-    job = partial(announce_fitments, vehicles=read_table(spark, data_dir, "vehicle_store"))
-    return replay(spark, data_dir, ["vehicle_feed"], job)
+def stream_new_fitments(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Announce each fitment that silver lacks exactly once, though every pull repeats it."""
+    feed = watch_table(spark, data_dir, "vehicle_feed")
+    vehicles = read_table(spark, data_dir, "vehicle_store")
+    return announce_fitments(lake or Lake.scratch(spark), feed, vehicles).catch_up()
 
 
-def stream_vehicle_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_vehicle_coverage(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Keep a running count of available parts per vehicle as records arrive."""
-    job = partial(count_coverage, sold=sold_codes(*read_products(spark, data_dir)))
-    return replay(spark, data_dir, ["vehicle_feed"], job)
+    feed = watch_table(spark, data_dir, "vehicle_feed")
+    sold = sold_codes(*read_products(spark, data_dir))
+    return count_coverage(lake or Lake.scratch(spark), feed, sold).catch_up()
 
 
-def stream_feed_hourly(spark: SparkSession, data_dir: str, late_hours: int = 24) -> DataFrame:
+def stream_feed_hourly(
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lake | None = None,
+    late_after: timedelta = LATE_AFTER,
+) -> DataFrame:
     """Monitor the feed by hour of arrival: volume, records without a key, and late records."""
-    return replay(spark, data_dir, ["vehicle_feed"], partial(monitor_feed, late_hours=late_hours))
+    feed = watch_table(spark, data_dir, "vehicle_feed")
+    return monitor_feed(lake or Lake.scratch(spark), feed, late_after).catch_up()
