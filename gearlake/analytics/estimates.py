@@ -11,6 +11,7 @@ from gearlake.operators.reshape import split_rows
 from gearlake.plans.links import sold_codes
 from gearlake.plans.products import measure_values, product_measures
 from gearlake.plans.vehicles import is_keyless
+from gearlake.session import materialize_summing
 from gearlake.sources.lake import Lake, Table
 from gearlake.sources.tables import read_catalog, read_table
 
@@ -20,17 +21,30 @@ PERCENTS = (5, 25, 50, 75, 95)
 # HyperLogLog sketches of 2^14 registers: at most 16 KB each, with a standard error of 0.8%.
 SKETCH_BITS = 14
 
+# At eight bytes per hash, this many codes take 32 MB.
+MAX_BROADCAST_CODES = 4_000_000
+
 # A percentile's rank is off by at most the number of values divided by this.
 RANK_ACCURACY = 2000
 
 
-def estimated_codes_per_vehicle(sold: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """About how many of the ``sold`` codes each make and model has."""
-    listed = vehicles.dropna(subset=[CODE, "marca"]).select(CODE, *VEHICLE)
-    # The sketch ignores empty text, so it is given the code's hash.
-    sketch = F.hll_sketch_agg(F.xxhash64(CODE), SKETCH_BITS)
-    grouped = lookup_join(listed, sold, [CODE]).groupBy(*VEHICLE)
-    return grouped.agg(F.hll_sketch_estimate(sketch).alias("estimate"))
+def estimated_codes_per_vehicle(
+    sold: DataFrame, vehicles: DataFrame, max_broadcast_codes: int = MAX_BROADCAST_CODES
+) -> DataFrame:
+    """About how many of the ``sold`` codes each make and model has.
+
+    While the codes' hashes can be broadcast, nothing but sketches is shuffled. Beyond that, the
+    vehicle rows are reduced to distinct ones before they are shuffled to their code.
+    """
+    code_hash = F.xxhash64(CODE).alias("code_hash")
+    hashes, count = materialize_summing(sold.select(code_hash), F.lit(1))
+    listed = vehicles.dropna(subset=[CODE, "marca"]).select(code_hash, *VEHICLE)
+    if count <= max_broadcast_codes:
+        listed = listed.join(F.broadcast(hashes), "code_hash", "left_semi")
+    else:
+        listed = lookup_join(listed.distinct(), hashes, ["code_hash"], "left_semi")
+    sketch = F.hll_sketch_agg("code_hash", SKETCH_BITS)
+    return listed.groupBy(*VEHICLE).agg(F.hll_sketch_estimate(sketch).alias("estimate"))
 
 
 def sketch_new_pulls(lake: Lake, feed: DataFrame) -> Table:

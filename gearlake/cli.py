@@ -1,10 +1,11 @@
-"""The command line: build the catalogue from landing folders, or run one ready-made job."""
+"""The command line: build the catalogue, load an export, or run one ready-made job."""
 
 import argparse
 import logging
 from collections.abc import Sequence
 
 from gearlake.jobs import all_jobs, takes_lake
+from gearlake.plans.bronze import ingest_export
 from gearlake.plans.catalog import row_counts, run_from_landing
 from gearlake.plans.gold import DEFAULT_AUTHOR
 from gearlake.session import build_session
@@ -29,6 +30,16 @@ def _run(options: argparse.Namespace) -> None:
         result.show()
 
 
+def _ingest(options: argparse.Namespace) -> None:
+    spark = build_session()
+    if options.json_schema:
+        rows = landing.read_json_lines(spark, options.path, options.json_schema)
+    else:
+        rows = landing.read_csv(spark, options.path)
+    table = ingest_export(Lake(spark, options.lake, options.database).table(options.table), rows)
+    print(f"{table.sql_name}: {table.read().count()} rows")
+
+
 def _build(options: argparse.Namespace) -> None:
     spark = build_session()
     lake = Lake(spark, options.lake, options.database, options.run_id)
@@ -44,6 +55,11 @@ def _build(options: argparse.Namespace) -> None:
     print("export:", *warehouse.locations())
 
 
+def _add_lake_options(command: argparse.ArgumentParser, required: bool) -> None:
+    command.add_argument("--lake", required=required, help="folder that holds the tables")
+    command.add_argument("--database", default="catalog", help="database to register them in")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gearlake", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -53,17 +69,22 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run one job on a folder of input tables")
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("data_dir")
-    run.add_argument("--lake", help="folder for the tables that the job keeps; default: scratch")
-    run.add_argument("--database", default="catalog", help="database to register them in")
+    _add_lake_options(run, required=False)
     run.add_argument("--output", help="a new folder for the result; without it, a few rows print")
     run.set_defaults(command=_run)
 
+    ingest = commands.add_parser("ingest", help="load a large CSV or JSON-lines export")
+    ingest.add_argument("path")
+    ingest.add_argument("table", help="the table to replace, such as bronze/alias")
+    ingest.add_argument("--json-schema", help="the columns of JSON lines; without it, CSV is read")
+    _add_lake_options(ingest, required=True)
+    ingest.set_defaults(command=_ingest)
+
     build = commands.add_parser("build", help="take landed files through to the warehouse")
     build.add_argument("--aliases", required=True, help="folder of alias *.csv files")
     build.add_argument("--workbooks", required=True, help="folder of product *.xlsx files")
     build.add_argument("--responses", required=True, help="folder of the service's *.json pages")
-    build.add_argument("--lake", required=True, help="folder that holds the tables")
-    build.add_argument("--database", default="catalog", help="database to register them in")
+    _add_lake_options(build, required=True)
     build.add_argument("--run-id", help="repeat a stopped run's id to resume it")
     build.add_argument("--author", default=DEFAULT_AUTHOR, help="value of gold's candidate_name")
     build.add_argument("--export-files", type=int, help="number of files the loader wants")

@@ -24,6 +24,9 @@ MEASURES = [*DIMENSIONS, COILS, GROSS_WEIGHT, NET_WEIGHT]
 VEHICLE = ["marca", "modelo"]
 VEHICLE_YEAR = [*VEHICLE, "ano"]
 
+# The first and the last model year that are taken as real.
+PLAUSIBLE_YEARS = (1900, 2100)
+
 # A record of the compatibility service; ``complemento`` holds the trims that the part fits.
 VEHICLE_FIELDS = [CODE, "fabricante", "marca", "modelo", "ano", "complemento"]
 

@@ -1,13 +1,22 @@
 """Points in time as microseconds since 1970, the form in which table versions record them."""
 
 from datetime import UTC, datetime
+from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gearlake.columns import LOAD_TIME
+
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 def instant(micros: int | None) -> Column:
     """A timestamp constant, or null. Filters on it reach the Parquet scan."""
     return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+
+def newest_load(*tables: DataFrame) -> int | None:
+    """The latest load time in any of the tables; None if all are empty."""
+    times = reduce(DataFrame.union, [rows.select(LOAD_TIME) for rows in tables])
+    return times.select(F.unix_micros(F.max(LOAD_TIME))).first()[0]

@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearlake.columns import CODE
+from gearlake.columns import CODE, PLAUSIBLE_YEARS
 from gearlake.functions.text import normal_code, words
 from gearlake.models.evaluation import held_out, linear_score, report
 from gearlake.operators.joins import broadcast_if_small, lookup_join
@@ -19,7 +19,6 @@ from gearlake.operators.merge import keep_greatest
 from gearlake.operators.partitioning import spread
 from gearlake.operators.ranking import top_k
 from gearlake.plans.links import alias_pairs
-from gearlake.quality.vehicles import PLAUSIBLE_YEARS
 from gearlake.session import materialize, materialize_all, side_by_side
 from gearlake.sources.lake import Lake
 from gearlake.sources.tables import read_catalog

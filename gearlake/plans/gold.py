@@ -22,7 +22,7 @@ from gearlake.plans.products import build_products
 from gearlake.plans.vehicles import adopt_vehicles
 from gearlake.session import side_by_side
 from gearlake.sources.lake import Lake, Table
-from gearlake.sources.tables import read_catalog
+from gearlake.sources.tables import read_catalog, read_products
 
 SELLER_CODE = "produto_codigo_alias"
 ORIGINAL_CODE = "produto_codigo_original_fabricante"
@@ -109,6 +109,12 @@ def silver_lake(spark: SparkSession, data_dir: str, lake: Lake | None) -> Lake:
     return lake
 
 
+def product_original_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every product its original manufacturer codes: gold before vehicles multiply it."""
+    attributes, aliases = read_products(spark, data_dir)
+    return with_original_codes(attributes.select(*PRODUCT_KEY).distinct(), aliases)
+
+
 def gold_catalog_build(
     spark: SparkSession,
     data_dir: str,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gearlake.columns import LOAD_TIME
-from gearlake.functions.times import EPOCH, instant
+from gearlake.functions.times import EPOCH, instant, newest_load
 from gearlake.operators.merge import surviving_rows
 from gearlake.plans.layers import SILVER_VEHICLES, load, store
 from gearlake.plans.vehicles import mirror_vehicles, stored_vehicles, vehicle_changes, with_id
@@ -32,8 +32,7 @@ _MERGE_COUNTS = {
 
 def latest_pull(feed: DataFrame) -> DataFrame:
     """The records of the newest pull. Its time is looked up first, so that the scan can skip."""
-    (newest,) = feed.select(F.unix_micros(F.max(LOAD_TIME))).first()
-    return feed.where(F.col(LOAD_TIME) == instant(newest))
+    return feed.where(F.col(LOAD_TIME) == instant(newest_load(feed)))
 
 
 def merge_pending_pulls(

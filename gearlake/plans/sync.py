@@ -6,13 +6,12 @@ products that later rows touch, and applies the rows by which their pairings dif
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearlake.columns import CODE, LOAD_TIME, PRODUCT_KEY, VEHICLE_YEAR
-from gearlake.functions.times import instant
+from gearlake.functions.times import instant, newest_load
 from gearlake.operators.differences import apply_differences, checksum, row_differences
 from gearlake.operators.joins import broadcast_if_small, lookup_join, null_safe_join
 from gearlake.plans.gold import SELLER_CODE, catalog_rows
@@ -30,17 +29,12 @@ def pairings(attributes: DataFrame, aliases: DataFrame, vehicles: DataFrame) ->
     return catalog_rows(products, aliases, vehicles.select(CODE, *VEHICLE_YEAR, "complemento"))
 
 
-def _newest_load(*tables: DataFrame) -> int | None:
-    times = reduce(DataFrame.union, [rows.select(LOAD_TIME) for rows in tables])
-    return times.select(F.unix_micros(F.max(LOAD_TIME))).first()[0]
-
-
 def publish_pairings(
     lake: Lake, attributes: DataFrame, aliases: DataFrame, vehicles: DataFrame
 ) -> Table:
     """Replace the warehouse's pairings in full. Do this at first, and after rows were deleted."""
     table = lake.table(PAIRINGS)
-    note = {"loaded_through": _newest_load(attributes, aliases, vehicles)}
+    note = {"loaded_through": newest_load(attributes, aliases, vehicles)}
     table.write(pairings(attributes, aliases, vehicles), note)
     return table
 
@@ -72,7 +66,7 @@ def sync_pairings(
     """
     table, inputs = lake.table(PAIRINGS), (attributes, aliases, vehicles)
     published = table.read()
-    after, newest = table.latest().note["loaded_through"], _newest_load(*inputs)
+    after, newest = table.latest().note["loaded_through"], newest_load(*inputs)
     if newest == after:
         return published.limit(0).selectExpr("*", "0L AS delta")
     differences, expected = side_by_side(

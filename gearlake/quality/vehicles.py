@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gearlake.columns import CODE, FITMENT_KEY, LOAD_TIME, VEHICLE, VEHICLE_FIELDS
+from gearlake.columns import CODE, FITMENT_KEY, LOAD_TIME, PLAUSIBLE_YEARS, VEHICLE, VEHICLE_FIELDS
 from gearlake.functions.keys import hash_key, key_text
 from gearlake.functions.text import is_blank, words
 from gearlake.operators.joins import lookup_join
@@ -19,7 +19,6 @@ from gearlake.sources.tables import read_table
 
 VALIDATED = "silver/validated_vehicles"
 INVALID = "quarantine/invalid_vehicles"
-PLAUSIBLE_YEARS = (1900, 2100)
 
 
 def failed_columns(years: Sequence[int] = PLAUSIBLE_YEARS) -> Column:

@@ -2,6 +2,7 @@
 
 import io
 import posixpath
+import struct
 import sys
 import zipfile
 import zlib
@@ -22,6 +23,7 @@ cloudpickle.register_pickle_by_value(sys.modules[slug_name.__module__])
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
+    struct.error,
     ElementTree.ParseError,
     EOFError,
     LookupError,
@@ -86,7 +88,8 @@ def _cells(row: ElementTree.Element, shared: list[str]) -> list[str | None]:
 def _first_sheet(content: bytes) -> dict[int, list[str | None]]:
     """The non-blank rows of the first tab by row number, as the text that the cells store."""
     with zipfile.ZipFile(io.BytesIO(content)) as book:
-        workbook = "xl/workbook.xml"
+        package = _links(book, "") if "_rels/.rels" in book.namelist() else {}
+        workbook = package.get("officeDocument", "xl/workbook.xml")
         links = _links(book, workbook)
         tabs = [dict(sheet.attrib) for sheet in _elements(book, workbook, "sheet")]
         sheet = links[[value for key, value in tabs[0].items() if key.endswith("}id")][0]]

@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
             "spark.default.parallelism": "4",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # An odd offset, so that any reliance on the session's zone shows.
             "spark.sql.session.timeZone": "Asia/Kathmandu",

@@ -1,4 +1,4 @@
-"""Helpers for comparing Spark results with expected rows."""
+"""Helpers for building small inputs and comparing Spark results with expected rows."""
 
 import math
 import os
@@ -6,6 +6,10 @@ from collections import Counter
 from datetime import datetime
 
 import duckdb
+import pyarrow as pa
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from gearlake.sources.tables import SCHEMAS
 
@@ -14,6 +18,24 @@ def sample_dir(scale):
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def frame(spark, rows, columns):
+    """A DataFrame from tuples. It goes through Arrow, so that no task needs a Python worker."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
+
+
+def plan_of(rows):
+    """The physical plan as text; after an action on ``rows``, the plan that was run."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_share(rows):
+    """The share of all rows that the fullest partition holds."""
+    sizes = Counter(row[-1] for row in rows_of(rows.select("*", F.spark_partition_id())))
+    return max(sizes.values()) / sizes.total()
+
+
 def database(data_dir):
     """An in-process DuckDB with the input tables as views."""
     connection = duckdb.connect(config={"temp_directory": ""})

@@ -6,13 +6,17 @@ import pytest
 
 from gearlake.jobs import all_jobs
 from gearlake.specs import specification
-from tests.support import assert_matches_sql, sample_dir
+from tests.support import assert_matches_sql, plan_of, sample_dir
 
 JOBS = all_jobs()
 
+# Operators that pair all rows with each other, or hand rows to Python one at a time.
+UNSCALABLE = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
+
 
 def check(spark, name, data_dir):
     result = JOBS[name](spark, data_dir)
+    assert not [operator for operator in UNSCALABLE if operator in plan_of(result)]
     if sql := specification(JOBS[name]):
         assert_matches_sql(result, sql, data_dir)
     else:
@@ -23,12 +27,10 @@ def check(spark, name, data_dir):
 def outcomes(request, spark, awkward_dir, empty_dir):
     """Small jobs mostly wait for planning, so the selected cases run a few at a time."""
     folders = {"sample": sample_dir("sf0.001"), "awkward": awkward_dir, "empty": empty_dir}
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["data"]) for item in selected]
     with ThreadPoolExecutor(6) as pool:
-        yield {
-            (case["name"], case["data"]): pool.submit(check, spark, case["name"], folders[case["data"]])
-            for case in cases
-        }
+        yield {(name, data): pool.submit(check, spark, name, folders[data]) for name, data in cases}
         pool.shutdown(cancel_futures=True)
 
 
