@@ -50,8 +50,11 @@ def fold(text: Column | str) -> Column:
     latin = {char: plain for char, plain in spellings.items() if char <= "\xff"}
     several = {char: plain for char, plain in spellings.items() if len(plain) > 1}
     spelled_out = F.from_json(F.lit(json.dumps(several)), "map<string,string>")
-    chars = F.split(_translate(text, spellings), "")
-    walked = F.array_join(F.transform(chars, lambda char: F.coalesce(spelled_out[char], char)), "")
+
+    def spell(char: Column) -> Column:
+        return F.when(F.octet_length(char) == 1, char).otherwise(spelled_out[char])
+
+    walked = F.array_join(F.transform(F.split(_translate(text, spellings), ""), spell), "")
     folded = F.when(F.rlike(text, F.lit(_RARE)), walked).otherwise(_translate(text, latin))
     return F.lower(F.regexp_replace(folded, _NOT_ASCII, ""))
 

@@ -48,3 +48,17 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     """
     saved, size = materialize_summing(rows, row_bytes())
     return F.broadcast(saved) if size <= max_bytes else saved.hint("merge")
+
+
+def unmatched(
+    batch: DataFrame, known: DataFrame, on: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """The rows of a cached ``batch`` that have no match in ``known``; null is a value.
+
+    An anti join cannot broadcast the side that it keeps. So a small batch is broadcast to pick out
+    its matches first, and the large table is scanned but not shuffled.
+    """
+    keys = batch.select(*on)
+    if keys.select(F.zeroifnull(F.sum(row_bytes()))).first()[0] <= max_bytes:
+        known = null_safe_join(known, F.broadcast(keys), on, "left_semi")
+    return null_safe_join(batch, known, on, "left_anti")

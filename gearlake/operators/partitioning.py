@@ -1,13 +1,13 @@
-"""Using all cores on an input that is too small to be split."""
+"""Using all cores for costly work on few rows."""
 
 from pyspark.sql import DataFrame
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan's rows out evenly if its splits would leave most cores idle.
+    """Deal a scan's rows out evenly, unless it has splits enough to keep all cores busy.
 
-    A few well-compressed megabytes can hold much work for what follows. A large input has enough
-    splits and is left where it is.
+    This pays where a row costs far more to process than to move, as a file to be parsed does. A
+    large input is left where it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan

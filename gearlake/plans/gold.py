@@ -67,21 +67,25 @@ def catalog_rows(products: DataFrame, aliases: DataFrame, vehicles: DataFrame) -
 
 
 def gold_rows(
-    lake: Lake, candidate_name: str = DEFAULT_AUTHOR, loaded_at: datetime | None = None
+    products: DataFrame,
+    aliases: DataFrame,
+    vehicles: DataFrame,
+    candidate_name: str = DEFAULT_AUTHOR,
+    loaded_at: datetime | None = None,
 ) -> DataFrame:
-    """Gold as it is stored, from the three silver tables. ``candidate_name`` says who built it."""
-    silver = [load(lake.table(name)) for name in (SILVER_PRODUCTS, SILVER_ALIAS, SILVER_VEHICLES)]
-    signed = catalog_rows(*silver).withColumn("candidate_name", F.lit(candidate_name))
-    rows = hyphen_headers(with_load_time(signed, loaded_at))
-    return rows.withColumnRenamed("candidate-name", "candidate_name")
+    """Gold as it is stored, from silver rows. ``candidate_name`` says who built it."""
+    paired = catalog_rows(products, aliases, vehicles)
+    signed = with_load_time(paired.withColumn("candidate_name", F.lit(candidate_name)), loaded_at)
+    return hyphen_headers(signed).withColumnRenamed("candidate-name", "candidate_name")
 
 
 def build_gold(
     lake: Lake, candidate_name: str = DEFAULT_AUTHOR, loaded_at: datetime | None = None
 ) -> Table:
-    """Replace the gold table by :func:`gold_rows`."""
+    """Replace the gold table by the :func:`gold_rows` of the three silver tables."""
+    silver = [load(lake.table(name)) for name in (SILVER_PRODUCTS, SILVER_ALIAS, SILVER_VEHICLES)]
     table = lake.table(GOLD)
-    table.write(gold_rows(lake, candidate_name, loaded_at))
+    table.write(gold_rows(*silver, candidate_name, loaded_at))
     return table
 
 

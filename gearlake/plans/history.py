@@ -1,11 +1,14 @@
-"""What the service's full listings say over time: periods of validity and changes between pulls."""
+"""What the service's full listings say over time: periods of validity and changes between pulls.
 
-from pyspark.sql import DataFrame, SparkSession
+Every pull repeats most of the one before. So each record is first reduced to one row with a bit
+for each pull that lists it, and only the places where those bits flip are looked at.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gearlake.columns import CODE, LOAD_TIME, VEHICLE_YEAR
+from gearlake.columns import CODE, LOAD_TIME, VEHICLE_FIELDS, VEHICLE_YEAR
 from gearlake.operators.joins import broadcast_if_small
-from gearlake.operators.partitioning import spread
 from gearlake.plans.layers import load, store
 from gearlake.plans.vehicles import split_trims
 from gearlake.sources.lake import Lake
@@ -14,60 +17,67 @@ from gearlake.sources.tables import read_table
 FITMENT = [CODE, *VEHICLE_YEAR, "complemento"]
 HISTORY = "silver/fitment_history"
 
+# A mask covers this many pulls, which leaves a bit free for shifting it. Later pulls get new rows.
+PULLS_PER_MASK = 62
+
 
 def pull_calendar(feed: DataFrame) -> DataFrame:
-    """One row per pull, with the times of the ``previous_pull`` and the ``next_pull``."""
-    return (
-        feed.select(LOAD_TIME)
-        .distinct()
-        .selectExpr(
-            LOAD_TIME,
-            f"lag({LOAD_TIME}) OVER (ORDER BY {LOAD_TIME}) AS previous_pull",
-            f"lead({LOAD_TIME}) OVER (ORDER BY {LOAD_TIME}) AS next_pull",
-        )
-    )
+    """One row per pull, numbered from 0 as ``pull``."""
+    number = F.row_number().over(Window.orderBy(LOAD_TIME)) - 1
+    return feed.select(LOAD_TIME).distinct().withColumn("pull", number)
 
 
-def _listings(feed: DataFrame) -> DataFrame:
-    """One row per fitment and pull that lists it, with its maker there (the greatest, if several).
+def _winning_masks(feed: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Fitments and makers, with a ``mask`` of the pulls from ``first_pull`` on that name the maker.
 
-    ``listed_before`` and ``listed_after`` tell whether the neighbouring pulls list it too, and
-    ``old_fabricante`` is its maker in the previous one. A window holds one row per pull at most.
+    Of several makers in one pull the greatest counts, so a fitment's masks never overlap.
     """
-    over = f"OVER (PARTITION BY {', '.join(FITMENT)} ORDER BY {LOAD_TIME})"
+    place = f"pull % {PULLS_PER_MASK}"
+    records = (
+        feed.join(calendar, LOAD_TIME)
+        .groupBy(*VEHICLE_FIELDS, F.expr(f"pull - {place}").alias("first_pull"))
+        .agg(F.expr(f"bit_or(shiftleft(1L, {place}))").alias("mask"))
+    )
+    by_maker = Window.partitionBy(*FITMENT, "first_pull").orderBy(F.desc_nulls_last("fabricante"))
+    taken = F.bit_or("mask").over(by_maker.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        split_trims(spread(feed))
-        .groupBy(*FITMENT, LOAD_TIME)
-        .agg(F.max("fabricante").alias("fabricante"))
-        .selectExpr(
-            "*",
-            f"lag({LOAD_TIME}) {over} AS seen_before",
-            f"lead({LOAD_TIME}) {over} AS seen_after",
-            f"lag(fabricante) {over} AS maker_before",
-        )
-        .join(broadcast_if_small(pull_calendar(feed)), LOAD_TIME)
-        .selectExpr(
-            "*",
-            "(seen_before = previous_pull) IS TRUE AS listed_before",
-            "(seen_after = next_pull) IS TRUE AS listed_after",
-            "if(seen_before = previous_pull, maker_before, NULL) AS old_fabricante",
+        split_trims(records)
+        .repartition(*FITMENT)
+        .withColumn("mask", F.col("mask").bitwiseAND(F.bitwise_not(F.zeroifnull(taken))))
+    )
+
+
+def _transitions(feed: DataFrame) -> DataFrame:
+    """One row per fitment and pull in which it appears, disappears or changes its maker."""
+    calendar = broadcast_if_small(pull_calendar(feed))
+    flips = (
+        _winning_masks(feed, calendar)
+        .selectExpr("*", "explode(sequence(0, length(bin(mask)))) AS bit")
+        .where("getbit(mask ^ shiftleft(mask, 1), bit) = 1")
+        .selectExpr("*", "first_pull + bit AS pull", "getbit(mask, bit) = 1 AS starts")
+    )
+    starts, maker = F.col("starts"), F.col("fabricante")
+    return (
+        flips.join(calendar, "pull")
+        .groupBy(*FITMENT, "pull", LOAD_TIME)
+        .agg(
+            F.bool_or(~starts).alias("was_listed"),
+            F.bool_or(starts).alias("is_listed"),
+            F.max(F.when(~starts, maker)).alias("old_fabricante"),
+            F.max(F.when(starts, maker)).alias("new_fabricante"),
         )
-        .selectExpr("*", "NOT (listed_before AND old_fabricante <=> fabricante) AS starts")
+        # One mask may end just where another of the same maker starts, which is no change.
+        .where("NOT (was_listed AND is_listed AND old_fabricante <=> new_fabricante)")
     )
 
 
 def pull_changes(feed: DataFrame) -> DataFrame:
     """Fitments ``added``, ``removed`` or ``changed`` in maker, under the later pull's time."""
-    events = f"""stack(2,
-        starts AND previous_pull IS NOT NULL,
-        {LOAD_TIME}, if(listed_before, 'changed', 'added'), old_fabricante, fabricante,
-        NOT listed_after AND next_pull IS NOT NULL,
-        next_pull, 'removed', fabricante, NULL
-    ) AS (happened, {LOAD_TIME}, change, old_fabricante, new_fabricante)"""
+    change = F.when(~F.col("was_listed"), "added").when(~F.col("is_listed"), "removed")
     return (
-        _listings(feed)
-        .selectExpr(*FITMENT, events)
-        .where("happened")
+        _transitions(feed)
+        .where("pull > 0")
+        .withColumn("change", change.otherwise("changed"))
         .select(LOAD_TIME, *FITMENT, "change", "old_fabricante", "new_fabricante")
     )
 
@@ -77,16 +87,12 @@ def listing_periods(feed: DataFrame) -> DataFrame:
 
     ``valid_to`` is the pull after the run, or null while it lasts.
     """
-    over = f"OVER (PARTITION BY {', '.join(FITMENT)} ORDER BY {LOAD_TIME})"
-    # After a run's start, the next boundary is either a new maker or the last pull before a gap.
-    valid_to = f"""CASE WHEN NOT listed_after THEN next_pull
-                        WHEN lead(starts) {over} THEN lead({LOAD_TIME}) {over}
-                        ELSE lead(next_pull) {over} END"""
+    following = F.lead(LOAD_TIME).over(Window.partitionBy(*FITMENT).orderBy("pull"))
     return (
-        _listings(feed)
-        .where("starts OR NOT listed_after")
-        .selectExpr("*", f"{LOAD_TIME} AS valid_from", f"{valid_to} AS valid_to")
-        .where("starts")
+        _transitions(feed)
+        .withColumn("valid_to", following)
+        .where("is_listed")
+        .withColumnsRenamed({"new_fabricante": "fabricante", LOAD_TIME: "valid_from"})
         .select(*FITMENT, "fabricante", "valid_from", "valid_to")
     )
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from gearlake.columns import CODE, FITMENT_KEY, LOAD_TIME, VEHICLE_FIELDS
 from gearlake.functions.keys import any_null, hash_key, safe_key
 from gearlake.operators.merge import keep_greatest, merge_changes, require_unique, surviving_rows
-from gearlake.operators.partitioning import spread
 from gearlake.operators.reshape import split_rows
 from gearlake.plans.layers import SILVER_VEHICLES, load, store
 from gearlake.session import side_by_side
@@ -58,7 +57,7 @@ def adopt_vehicles(lake: Lake, trims: DataFrame) -> Table:
     if table.exists():
         table.register()
         return table
-    return store(table, with_id(spread(trims)))
+    return store(table, with_id(trims))
 
 
 def vehicle_changes(
@@ -146,5 +145,5 @@ def vehicle_store_rekey(spark: SparkSession, data_dir: str, lake: Lake | None =
 
 def vehicle_trims_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the feed's trim lists into numbered, keyed rows; records without a list stay."""
-    feed = spread(read_table(spark, data_dir, "vehicle_feed"))
+    feed = read_table(spark, data_dir, "vehicle_feed")
     return with_id(split_rows(feed, "complemento", "|", position="position"), "position")

@@ -4,17 +4,20 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gearlake.functions.numbers import round_float
-from gearlake.operators.headers import convert_columns, underscore_headers
+from gearlake.operators.headers import convert_columns, underscore_headers, with_load_time
 from gearlake.plans.gold import (
     FITMENT_COLUMNS,
     ORIGINAL_CODE,
     PRODUCT_COLUMNS,
     SELLER_CODE,
     gold_rows,
-    silver_lake,
 )
 from gearlake.plans.layers import WAREHOUSE
+from gearlake.plans.products import wide_products
+from gearlake.plans.vehicles import with_id
+from gearlake.session import materialize
 from gearlake.sources.lake import Lake, Table
+from gearlake.sources.tables import read_catalog
 
 # The measures that analysts see rounded to one decimal.
 ROUNDED = ["produto_peso_bruto_kg", "produto_peso_liquido_kg", "produto_numero_de_espirais"]
@@ -50,9 +53,14 @@ def rounded_measures(warehouse: DataFrame) -> DataFrame:
 def published_catalog(
     spark: SparkSession, data_dir: str, lake: Lake | None, files: int | None = None
 ) -> DataFrame:
-    """Build and publish the catalogue from the tables in ``data_dir``; read the warehouse table."""
-    lake = silver_lake(spark, data_dir, lake)
-    return publish(lake, gold_rows(lake), files).read()
+    """Publish the gold rows of the tables in ``data_dir``, and read the warehouse table.
+
+    The lake's silver and gold tables are left as they are.
+    """
+    attributes, aliases, vehicles = read_catalog(spark, data_dir)
+    products = materialize(with_load_time(wide_products(attributes)))
+    gold = gold_rows(products, aliases, with_id(vehicles))
+    return publish(lake or Lake.scratch(spark), gold, files).read()
 
 
 def warehouse_publish(

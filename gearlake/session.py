@@ -13,12 +13,18 @@ from pyspark.sql import functions as F
 
 from gearlake.sources.filesystem import Location
 
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# What the jobs' plans are tuned for. None of it changes a result.
+TUNING = {
+    # Split a skewed join even if the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Unlike Spark's default, this type has statistics, so a filter on a pull can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Catalogue rows compress to a few bytes, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
+}
+
+SETTINGS = TUNING | {
+    "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -31,6 +37,14 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return builder.config(map=SETTINGS | (settings or {})).getOrCreate()
 
 
+def tuned(spark: SparkSession) -> SparkSession:
+    """Give a session that was started elsewhere each value of ``TUNING`` that it leaves unset."""
+    for name, value in TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session uses for a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

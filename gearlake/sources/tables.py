@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gearlake.session import tuned
 from gearlake.sources.filesystem import Location
 
 _VEHICLE_RECORD = (
@@ -30,7 +31,7 @@ BATCH_BYTES = 256 * 2**30
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The file or folder ``<data_dir>/<name>.parquet``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return tuned(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def watch_table(
@@ -41,7 +42,7 @@ def watch_table(
     if Location(spark, path).is_file():
         # A stream takes only folders and patterns; this pattern matches just the file.
         path = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    reader = tuned(spark).readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # By default Spark skips files that are stamped a week before the newest one it has seen.
     return reader.option("maxFileAge", "36500d").parquet(path)
 

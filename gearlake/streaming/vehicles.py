@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearlake.columns import CODE, LOAD_TIME, VEHICLE, VEHICLE_YEAR
-from gearlake.operators.joins import lookup_join, null_safe_join
+from gearlake.operators.joins import lookup_join, unmatched
 from gearlake.operators.salting import fanout_join
 from gearlake.plans.layers import SILVER_VEHICLES
 from gearlake.plans.links import fits, product_links, sold_codes
@@ -70,7 +70,8 @@ def announce_fitments(lake: Lake, records: DataFrame, vehicles: DataFrame) -> St
 
     def handle(arrived: DataFrame, batch: str) -> None:
         old = known.union(announced.read()) if announced.table.exists() else known
-        announced.take(arrived.distinct().join(old, fitment, "left_anti"), batch)
+        with cached(arrived.distinct()) as listed:
+            announced.take(unmatched(listed, old, fitment), batch)
 
     return StreamJob(records.select(*fitment).dropna(), announced, handle)
 
@@ -89,14 +90,12 @@ def count_coverage(lake: Lake, records: DataFrame, sold: DataFrame) -> StreamJob
     )
 
     def handle(arrived: DataFrame, batch: str) -> None:
-        listed = lookup_join(per_key(pair, last_received="max")(arrived), sold, [CODE])
-        before = counted.read() if counted.table.exists() else listed.select(*pair).limit(0)
-        marked = null_safe_join(listed, before.withColumn("counted", F.lit(True)), pair, "left")
-        is_new = F.isnull("counted")
-        with cached(marked) as pairs:
-            gains = pairs.withColumn("qtd_produtos", is_new.cast("bigint"))
-            counts.take(gains.drop(CODE, "counted"), batch)
-            counted.take(pairs.where(is_new).select(*pair), batch)
+        pairs = per_key(pair, last_received="max")(arrived)
+        with cached(lookup_join(pairs, sold, [CODE])) as listed:
+            new = unmatched(listed, counted.read(), pair) if counted.table.exists() else listed
+            gains = new.selectExpr("*", "1L AS qtd_produtos").union(listed.selectExpr("*", "0L"))
+            counts.take(gains.drop(CODE), batch)
+            counted.take(new.select(*pair), batch)
 
     usable = records.dropna(subset=[CODE, "marca", "complemento"])
     stream = usable.select(*pair, F.col("received_at").alias("last_received"))

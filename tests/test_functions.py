@@ -25,7 +25,7 @@ SLUGS = {
 
 
 def mapped(spark, expression, values, kind="string"):
-    rows = frame(spark, [(value,) for value in values], f"value {kind}")
+    rows = frame(spark, [(value,) for value in values], f"value {kind}").repartition(4)
     return dict(rows_of(rows.select("value", expression("value").alias("result"))))
 
 

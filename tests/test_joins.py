@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from gearlake.operators.joins import broadcast_if_small, lookup_join, null_safe_join
+from gearlake.operators.joins import broadcast_if_small, lookup_join, null_safe_join, unmatched
 from gearlake.operators.salting import fanout_join, full_lookup_join
 from tests.support import assert_rows, frame, largest_share, plan_of, rows_of
 
@@ -65,9 +65,17 @@ def test_null_safe_join_matches_nulls(spark):
     assert_rows(null_safe_join(one, other, ["key"]), [(1, None, 4), (3, "x", 5)])
 
 
+@pytest.mark.parametrize(("max_bytes", "broadcast"), [(10_000, True), (10, False)])
+def test_unmatched_rows_are_the_same_with_or_without_a_broadcast(left, right, max_bytes, broadcast):
+    found = unmatched(left, right, ["key"], max_bytes)
+    assert_rows(found, rows_of(left.where("key = 'lone'")))
+    assert ("Broadcast" in plan_of(found)) == broadcast
+
+
 def test_a_hot_key_on_the_padded_side_is_spread(spark, settings):
     settings({"spark.sql.shuffle.partitions": "16"})
-    products, vehicles = spark.range(30_000).toDF("key"), with_hot_third(spark, 0)
+    vehicles = with_hot_third(spark, 0)
+    products = vehicles.select("key").distinct()
     assert largest_share(fanout_join(products, vehicles, ["key"], "left", cell_rows=10**9)) > 0.33
     assert largest_share(fanout_join(products, vehicles, ["key"], "left", cell_rows=50)) < 0.1
 

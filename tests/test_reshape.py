@@ -106,5 +106,7 @@ def test_missing_combinations_are_the_rest_of_the_grid(spark, sizes):
 def test_only_inputs_with_few_splits_are_spread(spark):
     copies = spark.range(400, numPartitions=1).select(F.lit("same"))
     assert largest_share(spread(copies)) == 0.25
-    enough = spark.range(400, numPartitions=4)
+    mostly_empty = spark.range(1600, numPartitions=4).where("id < 400")
+    assert largest_share(spread(mostly_empty)) == 0.25
+    enough = spark.range(400, numPartitions=5)
     assert spread(enough) is enough
