@@ -1,53 +1,72 @@
-"""The command line: build the catalogue, load an export, or run one ready-made job."""
+"""The command line: build the catalogue, report on it, or run one ready-made job."""
 
 import argparse
 import logging
 from collections.abc import Sequence
 
-from gearlake.jobs import all_jobs, takes_lake
+from pyspark.sql import DataFrame
+
+from gearlake.jobs import all_jobs, parse_settings, settings_of, takes_lake
 from gearlake.plans.bronze import ingest_export
 from gearlake.plans.catalog import row_counts, run_from_landing
 from gearlake.plans.gold import DEFAULT_AUTHOR
+from gearlake.plans.questions import questions_report
 from gearlake.session import build_session
 from gearlake.sources import landing
-from gearlake.sources.lake import Lake
+from gearlake.sources.lake import DEFAULT_DATABASE, Lake
+from gearlake.sources.layers import WAREHOUSE
+from gearlake.sources.service import fetch_responses
 
 
-def _list(_: argparse.Namespace) -> None:
-    for name, job in all_jobs().items():
-        print(f"{name:30}{job.__doc__.splitlines()[0]}")
+def _lake(options: argparse.Namespace, run_id: str | None = None) -> Lake:
+    return Lake(build_session(), options.lake, options.database, run_id)
 
 
-def _run(options: argparse.Namespace) -> None:
-    spark, job = build_session(), all_jobs()[options.job]
-    if options.lake and takes_lake(job):
-        result = job(spark, options.data_dir, lake=Lake(spark, options.lake, options.database))
-    else:
-        result = job(spark, options.data_dir)
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show()
 
 
+def _list(_: argparse.Namespace) -> None:
+    for name, job in all_jobs().items():
+        settings = "".join(f" [{setting}]" for setting in settings_of(job))
+        print(f"{name:30}{job.__doc__.splitlines()[0]}{settings}")
+
+
+def _run(options: argparse.Namespace) -> None:
+    job = all_jobs()[options.job]
+    try:
+        arguments = parse_settings(job, options.set)
+    except ValueError as problem:
+        raise SystemExit(f"gearlake run: {problem}") from None
+    if options.lake and takes_lake(job):
+        arguments["lake"] = _lake(options)
+    _deliver(job(build_session(), options.data_dir, **arguments), options)
+
+
 def _ingest(options: argparse.Namespace) -> None:
-    spark = build_session()
+    lake = _lake(options)
     if options.json_schema:
-        rows = landing.read_json_lines(spark, options.path, options.json_schema)
+        rows = landing.read_json_lines(lake.spark, options.path, options.json_schema)
     else:
-        rows = landing.read_csv(spark, options.path)
-    table = ingest_export(Lake(spark, options.lake, options.database).table(options.table), rows)
+        rows = landing.read_csv(lake.spark, options.path)
+    table = ingest_export(lake.table(options.table), rows)
     print(f"{table.sql_name}: {table.read().count()} rows")
 
 
 def _build(options: argparse.Namespace) -> None:
-    spark = build_session()
-    lake = Lake(spark, options.lake, options.database, options.run_id)
+    lake = _lake(options, options.run_id)
+    if options.service_urls:
+        responses = fetch_responses(lake.spark.read.text(options.service_urls))
+    else:
+        responses = landing.api_responses(lake.spark, options.responses)
     warehouse = run_from_landing(
         lake,
-        landing.alias_files(spark, options.aliases),
-        landing.product_workbooks(spark, options.workbooks),
-        landing.api_responses(spark, options.responses),
+        landing.alias_files(lake.spark, options.aliases),
+        landing.product_workbooks(lake.spark, options.workbooks),
+        responses,
         options.author,
         options.export_files,
     )
@@ -55,40 +74,61 @@ def _build(options: argparse.Namespace) -> None:
     print("export:", *warehouse.locations())
 
 
-def _add_lake_options(command: argparse.ArgumentParser, required: bool) -> None:
+def _report(options: argparse.Namespace) -> None:
+    answers = questions_report(_lake(options).table(WAREHOUSE).read())
+    if options.output:
+        answers.write.parquet(options.output)
+        return
+    for question in range(1, 6):
+        answers.where(answers.question == question).orderBy(answers.amount.desc()).show()
+
+
+def _add_lake_options(command: argparse.ArgumentParser, required: bool = True) -> None:
     command.add_argument("--lake", required=required, help="folder that holds the tables")
-    command.add_argument("--database", default="catalog", help="database to register them in")
+    command.add_argument("--database", default=DEFAULT_DATABASE, help="where to register them")
+
+
+def _add_output_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--output", help="a new folder for the result; else a few rows print")
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gearlake", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    commands.add_parser("list", help="name the ready-made jobs").set_defaults(command=_list)
+    build = commands.add_parser("build", help="take landed files through to the warehouse")
+    build.add_argument("--aliases", required=True, help="folder of alias *.csv files")
+    build.add_argument("--workbooks", required=True, help="folder of product *.xlsx files")
+    service = build.add_mutually_exclusive_group(required=True)
+    service.add_argument("--responses", help="folder of the service's *.json pages")
+    service.add_argument("--service-urls", help="text file with the URL of each page to fetch")
+    _add_lake_options(build)
+    build.add_argument("--run-id", help="repeat a stopped run's id to resume it")
+    build.add_argument("--author", default=DEFAULT_AUTHOR, help="value of gold's candidate_name")
+    build.add_argument("--export-files", type=int, help="number of files the loader wants")
+    build.set_defaults(command=_build)
 
-    run = commands.add_parser("run", help="run one job on a folder of input tables")
-    run.add_argument("job", choices=all_jobs(), metavar="job")
-    run.add_argument("data_dir")
-    _add_lake_options(run, required=False)
-    run.add_argument("--output", help="a new folder for the result; without it, a few rows print")
-    run.set_defaults(command=_run)
+    report = commands.add_parser("report", help="answer the five questions from the warehouse")
+    _add_lake_options(report)
+    _add_output_option(report)
+    report.set_defaults(command=_report)
 
     ingest = commands.add_parser("ingest", help="load a large CSV or JSON-lines export")
     ingest.add_argument("path")
     ingest.add_argument("table", help="the table to replace, such as bronze/alias")
     ingest.add_argument("--json-schema", help="the columns of JSON lines; without it, CSV is read")
-    _add_lake_options(ingest, required=True)
+    _add_lake_options(ingest)
     ingest.set_defaults(command=_ingest)
 
-    build = commands.add_parser("build", help="take landed files through to the warehouse")
-    build.add_argument("--aliases", required=True, help="folder of alias *.csv files")
-    build.add_argument("--workbooks", required=True, help="folder of product *.xlsx files")
-    build.add_argument("--responses", required=True, help="folder of the service's *.json pages")
-    _add_lake_options(build, required=True)
-    build.add_argument("--run-id", help="repeat a stopped run's id to resume it")
-    build.add_argument("--author", default=DEFAULT_AUTHOR, help="value of gold's candidate_name")
-    build.add_argument("--export-files", type=int, help="number of files the loader wants")
-    build.set_defaults(command=_build)
+    commands.add_parser("list", help="name the jobs and their settings").set_defaults(command=_list)
+
+    run = commands.add_parser("run", help="run one ready-made job")
+    run.add_argument("job", choices=all_jobs(), metavar="job")
+    run.add_argument("data_dir", help="a folder of input tables, or a lake")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
+    _add_lake_options(run, required=False)
+    _add_output_option(run)
+    run.set_defaults(command=_run)
     return parser
 
 

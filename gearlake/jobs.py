@@ -3,7 +3,8 @@
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,3 +31,42 @@ def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def takes_lake(job: Callable) -> bool:
     """Whether a job keeps tables, in the ``lake`` that it is given or else in a scratch lake."""
     return "lake" in inspect.signature(job).parameters
+
+
+def _moment(text: str) -> datetime:
+    """An ISO date or time, in UTC unless it names a zone."""
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
+# How a setting of each type is typed: durations in hours, and lists with commas.
+_PARSERS = {
+    int: int,
+    float: float,
+    str: str,
+    datetime: _moment,
+    timedelta: lambda text: timedelta(hours=float(text)),
+    Sequence[int]: lambda text: [int(number) for number in text.split(",")],
+}
+
+
+def settings_of(job: Callable) -> dict[str, Callable[[str], object]]:
+    """A job's optional parameters that can be given as text, each with its parser."""
+    optional = [p for p in inspect.signature(job).parameters.values() if p.default is not p.empty]
+    return {
+        parameter.name: parse
+        for parameter in optional
+        for kind, parse in _PARSERS.items()
+        if parameter.annotation in (kind, kind | None)
+    }
+
+
+def parse_settings(job: Callable, assignments: Sequence[str]) -> dict[str, object]:
+    """Keyword arguments for ``job`` from texts such as ``k=10``."""
+    parsers, arguments = settings_of(job), {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in parsers:
+            raise ValueError(f"{job.__name__} has no setting {name!r}; it has {list(parsers)}")
+        arguments[name] = parsers[name](text)
+    return arguments

@@ -29,6 +29,12 @@ def _is_training() -> Column:
     return ~F.col("held_out") & (F.col(GROSS_WEIGHT) > 0)
 
 
+def _median(values: Column) -> Column:
+    """The mean of the two middle values, from a sketch of bounded size."""
+    middles = F.percentile_approx(values.cast("double"), [0.5, 0.5 + 1e-9])
+    return (middles[0] + middles[1]) / 2
+
+
 def _log_ratio(measure: str) -> Column:
     """How far a measure is from its usual value; null unless both are positive."""
     return F.log(measure) - F.log(_USUAL[measure])
@@ -39,10 +45,7 @@ def _with_usual_values(products: DataFrame) -> DataFrame | None:
 
     Returns None if there are no training products.
     """
-    medians = [
-        F.percentile_approx(F.when(F.col(name) > 0, F.col(name)), 0.5).alias(usual)
-        for name, usual in _USUAL.items()
-    ]
+    medians = [_median(F.when(F.col(name) > 0, F.col(name))).alias(_USUAL[name]) for name in _USUAL]
     levels = products.where(_is_training()).rollup("categoria")
     usual = broadcast_if_small(levels.agg((F.grouping_id() == 1).alias("overall"), *medians))
     overall = usual.where("overall").first()
@@ -79,7 +82,7 @@ def predict_weights(attributes: DataFrame) -> DataFrame:
     model = LinearRegression(solver="normal", regParam=1e-3).fit(examples)
     score = linear_score(model, features)
     plausible = F.greatest(F.least(score, F.lit(WRONG_WEIGHT)), F.lit(-WRONG_WEIGHT))
-    baseline = F.col(_USUAL[GROSS_WEIGHT]).cast("double")
+    baseline = F.col(_USUAL[GROSS_WEIGHT])
     predicted = baseline * F.exp(plausible)
     return rows.select(*columns, predicted.alias("predicted_kg"), baseline.alias("baseline_kg"))
 
@@ -89,8 +92,8 @@ def weight_errors(predictions: DataFrame) -> DataFrame:
     weight = F.col(GROSS_WEIGHT)
     return predictions.where(F.col("held_out") & (weight > 0)).select(
         F.count("*").alias("products"),
-        F.percentile_approx(F.abs(F.col("predicted_kg") / weight - 1), 0.5).alias("model_error"),
-        F.percentile_approx(F.abs(F.col("baseline_kg") / weight - 1), 0.5).alias("baseline_error"),
+        _median(F.abs(F.col("predicted_kg") / weight - 1)).alias("model_error"),
+        _median(F.abs(F.col("baseline_kg") / weight - 1)).alias("baseline_error"),
     )
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gearlake.operators.headers import slug_headers
-from gearlake.plans.layers import SILVER_ALIAS, load
 from gearlake.sources.lake import Lake, Table
+from gearlake.sources.layers import SILVER_ALIAS, load
 from gearlake.sources.tables import read_table
 
 

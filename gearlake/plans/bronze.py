@@ -14,10 +14,10 @@ from gearlake.operators.headers import load_time, slug_headers, with_load_time
 from gearlake.operators.labels import Labels
 from gearlake.operators.partitioning import spread
 from gearlake.operators.reshape import map_to_columns
-from gearlake.plans.layers import BRONZE_ALIAS, BRONZE_PRODUCTS, BRONZE_VEHICLES, load, store
 from gearlake.session import cached, side_by_side
 from gearlake.sources.csv_files import csv_records
 from gearlake.sources.lake import Lake, Table
+from gearlake.sources.layers import BRONZE_ALIAS, BRONZE_PRODUCTS, BRONZE_VEHICLES, load, store
 from gearlake.sources.records import named_cells, pick_fields
 from gearlake.sources.responses import json_records
 from gearlake.sources.tables import read_table

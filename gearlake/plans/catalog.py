@@ -12,7 +12,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gearlake.plans import bronze, layers
+from gearlake.plans import bronze
 from gearlake.plans.aliases import refresh_aliases
 from gearlake.plans.gold import (
     DEFAULT_AUTHOR,
@@ -25,6 +25,7 @@ from gearlake.plans.products import build_products
 from gearlake.plans.vehicles import adopt_vehicles, merge_vehicles
 from gearlake.plans.warehouse import publish
 from gearlake.session import side_by_side
+from gearlake.sources import layers
 from gearlake.sources.lake import Lake, Table
 from gearlake.sources.tables import read_catalog, read_table
 

@@ -17,11 +17,11 @@ from gearlake.operators.headers import (
 )
 from gearlake.operators.salting import fanout_join
 from gearlake.plans.aliases import refresh_aliases
-from gearlake.plans.layers import GOLD, SILVER_ALIAS, SILVER_PRODUCTS, SILVER_VEHICLES, load
 from gearlake.plans.products import build_products
 from gearlake.plans.vehicles import adopt_vehicles
 from gearlake.session import side_by_side
 from gearlake.sources.lake import Lake, Table
+from gearlake.sources.layers import GOLD, SILVER_ALIAS, SILVER_PRODUCTS, SILVER_VEHICLES, load
 from gearlake.sources.tables import read_catalog, read_products
 
 SELLER_CODE = "produto_codigo_alias"

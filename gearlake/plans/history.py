@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from gearlake.columns import CODE, LOAD_TIME, VEHICLE_FIELDS, VEHICLE_YEAR
 from gearlake.operators.joins import broadcast_if_small
-from gearlake.plans.layers import load, store
 from gearlake.plans.vehicles import split_trims
 from gearlake.sources.lake import Lake
+from gearlake.sources.layers import load, store
 from gearlake.sources.tables import read_table
 
 FITMENT = [CODE, *VEHICLE_YEAR, "complemento"]

@@ -17,8 +17,8 @@ from gearlake.functions.numbers import decimal_comma
 from gearlake.operators.headers import convert_columns, with_load_time
 from gearlake.operators.labels import MAX_LABELS, Labels
 from gearlake.operators.reshape import OVERFLOW, pivot_first
-from gearlake.plans.layers import SILVER_PRODUCTS, load, store
 from gearlake.sources.lake import Lake, Table
+from gearlake.sources.layers import SILVER_PRODUCTS, load, store
 from gearlake.sources.tables import read_table
 
 # Names that silver or gold use for other columns. An attribute so called gets the suffix, whose

@@ -12,9 +12,15 @@ from pyspark.sql import functions as F
 from gearlake.columns import LOAD_TIME
 from gearlake.functions.times import EPOCH, instant, newest_load
 from gearlake.operators.merge import surviving_rows
-from gearlake.plans.layers import SILVER_VEHICLES, load, store
-from gearlake.plans.vehicles import mirror_vehicles, stored_vehicles, vehicle_changes, with_id
+from gearlake.plans.vehicles import (
+    is_keyless,
+    mirror_vehicles,
+    stored_vehicles,
+    vehicle_changes,
+    with_id,
+)
 from gearlake.sources.lake import Lake, Table
+from gearlake.sources.layers import SILVER_VEHICLES, load, store
 from gearlake.sources.tables import read_table
 
 AS_OF = datetime(2024, 6, 18, tzinfo=UTC)
@@ -22,12 +28,7 @@ AS_OF = datetime(2024, 6, 18, tzinfo=UTC)
 # How many pending pulls are looked up at a time.
 PULL_PAGE = 1000
 
-_MERGE_COUNTS = {
-    "updated_rows": "action = 'updated'",
-    "inserted_keys": "action = 'inserted' AND id IS NOT NULL",
-    "inserted_null_keys": "action = 'inserted' AND id IS NULL",
-    "table_rows": "true",
-}
+MERGE_COUNTS = ["source_rows", "updated_rows", "inserted_keys", "inserted_null_keys", "table_rows"]
 
 
 def latest_pull(feed: DataFrame) -> DataFrame:
@@ -67,18 +68,23 @@ def _pending_pulls(table: Table, feed: DataFrame) -> DataFrame:
 
 
 def _commit_pull(table: Table, changes: DataFrame, note: dict) -> None:
-    seen = Observation()
-    counts = [F.count_if(F.expr(rule)).alias(name) for name, rule in _MERGE_COUNTS.items()]
-    store(table, surviving_rows(changes.observe(seen, *counts)), lambda _: note | seen.get)
+    seen, inserted = Observation(), F.col("action") == "inserted"
+    counted = changes.observe(
+        seen,
+        F.count_if(F.col("action") == "updated").alias("updated_rows"),
+        F.count_if(inserted & ~is_keyless()).alias("inserted_keys"),
+        F.count_if(inserted & is_keyless()).alias("inserted_null_keys"),
+        F.count("*").alias("table_rows"),
+    )
+    store(table, surviving_rows(counted), lambda _: note | seen.get)
 
 
 def merge_log(table: Table) -> DataFrame:
     """One row per merged pull, with the counts that were committed with it."""
-    counts = ["source_rows", *_MERGE_COUNTS]
     notes = [version.note for version in table.history() if "pull" in version.note]
-    schema = ", ".join(f"{name} bigint" for name in ["pull", *counts])
+    schema = ", ".join(f"{name} bigint" for name in ["pull", *MERGE_COUNTS])
     log = table.spark.createDataFrame(notes, schema)
-    return log.select(F.timestamp_micros("pull").alias(LOAD_TIME), *counts)
+    return log.select(F.timestamp_micros("pull").alias(LOAD_TIME), *MERGE_COUNTS)
 
 
 def vehicles_as_of(table: Table, moment: datetime) -> DataFrame | None:
@@ -91,11 +97,12 @@ def vehicles_as_of(table: Table, moment: datetime) -> DataFrame | None:
 
 
 def silver_vehicles_mirror(
-    spark: SparkSession, data_dir: str, lake: Lake | None = None
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, max_deleted_share: float = 1.0
 ) -> DataFrame:
     """Make the silver vehicle table mirror the latest pull; return every change that took."""
     listing = latest_pull(read_table(spark, data_dir, "vehicle_feed"))
-    return load(mirror_vehicles(stored_vehicles(spark, data_dir, lake).lake, listing))
+    table = stored_vehicles(spark, data_dir, lake)
+    return load(mirror_vehicles(table.lake, listing, max_deleted_share))
 
 
 def silver_vehicles_backfill(

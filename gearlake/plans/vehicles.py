@@ -1,18 +1,20 @@
 """Bronze to silver for vehicles: one row per trim, keyed by hash and merged into the table."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gearlake.columns import CODE, FITMENT_KEY, LOAD_TIME, VEHICLE_FIELDS
 from gearlake.functions.keys import any_null, hash_key, safe_key
 from gearlake.operators.merge import keep_greatest, merge_changes, require_unique, surviving_rows
 from gearlake.operators.reshape import split_rows
-from gearlake.plans.layers import SILVER_VEHICLES, load, store
 from gearlake.session import side_by_side
 from gearlake.sources.lake import Lake, Table
+from gearlake.sources.layers import SILVER_VEHICLES, load, store
 from gearlake.sources.tables import read_table
 
 VALUE_COLUMNS = ["ano", "complemento", CODE, "fabricante", "marca", "modelo", LOAD_TIME]
+SAFE_ID = "safe_id"
+
 KEYLESS = "quarantine/keyless_vehicles"
 CHANGES = "silver/vehicle_changes"
 
@@ -65,10 +67,14 @@ def vehicle_changes(
 ) -> DataFrame:
     """What merging bronze records would do to the silver table, which may be missing.
 
-    Rows without an id never match, so they bypass the join and every merge inserts them anew.
+    Rows without an id never match, so they bypass the join and every merge inserts them anew. A
+    table that was :func:`rekeyed` is matched by its safe key, which every row has.
     """
     source = keyed_rows(records)
     target = load(table) if table.exists() else source.limit(0)
+    if SAFE_ID in target.columns:
+        usable = records if insert_keyless else records.where(~is_keyless())
+        return merge_changes(target, rekeyed(split_trims(usable)), SAFE_ID, mirror)
     changes = merge_changes(target, source, "id", mirror)
     if not insert_keyless:
         return changes
@@ -94,10 +100,23 @@ def merge_vehicles(
     return table
 
 
-def mirror_vehicles(lake: Lake, listing: DataFrame) -> Table:
-    """Make the silver table hold exactly a full ``listing``; return the table of changes."""
-    table = lake.table(SILVER_VEHICLES)
-    changes = store(lake.table(CHANGES), vehicle_changes(table, listing, mirror=True))
+def mirror_vehicles(lake: Lake, listing: DataFrame, max_deleted_share: float = 1.0) -> Table:
+    """Make the silver table hold exactly a full ``listing``; return the table of changes.
+
+    A listing that was cut short would empty the table, so one that deletes more than
+    ``max_deleted_share`` of its rows is refused.
+    """
+    table, seen = lake.table(SILVER_VEHICLES), Observation()
+    counts = [F.count_if(F.col("action") == name).alias(name) for name in ("updated", "deleted")]
+
+    def check(_: DataFrame) -> dict:
+        deleted, stored = seen.get["deleted"], sum(seen.get.values())
+        if deleted > max_deleted_share * stored:
+            raise ValueError(f"the listing would delete {deleted} of {stored} rows")
+        return seen.get
+
+    proposed = vehicle_changes(table, listing, mirror=True).observe(seen, *counts)
+    changes = store(lake.table(CHANGES), proposed, check)
     store(table, surviving_rows(load(changes)))
     return changes
 
@@ -108,13 +127,13 @@ def rekeyed(trims: DataFrame) -> DataFrame:
         F.max(F.struct(LOAD_TIME, "fabricante")).alias("latest"), F.count("*").alias("copies")
     )
     flat = groups.select("*", "latest.*")
-    return flat.select(safe_key(FITMENT_KEY).alias("safe_id"), *VALUE_COLUMNS, "copies")
+    return flat.select(safe_key(FITMENT_KEY).alias(SAFE_ID), *VALUE_COLUMNS, "copies")
 
 
 def rekey_vehicles(table: Table) -> Table:
     """Replace the silver table by its :func:`rekeyed` form, unless it has that already."""
     rows = load(table)
-    return table if "safe_id" in rows.columns else store(table, rekeyed(rows))
+    return table if SAFE_ID in rows.columns else store(table, rekeyed(rows))
 
 
 def stored_vehicles(spark: SparkSession, data_dir: str, lake: Lake | None) -> Table:

@@ -12,11 +12,11 @@ from gearlake.plans.gold import (
     SELLER_CODE,
     gold_rows,
 )
-from gearlake.plans.layers import WAREHOUSE
 from gearlake.plans.products import wide_products
 from gearlake.plans.vehicles import with_id
 from gearlake.session import materialize
 from gearlake.sources.lake import Lake, Table
+from gearlake.sources.layers import WAREHOUSE
 from gearlake.sources.tables import read_catalog
 
 # The measures that analysts see rounded to one decimal.

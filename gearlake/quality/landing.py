@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from gearlake.operators.joins import lookup_join
 from gearlake.operators.partitioning import spread
 from gearlake.plans.bronze import DELIVERIES, Delivery
-from gearlake.plans.layers import store
 from gearlake.session import materialize
 from gearlake.sources.lake import Lake
+from gearlake.sources.layers import store
 from gearlake.sources.responses import json_fields
 from gearlake.sources.tables import read_table
 

@@ -11,10 +11,10 @@ from gearlake.functions.text import is_blank
 from gearlake.operators.joins import broadcast_if_small, null_safe_join
 from gearlake.operators.labels import Labels
 from gearlake.operators.ranking import middle_values
-from gearlake.plans.layers import store
 from gearlake.plans.products import measure_values, product_measures
 from gearlake.session import materialize
 from gearlake.sources.lake import Lake
+from gearlake.sources.layers import store
 from gearlake.sources.tables import read_table
 
 REJECTED = "quarantine/measure_values"

@@ -10,10 +10,10 @@ from gearlake.functions.keys import hash_key, key_text
 from gearlake.functions.text import is_blank, words
 from gearlake.operators.joins import lookup_join
 from gearlake.operators.ranking import commonest
-from gearlake.plans.layers import load, store
 from gearlake.plans.vehicles import is_keyless, split_trims
 from gearlake.session import materialize, side_by_side
 from gearlake.sources.lake import Lake, Table
+from gearlake.sources.layers import load, store
 from gearlake.sources.tables import read_table
 
 VALIDATED = "silver/validated_vehicles"

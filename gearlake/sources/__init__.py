@@ -1 +1 @@
-"""Readers for deliveries and input tables, and the versioned tables of the lake."""
+"""Readers for deliveries, the service and input tables, and the versioned tables of the lake."""

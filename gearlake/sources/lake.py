@@ -18,6 +18,8 @@ from gearlake.session import scratch_path
 from gearlake.sources.filesystem import Location
 from gearlake.sources.sql_tables import ensure_database, register_batches, register_folder
 
+DEFAULT_DATABASE = "catalog"
+
 # What a writer records with a version: figures, or a function from the written rows to figures.
 Note = dict | Callable[[DataFrame], dict] | None
 
@@ -34,6 +36,11 @@ class Version:
     appended: bool = False
     note: dict = field(default_factory=dict)
 
+    @property
+    def columns(self) -> StructType:
+        """The schema as Parquet gives it back, in which any column may be null."""
+        return StructType.fromJson(self.schema).toNullable()
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -45,7 +52,7 @@ class Lake:
 
     spark: SparkSession
     root: str
-    database: str
+    database: str = DEFAULT_DATABASE
     run_id: str | None = None
     before_commit: Callable[["Table"], None] | None = None
 
@@ -88,6 +95,12 @@ class Table:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         return version
 
+    def accumulated(self) -> Version:
+        """A version for reading every row that was ever committed with the latest columns."""
+        latest = self.latest()
+        alike = [version for version in self.history() if version.columns == latest.columns]
+        return replace(latest, folders=sorted({name for old in alike for name in old.folders}))
+
     def locations(self, version: Version | None = None) -> list[str]:
         """The Parquet folders of a version, by default the latest."""
         return [f"{self.path}/data/{folder}" for folder in (version or self.latest()).folders]
@@ -99,8 +112,7 @@ class Table:
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the latest."""
         version = version or self.latest()
-        reader = self.spark.read.schema(StructType.fromJson(version.schema))
-        return reader.parquet(*self.locations(version))
+        return self.spark.read.schema(version.columns).parquet(*self.locations(version))
 
     def write(
         self, rows: DataFrame, note: Note = None, partition_by: Sequence[str] = ()
@@ -117,8 +129,7 @@ class Table:
         draft = replace(self._draft(rows), appended=True)
         if self.exists():
             current = self.latest()
-            stored = StructType.fromJson(current.schema).simpleString()
-            if current.partition_by or stored != rows.schema.simpleString():
+            if current.partition_by or current.columns.simpleString() != rows.schema.simpleString():
                 raise ValueError(f"the rows do not fit the columns or the layout of {self.path}")
             draft = replace(draft, folders=current.folders + draft.folders)
         return self._commit(rows, draft, note)
@@ -126,7 +137,7 @@ class Table:
     def register(self) -> None:
         """Point the table's SQL name to the latest version. Every write ends with this."""
         version = self.latest()
-        schema, locations = StructType.fromJson(version.schema), self.locations(version)
+        schema, locations = version.columns, self.locations(version)
         home = Location(self.spark, f"{self.lake.root}/_sql").uri
         ensure_database(self.spark, f"`{self.lake.database}`", home)
         if version.appended:

@@ -1,15 +1,20 @@
-"""Deliveries as they lie in the folders of the landing zone."""
+"""Deliveries as they lie in the folders of the landing zone.
+
+With ``watch``, a folder is read as a stream: the files that it has, then those that land later.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gearlake.sources.tables import file_stream
+
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
-def _files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+
+def _files(spark: SparkSession, folder: str, pattern: str, watch: bool) -> DataFrame:
     """One row per file. Its id is a hash of its path, so it is the same in every run."""
-    reader = spark.read.format("binaryFile").options(
-        pathGlobFilter=pattern, recursiveFileLookup="true"
-    )
-    return reader.load(folder).select(
+    reader = (file_stream(spark) if watch else spark.read).format("binaryFile").schema(_BINARY_FILE)
+    return reader.load(folder, pathGlobFilter=pattern, recursiveFileLookup=True).select(
         F.xxhash64("path").alias("file_id"),
         F.col("path").alias("file_name"),
         F.col("modificationTime").alias("landed_at"),
@@ -17,24 +22,24 @@ def _files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     )
 
 
-def _text_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+def _text_files(spark: SparkSession, folder: str, pattern: str, watch: bool) -> DataFrame:
     text = F.make_valid_utf8(F.col("content").cast("string"))
-    return _files(spark, folder, pattern).withColumn("content", text)
+    return _files(spark, folder, pattern, watch).withColumn("content", text)
 
 
-def alias_files(spark: SparkSession, folder: str) -> DataFrame:
+def alias_files(spark: SparkSession, folder: str, watch: bool = False) -> DataFrame:
     """The ``*.csv`` files under ``folder``, shaped like the table ``alias_files``."""
-    return _text_files(spark, folder, "*.csv")
+    return _text_files(spark, folder, "*.csv", watch)
 
 
-def product_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+def product_workbooks(spark: SparkSession, folder: str, watch: bool = False) -> DataFrame:
     """The ``*.xlsx`` files under ``folder``, shaped like the table ``product_workbooks``."""
-    return _files(spark, folder, "*.xlsx").withColumnRenamed("file_id", "workbook_id")
+    return _files(spark, folder, "*.xlsx", watch).withColumnRenamed("file_id", "workbook_id")
 
 
-def api_responses(spark: SparkSession, folder: str) -> DataFrame:
+def api_responses(spark: SparkSession, folder: str, watch: bool = False) -> DataFrame:
     """The ``*.json`` pages under ``folder``, shaped like the table ``api_responses``."""
-    return _text_files(spark, folder, "*.json").selectExpr(
+    return _text_files(spark, folder, "*.json", watch).selectExpr(
         "file_id AS response_id",
         "landed_at AS fetched_at",
         "CAST(NULL AS INT) AS http_status",

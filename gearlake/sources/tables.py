@@ -1,9 +1,13 @@
 """The Parquet input tables, read whole or as streams, always with a declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from gearlake.session import tuned
 from gearlake.sources.filesystem import Location
+from gearlake.sources.lake import Lake
+from gearlake.sources.lake_inputs import STAND_INS
 
 _VEHICLE_RECORD = (
     "codigo_fabricante string, fabricante string, marca string, modelo string, ano int,"
@@ -30,21 +34,29 @@ BATCH_BYTES = 256 * 2**30
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The file or folder ``<data_dir>/<name>.parquet``."""
-    return tuned(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """The file or folder ``<data_dir>/<name>.parquet``, or its stand-in if that is a lake."""
+    spark, path = tuned(spark), f"{data_dir}/{name}.parquet"
+    if name in STAND_INS and not Location(spark, path).exists():
+        layer, read = STAND_INS[name]
+        table = Lake(spark, data_dir).table(layer)
+        if table.exists():
+            return read(table).to(StructType.fromDDL(SCHEMAS[name]))
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def watch_table(
-    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES
-) -> DataFrame:
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every file of a folder once, in batches of bounded size."""
+    # By default Spark skips files that are stamped a week before the newest one it has seen.
+    return tuned(spark).readStream.options(maxBytesPerTrigger=BATCH_BYTES, maxFileAge="36500d")
+
+
+def watch_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream: the files that it has, then those that appear in its folder."""
     path = f"{data_dir}/{name}.parquet"
     if Location(spark, path).is_file():
         # A stream takes only folders and patterns; this pattern matches just the file.
         path = f"{data_dir}/{{{name}.parquet}}"
-    reader = tuned(spark).readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-    # By default Spark skips files that are stamped a week before the newest one it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(path)
+    return file_stream(spark).schema(SCHEMAS[name]).parquet(path)
 
 
 def read_products(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

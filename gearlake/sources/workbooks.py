@@ -34,7 +34,7 @@ _DAMAGE = (
 _BATCH_ROWS = 10_000
 
 # The format's own limits on a sheet.
-_LAST_ROW, _LAST_COLUMN = 1_048_576, 16_384
+LAST_ROW, LAST_COLUMN = 1_048_576, 16_384
 
 
 def _elements(book: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
@@ -67,7 +67,7 @@ def _column(address: str) -> int:
     number = 0
     for letter in address.rstrip("0123456789"):
         number = number * 26 + int(letter, 36) - 9
-    if not 0 < number <= _LAST_COLUMN:
+    if not 0 < number <= LAST_COLUMN:
         raise ValueError(f"no such cell: {address}")
     return number - 1
 
@@ -99,7 +99,7 @@ def _first_sheet(content: bytes) -> dict[int, list[str | None]]:
         rows, number = {}, 0
         for row in _elements(book, sheet, "row"):
             number = int(row.get("r", number + 1))
-            if not 0 < number <= _LAST_ROW:
+            if not 0 < number <= LAST_ROW:
                 raise ValueError(f"no such row: {number}")
             if cells := _cells(row, shared):
                 rows[number] = cells

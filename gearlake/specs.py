@@ -14,13 +14,14 @@ from string import Template
 def specification(job: Callable) -> str | None:
     """The SQL that states the result of ``job``, or None if SQL cannot state it."""
     statement = files(sys.modules[job.__module__].__package__) / "sql" / f"{job.__name__}.sql"
-    return _expand(statement.read_text("utf-8")) if statement.is_file() else None
+    return expand(statement.read_text("utf-8")) if statement.is_file() else None
 
 
-def _expand(text: str) -> str:
+def expand(text: str) -> str:
+    """``text`` with each ``$name`` replaced by that fragment, as a subquery."""
     template = Template(text.strip())
     fragments = {
-        name: _expand((files(__package__) / "sql" / f"{name}.sql").read_text("utf-8"))
+        name: expand((files(__package__) / "sql" / f"{name}.sql").read_text("utf-8"))
         for name in template.get_identifiers()
     }
     return template.substitute({name: f"(\n{sql}\n)" for name, sql in fragments.items()})

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gearlake.operators.headers import hyphen_headers
-from gearlake.plans.layers import load, store
 from gearlake.sources.lake import Table
+from gearlake.sources.layers import load, store
 
 # A table up to this size is rewritten with every batch.
 SMALL_TABLE_BYTES = 2**30

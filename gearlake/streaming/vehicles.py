@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from gearlake.columns import CODE, LOAD_TIME, VEHICLE, VEHICLE_YEAR
 from gearlake.operators.joins import lookup_join, unmatched
 from gearlake.operators.salting import fanout_join
-from gearlake.plans.layers import SILVER_VEHICLES
 from gearlake.plans.links import fits, product_links, sold_codes
 from gearlake.plans.vehicles import KEYLESS, is_keyless, keyed_rows, keyless_rows, latest_per_id
 from gearlake.session import cached, materialize, side_by_side
 from gearlake.sources.lake import Lake
+from gearlake.sources.layers import SILVER_VEHICLES
 from gearlake.sources.tables import read_products, read_table, watch_table
 from gearlake.streaming.job import StreamJob
 from gearlake.streaming.sinks import AppendSink, MergeSink, per_key

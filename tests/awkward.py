@@ -37,13 +37,18 @@ def at(month, day, hour=0):
     return datetime(2024, month, day, hour, tzinfo=UTC)
 
 
+def write_table(path, name, rows):
+    """Write rows of the input table ``name`` as one Parquet file."""
+    fields = [field.split() for field in SCHEMAS[name].split(",")]
+    schema = pa.schema({column: _TYPES[kind] for column, kind in fields})
+    records = [dict(zip(schema.names, row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
+
+
 def write_tables(folder, rows):
     """Write all input tables; those not in ``rows`` are empty."""
-    for name, ddl in SCHEMAS.items():
-        fields = [field.split() for field in ddl.split(",")]
-        schema = pa.schema({column: _TYPES[kind] for column, kind in fields})
-        records = [dict(zip(schema.names, row)) for row in rows.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+    for name in SCHEMAS:
+        write_table(folder / f"{name}.parquet", name, rows.get(name, []))
     return str(folder)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gearlake.sources.tables import SCHEMAS
+from gearlake.specs import expand
 
 
 def sample_dir(scale):
@@ -40,10 +41,17 @@ def database(data_dir):
     """An in-process DuckDB with the input tables as views."""
     connection = duckdb.connect(config={"temp_directory": ""})
     for name in SCHEMAS:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        path = f"{data_dir}/{name}.parquet"
+        files = f"{path}/*.parquet" if os.path.isdir(path) else path
+        connection.read_parquet(files).create_view(name)
     return connection
 
 
+def sql_rows(data_dir, sql):
+    """The rows of DuckDB SQL over the input tables; it may use the library's ``$fragments``."""
+    return rows_of(database(data_dir).sql(expand(sql)).to_arrow_table())
+
+
 def plain(value):
     """A hashable form of a value that is the same whichever engine made it."""
     if isinstance(value, dict):

@@ -91,13 +91,16 @@ def test_every_kind_of_workbook_cell_gives_its_text(spark):
 
 def test_a_long_sheet_is_read_whole(spark):
     content = workbook([["n"], *[[number] for number in range(2, 25_002)]])
-    found = records(workbook_records(files(spark, [content], "content binary")), "position", "cells")
+    parsed = workbook_records(files(spark, [content], "content binary"))
+    found = records(parsed, "position", "cells")
     assert_rows(found, [(number, [str(number)]) for number in range(2, 25_002)])
 
 
 def test_damaged_and_foreign_workbooks_give_a_status_and_no_rows(spark):
     whole = workbook([["Extra", *SHEET_HEADER[::-1]], ["only extra"], [None, "1,5"]])
-    broken_late = workbook_from_xml('<row r="2"><c><v>1</v></c></row><row><c t="s"><v>9</v></c></row>')
+    broken_late = workbook_from_xml(
+        '<row r="2"><c><v>1</v></c></row><row><c t="s"><v>9</v></c></row>'
+    )
     contents = [whole, workbook([SHEET_HEADER[1:], ["x"]]), whole[:-30], b"", broken_late]
     parsed = parse_workbooks(files(spark, contents, "content binary"))
     assert statuses(parsed) == ["ok", "missing_columns", *["unreadable"] * 3]

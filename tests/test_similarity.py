@@ -70,7 +70,8 @@ def test_fingerprints_are_equal_for_equal_sets_only(spark):
 def test_near_matches_are_true_and_nearly_all_found(spark):
     crowd = [(*range(500, 520), 600 + n) for n in range(150)]
     sets = dict(enumerate(families(random.Random(4), range(1, 60), 400) + crowd))
-    blocks = frame(spark, [(key % 2, key, True) for key in sets], "block int, id int, seeking boolean")
+    seekers = [(key % 2, key, True) for key in sets]
+    blocks = frame(spark, seekers, "block int, id int, seeking boolean")
     found = rows_of(near_matches(blocks, members_of(spark, sets), 0.75))
     true = {
         (one % 2, one, other, similarity)
