@@ -14,6 +14,7 @@ from gearlake.models.evaluation import report
 from gearlake.operators.joins import broadcast_if_small
 from gearlake.operators.overlap import telling_overlaps
 from gearlake.operators.ranking import global_rank, top_k
+from gearlake.operators.reshape import repeat_rows
 from gearlake.session import materialize, side_by_side
 from gearlake.sources.lake import Lake
 from gearlake.sources.tables import read_table
@@ -26,8 +27,7 @@ _PAIR = ["item", "owner"]
 def popular_candidates(known: DataFrame, k: int) -> DataFrame:
     """For each code, enough of the most popular vehicles to hold ``k`` that it does not have."""
     ranked = global_rank(known.groupBy("owner").count(), [F.desc("count"), "owner"])
-    ranks = F.explode(F.sequence(F.lit(1), F.col("count") + k))
-    places = known.groupBy("item").count().select("item", ranks.alias("rank"))
+    places = repeat_rows(known.groupBy("item").agg((F.count("*") + k).alias("rank")), "rank")
     return places.join(broadcast_if_small(ranked), "rank").select(*_PAIR)
 
 

@@ -4,10 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gearlake.operators.joins import broadcast_if_small, null_safe_join
-from gearlake.session import shuffle_partitions
-
-# The copies of a row are made in runs of at most this many.
-RUN_ROWS = 25_000
+from gearlake.operators.reshape import repeat_rows
 
 
 def row_differences(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -28,20 +25,7 @@ def apply_differences(old: DataFrame, differences: DataFrame) -> DataFrame:
     shrunk = broadcast_if_small(differences.where(shrinks).select(*old.columns))
     times = F.when(shrinks, F.col("copies")).otherwise(F.col("delta"))
     written = repeat_rows(differences.select(*old.columns, times.alias("_times")), "_times")
-    return null_safe_join(old, shrunk, old.columns, "left_anti").union(written)
-
-
-def repeat_rows(rows: DataFrame, times: str, run_rows: int = RUN_ROWS) -> DataFrame:
-    """Each row as often as its column ``times`` says; many copies are made by many tasks."""
-    count, first = F.col(times), F.col("_first")
-    runs = rows.where(count > 0).withColumn(
-        "_first", F.explode(F.sequence(F.lit(1), count, F.lit(run_rows)))
-    )
-    return (
-        runs.repartition(shuffle_partitions(rows.sparkSession), *runs.columns)
-        .withColumn("_copy", F.explode(F.sequence(first, F.least(first + run_rows - 1, count))))
-        .drop(times, "_first", "_copy")
-    )
+    return null_safe_join(old, shrunk, old.columns, "left_anti").union(written.drop("_times"))
 
 
 def checksum(rows: DataFrame) -> tuple:

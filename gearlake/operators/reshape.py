@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from gearlake.operators.joins import MAX_BROADCAST_BYTES, null_safe_join, row_bytes
 from gearlake.operators.salting import fanout_join
-from gearlake.session import materialize_summing
+from gearlake.session import materialize_summing, shuffle_partitions
 
 # The map column that holds the values whose names are too many to become columns. So a flood of
 # free-text labels loses nothing and cannot swamp the schema.
 OVERFLOW = "outras__colunas"
 
+# A row holds at most about this much of a list of values, and makes at most this many copies.
 PAGE_BYTES = 64 * 2**10
+RUN_ROWS = 25_000
 
 
 def split_rows(
@@ -35,6 +37,22 @@ def split_rows(
     )
 
 
+def repeat_rows(rows: DataFrame, times: str, run_rows: int = RUN_ROWS) -> DataFrame:
+    """Each row as often as its column ``times`` says, which then numbers the copies from 1.
+
+    Many copies of one row are made by many tasks.
+    """
+    count, first = F.col(times), F.col("_first")
+    runs = rows.where(count > 0).withColumn(
+        "_first", F.explode(F.sequence(F.lit(1), count, F.lit(run_rows)))
+    )
+    return (
+        runs.repartition(shuffle_partitions(rows.sparkSession), *runs.columns)
+        .withColumn(times, F.explode(F.sequence(first, F.least(first + run_rows - 1, count))))
+        .drop("_first")
+    )
+
+
 def pivot_first(
     cells: DataFrame, key: Sequence[str], names: Sequence[str], complete: bool
 ) -> DataFrame:

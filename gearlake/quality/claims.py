@@ -13,8 +13,9 @@ from gearlake.plans.links import alias_pairs, fits, product_links
 from gearlake.session import materialize_all
 from gearlake.sources.tables import read_catalog, read_table
 
-# Two years in a product's name, as in "Amortecedor Gol 2008-2013".
-_YEAR_SPAN = r"(?<![0-9])((?:19|20)[0-9]{2})-((?:19|20)[0-9]{2})(?![0-9])"
+# Two years in a product's name: "2008-2013", "2008/2013" or "2008 a 2013".
+_YEAR = "((?:19|20)[0-9]{2})"
+_YEAR_SPAN = f"(?<![0-9]){_YEAR}(?: *[-/] *| +[aA] +){_YEAR}(?![0-9])"
 
 
 def withdrawn(

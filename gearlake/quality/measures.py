@@ -21,7 +21,7 @@ REJECTED = "quarantine/measure_values"
 OUTLIER_FACTOR = 8
 
 # Most parts have no coils, so a missing coil count is not a gap.
-FILLABLE = [name for name in MEASURES if name != COILS]
+SIZES_AND_WEIGHTS = [name for name in MEASURES if name != COILS]
 
 
 def parse_measures(lake: Lake, attributes: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def parse_measures(lake: Lake, attributes: DataFrame) -> DataFrame:
     return parsed.selectExpr("row_id", "measure", "status", "coalesce(plain, grouped) AS value")
 
 
-def _positive_medians(products: DataFrame, measures: Sequence[str]) -> DataFrame:
+def positive_medians(products: DataFrame, measures: Sequence[str]) -> DataFrame:
     """The lower median of each category's positive values, per measure."""
     values = measure_values(products.select("categoria", *measures), measures).where("value > 0")
     middles = middle_values(values, ["categoria", "measure"], "value")
@@ -58,7 +58,7 @@ def outliers(products: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFrame:
     gross weight.
     """
     values = measure_values(products.withColumn("gross", F.col(GROSS_WEIGHT)))
-    medians = broadcast_if_small(_positive_medians(products, MEASURES))
+    medians = broadcast_if_small(positive_medians(products, MEASURES))
     value, gross, median = F.col("value"), F.col("gross"), F.col("median").cast("double")
     reason = (
         F.when(value <= 0, "not_positive")
@@ -75,18 +75,18 @@ def outliers(products: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFrame:
 
 def filled_measures(products: DataFrame) -> DataFrame:
     """Products with missing measures set to their category's median; ``filled`` names those."""
-    usual = {name: f"usual_{name}" for name in sorted(FILLABLE)}
+    usual = {name: f"usual_{name}" for name in sorted(SIZES_AND_WEIGHTS)}
     medians = (
-        _positive_medians(products, FILLABLE)
+        positive_medians(products, SIZES_AND_WEIGHTS)
         .groupBy("categoria")
-        .pivot("measure", FILLABLE)
+        .pivot("measure", SIZES_AND_WEIGHTS)
         .max("median")
         .withColumnsRenamed(usual)
     )
     marks = [F.when(F.isnull(name) & F.isnotnull(usual[name]), name) for name in usual]
     return null_safe_join(products, broadcast_if_small(medians), ["categoria"], "left").select(
         *PRODUCT_KEY,
-        *[F.coalesce(name, usual[name]).alias(name) for name in FILLABLE],
+        *[F.coalesce(name, usual[name]).alias(name) for name in SIZES_AND_WEIGHTS],
         F.array_compact(F.array(*marks)).alias("filled"),
     )
 

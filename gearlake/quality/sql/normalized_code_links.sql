@@ -1,11 +1,5 @@
 WITH spellings AS (
-    SELECT text, unnest([true, false]) AS exact, unnest([
-        text, nullif(ltrim(upper(regexp_replace(text, '[^A-Za-z0-9]', '', 'g')), '0'), '')]) AS code
-    FROM (
-        SELECT codigo AS text FROM product_attributes
-        UNION SELECT unnest([alias, codigo_fabricante]) FROM code_aliases
-        UNION SELECT codigo_fabricante FROM vehicle_store
-    )
+    SELECT text, unnest([true, false]) AS exact, unnest([text, normal]) AS code FROM $normal_codes
 ), sellers AS (
     SELECT DISTINCT codigo, exact, code AS seller FROM product_attributes JOIN spellings ON text = codigo
 ), pairs AS (

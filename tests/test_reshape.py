@@ -14,6 +14,7 @@ from gearlake.operators.reshape import (
     map_to_columns,
     missing_combinations,
     pivot_first,
+    repeat_rows,
     split_rows,
 )
 from tests.awkward import at
@@ -64,6 +65,13 @@ def test_split_keeps_empty_and_padded_pieces(spark):
     assert_rows(split_rows(rows, "list", "|", "position"), [*pieces, (3, None, None)])
 
 
+def test_many_copies_are_made_by_many_tasks(spark):
+    counts = frame(spark, [("a", 1001), ("b", 1), ("c", 0)], "id string, times long")
+    copies = repeat_rows(counts, "times", run_rows=10)
+    assert_rows(copies, [*[("a", number) for number in range(1, 1002)], ("b", 1)])
+    assert largest_share(copies) < 0.4
+
+
 def test_pivot_takes_the_first_value_that_is_not_null(spark):
     wide = pivot_first(frame(spark, CELLS, CELL_SCHEMA), ["key"], ["a", "b"], complete=True)
     assert_rows(wide, [("p", "first", None), (None, None, ""), ("q", None, None)])
