@@ -30,7 +30,7 @@ def hierarchy_counts(attributes: DataFrame, aliases: DataFrame, vehicles: DataFr
     return (
         nodes.join(sold, CODE)
         .selectExpr(*node, "1 AS codes", "nvl(count, 0) AS seller_codes")
-        .union(beyond.selectExpr(*node, "0", "1"))
+        .union(beyond.selectExpr(*node, "0", "sellers"))
         .union(overall)
         .groupBy(*node)
         .agg(F.sum("codes").alias("codes"), F.sum("seller_codes").alias("seller_codes"))

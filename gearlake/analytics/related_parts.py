@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearlake.columns import CODE, VEHICLE_YEAR
+from gearlake.functions.keys import set_key
 from gearlake.functions.text import words
 from gearlake.operators.joins import lookup_join
+from gearlake.operators.matching import near_matches
 from gearlake.operators.salting import fanout_join
-from gearlake.operators.similarity import near_matches, set_fingerprints, similar_sets
+from gearlake.operators.similarity import similar_sets
 from gearlake.plans.links import fits, sold_codes
 from gearlake.session import materialize
 from gearlake.sources.tables import read_catalog, read_table
@@ -20,7 +22,9 @@ def _fitment_sets(vehicles: DataFrame) -> DataFrame:
 
 def _equal_set_groups(attributes: DataFrame, aliases: DataFrame, members: DataFrame) -> DataFrame:
     """Each category's codes, with the lowest and highest of those that fit exactly the same."""
-    sets = set_fingerprints(members).toDF(CODE, "fitments", "fingerprint")
+    sets = members.groupBy(F.col("id").alias(CODE)).agg(
+        F.count("*").alias("fitments"), set_key("token").alias("fingerprint")
+    )
     codes = materialize(sold_codes(attributes, aliases, "categoria").dropna().join(sets, CODE))
     group = ["categoria", "fitments", "fingerprint"]
     groups = codes.groupBy(*group).agg(

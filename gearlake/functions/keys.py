@@ -31,3 +31,13 @@ def safe_key(fields: Sequence[str]) -> Column:
     texts = [F.col(field).cast("string") for field in fields]
     encoded = [F.concat(F.length(text).cast("string"), F.lit(":"), text) for text in texts]
     return F.sha2(F.concat(*[F.coalesce(text, F.lit("-")) for text in encoded]), 256)
+
+
+def set_key(column: str) -> Column:
+    """An aggregate that names the set of a group's distinct values without gathering them.
+
+    It combines 128 bits of hash per value regardless of order, so equal sets get equal keys and
+    others practically never.
+    """
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), column)).alias(f"half_{seed}") for seed in (1, 2)]
+    return F.struct(*halves)

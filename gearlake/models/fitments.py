@@ -3,19 +3,23 @@
 The model is a set of association rules, "a part that fits this vehicle also fits that one", each
 with its confidence. A candidate's score is the sum over the rules that lead to it from the part's
 vehicles, plus its share of all known pairs, so that popular vehicles fill the remaining places.
+
+A pair is a code (``item``) and a vehicle's number in the order of popularity (``owner``).
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearlake.analytics.related_vehicles import vehicle_parts
-from gearlake.columns import CODE
+from gearlake.columns import CODE, VEHICLE
 from gearlake.models.evaluation import report
 from gearlake.operators.joins import broadcast_if_small
 from gearlake.operators.overlap import telling_overlaps
 from gearlake.operators.ranking import global_rank, top_k
 from gearlake.operators.reshape import repeat_rows
-from gearlake.session import materialize, side_by_side
+from gearlake.plans.links import fits
+from gearlake.session import materialize, materialize_summing
 from gearlake.sources.lake import Lake
 from gearlake.sources.tables import read_table
 
@@ -24,70 +28,97 @@ MIN_CONFIDENCE = 0.02
 _PAIR = ["item", "owner"]
 
 
-def popular_candidates(known: DataFrame, k: int) -> DataFrame:
+def _popularity(fitted: DataFrame, pair_count: int) -> DataFrame:
+    """Each vehicle with its number, its ``count`` of codes and its ``share`` of all pairs."""
+    ranked = global_rank(fitted.groupBy(*VEHICLE).count(), [F.desc("count"), *VEHICLE])
+    shares = ranked.withColumn("share", F.col("count") / max(pair_count, 1))
+    return broadcast_if_small(shares.withColumnRenamed("rank", "owner"))
+
+
+def _pairs(fitted: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """The pairs of those rows whose vehicle is known."""
+    return fitted.join(vehicles, VEHICLE).selectExpr(f"{CODE} AS item", "owner")
+
+
+def _popular_candidates(known: DataFrame, k: int) -> DataFrame:
     """For each code, enough of the most popular vehicles to hold ``k`` that it does not have."""
-    ranked = global_rank(known.groupBy("owner").count(), [F.desc("count"), "owner"])
-    places = repeat_rows(known.groupBy("item").agg((F.count("*") + k).alias("rank")), "rank")
-    return places.join(broadcast_if_small(ranked), "rank").select(*_PAIR)
+    enough = known.groupBy("item").agg((F.count("*") + k).alias("owner"))
+    return repeat_rows(enough, "owner").withColumn("evidence", F.lit(0.0))
+
+
+def _implied_candidates(known: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """For each code, where the rules lead from its vehicles, with confidence as ``evidence``."""
+    rules = (
+        telling_overlaps(known)
+        .join(vehicles, "owner")
+        .selectExpr("owner", "other", "shared / (count + 1) AS evidence")
+        .where(F.col("evidence") >= MIN_CONFIDENCE)
+    )
+    implied = known.join(broadcast_if_small(rules), "owner")
+    return implied.selectExpr("item", "other AS owner", "evidence")
 
 
-def _best_unpaired(known: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+def _best_unpaired(
+    candidates: DataFrame, known: DataFrame, vehicles: DataFrame, k: int
+) -> DataFrame:
     """Each code's top ``k`` new vehicles by the candidates' summed ``evidence`` and popularity."""
-    popularity = known.groupBy("owner").count()
     scored = (
         candidates.groupBy(*_PAIR)
         .agg(F.sum("evidence").alias("evidence"))
         .join(known, _PAIR, "left_anti")
-        .join(broadcast_if_small(popularity), "owner")
-        .withColumn("score", F.round("evidence", 9) + F.col("count") / max(known.count(), 1))
-    )
-    return top_k(scored, ["item"], [F.desc("score"), "owner"], k)
-
-
-def suggest(known: DataFrame, popular: DataFrame, k: int) -> DataFrame:
-    """Each code's ``k`` most probable new vehicles, learned from the ``known`` pairs alone."""
-    rules = (
-        telling_overlaps(known)
-        .join(known.groupBy("owner").count(), "owner")
-        .selectExpr("owner", "other", "shared / (count + 1) AS confidence")
-        .where(F.col("confidence") >= MIN_CONFIDENCE)
+        .join(vehicles, "owner")
+        .withColumn("score", F.round("evidence", 9) + F.col("share"))
     )
-    implied = known.join(broadcast_if_small(rules), "owner").select("item", "other", "confidence")
-    return _best_unpaired(known, popular.withColumn("evidence", F.lit(0.0)).union(implied), k)
+    return top_k(scored.select(*_PAIR, *VEHICLE, "score"), ["item"], [F.desc("score"), "owner"], k)
 
 
 def hit_rates(
-    known: DataFrame, later: DataFrame, suggested: DataFrame, popular: DataFrame, k: int
+    known: DataFrame, later: DataFrame, suggested: DataFrame, popular: DataFrame
 ) -> DataFrame:
-    """Judge on the codes that ``later`` pairs with a further known vehicle.
+    """Judge on the ``known`` codes that ``later`` pairs with a further vehicle.
 
     ``hit_rate`` is the share of them for which such a vehicle was ``suggested``, and
-    ``baseline_hit_rate`` the share for which one was among the ``k`` most popular.
+    ``baseline_hit_rate`` the share for which one was among the ``popular`` ones.
     """
-    baseline = _best_unpaired(known, popular.withColumn("evidence", F.lit(0.0)), k)
+    sources = {"known": known, "later": later, "suggested": suggested, "popular": popular}
+    tagged = [rows.select(*_PAIR, F.lit(name).alias("source")) for name, rows in sources.items()]
     return (
-        later.join(known, _PAIR, "left_anti")
-        .join(known.select("item").distinct(), "item")
-        .join(broadcast_if_small(known.select("owner").distinct()), "owner")
-        .join(suggested.selectExpr(*_PAIR, "1 AS hit"), _PAIR, "left")
-        .join(baseline.selectExpr(*_PAIR, "1 AS baseline_hit"), _PAIR, "left")
+        reduce(DataFrame.union, tagged)
+        .groupBy(*_PAIR)
+        .agg(*[F.bool_or(F.col("source") == name).alias(name) for name in sources])
         .groupBy("item")
-        .agg(*[F.zeroifnull(F.max(name)).alias(name) for name in ("hit", "baseline_hit")])
+        .agg(
+            F.expr("bool_or(known) AND bool_or(later AND NOT known)").alias("judged"),
+            F.expr("int(bool_or(later AND suggested))").alias("hit"),
+            F.expr("int(bool_or(later AND popular))").alias("baseline_hit"),
+        )
+        .where("judged")
         .selectExpr("count(*) codes", "avg(hit) hit_rate", "avg(baseline_hit) baseline_hit_rate")
     )
 
 
+def suggest_fitments(stored: DataFrame, later: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """Each code's ``k`` most probable new vehicles, and their :func:`hit_rates` on ``later`` rows.
+
+    Only the ``stored`` rows are learned from.
+    """
+    fitted, pair_count = materialize_summing(fits(stored, *VEHICLE), F.lit(1))
+    vehicles = _popularity(fitted, pair_count)
+    # With a code's pairs together, its candidates are mostly summed before they are shuffled.
+    known = materialize(_pairs(fitted, vehicles).repartitionByRange(*_PAIR))
+    popular = _popular_candidates(known, k)
+    candidates = popular.union(_implied_candidates(known, vehicles))
+    suggested = materialize(_best_unpaired(candidates, known, vehicles, k))
+    baseline = _best_unpaired(popular, known, vehicles, k)
+    rates = hit_rates(known, _pairs(fits(later, *VEHICLE), vehicles), suggested, baseline)
+    return suggested.selectExpr(f"item AS {CODE}", "rank", *VEHICLE, "score"), rates
+
+
 def fitment_suggestions(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, k: int = 5
 ) -> DataFrame:
     """Suggest further vehicles for each code, and judge that against what later pulls add."""
-    known, later = side_by_side(
-        spark,
-        lambda: vehicle_parts(read_table(spark, data_dir, "vehicle_store")),
-        lambda: vehicle_parts(read_table(spark, data_dir, "vehicle_feed")),
-    )
-    popular = popular_candidates(known, k)
-    suggested = materialize(suggest(known, popular, k))
-    rates = hit_rates(known, later, suggested, popular, k)
+    stored = read_table(spark, data_dir, "vehicle_store")
+    suggested, rates = suggest_fitments(stored, read_table(spark, data_dir, "vehicle_feed"), k)
     report(lake or Lake.scratch(spark), "fitment_suggestions", rates)
-    return suggested.selectExpr(f"item AS {CODE}", "rank", "owner.*", "score")
+    return suggested

@@ -1,8 +1,17 @@
-"""Finding nearly equal sets among very many small ones, by Jaccard similarity."""
+"""All pairs of nearly equal sets among very many small ones, by Jaccard similarity.
+
+With tokens ordered from rare to common, a set that must share all but ``d`` of its tokens shares
+``w`` of its first ``d + w`` (Wang, Li and Feng, "Can we beat the prefix filtering?", 2012). Joining
+on such combinations keeps the groups tiny even when every single token is common.
+
+The smaller set of a pair can spare fewer tokens than the larger one, so it gets a shorter prefix
+(Xiao et al., "Efficient similarity joins for near duplicate detection", 2008). Thus a crowd of sets
+made from one template is never paired up unless its members really are similar.
+"""
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gearlake.operators.joins import lookup_join
@@ -13,11 +22,14 @@ from gearlake.session import materialize
 SIGNATURE_TOKENS = 4
 SHORT_SET = 20
 
-# Min-hashes per band, and the accepted chance of missing a pair that just reaches the threshold.
-BAND_ROWS = 4
-MISS_CHANCE = 0.002
+# Keeps a product such as 0.8 * 15 from being rounded up past its true value.
+ROUNDING = 1e-9
+
 
-_ROUNDING = 1e-9
+def least_overlap(size: Column, threshold: float, as_smaller: bool) -> Column:
+    """How many tokens a set must share with a similar one, as the pair's smaller or larger set."""
+    share = 2 * threshold / (1 + threshold) if as_smaller else threshold
+    return F.ceil(size * share - ROUNDING).cast("int")
 
 
 def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
@@ -25,126 +37,60 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
 
     ``sets`` has one row per distinct, sorted array ``tokens``. The result has ``tokens``,
     ``other`` (the greater array) and ``similarity``.
-
-    With tokens ordered from rare to common, two sets that may differ in ``d`` tokens share ``w``
-    of their first ``d + w`` (Wang, Li and Feng, "Can we beat the prefix filtering?", 2012). Joining
-    on such combinations keeps the groups tiny even when every single token is common.
     """
-    if not 0 < threshold < 1:
-        raise ValueError("the threshold must lie strictly between 0 and 1")
-    tokens = sets.select("tokens", F.explode("tokens").alias("token"))
-    ordered = materialize(
-        lookup_join(tokens, tokens.groupBy("token").count(), ["token"])
-        .groupBy("tokens")
-        .agg(F.expr("sort_array(collect_list(struct(count, token))).token").alias("rarest"))
-        .selectExpr("*", f"int(ceil({threshold}D * size(tokens) - {_ROUNDING})) AS needed")
-    )
-    least_shared = math.ceil(threshold / (1 - threshold) - _ROUNDING)
-    # The smaller set of a pair decides the kind of signature; the larger one writes both kinds.
-    signed = _signatures(
-        ordered.where(f"needed <= {SHORT_SET}"), min(SIGNATURE_TOKENS, least_shared)
-    ).union(_signatures(ordered.where(f"size(tokens) > {SHORT_SET}"), 1))
-    shared = F.size(F.array_intersect("tokens", "other"))
-    similarity = shared / (F.size("tokens") + F.size("other") - shared)
+    shared = F.size(F.array_intersect("smaller", "larger"))
     return (
-        fanout_join(signed, signed.withColumnRenamed("tokens", "other"), ["signature"])
-        .where("tokens < other")
-        .select("tokens", "other", similarity.alias("similarity"))
+        candidate_pairs(sets, threshold)
+        .select(
+            F.least("smaller", "larger").alias("tokens"),
+            F.greatest("smaller", "larger").alias("other"),
+            (shared / (F.size("smaller") + F.size("larger") - shared)).alias("similarity"),
+        )
         .where(F.col("similarity") >= threshold)
         .distinct()
     )
 
 
-def _signatures(ordered: DataFrame, width: int) -> DataFrame:
-    """A hash for each choice of ``width`` tokens from a set's rare end."""
-    chosen = ordered.where(F.size("tokens") >= width).selectExpr("*", "-1 AS at", "0L AS signature")
-    for step in range(width):
-        last = f"size(tokens) - greatest(needed, {width}) + {step}"
-        chosen = chosen.withColumn("at", F.expr(f"explode(sequence(at + 1, {last}))"))
-        chosen = chosen.withColumn("signature", F.expr("xxhash64(signature, rarest[at])"))
-    return chosen.select("tokens", "signature")
-
-
-def set_fingerprints(members: DataFrame) -> DataFrame:
-    """``(id, size, fingerprint)`` from distinct ``(id, token)`` rows, without gathering any set.
-
-    The fingerprint combines 128 bits of hash per token regardless of order, so equal sets have
-    equal fingerprints and others practically never.
-    """
-    return members.groupBy("id").agg(
-        F.count("*").alias("size"),
-        F.expr(
-            "struct(bit_xor(xxhash64(1, token)) AS first, bit_xor(xxhash64(2, token)) AS second)"
-        ).alias("fingerprint"),
-    )
-
-
-def near_matches(blocks: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
-    """For each ``(block, id)`` marked ``seeking``, one similar enough other set of its block.
-
-    ``members`` holds the sets as distinct ``(id, token)`` rows, and the result has ``block``,
-    ``id``, ``other`` and ``similarity``. Every match is measured exactly. The chance that a set
-    which has a match gets none is at most ``MISS_CHANCE``.
-
-    Sets are bucketed by min-hash bands. One match is enough, so a set first tries just two members
-    of each of its buckets. That settles crowded buckets in linear time; only the sets that are then
-    still unmatched meet all their bucket mates.
-    """
-    bands = math.ceil(math.log(MISS_CHANCE) / math.log(max(1 - threshold**BAND_ROWS, MISS_CHANCE)))
-    buckets = materialize(blocks.join(_sketches(members, bands), "id")).selectExpr(
-        "block", "seeking", "struct(size, id, parity) AS own", "explode(bands) AS band"
-    )
-    bucket = ["block", "band"]
-    seekers = buckets.where("seeking").drop("seeking")
-    draw = "xxhash64(own.id, band)"
-    delegates = (
-        buckets.groupBy(*bucket)
-        .agg(F.expr(f"array(min_by(own, {draw}), max_by(own, {draw}))").alias("pair"))
-        .where("pair[0] <> pair[1]")
-        .selectExpr(*bucket, "explode(pair) AS mate")
-    )
-    early = materialize(_best_match(lookup_join(seekers, delegates, bucket), members, threshold))
-    unmatched = seekers.selectExpr("*", "own.id").join(early, ["block", "id"], "left_anti")
-    mates = fanout_join(materialize(unmatched), buckets.selectExpr(*bucket, "own AS mate"), bucket)
-    return early.union(_best_match(mates, members, threshold))
+def candidate_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs ``(smaller, larger)`` that are worth measuring, some of them several times."""
+    if not 0 < threshold < 1:
+        raise ValueError("the threshold must lie strictly between 0 and 1")
+    ordered = materialize(_rarest_first(sets))
+    smaller = _signatures(ordered, threshold, as_smaller=True).toDF("smaller", "signature")
+    larger = _signatures(ordered, threshold, as_smaller=False).toDF("larger", "signature")
+    pairs = fanout_join(smaller, larger, ["signature"]).drop("signature")
+    return pairs.where("size(smaller) <= size(larger) AND smaller <> larger")
 
 
-def _sketches(members: DataFrame, bands: int) -> DataFrame:
-    """Each set's size, band hashes and ``parity``: one bit flipped per token."""
-    minima = [f"min(xxhash64({seed}, hashed))" for seed in range(bands * BAND_ROWS)]
-    hashes = [f"xxhash64({', '.join(minima[band::bands])})" for band in range(bands)]
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    """Each set as the array ``rarest``, with its number of ``lone`` tokens that no other has."""
+    named = sets.select(F.md5(F.to_json("tokens")).alias("id"), "tokens")
+    tokens = named.select("id", F.explode("tokens").alias("token"))
     return (
-        members.selectExpr("id", "xxhash64(token) AS hashed")
+        lookup_join(tokens, tokens.groupBy("token").count(), ["token"])
         .groupBy("id")
         .agg(
-            F.count("*").alias("size"),
-            F.expr("bit_xor(shiftleft(1L, int(hashed & 63)))").alias("parity"),
-            F.expr(f"array({', '.join(hashes)})").alias("bands"),
+            F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("rarest"),
+            F.count_if(F.col("count") == 1).cast("int").alias("lone"),
         )
+        .select(F.sort_array("rarest").alias("tokens"), "rarest", "lone")
     )
 
 
-def _best_match(candidates: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
-    """Measure candidate pairs and keep each set's best one above the threshold.
+def _signatures(ordered: DataFrame, threshold: float, as_smaller: bool) -> DataFrame:
+    """``(tokens, signature)``. A set near the limit of ``SHORT_SET`` is signed in both ways."""
+    sized = ordered.withColumn("needed", least_overlap(F.size("tokens"), threshold, as_smaller))
+    # Two sets that are similar but not equal share at least this many tokens.
+    least_shared = math.ceil(threshold / (1 - threshold) - ROUNDING)
+    short = _choices(sized.where(f"needed <= {SHORT_SET}"), min(SIGNATURE_TOKENS, least_shared))
+    return short.union(_choices(sized.where(f"size(tokens) > {SHORT_SET}"), 1))
 
-    Two sets differ in at least as many tokens as their sizes do, or their parities in bits, which
-    rules out most pairs before any token is looked up.
-    """
-    sizes = F.col("own.size") + F.col("mate.size")
-    differing = F.expr("greatest(abs(own.size - mate.size), bit_count(own.parity ^ mate.parity))")
-    allowed = sizes * ((1 - threshold) / (1 + threshold) + _ROUNDING)
-    pairs = materialize(
-        candidates.where((F.col("own.id") != F.col("mate.id")) & (differing <= allowed))
-        .select("block", "own.id", F.col("mate.id").alias("other"), sizes.alias("sizes"))
-        .distinct()
-    )
-    return (
-        pairs.join(members, "id")
-        .join(members.selectExpr("id AS other", "token"), ["other", "token"], "left_semi")
-        .groupBy(*pairs.columns)
-        .agg(F.expr("count(*) / (sizes - count(*))").alias("similarity"))
-        .where(F.col("similarity") >= threshold)
-        .groupBy("block", "id")
-        .agg(F.max(F.struct("similarity", "other")).alias("best"))
-        .select("block", "id", "best.other", "best.similarity")
-    )
+
+def _choices(sized: DataFrame, width: int) -> DataFrame:
+    """A hash for each choice of ``width`` tokens from a set's rare end, lone ones aside."""
+    spare = f"size(tokens) - greatest(needed, {width})"
+    chosen = sized.where(f"lone <= {spare}").selectExpr("*", "lone - 1 AS at", "0L AS signature")
+    for step in range(width):
+        chosen = chosen.withColumn("at", F.expr(f"explode(sequence(at + 1, {spare} + {step}))"))
+        chosen = chosen.withColumn("signature", F.expr("xxhash64(signature, rarest[at])"))
+    return chosen.select("tokens", "signature")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gearlake.columns import CODE
+from gearlake.functions.keys import set_key
 from gearlake.operators.joins import lookup_join, null_safe_join
 from gearlake.operators.salting import fanout_join
 from gearlake.session import materialize
@@ -43,20 +44,25 @@ def seller_reach(links: DataFrame, reached: DataFrame) -> tuple[DataFrame, DataF
     """What each seller code reaches through all its codes, without spelling that out per seller.
 
     ``links`` is distinct by seller code and code, and ``reached`` by code and its other columns.
-    The first result has a row per seller code: its number of ``codes``, its widest code and that
-    code's ``width``. The second lists what the seller's other codes reach beyond the widest. So a
-    generic code is not multiplied by its many sellers.
+    The first result has a row per seller code: its ``code_set``, its number of ``codes``, its
+    widest code and that code's ``width``. The second lists what each code set reaches beyond its
+    widest code, with its number of ``sellers``. So generic codes are not multiplied by their many
+    sellers.
     """
     widths = reached.groupBy(CODE).count()
     widest = F.max(F.struct(F.zeroifnull("count").alias("width"), CODE))
     main = materialize(
         lookup_join(links, widths, [CODE], "left")
         .groupBy("codigo")
-        .agg(F.count("*").alias("codes"), widest.alias("widest"))
-        .select("codigo", "codes", "widest.*")
+        .agg(set_key(CODE).alias("code_set"), F.count("*").alias("codes"), widest.alias("widest"))
+        .select("codigo", "code_set", "codes", "widest.*")
     )
-    several = main.where("codes > 1").selectExpr("codigo", f"{CODE} AS widest")
-    others = links.join(several, "codigo").where(f"{CODE} <> widest")
+    several = (
+        main.where("codes > 1")
+        .groupBy("code_set", F.col(CODE).alias("widest"))
+        .agg(F.min("codigo").alias("codigo"), F.count("*").alias("sellers"))
+    )
+    others = materialize(links.join(several, "codigo").where(f"{CODE} <> widest"))
     items = reached.drop(CODE).columns
     beyond = null_safe_join(
         fanout_join(others, reached, [CODE]),
@@ -64,4 +70,4 @@ def seller_reach(links: DataFrame, reached: DataFrame) -> tuple[DataFrame, DataF
         ["widest", *items],
         "left_anti",
     )
-    return main, beyond.select("codigo", *items).distinct()
+    return main, beyond.select("code_set", "sellers", *items).distinct()

@@ -2,9 +2,13 @@
 
 Each version of the table notes the newest load time that it reflects. A sync looks only at the
 products that later rows touch, and applies the rows by which their pairings differ.
+
+New data only ever removes the null-padded rows of products that had no vehicle yet. Those few lie
+in a folder of their own, so a sync rewrites just them and adds its other rows beside the old files.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +19,16 @@ from gearlake.functions.times import instant, newest_load
 from gearlake.operators.differences import apply_differences, checksum, row_differences
 from gearlake.operators.joins import broadcast_if_small, lookup_join, null_safe_join
 from gearlake.plans.gold import SELLER_CODE, catalog_rows
-from gearlake.session import materialize, side_by_side
-from gearlake.sources.lake import Lake, Table
+from gearlake.plans.links import fits
+from gearlake.session import materialize_all, materialize_summing, side_by_side
+from gearlake.sources.lake import Lake, Note, Table
 from gearlake.sources.tables import read_catalog
 
 PAIRINGS = "warehouse/pairings"
 LAST_PUBLISHED = datetime(2024, 6, 1, tzinfo=UTC)
 
+_IS_PADDED = "veiculo_complemento IS NULL"
+
 
 def pairings(attributes: DataFrame, aliases: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Gold's products, codes and fitments under their warehouse names, without attributes."""
@@ -29,13 +36,17 @@ def pairings(attributes: DataFrame, aliases: DataFrame, vehicles: DataFrame) ->
     return catalog_rows(products, aliases, vehicles.select(CODE, *VEHICLE_YEAR, "complemento"))
 
 
+def _amend(table: Table, kept: list[str], rows: DataFrame, note: Note) -> None:
+    table.amend(kept, rows.withColumn("padded", F.expr(_IS_PADDED)), "padded", note)
+
+
 def publish_pairings(
     lake: Lake, attributes: DataFrame, aliases: DataFrame, vehicles: DataFrame
 ) -> Table:
     """Replace the warehouse's pairings in full. Do this at first, and after rows were deleted."""
     table = lake.table(PAIRINGS)
     note = {"loaded_through": newest_load(attributes, aliases, vehicles)}
-    table.write(pairings(attributes, aliases, vehicles), note)
+    _amend(table, [], pairings(attributes, aliases, vehicles), note)
     return table
 
 
@@ -50,11 +61,19 @@ def touched_sellers(
 
 
 def _differences(published: DataFrame, inputs: Sequence[DataFrame], after: int | None) -> DataFrame:
+    """How the touched products' pairings differ. If they are few, nothing else is shuffled."""
     attributes, aliases, vehicles = inputs
     touched = broadcast_if_small(touched_sellers(*inputs, after))
-    before = null_safe_join(published, touched.toDF(SELLER_CODE), [SELLER_CODE], "left_semi")
-    products = null_safe_join(attributes, touched, ["codigo"], "left_semi")
-    return materialize(row_differences(before, pairings(products, aliases, vehicles)))
+
+    def of_touched(rows: DataFrame, seller_code: str) -> DataFrame:
+        return null_safe_join(rows, touched.toDF(seller_code), [seller_code], "left_semi")
+
+    products, links = materialize_all(
+        of_touched(attributes, "codigo").select(*PRODUCT_KEY).distinct(),
+        of_touched(aliases, "alias"),
+    )
+    fitted = vehicles.join(broadcast_if_small(fits(links)), CODE, "left_semi")
+    return row_differences(of_touched(published, SELLER_CODE), pairings(products, links, fitted))
 
 
 def sync_pairings(
@@ -65,13 +84,15 @@ def sync_pairings(
     With ``verify``, the result is compared with a full rebuild before it becomes visible.
     """
     table, inputs = lake.table(PAIRINGS), (attributes, aliases, vehicles)
-    published = table.read()
-    after, newest = table.latest().note["loaded_through"], newest_load(*inputs)
+    version = table.latest()
+    published = table.read(version)
+    after, newest = version.note["loaded_through"], newest_load(*inputs)
     if newest == after:
         return published.limit(0).selectExpr("*", "0L AS delta")
-    differences, expected = side_by_side(
+    loses_fitment = F.expr(f"delta < 0 AND NOT ({_IS_PADDED})")
+    (differences, lost_fitments), expected = side_by_side(
         lake.spark,
-        lambda: _differences(published, inputs, after),
+        lambda: materialize_summing(_differences(published, inputs, after), loses_fitment),
         lambda: checksum(pairings(*inputs)) if verify else None,
     )
 
@@ -80,7 +101,10 @@ def sync_pairings(
             raise RuntimeError("the synced warehouse table would differ from gold")
         return {"loaded_through": newest}
 
-    table.write(apply_differences(published, differences), check)
+    # Only an input row that was changed in place takes a fitment away; then all is rewritten.
+    stale = [name for name in version.folders if lost_fitments or name.endswith("padded=true")]
+    rows = apply_differences(table.read(replace(version, folders=stale)), differences)
+    _amend(table, [name for name in version.folders if name not in stale], rows, check)
     return differences.drop("copies")
 
 

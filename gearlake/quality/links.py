@@ -107,7 +107,7 @@ def _reach(
         fits(vehicles.withColumn(CODE, spell(CODE)), *VEHICLE),
     )
     main, beyond = seller_reach(links, fitted)
-    return main.join(beyond.groupBy("codigo").count(), "codigo", "left").selectExpr(
+    return lookup_join(main, beyond.groupBy("code_set").count(), ["code_set"], "left").selectExpr(
         f"codigo AS {form}", f"codes AS {form}_codes", f"width + nvl(count, 0) AS {form}_vehicles"
     )
 

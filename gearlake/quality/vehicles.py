@@ -88,7 +88,8 @@ def source_conflicts(feed: DataFrame, target: DataFrame) -> DataFrame:
 def key_collisions(trims: DataFrame) -> DataFrame:
     """Different fitments whose fields run together to the same text, and so share an id."""
     # Copies are counted first, so a window holds only the few ways in which one text was cut.
-    same_text = Window.partitionBy(key_text(FITMENT_KEY))
+    # The hash only speeds up the sort, since most texts begin alike.
+    same_text = Window.partitionBy(F.xxhash64(key_text(FITMENT_KEY)), key_text(FITMENT_KEY))
     return (
         trims.where(~is_keyless())
         .groupBy(*FITMENT_KEY)

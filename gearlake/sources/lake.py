@@ -26,14 +26,17 @@ Note = dict | Callable[[DataFrame], dict] | None
 
 @dataclass(frozen=True)
 class Version:
-    """One committed state of a table. ``note`` is the writer's, and commits with the rows."""
+    """One committed state of a table: a single folder, or any number if it grows ``in_batches``.
+
+    ``note`` is the writer's, and commits with the rows.
+    """
 
     number: int
     folders: list[str]
     schema: dict
     run_id: str | None
     partition_by: list[str] = field(default_factory=list)
-    appended: bool = False
+    in_batches: bool = False
     note: dict = field(default_factory=dict)
 
     @property
@@ -121,18 +124,30 @@ class Table:
 
         If ``note`` is a function, it can also refuse the written rows by raising.
         """
-        draft = replace(self._draft(rows), partition_by=list(partition_by))
-        return self._commit(rows, draft, note)
+        return self._commit(self._draft(rows, partition_by), note)
 
     def append(self, rows: DataFrame, note: Note = None) -> Version:
         """Add rows as a further folder, all or nothing. They must have the table's columns."""
-        draft = replace(self._draft(rows), appended=True)
+        kept = []
         if self.exists():
             current = self.latest()
             if current.partition_by or current.columns.simpleString() != rows.schema.simpleString():
                 raise ValueError(f"the rows do not fit the columns or the layout of {self.path}")
-            draft = replace(draft, folders=current.folders + draft.folders)
-        return self._commit(rows, draft, note)
+            kept = current.folders
+        draft = self._draft(rows)
+        return self._commit(replace(draft, folders=kept + draft.folders, in_batches=True), note)
+
+    def amend(self, kept: list[str], rows: DataFrame, split_by: str, note: Note = None) -> Version:
+        """Replace all but the ``kept`` folders by ``rows``, all or nothing.
+
+        The column ``split_by`` is not stored. Its values each get a folder, whose name ends in
+        ``<split_by>=<value>``, so that the next amendment can replace just the rows of one value.
+        """
+        draft = self._draft(rows, [split_by])
+        (home,), (location,) = draft.folders, self.locations(draft)
+        parts = [f"{home}/{name}" for name in Location(self.spark, location).folder_names()]
+        flat = replace(draft, schema=rows.drop(split_by).schema.jsonValue(), partition_by=[])
+        return self._commit(replace(flat, folders=kept + parts, in_batches=True), note)
 
     def register(self) -> None:
         """Point the table's SQL name to the latest version. Every write ends with this."""
@@ -140,8 +155,8 @@ class Table:
         schema, locations = version.columns, self.locations(version)
         home = Location(self.spark, f"{self.lake.root}/_sql").uri
         ensure_database(self.spark, f"`{self.lake.database}`", home)
-        if version.appended:
-            batches = dict(zip(version.folders, locations))
+        if version.in_batches:
+            batches = dict(zip([name.replace("/", "-") for name in version.folders], locations))
             register_batches(self.spark, self.sql_name, schema, f"{self.path}/data", batches)
         else:
             register_folder(self.spark, self.sql_name, schema, locations[0], version.partition_by)
@@ -149,17 +164,19 @@ class Table:
     def _record(self, number: int) -> Location:
         return self._versions / f"{number:06d}.json"
 
-    def _draft(self, rows: DataFrame) -> Version:
+    def _draft(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Version:
+        """Write ``rows`` to a new folder, and describe the version that would hold just that."""
         number = self._versions.entry_count() + 1
-        folder = f"{number:06d}-{uuid.uuid4().hex[:12]}"
-        return Version(number, [folder], rows.schema.jsonValue(), self.lake.run_id)
+        folder, layout = f"{number:06d}-{uuid.uuid4().hex[:12]}", list(partition_by)
+        draft = Version(number, [folder], rows.schema.jsonValue(), self.lake.run_id, layout)
+        rows.write.partitionBy(layout).parquet(*self.locations(draft))
+        return draft
 
-    def _commit(self, rows: DataFrame, draft: Version, note: Note) -> Version:
-        rows.write.partitionBy(draft.partition_by).parquet(self.locations(draft)[-1])
+    def _commit(self, draft: Version, note: Note) -> Version:
         version = replace(draft, note=note(self.read(draft)) if callable(note) else note or {})
         if self.lake.before_commit:
             self.lake.before_commit(self)
-        record = self._home / f"drafts/{version.folders[-1]}.json"
+        record = self._home / f"drafts/{uuid.uuid4().hex}.json"
         record.write_text(json.dumps(asdict(version)))
         if not record.rename(self._record(version.number)):
             raise RuntimeError(f"another job wrote version {version.number} of {self.path} first")

@@ -15,6 +15,9 @@ _STRING = r'(?s)"((?:[^"\\]++|\\.)*+)"'
 _MARKED_STRING = r'(?s)"s?((?:[^"\\]++|\\.)*+)"'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# This many of a response's keys are slugged once for all its objects; any others, where they occur.
+_SHARED_KEYS = 100
+
 
 def _with_objects(responses: DataFrame, body: str) -> DataFrame:
     """Replace the body by ``objects``: its marked objects, null unless it is an array of such."""
@@ -51,19 +54,23 @@ def json_records(responses: DataFrame, body: str = "body", any_value: bool = Fal
     """The objects of each body, in the form of :mod:`gearlake.sources.records`.
 
     Strings stay unchanged and integers give their digits. Other values are null, or with
-    ``any_value`` their JSON text. Keys are slugged once per response, not once per object.
+    ``any_value`` their JSON text.
     """
+    keys = F.expr("array_distinct(flatten(transform(objects, object -> map_keys(object))))")
     slugs = F.transform("_keys", lambda key: slug(_unmarked(key)))
     objects = (
         _with_objects(responses, body)
-        .selectExpr("*", "array_distinct(flatten(transform(objects, o -> map_keys(o)))) AS _keys")
+        .withColumn("_keys", F.slice(keys, 1, _SHARED_KEYS))
         .withColumn("_slugs", F.map_from_arrays("_keys", slugs))
         .selectExpr("*", "posexplode_outer(concat(array(map()), objects)) AS (position, _object)")
     )
     return objects.withColumns(
         {
             "position": F.nullifzero("position"),
-            "header": F.expr("transform(map_keys(_object), key -> _slugs[key])"),
+            "header": F.transform(
+                F.map_keys("_object"),
+                lambda key: F.coalesce(F.col("_slugs")[key], slug(_unmarked(key))),
+            ),
             "cells": F.transform(
                 F.map_values("_object"), _any_value if any_value else _text_or_digits
             ),

@@ -1,6 +1,7 @@
 """SQL names for Parquet folders. The tables are external, so the catalog never touches files."""
 
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StringType, StructType
@@ -35,13 +36,19 @@ def register_batches(
 ) -> None:
     """Make ``name`` a table with a partition for each batch, given by its name and folder."""
     schema = StructType(list(schema)).add(BATCH, StringType())
-    if len(batches) == 1 or not _has_schema(spark, name, schema):
+    if not _has_schema(spark, name, schema):
         _define(spark, name, schema, home, [BATCH])
-    partitions = [
-        f"PARTITION ({BATCH} = {_quoted(batch)}) LOCATION {_quoted(folder)}"
-        for batch, folder in batches.items()
-    ]
-    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(partitions)}")
+    shown = spark.sql(f"SHOW PARTITIONS {name}").collect()
+    registered = {unquote(row.partition.removeprefix(f"{BATCH}=")) for row in shown}
+    if new := batches.keys() - registered:
+        added = [f"{_partition(batch)} LOCATION {_quoted(batches[batch])}" for batch in new]
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
+    if replaced := registered - batches.keys():
+        spark.sql(f"ALTER TABLE {name} DROP {', '.join(map(_partition, replaced))}")
+
+
+def _partition(batch: str) -> str:
+    return f"PARTITION ({BATCH} = {_quoted(batch)})"
 
 
 def _has_schema(spark: SparkSession, name: str, schema: StructType) -> bool:

@@ -6,7 +6,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from gearlake.session import materialize, materialize_summing, shared_folder, side_by_side
+from gearlake.session import (
+    TUNING,
+    materialize,
+    materialize_summing,
+    shared_folder,
+    side_by_side,
+    tuned,
+)
 from tests.support import assert_rows
 
 
@@ -62,6 +69,16 @@ def test_appends_add_rows_without_rewriting_any(spark, lake):
     assert_rows(spark.table(table.sql_name), [(0,)])
 
 
+def test_an_amendment_replaces_some_folders_and_removes_no_file(spark, lake):
+    table = lake.table("warehouse/things")
+    first = table.amend([], spark.range(4).selectExpr("id", "id % 2 AS odd"), "odd")
+    even = [name for name in first.folders if name.endswith("odd=0")]
+    table.amend(even, spark.sql("SELECT 7L AS id, 1 AS odd"), "odd")
+    assert_rows(table.read(), [(0,), (2,), (7,)])
+    assert_rows(spark.table(table.sql_name).select("id"), [(0,), (2,), (7,)])
+    assert table.read(first).count() == 4
+
+
 def test_a_partitioned_table_is_registered_with_its_partitions(spark, lake):
     table = lake.table("serving/things")
     table.write(spark.range(4).selectExpr("id", "string(id % 2) AS part"), partition_by=["part"])
@@ -89,6 +106,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark) in name for name in materialize(saved).inputFiles())
 
 
+def test_tuning_fills_in_only_what_a_session_leaves_unset(spark):
+    other, (chosen, unset, *_) = spark.newSession(), TUNING
+    other.conf.set(chosen, "false")
+    other.conf.unset(unset)
+    assert [tuned(other).conf.get(name) for name in (chosen, unset)] == ["false", TUNING[unset]]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///work/"}, sparkContext=context)

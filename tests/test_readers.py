@@ -133,6 +133,12 @@ def test_fields_take_the_first_matching_key_and_only_text_or_integers(spark):
     assert_rows(found, [("7", 2012, "true"), *[(None, None, None)] * 3])
 
 
+def test_a_field_is_found_after_very_many_other_keys(spark):
+    body = json.dumps([*[{f"extra {number}": 1} for number in range(500)], {"MARCA": "Gol"}])
+    parsed = parse_responses(files(spark, [body], "body string"))
+    assert_rows(records(parsed, "position", "marca").dropna(), [(501, "Gol")])
+
+
 def test_any_value_can_be_kept_as_json_text(spark):
     body = '[{"a": "s", "b": 1.5, "c": true, "d": null, "e": {"size": ["s", 1]}}]'
     found = json_records(files(spark, [body], "body string"), any_value=True)

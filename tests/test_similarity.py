@@ -7,10 +7,11 @@ from itertools import combinations, permutations
 import pytest
 
 from gearlake.analytics.related_parts import substitute_codes
-from gearlake.operators import overlap
-from gearlake.operators.similarity import near_matches, set_fingerprints, similar_sets
+from gearlake.functions.keys import set_key
+from gearlake.operators import matching, overlap
+from gearlake.operators.similarity import candidate_pairs, similar_sets
 from tests import awkward
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, rows_of, sample_dir, sql_rows
 
 
 def jaccard(one, other):
@@ -60,19 +61,26 @@ def test_no_similar_pair_is_missed(spark, threshold):
     assert_rows(found, [pair for pair in pairs if pair[2] >= threshold])
 
 
+def test_sets_from_one_template_are_not_all_paired(spark):
+    sets = [(1, 2, 3, 4, 5, 10 + n) for n in range(1000)] + [(10 + n,) for n in range(1000)]
+    assert candidate_pairs(frame(spark, zip(sets), "tokens array<int>"), 0.8).isEmpty()
+
+
 def test_fingerprints_are_equal_for_equal_sets_only(spark):
     sets = {1: [1, 2, 3], 2: [3, 2, 1], 3: [1, 2], 4: [1, 2, 4]}
-    prints = {key: value for key, _, value in rows_of(set_fingerprints(members_of(spark, sets)))}
+    prints = dict(rows_of(members_of(spark, sets).groupBy("id").agg(set_key("token"))))
     assert prints[1] == prints[2]
     assert len(set(prints.values())) == 3
 
 
-def test_near_matches_are_true_and_nearly_all_found(spark):
+@pytest.mark.parametrize("crowded_from", [2, matching.CROWD])
+def test_near_matches_are_true_and_nearly_all_found(spark, monkeypatch, crowded_from):
+    monkeypatch.setattr(matching, "CROWD", crowded_from)
     crowd = [(*range(500, 520), 600 + n) for n in range(150)]
     sets = dict(enumerate(families(random.Random(4), range(1, 60), 400) + crowd))
     seekers = [(key % 2, key, True) for key in sets]
     blocks = frame(spark, seekers, "block int, id int, seeking boolean")
-    found = rows_of(near_matches(blocks, members_of(spark, sets), 0.75))
+    found = rows_of(matching.near_matches(blocks, members_of(spark, sets), 0.75))
     true = {
         (one % 2, one, other, similarity)
         for one, other in permutations(sets, 2)
@@ -82,6 +90,38 @@ def test_near_matches_are_true_and_nearly_all_found(spark):
     assert len(found) == len({row[1] for row in found}) >= 0.99 * len({row[1] for row in true})
 
 
+def test_a_crowd_of_half_similar_sets_is_searched_without_pairing_it(spark, monkeypatch):
+    sets = {n: (*range(8), 100 + n, 10_000 + n) for n in range(2000)}
+    sets[-1] = (*sets[7], 99)
+    measured, best_match = [], matching._best_match
+
+    def counting(candidates, *others):
+        measured.append(candidates.count())
+        return best_match(candidates, *others)
+
+    monkeypatch.setattr(matching, "_best_match", counting)
+    blocks = frame(spark, [(0, key, True) for key in sets], "block int, id int, seeking boolean")
+    found = matching.near_matches(blocks, members_of(spark, sets), 0.75)
+    assert_rows(found, [(0, 7, -1, 10 / 11), (0, -1, 7, 10 / 11)])
+    assert sum(measured) < 100 * len(sets)
+
+
+def test_nearly_every_sample_code_that_has_a_substitute_gets_a_true_one(spark):
+    sql = """WITH fitted AS (
+                 SELECT *, count(*) OVER (PARTITION BY categoria, code) AS size FROM (
+                     SELECT DISTINCT categoria, codigo_fabricante AS code, marca, modelo, ano
+                     FROM $links JOIN vehicle_store USING (codigo_fabricante)
+                 ) WHERE COLUMNS(*) IS NOT NULL
+             )
+             SELECT categoria, a.code, b.code, count(*) / (a.size + b.size - count(*)) AS similarity
+             FROM fitted a JOIN fitted b USING (categoria, marca, modelo, ano)
+             WHERE a.code <> b.code GROUP BY 1, 2, 3, a.size, b.size HAVING similarity >= 0.75"""
+    true = set(sql_rows(sample_dir("sf0.01"), sql))
+    found = rows_of(substitute_codes(spark, sample_dir("sf0.01")))
+    assert true and set(found) <= true
+    assert len(found) == len({row[:2] for row in found}) >= 0.99 * len({row[:2] for row in true})
+
+
 def test_substitutes_stay_within_their_category(spark, tmp_path):
     loaded = awkward.at(5, 20)
     years = {"A": range(8), "B": range(8), "C": range(7), "D": range(3), "E": range(8), "F": [None]}

@@ -84,11 +84,22 @@ def test_rounding_names_the_measure_that_the_table_lacks(spark):
 def test_syncs_in_several_steps_give_the_full_rebuild(spark, lake, awkward_dir):
     tables = read_catalog(spark, awkward_dir)
     table = sync.publish_pairings(lake, *loaded_before(tables, at(5, 21)))
+    fitments = {name for name in table.read().inputFiles() if "padded=false" in name}
     assert not sync.sync_pairings(lake, *loaded_before(tables, at(6, 2))).isEmpty()
     assert not sync.sync_pairings(lake, *tables).isEmpty()
     assert sync.sync_pairings(lake, *tables).isEmpty()
     assert table.latest().number == 3
     assert_rows(table.read(), rows_of(sync.pairings(*tables)))
+    assert_rows(spark.table(table.sql_name).drop("load_batch"), rows_of(table.read()))
+    assert fitments and fitments <= set(table.read().inputFiles())
+
+
+def test_a_sync_follows_vehicle_rows_that_were_changed_in_place(spark, lake, awkward_dir):
+    attributes, aliases, vehicles = read_catalog(spark, awkward_dir)
+    table = sync.publish_pairings(lake, attributes, aliases, vehicles)
+    renamed = vehicles.replace("GL", "GLS").withColumn("dt_insert", F.lit(at(7, 1)))
+    sync.sync_pairings(lake, attributes, aliases, renamed)
+    assert_rows(table.read(), rows_of(sync.pairings(attributes, aliases, renamed)))
 
 
 def test_a_verified_sync_notices_rows_deleted_behind_its_back(spark, lake, awkward_dir):
