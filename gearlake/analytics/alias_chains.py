@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gearlake.columns import CODE
 from gearlake.operators.graph import nearest_sources, with_roots
 from gearlake.operators.joins import lookup_join
-from gearlake.plans.links import alias_pairs, fits
+from gearlake.plans.links import alias_pairs, fits, seller_codes
 from gearlake.session import materialize
 from gearlake.sources.tables import read_catalog, read_table
 
@@ -70,7 +70,7 @@ def nearest_fitted(attributes: DataFrame, aliases: DataFrame, vehicles: DataFram
         .agg(F.expr(f"min({way})").alias("way"))
         .selectExpr("codigo", f"substr(way.source, 2) AS {CODE}", "int(way.distance DIV 2) AS hops")
     )
-    return attributes.select("codigo").dropna().distinct().join(found, "codigo", "left")
+    return seller_codes(attributes).join(found, "codigo", "left")
 
 
 def code_families(spark: SparkSession, data_dir: str) -> DataFrame:

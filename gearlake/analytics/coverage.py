@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearlake.columns import CODE, LOAD_TIME, VEHICLE, VEHICLE_YEAR
+from gearlake.functions.nulls import not_null
 from gearlake.operators.joins import lookup_join, null_safe_join
 from gearlake.operators.ranking import top_k
 from gearlake.operators.reshape import missing_combinations
@@ -42,12 +43,12 @@ def uncovered_categories(
 ) -> DataFrame:
     """Each vehicle with each category that sells nothing for it."""
     known, sold = materialize_all(
-        vehicles.dropna(subset=VEHICLE).select(CODE, *VEHICLE).distinct(),
-        sold_codes(attributes, aliases, "categoria").dropna(),
+        vehicles.where(not_null(*VEHICLE)).select(CODE, *VEHICLE).distinct(),
+        sold_codes(attributes, aliases, "categoria").where(not_null("categoria")),
     )
     covered = materialize(known.join(sold, CODE, "left").select(*VEHICLE, "categoria").distinct())
     counts = covered.groupBy(*VEHICLE).agg(F.count("categoria").alias("covered_categories"))
-    categories = attributes.select("categoria").dropna().distinct()
+    categories = attributes.where(not_null("categoria")).select("categoria").distinct()
     return missing_combinations(covered, counts.select(*VEHICLE), categories).join(counts, VEHICLE)
 
 
@@ -66,7 +67,7 @@ def maker_shares(attributes: DataFrame, aliases: DataFrame, vehicles: DataFrame)
     """The vehicles that each maker reaches in a category: how many, how many alone, what share."""
     maker = ["categoria", "fabricante"]
     sold, fitted = materialize_all(
-        sold_codes(attributes.dropna(subset=["fabricante"]), aliases, *maker),
+        sold_codes(attributes.where(not_null("fabricante")), aliases, *maker),
         fits(vehicles, *VEHICLE),
     )
     reach = materialize(fanout_join(sold, fitted, [CODE]).select(*maker, *VEHICLE).distinct())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearlake.columns import CODE, FITMENT_KEY, LOAD_TIME, VEHICLE
+from gearlake.functions.nulls import not_null
 from gearlake.operators.joins import lookup_join
 from gearlake.operators.reshape import split_rows
 from gearlake.plans.links import sold_codes
@@ -38,7 +39,7 @@ def estimated_codes_per_vehicle(
     """
     code_hash = F.xxhash64(CODE).alias("code_hash")
     hashes, count = materialize_summing(sold.select(code_hash), F.lit(1))
-    listed = vehicles.dropna(subset=[CODE, "marca"]).select(code_hash, *VEHICLE)
+    listed = vehicles.where(not_null(CODE, "marca")).select(code_hash, *VEHICLE)
     if count <= max_broadcast_codes:
         listed = listed.join(F.broadcast(hashes), "code_hash", "left_semi")
     else:
@@ -98,7 +99,7 @@ def dominant_codes(feed: DataFrame, min_share: float) -> DataFrame:
     A frequent-items pass with a fixed number of counters names the candidates. A second pass counts
     only those, and all other codes as one, so neither shuffles more than a task's few counters.
     """
-    codes = feed.select(CODE).dropna()
+    codes = feed.select(CODE).where(not_null(CODE))
     counters = codes.stat.freqItems([CODE], min_share / 2).toDF("candidates")
     candidates = F.broadcast(counters.select(F.explode("candidates").alias("candidate")))
     return (

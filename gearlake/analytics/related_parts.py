@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gearlake.columns import CODE, VEHICLE_YEAR
 from gearlake.functions.keys import set_key
+from gearlake.functions.nulls import not_null
 from gearlake.functions.text import words
 from gearlake.operators.joins import lookup_join
 from gearlake.operators.matching import near_matches
@@ -25,7 +26,8 @@ def _equal_set_groups(attributes: DataFrame, aliases: DataFrame, members: DataFr
     sets = members.groupBy(F.col("id").alias(CODE)).agg(
         F.count("*").alias("fitments"), set_key("token").alias("fingerprint")
     )
-    codes = materialize(sold_codes(attributes, aliases, "categoria").dropna().join(sets, CODE))
+    sold = sold_codes(attributes, aliases, "categoria").where(not_null("categoria"))
+    codes = materialize(sold.join(sets, CODE))
     group = ["categoria", "fitments", "fingerprint"]
     groups = codes.groupBy(*group).agg(
         F.min(CODE).alias("group_code"),
@@ -68,7 +70,7 @@ def similar_names(attributes: DataFrame, threshold: float) -> DataFrame:
     """All pairs of product names whose sets of words are ``threshold`` alike or more."""
     names = materialize(
         attributes.select("nome_sku")
-        .dropna()
+        .where(not_null("nome_sku"))
         .distinct()
         .withColumn("tokens", F.sort_array(F.array_distinct(words("nome_sku"))))
     ).where("size(tokens) > 0")

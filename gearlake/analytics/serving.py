@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gearlake.columns import CODE, VEHICLE, VEHICLE_YEAR
+from gearlake.functions.nulls import not_null
 from gearlake.operators.salting import fanout_join
-from gearlake.plans.links import product_links
+from gearlake.plans.links import product_links, seller_codes
 from gearlake.session import materialize_all
 from gearlake.sources.lake import Lake, Table
 from gearlake.sources.landing import read_json_lines
@@ -28,7 +29,7 @@ def year_ranges(vehicles: DataFrame) -> DataFrame:
     # Years are distinct by now, so a window is short and year minus rank is constant along a run.
     rank = F.row_number().over(Window.partitionBy(*fitment).orderBy("ano"))
     return (
-        vehicles.dropna(subset=[CODE, *VEHICLE_YEAR])
+        vehicles.where(not_null(CODE, *VEHICLE_YEAR))
         .select(*fitment, "ano")
         .distinct()
         .withColumn("run", F.col("ano").cast("bigint") - rank)
@@ -46,7 +47,7 @@ def parts_by_vehicle(attributes: DataFrame, aliases: DataFrame, vehicles: DataFr
     """One row per make, model, year, category and seller code, with the trims that it fits."""
     links, trims = materialize_all(
         product_links(attributes, aliases, "categoria"),
-        vehicles.dropna(subset=[CODE, *VEHICLE_YEAR])
+        vehicles.where(not_null(CODE, *VEHICLE_YEAR))
         .groupBy(CODE, *VEHICLE_YEAR)
         .agg(F.expr("collect_set(nullif(trim(complemento), ''))").alias("trims")),
     )
@@ -79,7 +80,7 @@ def product_documents(attributes: DataFrame, aliases: DataFrame, vehicles: DataF
     """One nested row per seller code, with its manufacturer codes and its vehicles' years."""
     links, years = materialize_all(
         product_links(attributes, aliases),
-        vehicles.dropna(subset=[CODE, *VEHICLE])
+        vehicles.where(not_null(CODE, *VEHICLE))
         .groupBy(CODE, *VEHICLE)
         .agg(F.collect_set("ano").alias("anos")),
     )
@@ -91,7 +92,7 @@ def product_documents(attributes: DataFrame, aliases: DataFrame, vehicles: DataF
         .groupBy("codigo")
         .agg(F.collect_list(F.struct(*VEHICLE, "anos")).alias("vehicles"))
     )
-    sellers = attributes.select("codigo").dropna().distinct()
+    sellers = seller_codes(attributes)
     lists = [f"sort_array(nvl({name}, array())) AS {name}" for name in ("codes", "vehicles")]
     documents = sellers.join(codes, "codigo", "left").join(fitted, "codigo", "left")
     return documents.selectExpr("codigo", *lists)

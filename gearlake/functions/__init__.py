@@ -1 +1 @@
-"""Column expressions: slugs, decimal-comma numbers, hashed keys and points in time."""
+"""Column expressions: slugs, decimal-comma numbers, hashed keys, nulls and points in time."""

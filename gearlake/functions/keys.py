@@ -1,18 +1,11 @@
 """Surrogate keys: SHA-256 over the fields that identify a row."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def any_null(fields: Sequence[str]) -> Column:
-    """Whether any of the fields is null."""
-    return reduce(or_, [F.isnull(field) for field in fields])
-
-
 def key_text(fields: Sequence[str]) -> Column:
     """The fields' text run together, or null if any of them is null."""
     return F.concat(*[F.col(field).cast("string") for field in fields])

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearlake.columns import CODE, PLAUSIBLE_YEARS
+from gearlake.functions.nulls import not_null
 from gearlake.functions.text import normal_code, words
 from gearlake.models.evaluation import held_out, linear_score, report
 from gearlake.operators.joins import broadcast_if_small, lookup_join
@@ -117,7 +118,7 @@ def rank_codes(attributes: DataFrame, aliases: DataFrame, vehicles: DataFrame, k
     training, and ``label`` whether the proposal is one of them.
     """
     names, links, code_facts = materialize_all(
-        attributes.dropna(subset=["codigo"])
+        attributes.where(not_null("codigo"))
         .groupBy("codigo", "nome_sku", "fabricante")
         .agg(F.min("row_id").alias("first_row")),
         alias_pairs(aliases),

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearlake.columns import PRODUCT_KEY
+from gearlake.functions.nulls import not_null
 from gearlake.functions.text import words
 from gearlake.models.evaluation import held_out, report
 from gearlake.operators.joins import broadcast_if_small, lookup_join
@@ -41,7 +42,7 @@ def _products_with_clues(attributes: DataFrame) -> DataFrame:
 
 def _train(clues: DataFrame) -> DataFrame:
     """Each clue's votes: of its ``total`` products, ``count`` are in the category ``predicted``."""
-    counts = clues.dropna(subset=["label"]).groupBy("clue", "label").count()
+    counts = clues.where(not_null("label")).groupBy("clue", "label").count()
     totals = counts.groupBy("clue").agg(F.sum("count").alias("total"))
     votes = lookup_join(counts, totals, ["clue"]).withColumnRenamed("label", "predicted")
     return votes.where(F.col("count") / F.col("total") >= MIN_SHARE)
@@ -49,7 +50,7 @@ def _train(clues: DataFrame) -> DataFrame:
 
 def _commonest_category(products: DataFrame) -> Column:
     """The largest category among the training products, not counting the product itself."""
-    sizes = products.dropna(subset=["label"]).groupBy("label").agg((-F.count("*")).alias("rarity"))
+    sizes = products.where(not_null("label")).groupBy("label").agg((-F.count("*")).alias("rarity"))
     leaders = sizes.orderBy("rarity", "label").take(2)
     if not leaders:
         return F.lit(None).cast("string")

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from gearlake.columns import CODE, VEHICLE
 from gearlake.models.evaluation import report
-from gearlake.operators.joins import broadcast_if_small
-from gearlake.operators.overlap import telling_overlaps
+from gearlake.operators.joins import broadcast_if_small, lookup_join
 from gearlake.operators.ranking import global_rank, top_k
 from gearlake.operators.reshape import repeat_rows
 from gearlake.plans.links import fits
@@ -46,16 +45,24 @@ def _popular_candidates(known: DataFrame, k: int) -> DataFrame:
     return repeat_rows(enough, "owner").withColumn("evidence", F.lit(0.0))
 
 
-def _implied_candidates(known: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """For each code, where the rules lead from its vehicles, with confidence as ``evidence``."""
-    rules = (
-        telling_overlaps(known)
+def _rules(known: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Rules from ``owner`` to ``other``, with their confidence as ``evidence``.
+
+    That is the chance of getting there by picking one of the vehicle's codes, and then one of that
+    code's other vehicles. A vehicle's chances add up to less than 1, so it has few rules. Generic
+    codes spread theirs too thinly to ever make a rule, so their vehicles are not paired.
+    """
+    chances = known.groupBy("item").agg(F.expr("try_divide(1, count(*) - 1)").alias("chance"))
+    telling = lookup_join(known, chances.where(F.col("chance") >= MIN_CONFIDENCE), ["item"])
+    return (
+        telling.join(telling.selectExpr("item", "owner AS other"), "item")
+        .where("owner <> other")
+        .groupBy("owner", "other")
+        .agg(F.sum("chance").alias("chances"))
         .join(vehicles, "owner")
-        .selectExpr("owner", "other", "shared / (count + 1) AS evidence")
+        .selectExpr("owner", "other", "round(chances / (count + 1), 9) AS evidence")
         .where(F.col("evidence") >= MIN_CONFIDENCE)
     )
-    implied = known.join(broadcast_if_small(rules), "owner")
-    return implied.selectExpr("item", "other AS owner", "evidence")
 
 
 def _best_unpaired(
@@ -107,7 +114,8 @@ def suggest_fitments(stored: DataFrame, later: DataFrame, k: int) -> tuple[DataF
     # With a code's pairs together, its candidates are mostly summed before they are shuffled.
     known = materialize(_pairs(fitted, vehicles).repartitionByRange(*_PAIR))
     popular = _popular_candidates(known, k)
-    candidates = popular.union(_implied_candidates(known, vehicles))
+    implied = known.join(broadcast_if_small(_rules(known, vehicles)), "owner")
+    candidates = popular.union(implied.select("item", "other", "evidence"))
     suggested = materialize(_best_unpaired(candidates, known, vehicles, k))
     baseline = _best_unpaired(popular, known, vehicles, k)
     rates = hit_rates(known, _pairs(fits(later, *VEHICLE), vehicles), suggested, baseline)

@@ -5,6 +5,7 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gearlake.functions.nulls import not_null
 from gearlake.functions.text import slug, slug_name
 
 MAX_LABELS = 1000
@@ -17,7 +18,7 @@ class Labels:
     """
 
     def __init__(self, rows: DataFrame, column: str, limit: int = MAX_LABELS):
-        counts = rows.select(column).dropna().groupBy(column).count()
+        counts = rows.where(not_null(column)).groupBy(column).count()
         found = counts.orderBy(F.desc("count"), column).limit(limit + 1).collect()
         self.column = column
         self.common = [row[column] for row in found[:limit]]

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gearlake.functions.nulls import not_null
 from gearlake.operators.salting import full_lookup_join
 
 
@@ -20,7 +21,7 @@ def keep_greatest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 
 def require_unique(rows: DataFrame, key: str) -> None:
     """Raise if a non-null ``key`` occurs twice, as a strict merge does."""
-    repeated = rows.dropna(subset=[key]).groupBy(key).count().where("count > 1").first()
+    repeated = rows.where(not_null(key)).groupBy(key).count().where("count > 1").first()
     if repeated:
         raise ValueError(f"{key} {repeated[key]} occurs {repeated['count']} times in the source")
 
@@ -37,7 +38,7 @@ def merge_changes(
     """
     unmatched = F.lit("deleted" if mirror else "kept")
     values = F.struct(*[name for name in target.columns if name != key])
-    old = target.dropna(subset=[key]).select(key, values.alias("_old"))
+    old = target.where(not_null(key)).select(key, values.alias("_old"))
     pairs = full_lookup_join(old, source.select(key, values.alias("_new")), [key])
     action = (
         F.when(F.isnull("_old"), "inserted").when(F.isnull("_new"), unmatched).otherwise("updated")

@@ -45,12 +45,6 @@ def similarity_links(
     return linked.selectExpr("owner AS node", "other")
 
 
-def telling_overlaps(holdings: DataFrame, wide_owners: int = WIDE_OWNERS) -> DataFrame:
-    """``(owner, other, shared)``, counting the items that are not wide and so tell owners apart."""
-    pairs = _narrow_pairs(_with_bits(holdings, wide_owners))
-    return pairs.groupBy("owner", "other").agg(F.count("*").alias("shared"))
-
-
 def _narrow_pairs(holdings: DataFrame) -> DataFrame:
     narrow = holdings.where("bit IS NULL").drop("bit")
     pairs = fanout_join(narrow, narrow.withColumnRenamed("owner", "other"), ["item"])

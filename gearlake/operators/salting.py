@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gearlake.functions.keys import any_null
+from gearlake.functions.nulls import any_null
 from gearlake.session import shuffle_partitions
 
 CELL_ROWS = 25_000

@@ -9,35 +9,45 @@ from pyspark.sql import functions as F
 
 from gearlake.columns import CODE
 from gearlake.functions.keys import set_key
+from gearlake.functions.nulls import not_null
 from gearlake.operators.joins import lookup_join, null_safe_join
 from gearlake.operators.salting import fanout_join
 from gearlake.session import materialize
 
 
+def _alias_rows(aliases: DataFrame) -> DataFrame:
+    return aliases.where(not_null("alias", CODE)).selectExpr("alias AS codigo", CODE)
+
+
 def alias_pairs(aliases: DataFrame) -> DataFrame:
     """The distinct ``(codigo, codigo_fabricante)`` of the alias table, neither null."""
-    return aliases.selectExpr("alias AS codigo", CODE).dropna().distinct()
+    return _alias_rows(aliases).distinct()
+
+
+def seller_codes(attributes: DataFrame, *columns: str) -> DataFrame:
+    """The distinct non-null seller codes of products, per value of their ``columns``."""
+    return attributes.where(not_null("codigo")).select("codigo", *columns).distinct()
 
 
 def product_links(attributes: DataFrame, aliases: DataFrame, *columns: str) -> DataFrame:
-    """The distinct seller codes of products, with ``columns`` and each manufacturer code."""
-    sellers = attributes.select("codigo", *columns).distinct()
-    return lookup_join(alias_pairs(aliases), sellers, ["codigo"])
+    """The :func:`seller_codes`, once with each of their manufacturer codes."""
+    return lookup_join(alias_pairs(aliases), seller_codes(attributes, *columns), ["codigo"])
 
 
 def sold_codes(attributes: DataFrame, aliases: DataFrame, *columns: str) -> DataFrame:
     """The distinct manufacturer codes that some product sells, per value of its ``columns``."""
-    return product_links(attributes, aliases, *columns).select(CODE, *columns).distinct()
+    links = lookup_join(_alias_rows(aliases), seller_codes(attributes, *columns), ["codigo"])
+    return links.select(CODE, *columns).distinct()
 
 
 def fits(vehicles: DataFrame, *columns: str) -> DataFrame:
     """The distinct combinations of a code and ``columns``, none of them null."""
-    return vehicles.select(CODE, *columns).dropna().distinct()
+    return vehicles.where(not_null(CODE, *columns)).select(CODE, *columns).distinct()
 
 
 def listings(vehicles: DataFrame, *columns: str) -> DataFrame:
     """Like :func:`fits`, over the rows that name a code and a make; other nulls are values."""
-    return vehicles.dropna(subset=[CODE, "marca"]).select(CODE, *columns).distinct()
+    return vehicles.where(not_null(CODE, "marca")).select(CODE, *columns).distinct()
 
 
 def seller_reach(links: DataFrame, reached: DataFrame) -> tuple[DataFrame, DataFrame]:

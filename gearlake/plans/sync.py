@@ -55,7 +55,7 @@ def touched_sellers(
 ) -> DataFrame:
     """The seller codes whose pairings can depend on a row loaded ``after`` a microsecond."""
     recent = F.lit(True) if after is None else F.col(LOAD_TIME) > instant(after)
-    refitted = vehicles.where(recent).select(CODE).dropna().distinct()
+    refitted = fits(vehicles.where(recent))
     relinked = aliases.where(recent).union(lookup_join(aliases, refitted, [CODE], "left_semi"))
     return attributes.where(recent).select("codigo").union(relinked.select("alias")).distinct()
 

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gearlake.columns import CODE, FITMENT_KEY, LOAD_TIME, VEHICLE_FIELDS
-from gearlake.functions.keys import any_null, hash_key, safe_key
+from gearlake.functions.keys import hash_key, safe_key
+from gearlake.functions.nulls import any_null
 from gearlake.operators.merge import keep_greatest, merge_changes, require_unique, surviving_rows
 from gearlake.operators.reshape import split_rows
 from gearlake.session import side_by_side

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearlake.columns import LOAD_TIME, PRODUCT_KEY
+from gearlake.functions.nulls import not_null
 from gearlake.functions.text import is_blank, slug, slug_name
 from gearlake.operators.joins import lookup_join, null_safe_join
 from gearlake.operators.labels import Labels
@@ -15,7 +16,7 @@ _DESCRIPTION = [name for name in PRODUCT_KEY if name != "codigo"]
 def label_columns(attributes: DataFrame) -> DataFrame:
     """Each label's column name in silver, gold and the warehouse, and whether that is usable."""
     labels = (
-        attributes.dropna(subset=["nome_atributo"])
+        attributes.where(not_null("nome_atributo"))
         .groupBy("nome_atributo")
         .agg(F.count("*").alias("row_count"))
         .withColumn("slug", slug("nome_atributo"))
@@ -41,7 +42,7 @@ def label_columns(attributes: DataFrame) -> DataFrame:
 def cell_conflicts(attributes: DataFrame) -> DataFrame:
     """The attributes of a product that came with several values: the one kept and the latest."""
     return (
-        attributes.dropna(subset=["nome_atributo", "valor_atributo"])
+        attributes.where(not_null("nome_atributo", "valor_atributo"))
         .withColumn("slug", Labels(attributes, "nome_atributo").slug())
         .groupBy(*PRODUCT_KEY, "slug", "valor_atributo")
         .agg(F.min("row_id").alias("first_row"), F.max("row_id").alias("last_row"))
@@ -74,7 +75,7 @@ def completeness(attributes: DataFrame) -> DataFrame:
 def merged_variants(attributes: DataFrame) -> DataFrame:
     """One product per seller code, each field from the first row that has it."""
     variants = (
-        attributes.dropna(subset=["codigo"])
+        attributes.where(not_null("codigo"))
         .groupBy(*PRODUCT_KEY)
         .agg(F.min("row_id").alias("first_row"), F.count("*").alias("rows"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gearlake.columns import CODE, LOAD_TIME, PLAUSIBLE_YEARS, VEHICLE, VEHICLE_YEAR
+from gearlake.functions.nulls import not_null
 from gearlake.functions.times import instant, newest_load
 from gearlake.operators.joins import lookup_join
 from gearlake.operators.salting import fanout_join
@@ -31,7 +32,7 @@ def withdrawn(
     newest = instant(newest_load(feed))
     unlisted = (
         stored.unionByName(pulled, allowMissingColumns=True)
-        .dropna(subset=fitment)
+        .where(not_null(*fitment))
         .groupBy(*fitment)
         .agg(F.max("stored_at").alias("stored_at"), F.max("pulled_at").alias("pulled_at"))
         .where(F.isnotnull("stored_at") & ~F.col("pulled_at").eqNullSafe(newest))

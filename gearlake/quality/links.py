@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearlake.columns import CODE, LOAD_TIME, PRODUCT_KEY, VEHICLE
+from gearlake.functions.nulls import not_null
 from gearlake.functions.text import normal_code
 from gearlake.operators.joins import lookup_join
 from gearlake.operators.ranking import commonest
-from gearlake.plans.links import alias_pairs, fits, product_links, seller_reach
+from gearlake.plans.links import alias_pairs, fits, product_links, seller_codes, seller_reach
 from gearlake.session import materialize, materialize_all, side_by_side
 from gearlake.sources.tables import read_catalog, read_table
 
@@ -17,7 +18,7 @@ from gearlake.sources.tables import read_catalog, read_table
 def repeated_aliases(aliases: DataFrame) -> DataFrame:
     """Aliases with several rows: ``ambiguous`` if they name several codes, else ``repeated``."""
     return (
-        aliases.dropna(subset=["alias"])
+        aliases.where(not_null("alias"))
         .groupBy("alias", CODE)
         .count()
         .groupBy("alias")
@@ -33,7 +34,7 @@ def products_without_vehicles(
     attributes: DataFrame, aliases: DataFrame, vehicles: DataFrame
 ) -> DataFrame:
     """The products that reach no vehicle, with the first link that is missing as ``reason``."""
-    rows = aliases.selectExpr("alias AS codigo", CODE).dropna(subset=["codigo"])
+    rows = aliases.selectExpr("alias AS codigo", CODE).where(not_null("codigo"))
     progress = (
         lookup_join(rows, fits(vehicles).withColumn("fitted", F.lit(True)), [CODE], "left")
         .groupBy("codigo")
@@ -52,14 +53,14 @@ def codes_without_products(
     attributes: DataFrame, aliases: DataFrame, vehicles: DataFrame
 ) -> DataFrame:
     """The codes that fit vehicles but that no product sells."""
-    sellers = attributes.select("codigo").distinct().withColumn("sold", F.lit(True))
+    sellers = seller_codes(attributes).withColumn("sold", F.lit(True))
     aliased = (
         lookup_join(alias_pairs(aliases), sellers, ["codigo"], "left")
         .groupBy(CODE)
         .agg(F.count("sold").alias("sellers"))
     )
     listed = (
-        vehicles.dropna(subset=[CODE])
+        vehicles.where(not_null(CODE))
         .groupBy(CODE)
         .agg(F.count_distinct(*VEHICLE).alias("vehicles"), F.max(LOAD_TIME).alias("last_listed"))
     )
@@ -72,9 +73,9 @@ def codes_without_products(
 
 def doubtful_links(attributes: DataFrame, aliases: DataFrame, vehicles: DataFrame) -> DataFrame:
     """The links whose product's maker is not among those listed for the code."""
-    makers = vehicles.select(CODE, "fabricante").dropna().groupBy(CODE, "fabricante").count()
+    makers = vehicles.where(not_null(CODE, "fabricante")).groupBy(CODE, "fabricante").count()
     usual = commonest(makers, [CODE], "fabricante", weight="count").toDF(CODE, "listed_fabricante")
-    links = product_links(attributes, aliases, "fabricante").dropna()
+    links = product_links(attributes, aliases, "fabricante").where(not_null("fabricante"))
     unlisted = links.join(makers, [CODE, "fabricante"], "left_anti")
     return lookup_join(unlisted, usual, [CODE]).select(
         "codigo", "fabricante", CODE, "listed_fabricante"
@@ -123,9 +124,7 @@ def normalization_gains(
         lambda: _reach(aliases, fitted, "normal", normal_code),
     )
     sellers = (
-        attributes.select("codigo")
-        .dropna()
-        .distinct()
+        seller_codes(attributes)
         .join(exact.withColumnRenamed("exact", "codigo"), "codigo", "left")
         .withColumn("normal", normal_code("codigo"))
     )

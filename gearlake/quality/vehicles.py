@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gearlake.columns import CODE, FITMENT_KEY, LOAD_TIME, PLAUSIBLE_YEARS, VEHICLE, VEHICLE_FIELDS
 from gearlake.functions.keys import hash_key, key_text
+from gearlake.functions.nulls import not_null
 from gearlake.functions.text import is_blank, words
 from gearlake.operators.joins import lookup_join
 from gearlake.operators.ranking import commonest
@@ -103,7 +104,7 @@ def key_collisions(trims: DataFrame) -> DataFrame:
 def standard_names(vehicles: DataFrame) -> DataFrame:
     """Each spelling of a make and model, with the commonest spelling of the same words."""
     spellings = materialize(
-        vehicles.dropna(subset=VEHICLE)
+        vehicles.where(not_null(*VEHICLE))
         .groupBy(*VEHICLE)
         .agg(F.count("*").alias("row_count"))
         .withColumns({f"{name}_slug": F.array_join(words(name), "-") for name in VEHICLE})

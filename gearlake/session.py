@@ -21,6 +21,8 @@ TUNING = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Catalogue rows compress to a few bytes, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    # A task keeps a sketch per vehicle or category in memory, instead of sorting all its rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
 
 SETTINGS = TUNING | {

@@ -28,7 +28,7 @@ class Location:
         """How many files and folders the folder holds; 0 if it is missing."""
         return len(self._files.listStatus(self._path)) if self.exists() else 0
 
-    def folder_names(self) -> list[str]:
+    def partition_names(self) -> list[str]:
         """The names of the folders that a partitioned write has made in this one."""
         found = self._files.globStatus((self / "*=*")._path) or []
         return sorted(entry.getPath().getName() for entry in found)

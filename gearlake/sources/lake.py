@@ -128,12 +128,9 @@ class Table:
 
     def append(self, rows: DataFrame, note: Note = None) -> Version:
         """Add rows as a further folder, all or nothing. They must have the table's columns."""
-        kept = []
-        if self.exists():
-            current = self.latest()
-            if current.partition_by or current.columns.simpleString() != rows.schema.simpleString():
-                raise ValueError(f"the rows do not fit the columns or the layout of {self.path}")
-            kept = current.folders
+        kept = self.latest().folders if self.exists() else []
+        if kept:
+            self._require_fit(rows)
         draft = self._draft(rows)
         return self._commit(replace(draft, folders=kept + draft.folders, in_batches=True), note)
 
@@ -143,9 +140,11 @@ class Table:
         The column ``split_by`` is not stored. Its values each get a folder, whose name ends in
         ``<split_by>=<value>``, so that the next amendment can replace just the rows of one value.
         """
+        if kept:
+            self._require_fit(rows.drop(split_by))
         draft = self._draft(rows, [split_by])
         (home,), (location,) = draft.folders, self.locations(draft)
-        parts = [f"{home}/{name}" for name in Location(self.spark, location).folder_names()]
+        parts = [f"{home}/{name}" for name in Location(self.spark, location).partition_names()]
         flat = replace(draft, schema=rows.drop(split_by).schema.jsonValue(), partition_by=[])
         return self._commit(replace(flat, folders=kept + parts, in_batches=True), note)
 
@@ -161,6 +160,11 @@ class Table:
         else:
             register_folder(self.spark, self.sql_name, schema, locations[0], version.partition_by)
 
+    def _require_fit(self, rows: DataFrame) -> None:
+        current = self.latest()
+        if current.partition_by or current.columns.simpleString() != rows.schema.simpleString():
+            raise ValueError(f"the rows do not fit the columns or the layout of {self.path}")
+
     def _record(self, number: int) -> Location:
         return self._versions / f"{number:06d}.json"
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearlake.columns import CODE, LOAD_TIME, MEASURES, PRODUCT_KEY
+from gearlake.functions.nulls import not_null
 from gearlake.operators.joins import lookup_join
 from gearlake.plans.products import first_readings, measure_readings
 from gearlake.session import cached, side_by_side
@@ -61,11 +62,11 @@ def link_products(lake: Lake, attributes: DataFrame, aliases: DataFrame) -> Stre
 
     # Both inputs travel in one stream, in which a product row is one without a code.
     both = (
-        aliases.dropna(subset=[CODE])
+        aliases.where(not_null(CODE))
         .select("alias", CODE, LOAD_TIME)
         .union(attributes.select("codigo", F.lit(None), LOAD_TIME))
         .toDF("codigo", CODE, "seen_at")
-        .dropna(subset=["codigo"])
+        .where(not_null("codigo"))
     )
     return StreamJob(both, links, handle)
 

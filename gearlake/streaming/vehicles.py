@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearlake.columns import CODE, LOAD_TIME, VEHICLE, VEHICLE_YEAR
+from gearlake.functions.nulls import not_null
 from gearlake.operators.joins import lookup_join, unmatched
 from gearlake.operators.salting import fanout_join
 from gearlake.plans.links import fits, product_links, sold_codes
@@ -57,7 +58,7 @@ def enrich_records(
         with cached(per_key(fitment, last_listed="max")(arrived)) as listed:
             pairings.take(fanout_join(links, listed, [CODE]), batch)
 
-    usable = records.dropna(subset=[CODE, "complemento"])
+    usable = records.where(not_null(CODE, "complemento"))
     stream = usable.select(*fitment, F.col(LOAD_TIME).alias("last_listed"))
     return StreamJob(stream, pairings, handle)
 
@@ -73,7 +74,7 @@ def announce_fitments(lake: Lake, records: DataFrame, vehicles: DataFrame) -> St
         with cached(arrived.distinct()) as listed:
             announced.take(unmatched(listed, old, fitment), batch)
 
-    return StreamJob(records.select(*fitment).dropna(), announced, handle)
+    return StreamJob(records.select(*fitment).where(not_null(*fitment)), announced, handle)
 
 
 def count_coverage(lake: Lake, records: DataFrame, sold: DataFrame) -> StreamJob:
@@ -97,7 +98,7 @@ def count_coverage(lake: Lake, records: DataFrame, sold: DataFrame) -> StreamJob
             counts.take(gains.drop(CODE), batch)
             counted.take(new.select(*pair), batch)
 
-    usable = records.dropna(subset=[CODE, "marca", "complemento"])
+    usable = records.where(not_null(CODE, "marca", "complemento"))
     stream = usable.select(*pair, F.col("received_at").alias("last_received"))
     return StreamJob(stream, counts, handle)
 

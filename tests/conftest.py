@@ -11,7 +11,8 @@ from tests import awkward
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a task that fails is tried again.
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
             "spark.default.parallelism": "4",
             "spark.sql.shuffle.partitions": "4",

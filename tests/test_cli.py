@@ -45,7 +45,7 @@ def result_of(spark, gearlake, tmp_path):
     return run
 
 
-def test_two_deliveries_are_built_and_analysed(spark, gearlake, result_of, lake, tmp_path):
+def test_two_deliveries_are_built_and_analysed(spark, gearlake, result_of, lake, tmp_path, capsys):
     zone = tmp_path / "landing"
     zone.mkdir()
     (zone / "a.csv").write_text("Código Fabricante,Alias\nK1,007\nK2,S2\nK1,7\n", "utf-8")
@@ -71,6 +71,8 @@ def test_two_deliveries_are_built_and_analysed(spark, gearlake, result_of, lake,
     answers += [(2, "Molas", None, 1), (2, "Filtros", None, 1), (2, None, None, 0)]
     answers += [(4, "A", "B", 1), (5, "2000", None, 1)]
     assert_rows(result_of("report", "--lake", lake.root), answers)
+    gearlake("report", "--lake", lake.root)
+    assert "|4|A|B|1|" in capsys.readouterr().out.replace(" ", "")
 
     unlinked = result_of("run", "unlinked_products", lake.root).select("codigo", "reason")
     assert_rows(unlinked, [("S2", "no_vehicle"), ("S3", "no_alias")])

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from gearlake.functions.nulls import not_null
 from gearlake.operators.joins import broadcast_if_small, lookup_join, null_safe_join, unmatched
 from gearlake.operators.salting import fanout_join, full_lookup_join
 from tests.support import assert_rows, frame, largest_share, plan_of, rows_of
@@ -87,7 +88,8 @@ def test_a_hot_key_of_a_merge_is_spread(spark, settings, key):
     assert largest_share(full_lookup_join(with_hot_third(spark, key), lookup, ["key"], 50)) < 0.1
 
 
-def test_spark_splits_the_hot_key_of_a_lookup_even_after_an_aggregate(spark, settings):
+@pytest.mark.parametrize("key", ["0", "if(id = 3, NULL, 0)"])
+def test_spark_splits_the_hot_key_of_a_lookup_even_after_an_aggregate(spark, settings, key):
     settings(
         {
             "spark.sql.shuffle.partitions": "32",
@@ -95,7 +97,7 @@ def test_spark_splits_the_hot_key_of_a_lookup_even_after_an_aggregate(spark, set
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
         }
     )
-    facts = with_hot_third(spark, 0)
+    facts = with_hot_third(spark, key).where(not_null("key"))
     joined = lookup_join(facts, facts.groupBy("key").count(), ["key"], "left")
     joined.collect()
     assert "skew=true" in plan_of(joined)

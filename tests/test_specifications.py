@@ -27,7 +27,7 @@ def check(spark, name, data_dir):
 def outcomes(request, spark, awkward_dir, empty_dir):
     """Small jobs mostly wait for planning, so the selected cases run a few at a time."""
     folders = {"sample": sample_dir("sf0.001"), "awkward": awkward_dir, "empty": empty_dir}
-    selected = [item for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if "outcomes" in item.fixturenames]
     cases = [(item.callspec.params["name"], item.callspec.params["data"]) for item in selected]
     with ThreadPoolExecutor(6) as pool:
         yield {(name, data): pool.submit(check, spark, name, folders[data]) for name, data in cases}
@@ -38,3 +38,9 @@ def outcomes(request, spark, awkward_dir, empty_dir):
 @pytest.mark.parametrize("data", ["awkward", "sample", "empty"])
 def test_job_runs_and_matches_its_statement(outcomes, name, data):
     outcomes[name, data].result()
+
+
+def test_a_question_reads_only_the_columns_and_rows_that_it_needs(spark):
+    plan = plan_of(JOBS["best_covered_vehicle"](spark, sample_dir("sf0.001")))
+    assert "ReadSchema: struct<codigo_fabricante:string,marca:string,modelo:string>" in plan
+    assert "PushedFilters: [IsNotNull(codigo_fabricante), IsNotNull(marca)]" in plan

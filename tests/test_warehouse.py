@@ -5,8 +5,10 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from gearlake.operators.salting import fanout_join
 from gearlake.plans import catalog, sync
 from gearlake.plans.vehicles import adopt_vehicles
 from gearlake.plans.warehouse import publish, rounded_measures
@@ -61,6 +63,20 @@ def test_the_number_of_export_files_does_not_change_the_rows(spark, lake):
         assert_rows(spark.sql(f"SELECT produto_codigo FROM {table.sql_name}"), rows_of(gold))
 
 
+def test_tasks_that_are_lost_and_retried_neither_drop_nor_repeat_rows(spark, lake):
+    def lost_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost task")
+
+    vehicles = spark.range(600, numPartitions=3).selectExpr("id % 2 AS code", "id AS vehicle")
+    products = spark.range(6).selectExpr("id % 3 AS code", "id AS product")
+    flaky = vehicles.mapInArrow(lost_once, vehicles.schema)
+    gold = fanout_join(products, flaky, ["code"], "left", cell_rows=50)
+    table = publish(lake, gold.mapInArrow(lost_once, gold.schema))
+    assert_rows(table.read(), rows_of(products.join(vehicles, "code", "left")))
+
+
 def test_names_that_would_clash_in_the_warehouse_are_refused(spark, lake):
     with pytest.raises(ValueError, match="clash"):
         publish(lake, spark.sql("SELECT 1 AS `a-b`, 2 AS a_b"))
