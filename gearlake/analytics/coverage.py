@@ -29,7 +29,7 @@ def hierarchy_counts(attributes: DataFrame, aliases: DataFrame, vehicles: DataFr
     overall = links.sparkSession.sql("SELECT 'all', NULL, NULL, NULL, 0, 0")
     sold = fits(links).join(main.groupBy(CODE).count(), CODE, "left")
     return (
-        nodes.join(sold, CODE)
+        lookup_join(nodes, sold, [CODE])
         .selectExpr(*node, "1 AS codes", "nvl(count, 0) AS seller_codes")
         .union(beyond.selectExpr(*node, "0", "sellers"))
         .union(overall)

@@ -4,6 +4,7 @@ import functools
 import json
 import re
 import unicodedata
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,22 +17,23 @@ _NOT_ASCII = r"[^\x00-\x7f]"
 _RARE = r"[^\x00-\xbb\xbf-\xff]"
 
 # Above the first two planes, Unicode has no character that decomposes into ASCII.
-_DECOMPOSABLE = range(0x80, 0x20000)
+_DECOMPOSABLE = range(0x20000)
 
 
-def _ascii(text: str) -> str:
-    return unicodedata.normalize("NFKD", text).encode("ascii", "ignore").decode()
+def _folded(text: str) -> str:
+    return unicodedata.normalize("NFKD", text).encode("ascii", "ignore").decode().lower()
 
 
 def slug_name(name: str) -> str:
     """The slug of one column name: ``Peso Líquido (Kg)`` gives ``peso-liquido-kg``."""
-    return "-".join(re.findall(_WORD, re.sub(_COMMA_BETWEEN_DIGITS, "", _ascii(name).lower())))
+    return "-".join(re.findall(_WORD, re.sub(_COMMA_BETWEEN_DIGITS, "", _folded(name))))
 
 
 @functools.cache
 def _spellings() -> dict[str, str]:
-    """Every non-ASCII character that leaves something in ASCII, with what it leaves."""
-    return {char: text for char in map(chr, _DECOMPOSABLE) if (text := _ascii(char))}
+    """Every character that folding turns into other text, with that text."""
+    folded = {char: _folded(char) for char in map(chr, _DECOMPOSABLE)}
+    return {char: text for char, text in folded.items() if text not in ("", char)}
 
 
 def _translate(text: Column | str, spellings: dict[str, str]) -> Column:
@@ -56,7 +58,7 @@ def fold(text: Column | str) -> Column:
 
     walked = F.array_join(F.transform(F.split(_translate(text, spellings), ""), spell), "")
     folded = F.when(F.rlike(text, F.lit(_RARE)), walked).otherwise(_translate(text, latin))
-    return F.lower(F.regexp_replace(folded, _NOT_ASCII, ""))
+    return F.regexp_replace(folded, _NOT_ASCII, "")
 
 
 def words(text: Column | str) -> Column:
@@ -77,5 +79,5 @@ def is_blank(text: Column | str) -> Column:
 
 def normal_code(code: Column | str) -> Column:
     """A code's ASCII letters and digits, upper-cased, without leading zeros; null if none."""
-    bare = F.ltrim(F.upper(F.regexp_replace(code, "[^A-Za-z0-9]", "")), F.lit("0"))
-    return F.nullif(bare, F.lit(""))
+    plain = F.regexp_replace(F.translate(code, ascii_lowercase, ascii_uppercase), "[^A-Z0-9]", "")
+    return F.nullif(F.ltrim(plain, F.lit("0")), F.lit(""))

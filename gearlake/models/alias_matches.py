@@ -130,10 +130,10 @@ def rank_codes(attributes: DataFrame, aliases: DataFrame, vehicles: DataFrame, k
         .join(links.groupBy("codigo").count(), "codigo", "left")
         .select("codigo", F.isnotnull("count").alias("linked"), held_out().alias("held_out"))
     )
+    roles = sellers.selectExpr("codigo", "linked AND NOT held_out AS training")
     candidates = materialize(
-        candidate_links(names, code_facts, k)
+        lookup_join(candidate_links(names, code_facts, k), roles, ["codigo"])
         .join(links.withColumn("label", F.lit(1.0)), _LINK, "left")
-        .join(sellers.selectExpr("codigo", "linked AND NOT held_out AS training"), "codigo")
         .fillna({"label": 0.0})
     )
     best = keep_greatest(_with_probability(candidates).drop("training"), _LINK, ["probability"])

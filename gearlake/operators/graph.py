@@ -103,7 +103,7 @@ def _doubled(jumps: DataFrame) -> DataFrame:
 def _relax(best: DataFrame, steps: DataFrame, jumps: DataFrame) -> DataFrame:
     """Each node's best way after one more move; ``improved`` tells whether that is a new one."""
     moves = steps.union(jumps.where("via <> other").select(*steps.columns))
-    offers = moves.join(best.withColumnRenamed("node", "other"), "other").selectExpr(
+    offers = lookup_join(moves, best.withColumnRenamed("node", "other"), ["other"]).selectExpr(
         "node", "struct(distance + length AS distance, source, true AS improved) AS way"
     )
     known = best.selectExpr("node", "struct(distance, source, false AS improved) AS way")

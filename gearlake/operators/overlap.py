@@ -1,7 +1,8 @@
 """Exact Jaccard neighbours among owners of many items, where some items belong to almost all.
 
-Counting shared items by a self-join would pair every two owners of such a *wide* item. Instead, the
-widest items become bits of a mask per owner, and what two owners share of them is a bit count.
+Items with the same owners are first merged into one, with a weight. Counting shared items by a
+self-join would still pair every two owners of such a *wide* item. Instead, the widest items become
+bits of a mask per owner, and what two owners share of them is read from their masks.
 
 An owner can still have a best neighbour with which it shares only wide items. Take the narrowest
 of those. Among that item's owners, those whose masks agree on all wider items share at least as
@@ -11,9 +12,10 @@ owners with leaders therefore loses nothing, and the widest item needs just one
 The functions take ``holdings``: distinct ``(owner, item)`` rows, which they read several times.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from gearlake.functions.keys import set_key
 from gearlake.operators.ranking import top_k
 from gearlake.operators.salting import fanout_join
 from gearlake.session import materialize
@@ -45,42 +47,59 @@ def similarity_links(
     return linked.selectExpr("owner AS node", "other")
 
 
-def _narrow_pairs(holdings: DataFrame) -> DataFrame:
-    narrow = holdings.where("bit IS NULL").drop("bit")
-    pairs = fanout_join(narrow, narrow.withColumnRenamed("owner", "other"), ["item"])
-    return pairs.where("owner <> other").drop("item")
-
-
 def _sufficient_pairs(holdings: DataFrame, leaders: int, wide_owners: int) -> DataFrame:
     """Ordered pairs that share a narrow item or have a leader as ``other``, measured exactly."""
-    holdings = _with_bits(holdings, wide_owners)
-    profiles = materialize(
-        holdings.groupBy("owner").agg(
-            F.count("*").alias("size"), F.expr("nvl(bit_or(shiftleft(1L, bit)), 0)").alias("mask")
-        )
-    )
+    items = materialize(_merged_items(holdings))
+    widest_first = items.where(F.col("owners") > wide_owners).orderBy(F.desc("owners"), "item")
+    wide = widest_first.take(MASK_BITS)
+    holdings = _with_bits(materialize(holdings.join(items.drop("owners"), "item")), wide)
+    profiles = materialize(_profiles(holdings))
     return (
         _narrow_pairs(holdings)
-        .selectExpr("owner", "other", "1 AS narrow")
         .union(_leader_pairs(profiles, leaders).selectExpr("owner", "other", "0"))
         .groupBy("owner", "other")
-        .agg(F.sum("narrow").alias("narrow"))
+        .agg(F.sum("weight").alias("narrow"))
         .join(profiles.toDF("other", "other_size", "other_mask"), "other")
         .join(profiles, "owner")
-        .selectExpr("*", "narrow + bit_count(mask & other_mask) AS shared")
+        .withColumn("shared", F.col("narrow") + _weight_of(F.expr("mask & other_mask"), wide))
         .selectExpr("*", "shared / (size + other_size - shared) AS similarity")
         .select("owner", "other", "shared", "similarity")
     )
 
 
-def _with_bits(holdings: DataFrame, wide_owners: int) -> DataFrame:
-    """Add each wide item's ``bit``, from 0 for the widest; it is null for narrow items."""
-    owners = holdings.groupBy("item").count().where(F.col("count") > wide_owners)
-    wide = [row.item for row in owners.orderBy(F.desc("count"), "item").take(MASK_BITS)]
-    place = F.array_position(F.lit(wide), F.col("item")) if wide else F.lit(0)
+def _merged_items(holdings: DataFrame) -> DataFrame:
+    """One item for each set of ``owners``, with the number of items it stands for as ``weight``."""
+    return (
+        holdings.groupBy("item")
+        .agg(set_key("owner").alias("owner_set"), F.count("*").alias("owners"))
+        .groupBy("owner_set", "owners")
+        .agg(F.min("item").alias("item"), F.count("*").alias("weight"))
+        .drop("owner_set")
+    )
+
+
+def _with_bits(holdings: DataFrame, wide: list[Row]) -> DataFrame:
+    """Add each ``wide`` item's ``bit``, from 0 for the widest; it is null for narrow items."""
+    place = F.array_position(F.lit([row.item for row in wide]), F.col("item")) if wide else F.lit(0)
     return holdings.withColumn("bit", (F.nullifzero(place) - 1).cast("int"))
 
 
+def _profiles(holdings: DataFrame) -> DataFrame:
+    mask = F.expr("nvl(bit_or(shiftleft(1L, bit)), 0)")
+    return holdings.groupBy("owner").agg(F.sum("weight").alias("size"), mask.alias("mask"))
+
+
+def _weight_of(mask: Column, wide: list[Row]) -> Column:
+    """How many items the bits of ``mask`` stand for."""
+    return sum((F.getbit(mask, F.lit(bit)) * row.weight for bit, row in enumerate(wide)), F.lit(0))
+
+
+def _narrow_pairs(holdings: DataFrame) -> DataFrame:
+    narrow = holdings.where("bit IS NULL").drop("bit")
+    pairs = fanout_join(narrow, narrow.selectExpr("item", "owner AS other"), ["item"])
+    return pairs.where("owner <> other").select("owner", "other", "weight")
+
+
 def _leader_pairs(profiles: DataFrame, leaders: int) -> DataFrame:
     wide = (
         profiles.where("mask <> 0")

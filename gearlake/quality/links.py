@@ -76,7 +76,7 @@ def doubtful_links(attributes: DataFrame, aliases: DataFrame, vehicles: DataFram
     makers = vehicles.where(not_null(CODE, "fabricante")).groupBy(CODE, "fabricante").count()
     usual = commonest(makers, [CODE], "fabricante", weight="count").toDF(CODE, "listed_fabricante")
     links = product_links(attributes, aliases, "fabricante").where(not_null("fabricante"))
-    unlisted = links.join(makers, [CODE, "fabricante"], "left_anti")
+    unlisted = lookup_join(links, makers, [CODE, "fabricante"], "left_anti")
     return lookup_join(unlisted, usual, [CODE]).select(
         "codigo", "fabricante", CODE, "listed_fabricante"
     )

@@ -43,14 +43,15 @@ def components(nodes, edges):
 
 @pytest.fixture(scope="module")
 def holdings():
-    """Owners of some of five very common items, and of a few rare ones."""
+    """Owners of some of five very common items and of a few rare ones; every third has a twin."""
     chance = random.Random(2)
     owned = {
         owner: {item for item in range(5) if chance.random() < 0.9 - item / 7}
         | set(chance.sample(range(5, 60), chance.choice([0, 0, 1, 3, 8])))
         for owner in range(70)
     }
-    return {owner: items for owner, items in owned.items() if items}
+    twins = {owner: {100 + item for item in owned[owner] if item % 3 == 1} for owner in owned}
+    return {owner: items | twins[owner] for owner, items in owned.items() if items}
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
@@ -165,6 +166,7 @@ def test_links_connect_the_same_owners_as_all_pairs_do(spark, holdings, similari
     assert components(holdings, edges) == components(holdings, linked)
 
 
-def test_owners_of_common_items_are_not_all_paired(spark):
-    rows = members_of(spark, dict.fromkeys(range(2000), [1, 2]), "owner int, item int")
+@pytest.mark.parametrize("items", [2, overlap.MASK_BITS + 8])
+def test_owners_of_common_items_are_not_all_paired(spark, items):
+    rows = members_of(spark, dict.fromkeys(range(2000), range(items)), "owner int, item int")
     assert overlap.similarity_links(rows, 2, 0.25).count() < 2 * 2000
