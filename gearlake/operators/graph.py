@@ -1,6 +1,6 @@
 """Connectivity and distance in undirected graphs, given as edges ``(node, other)``.
 
-Both algorithms run until nothing changes, shorten chains geometrically, and materialize every pass.
+Both algorithms run until nothing changes, shorten chains geometrically, and keep only the last pass.
 A hub's edges only meet map-side aggregates and joins that adaptive execution can split.
 """
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gearlake.operators.joins import lookup_join
-from gearlake.session import materialize, materialize_summing, side_by_side
+from gearlake.session import materialize, materialize_summing, release, side_by_side
 
 
 def with_roots(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -24,9 +24,13 @@ def with_roots(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
     links, moved = materialize_summing(links.distinct(), F.lit(1))
     while moved:
-        links, moved = materialize_summing(_small_star(_large_star(links)), F.col("moved"))
+        before = links
+        links, moved = materialize_summing(_small_star(_large_star(before)), F.col("moved"))
+        release(before)
     rooted = nodes.join(links.selectExpr("high AS node", "low AS root"), "node", "left")
-    return materialize(rooted.withColumn("root", F.coalesce("root", "node")))
+    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "node")))
+    release(links)
+    return rooted
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
@@ -68,10 +72,14 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
         # Only on a ring could a jump grow to more steps than the graph has.
         if growing and span < step_count:
             passes.append(partial(materialize_summing, _doubled(jumps), F.isnotnull("onward")))
-        (best, improved), *doubled = side_by_side(edges.sparkSession, *passes)
+        relaxed, *doubled = side_by_side(edges.sparkSession, *passes)
+        release(best)
+        best, improved = relaxed
         if doubled:
+            release(jumps)
             jumps, growing = doubled[0]
             span *= 2
+    release(steps, jumps)
     return best.drop("improved")
 
 

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -32,6 +33,9 @@ SETTINGS = TUNING | {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# The folders that ``materialize`` has made in this run, which are all that ``release`` may remove.
+_OWN_FOLDERS: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults; master and sizing are left to the caller."""
@@ -76,13 +80,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, where they outlive any executor.
 
     Unlike a checkpoint, the table is columnar and has a true size, from which later joins are
-    planned. Its folder is new, and is removed when the application ends.
+    planned. Its folder is new, and is removed by :func:`release` or when the application ends.
     """
     spark = rows.sparkSession
     folder = Location(spark, scratch_path(spark))
     folder.make_temporary_folder()
     rows.write.parquet(f"{folder.uri}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder.uri}/rows")
+    saved = spark.read.schema(rows.schema).parquet(f"{folder.uri}/rows")
+    _OWN_FOLDERS[saved] = folder
+    return saved
+
+
+def release(*tables: DataFrame) -> None:
+    """Free materialized results that nothing will read again; other DataFrames are left alone."""
+    for rows in tables:
+        if folder := _OWN_FOLDERS.pop(rows, None):
+            folder.remove_temporary_folder()
 
 
 def materialize_summing(rows: DataFrame, amount: Column) -> tuple[DataFrame, int]:

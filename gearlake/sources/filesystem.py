@@ -64,3 +64,8 @@ class Location:
             raise FileExistsError(self.uri)
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+
+    def remove_temporary_folder(self) -> None:
+        """Remove the folder now, provided that this application made it as a temporary one."""
+        if self._files.cancelDeleteOnExit(self._path):
+            self._files.delete(self._path, True)
