@@ -76,6 +76,13 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/gearlake/{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession) -> Location:
+    """A new folder in the shared one, which is removed when the application ends."""
+    folder = Location(spark, scratch_path(spark))
+    folder.make_temporary_folder()
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, where they outlive any executor.
 
@@ -83,8 +90,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     planned. Its folder is new, and is removed by :func:`release` or when the application ends.
     """
     spark = rows.sparkSession
-    folder = Location(spark, scratch_path(spark))
-    folder.make_temporary_folder()
+    folder = temporary_folder(spark)
     rows.write.parquet(f"{folder.uri}/rows")
     saved = spark.read.schema(rows.schema).parquet(f"{folder.uri}/rows")
     _OWN_FOLDERS[saved] = folder
