@@ -5,26 +5,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gearlake.llm.arrays import changes, list_sizes, lists, run_offsets, to_numpy
+from gearlake.llm.arrays import changes, list_sizes, lists, to_numpy
 from gearlake.llm.rows import DOCUMENT_KEY
 
-RANGES = "doc long, variant long, starts array<int>, ends array<int>"
+RANGES = "doc long, variant long, start long, end long"
 SPANS = "array<struct<start:long,end:long>>"
 
 
 def range_rows(
     doc: np.ndarray, variant: np.ndarray, starts: np.ndarray, ends: np.ndarray
 ) -> pa.RecordBatch:
-    """A task's ranges as rows of ``RANGES``, one for each run of the same document."""
-    offsets = run_offsets(doc, variant)
-    return pa.record_batch(
-        {
-            "doc": doc[offsets[:-1]],
-            "variant": variant[offsets[:-1]],
-            "starts": lists(starts.astype(np.int32), offsets),
-            "ends": lists(ends.astype(np.int32), offsets),
-        }
-    )
+    """Rows of ``RANGES``."""
+    return pa.record_batch({"doc": doc, "variant": variant, "start": starts, "end": ends})
 
 
 def toggled(first: Column, second: Column) -> Column:
@@ -34,9 +26,9 @@ def toggled(first: Column, second: Column) -> Column:
 
 def united(ranges: DataFrame) -> DataFrame:
     """The ``edges`` of each document's ranges, any two of which are equal or do not overlap."""
-    gathered = [F.flatten(F.collect_list(side)).alias(side) for side in ("starts", "ends")]
+    gathered = [F.collect_list(F.col(side).cast("int")).alias(side) for side in ("start", "end")]
     per_document = ranges.repartition(*DOCUMENT_KEY).groupBy(*DOCUMENT_KEY).agg(*gathered)
-    edges = toggled(F.col("starts"), F.col("ends"))
+    edges = toggled(F.col("start"), F.col("end"))
     return per_document.select(*DOCUMENT_KEY, edges.alias("edges"))
 
 
