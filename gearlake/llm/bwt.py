@@ -14,6 +14,9 @@ from gearlake.llm.arrays import changes, expand, offsets_of
 
 _SYMBOL_BITS = 9
 
+# The bytes by which one pass of a merge refines the interleave.
+_STRIDE = 4
+
 
 def _tied(leads: np.ndarray) -> np.ndarray:
     """Which rows share their block with another, given the rows that begin a block."""
@@ -67,15 +70,16 @@ class Transforms:
     """The transforms of several shards, one after the other, with rows numbered throughout."""
 
     def __init__(self, last: np.ndarray, sizes: np.ndarray, heads: np.ndarray):
-        self.last = last
-        self._symbols = last.astype(np.uint16) + 1
-        self._symbols[heads] = 0
-        self._by_symbol = np.argsort(self._symbols, kind="stable")
+        symbols = last.astype(np.uint16) + 1
+        symbols[heads] = 0
         shards = np.repeat(np.arange(len(sizes), dtype=np.min_scalar_type(len(sizes))), sizes)
-        # Within a shard: the row of the suffix that is one byte shorter, and one byte longer.
-        self._shorter = self._by_symbol[np.argsort(shards[self._by_symbol], kind="stable")]
-        self._longer = np.empty(len(last), np.int64)
-        self._longer[self._shorter] = np.arange(len(last))
+        # Within a shard, the row of the suffix that is one byte shorter.
+        self._shorter = np.lexsort([symbols, shards])
+        # What the transforms tell of each row: its first symbols, and the row that follows them.
+        self._fronts, self._ahead = [symbols[self._shorter]], self._shorter
+        for _ in range(_STRIDE - 1):
+            self._ahead = self._shorter[self._ahead]
+            self._fronts.append(symbols[self._ahead] * (self._fronts[-1] > 0))
 
     def rows_from(self, heads: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """For each given row in turn, the rows of its ``count`` longest suffixes."""
@@ -91,30 +95,47 @@ class Transforms:
         ``last[interleave]`` is the merged transform. ``common[i]`` is the length, up to ``depth``,
         of the prefix that the suffix in slot ``i`` shares with the one before it.
 
-        No suffixes are compared. A pass reads the transforms in the order of the interleave and
-        deals the rows out by symbol, which orders them by one more byte. Neighbours that came from
-        one block with one symbol still form a block. A row alone in its block has found its slot
-        and takes no part in later passes.
+        No suffixes are compared. A pass visits the rows in the order of the interleave, steps back
+        from each through its own shard's transform, and deals the rows so reached by the symbols
+        that it passed. That orders them by so many more bytes. Neighbours that came from one block
+        with the same symbols still form a block. A row alone in its block has found its slot and
+        takes no part in later passes.
         """
-        rows, symbols = self._longer[self._by_symbol], self._symbols[self._by_symbol]
-        leads = changes(symbols) | (symbols == 0)
-        interleave, common = rows.copy(), np.where(leads, 0, depth)
-        slots, unsettled = np.arange(len(rows)), np.ones(len(rows), bool)
-        for matched in range(1, depth):
+        # A row's tail is the row whose front is the last part of what has been matched so far.
+        rows = tails = np.lexsort(self._fronts[::-1])
+        common = np.append(0, self._shared_front(rows[:-1], rows[1:]))
+        leads = common < _STRIDE
+        common[~leads] = depth
+        interleave, slots, longer = rows.copy(), np.arange(len(rows)), np.empty_like(rows)
+        longer[self._ahead] = slots
+        numbered = np.cumsum(leads & _tied(leads))
+        piles = np.empty(len(rows), np.min_scalar_type(numbered[-1]))
+        piles[rows] = numbered
+
+        for matched in range(_STRIDE, depth, _STRIDE):
             tied = _tied(leads)
-            settled = np.flatnonzero(~tied)
+            settled, unsettled = np.flatnonzero(~tied), np.flatnonzero(tied)
             interleave[slots[settled]] = rows[settled]
-            unsettled[rows[settled]] = False
-            slots, led = slots[tied], leads[tied]
-
-            longer = self._longer[rows]
-            feeding = np.flatnonzero(unsettled[longer])
-            symbols = self.last[rows]
-            dealt = feeding[np.argsort(symbols[feeding], kind="stable")]
-            blocks = np.cumsum(leads, dtype=np.int32)
-            rows, leads = longer[dealt], changes(symbols[dealt], blocks[dealt])
-            common[slots[leads & ~led]] = matched
+            longer[self._ahead[rows[settled]]] = -1
+            slots, led, blocks = slots[unsettled], leads[unsettled], np.cumsum(leads, dtype="i4")
+
+            reached = longer[rows]
+            feeding = np.flatnonzero(reached >= 0)
+            pile = piles[reached[feeding]]
+            order = np.argsort(pile, kind="stable")
+            dealt = feeding[order]
+            rows, tails, leads = reached[dealt], tails[dealt], changes(pile[order], blocks[dealt])
+            new = np.flatnonzero(leads & ~led)
+            common[slots[new]] = matched + self._shared_front(tails[new - 1], tails[new])
             if not len(rows):
                 break
         interleave[slots] = rows
-        return interleave, common
+        return interleave, np.minimum(common, depth)
+
+    def _shared_front(self, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+        shared, agree = np.zeros(len(rows), np.uint8), True
+        for symbols in self._fronts:
+            own = symbols.take(rows)
+            agree = agree & (own == symbols.take(others)) & (own > 0)
+            shared += agree
+        return shared.astype(np.int64)

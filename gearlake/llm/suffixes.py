@@ -40,8 +40,9 @@ from gearlake.operators.joins import broadcast_if_small, lookup_join
 from gearlake.operators.partitioning import spread
 from gearlake.session import materialize_summing, release, shuffle_partitions
 
-# The bytes that one task indexes at a time. A merge takes about a hundred times as much memory.
-INDEX_BYTES = 2**19
+# The usual size of an index, which then fits a processor's cache, and how many times that one
+# anchor may add to it. A merge takes about a hundred bytes of memory for each.
+INDEX_BYTES, _CROWD_FACTOR = 2**17, 8
 
 _ANCHOR_BYTES, _SEGMENT_WINDOWS, _HASHED_AT_ONCE = 32, 72, 2**15
 
@@ -129,7 +130,7 @@ def _later_windows(docs: DataFrame, length: int, index_bytes: int) -> DataFrame:
         "anchor long, bytes binary, doc long, variant long, start long",
     )
     distinct, size = materialize_summing(_earliest(cut_out), F.length("bytes"))
-    segments, added = _split_crowds(distinct, length, index_bytes)
+    segments, added = _split_crowds(distinct, length, _CROWD_FACTOR * index_bytes)
     buckets = max(tasks, math.ceil((size + added) / index_bytes))
     shards = (
         segments.withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(buckets)))
@@ -226,7 +227,7 @@ def _earliest(segments: DataFrame) -> DataFrame:
     return segments.groupBy("anchor", "bytes").agg(place).select("anchor", "bytes", "place.*")
 
 
-def _split_crowds(segments: DataFrame, length: int, index_bytes: int) -> tuple[DataFrame, int]:
+def _split_crowds(segments: DataFrame, length: int, max_bytes: int) -> tuple[DataFrame, int]:
     """Spread anchors whose segments overflow an index, such as a stock phrase in many contexts.
 
     Each of their windows becomes a segment, anchored by the hash of all its bytes. Also returns
@@ -236,7 +237,7 @@ def _split_crowds(segments: DataFrame, length: int, index_bytes: int) -> tuple[D
     loads = segments.groupBy("anchor").agg(
         F.sum(F.length("bytes")).alias("load"), F.sum(windows).alias("windows")
     )
-    crowded = loads.where(F.col("load") > index_bytes)
+    crowded = loads.where(F.col("load") > max_bytes)
     crowded, added = materialize_summing(crowded, F.col("windows") * length)
     if not added:
         return segments, 0

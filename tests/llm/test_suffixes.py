@@ -74,7 +74,7 @@ def test_repeats_and_odd_rows(spark):
     check(spark, rows, 100)
 
 
-@pytest.mark.parametrize("length, index_bytes", [(12, 2**19), (9, 300), (1, 2**19)])
+@pytest.mark.parametrize("length, index_bytes", [(12, 2**19), (9, 30), (1, 2**19)])
 def test_random_texts_even_if_anchors_are_crowded(spark, length, index_bytes):
     draw = random.Random(length)
     rows = [(n, "".join(draw.choices("abé", k=draw.randrange(90)))) for n in range(100)]
