@@ -67,6 +67,11 @@ def binaries(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def byte_rows(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as binaries."""
+    return binaries(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
 def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     """``values``, cut into lists at the given offsets."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))

@@ -10,7 +10,7 @@ equals nothing, so no common prefix runs from one string into the next.
 
 import numpy as np
 
-from gearlake.llm.arrays import changes, expand, offsets_of
+from gearlake.llm.arrays import changes, expand
 
 _SYMBOL_BITS = 9
 

@@ -8,7 +8,6 @@ links leave a tile as counts and a spanning forest, so a crowd of near copies ne
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache, partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,17 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gearlake.llm import arrays
-from gearlake.llm.arrays import byte_matrix, list_sizes, offsets_of, to_numpy
+from gearlake.llm.arrays import byte_matrix, byte_rows, list_sizes, to_numpy
 from gearlake.llm.codes import Codes, Rotation, Tables, estimates, margins, rescaled
 from gearlake.llm.rows import annotate
-from gearlake.llm.tiles import BLOCK_ROWS, tile_sides, tiles
+from gearlake.llm.tiles import BLOCK_ROWS, possible_pairs, screened, tiles
 from gearlake.operators.graph import with_roots
 from gearlake.operators.joins import lookup_join
-from gearlake.session import materialize, release, shuffle_partitions
-
-_TILE = "length int, table int, key long, low int, high int"
-_BUCKET = ["length", "table", "key"]
-_TILE_KEY = [*_BUCKET, "low", "high"]
+from gearlake.session import materialize, release
 
 Rotations = Callable[[int], Rotation]
 
@@ -61,22 +56,14 @@ def near_duplicate_vectors(
     members = nodes.selectExpr(
         "node", "size(embedding) AS length", "posexplode(keys) AS (table, key)", "false AS settled"
     )
-    tiled = tiles(members, _BUCKET, block_rows, nodes.select("node", *Codes._fields))
-    suspects = tiled.mapInArrow(
-        partial(_screen, threshold=threshold, miss=0.01 * miss_probability),
-        f"{_TILE}, place int, node binary, partners binary",
-    )
-    member = F.struct("place", "node", "partners", "copies", "embedding")
-    found = materialize(
-        suspects.join(nodes.select("node", "copies", "embedding"), "node")
-        .repartition(shuffle_partitions(vectors.sparkSession), *_TILE_KEY)
-        .groupBy(*_TILE_KEY)
-        .agg(F.sort_array(F.collect_list(member)).alias("members"))
-        .mapInArrow(
-            partial(_confirm, threshold=threshold, rotations=rotations),
-            "node binary, other binary, links long",
-        )
+    codes = nodes.select("node", *Codes._fields)
+    suspects = screened(
+        tiles(members, ["length", "table", "key"], block_rows, codes),
+        partial(_may_reach, threshold=threshold, miss=0.01 * miss_probability),
+        nodes.select("node", "copies", "embedding"),
     )
+    confirm = partial(_confirm, threshold=threshold, rotations=rotations)
+    found = materialize(suspects.mapInArrow(confirm, "node binary, other binary, links long"))
 
     roots = with_roots(nodes.select("node", "first_id", "copies"), found.select("node", "other"))
     components = roots.groupBy("root").agg(F.min("first_id").alias("component_id"))
@@ -110,10 +97,6 @@ def _matrix(embeddings: pa.Array) -> np.ndarray:
     return to_numpy(embeddings.flatten()).reshape(len(embeddings), -1)
 
 
-def _byte_rows(matrix: np.ndarray) -> pa.Array:
-    return arrays.binaries(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
-
-
 def _encoded(vectors: DataFrame, rotations: Rotations) -> DataFrame:
     """Each distinct usable vector with its first id, copies, codes and bucket keys."""
     distinct = (
@@ -138,7 +121,7 @@ def _encoded(vectors: DataFrame, rotations: Rotations) -> DataFrame:
                 yield pa.record_batch(
                     dict(zip(rows.column_names, rows.columns))
                     | codes._asdict()
-                    | {"signs": _byte_rows(codes.signs), "levels": _byte_rows(codes.levels)}
+                    | {"signs": byte_rows(codes.signs), "levels": byte_rows(codes.levels)}
                     | {"keys": arrays.lists(keys.ravel(), np.arange(len(keys) + 1) * keys.shape[1])}
                 )
 
@@ -146,35 +129,20 @@ def _encoded(vectors: DataFrame, rotations: Rotations) -> DataFrame:
     return distinct.mapInArrow(encode, f"{distinct.schema.toDDL()}, {added}")
 
 
-def _screen(
-    batches: Iterable[pa.RecordBatch], threshold: float, miss: float
-) -> Iterator[pa.RecordBatch]:
-    """For each tile, the members in a pair that may reach the threshold, with masks of partners."""
-    for batch in batches:
-        flat, offsets = batch["members"].flatten(), offsets_of(list_sizes(batch["members"]))
-        for row, left, right in tile_sides(batch):
-            own = flat[offsets[row] : offsets[row + 1]]
-            left, right = left - offsets[row], right - offsets[row]
-            codes = Codes(
-                byte_matrix(own.field("signs")),
-                to_numpy(own.field("factor")),
-                byte_matrix(own.field("levels")).view(np.int8),
-                to_numpy(own.field("step")),
-            )
-            sides = codes.take(left), codes.take(right)
-            bounds = estimates(*sides) + margins(*sides, threshold, miss)
-            possible = np.zeros((len(own), len(own)), bool)
-            possible[np.ix_(left, right)] = (bounds >= threshold) & (left[:, None] < right)
-            needed = np.flatnonzero(possible.any(axis=0) | possible.any(axis=1))
-            if len(needed):
-                yield pa.record_batch(
-                    {name: pa.repeat(batch[name][row], len(needed)) for name in _TILE_KEY}
-                    | {
-                        "place": np.arange(len(needed), dtype=np.int32),
-                        "node": own.field("node").take(needed),
-                        "partners": _byte_rows(np.packbits(possible[np.ix_(needed, needed)], 1)),
-                    }
-                )
+def _codes_of(members: pa.StructArray) -> Codes:
+    return Codes(
+        byte_matrix(members.field("signs")),
+        to_numpy(members.field("factor")),
+        byte_matrix(members.field("levels")).view(np.int8),
+        to_numpy(members.field("step")),
+    )
+
+
+def _may_reach(
+    left: pa.StructArray, right: pa.StructArray, threshold: float, miss: float
+) -> np.ndarray:
+    sides = _codes_of(left), _codes_of(right)
+    return estimates(*sides) + margins(*sides, threshold, miss) >= threshold
 
 
 def _confirm(
@@ -182,25 +150,21 @@ def _confirm(
 ) -> Iterator[pa.RecordBatch]:
     """For each tile, the linked members with their numbers of links and a node of their group."""
     rotation_for = cache(rotations)
-    for batch in batches:
-        flat, offsets = batch["members"].flatten(), offsets_of(list_sizes(batch["members"]))
-        buckets = zip(batch["length"].to_pylist(), batch["table"].to_pylist(), pairwise(offsets))
-        for length, table, (start, end) in buckets:
-            own = flat[start:end]
-            vectors = rescaled(_matrix(own.field("embedding")))
-            possible = np.unpackbits(byte_matrix(own.field("partners")), 1, len(own)).view(bool)
-            # A pair counts only in the first table in which it shares a bucket.
-            for keys in rotation_for(length).keys(vectors).T[:table]:
-                possible &= keys[:, None] != keys
-            linked = _reaching(vectors, possible, threshold)
-            if len(members := np.flatnonzero(linked.any(axis=1))):
-                yield pa.record_batch(
-                    {
-                        "node": own.field("node").take(members),
-                        "other": own.field("node").take(_lowest_reachable(linked)[members]),
-                        "links": linked[members] @ to_numpy(own.field("copies")),
-                    }
-                )
+    for tile in (tile for batch in batches for tile in batch.to_struct_array()):
+        members = tile["members"].values
+        vectors, possible = rescaled(_matrix(members.field("embedding"))), possible_pairs(members)
+        # A pair counts only in the first table in which it shares a bucket.
+        for keys in rotation_for(vectors.shape[1]).keys(vectors).T[: tile["table"].as_py()]:
+            possible &= keys[:, None] != keys
+        linked = _reaching(vectors, possible, threshold)
+        if len(found := np.flatnonzero(linked.any(axis=1))):
+            yield pa.record_batch(
+                {
+                    "node": members.field("node").take(found),
+                    "other": members.field("node").take(_lowest_reachable(linked)[found]),
+                    "links": linked[found] @ to_numpy(members.field("copies")),
+                }
+            )
 
 
 def _reaching(vectors: np.ndarray, possible: np.ndarray, threshold: float) -> np.ndarray:

@@ -5,12 +5,11 @@ a band's bucket are compared in two steps:
 
 1. A bucket's *pivot* is its most typical member, and a node is compared with the best few of its
    pivots. That joins a crowd of near copies with work in proportion to its size.
-2. Members that are still in different groups are compared in tiles. So no link that could change
-   a group is lost, and no bucket is capped.
+2. Members that are still in different groups are compared in tiles, which return only the links
+   that join two groups. So no link that could change a group is lost, and no bucket is capped.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ from gearlake.llm import arrays
 from gearlake.llm.arrays import byte_matrix, to_numpy
 from gearlake.llm.rows import WORD, annotate, text_digest, unused_name
 from gearlake.llm.signatures import MinHash
-from gearlake.llm.tiles import BLOCK_ROWS, tile_sides, tiles
+from gearlake.llm.tiles import BLOCK_ROWS, possible_pairs, screened, tiles
 from gearlake.operators.graph import with_roots
 from gearlake.operators.joins import broadcast_if_small, lookup_join
 from gearlake.operators.partitioning import spread
@@ -96,8 +95,12 @@ def _groups(docs: DataFrame, method: MinHash, block_rows: int) -> DataFrame:
     nearest = top_k(pivots, ["node"], [F.desc("reach"), F.desc("other")], _PIVOTS)
     stars = _plausible(nearest.select("node", "other"), signatures, method)
     first_roots = roots = with_roots(signatures.select("node"), _confirmed(stars, texts, method))
-    strays = _across_groups(led, roots, signatures, method, block_rows)
-    bridges, count = materialize_summing(_confirmed(strays, texts, method), F.lit(1))
+    placed = _for_both(led, roots, "root").selectExpr(
+        "bucket", "node", "root", "root = other_root AS settled"
+    )
+    tiled = tiles(placed, ["bucket"], block_rows, signatures)
+    bridges = _bridges(tiled, texts.join(roots, "node"), method)
+    bridges, count = materialize_summing(bridges, F.lit(1))
     if count:
         roots = _merged(roots, bridges)
 
@@ -126,7 +129,7 @@ def _signed(texts: DataFrame, method: MinHash) -> DataFrame:
                     "doc_id": batch["doc_id"],
                     "node": batch["node"],
                     "n_shingles": sizes,
-                    "signature": arrays.binaries(signatures.ravel(), rows * method.hashes),
+                    "signature": arrays.byte_rows(signatures),
                     "bands": arrays.lists(bands.ravel(), rows * bands.shape[1]),
                 }
             )
@@ -175,48 +178,55 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame
     """The pairs whose full sets of shingles reach the threshold."""
 
     def confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles = lru_cache(maxsize=4)(method.shingles)
         for batch in batches:
             sides = (batch[name].cast(pa.large_binary()) for name in ("text", "other_text"))
-            same = [method.similar(*(shingles(t.as_py()) for t in pair)) for pair in zip(*sides)]
+            same = [method.texts_similar(one.as_py(), other.as_py()) for one, other in zip(*sides)]
             yield batch.select(["node", "other"]).filter(pa.array(same, pa.bool_()))
 
     return _for_both(pairs, texts, "text").mapInArrow(confirm, "node binary, other binary")
 
 
-def _across_groups(
-    led: DataFrame, roots: DataFrame, signatures: DataFrame, method: MinHash, block_rows: int
-) -> DataFrame:
-    """The pairs of nodes that share a bucket but no group, and survive the sequential test."""
+def _bridges(tiled: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
+    """Edges between the roots of groups that have a confirmed link in one of the tiles."""
     least = method.least_matches()
 
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            flat = batch["members"].flatten()
-            nodes, signed = flat.field("node"), byte_matrix(flat.field("signature"))
-            groups = to_numpy(flat.field("root").dictionary_encode().indices)
-            for _, left, right in tile_sides(batch):
-                apart = (left[:, None] < right) & (groups[left, None] != groups[right])
-                left, right = (side[at] for side, at in zip((left, right), np.nonzero(apart)))
-                if len(alive := method.survivors(signed, left, right, least)):
-                    pairs = {"node": nodes.take(left[alive]), "other": nodes.take(right[alive])}
-                    yield pa.record_batch(pairs)
-
-    members = _for_both(led, roots, "root").selectExpr(
-        "bucket", "node", "root", "root = other_root AS settled"
-    )
-    mixed = members.groupBy("bucket").agg(F.expr("min(root) <> max(root)").alias("mixed"))
-    members = lookup_join(members, mixed.where("mixed"), ["bucket"], "left_semi")
-    pairs = tiles(members, ["bucket"], block_rows, signatures)
-    return (
-        pairs.mapInArrow(compare, "node binary, other binary")
-        .selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
-        .distinct()
-    )
+    def sequential_test(left: pa.StructArray, right: pa.StructArray) -> np.ndarray:
+        both = pa.concat_arrays([left, right])
+        groups = to_numpy(both.field("root").dictionary_encode().indices)
+        rows, columns = np.nonzero(groups[: len(left), None] != groups[len(left) :])
+        signed = byte_matrix(both.field("signature"))
+        alive = method.survivors(signed, rows, columns + len(left), least)
+        passed = np.zeros((len(left), len(right)), bool)
+        passed[rows[alive], columns[alive]] = True
+        return passed
+
+    def connect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for members in (tile.values for batch in batches for tile in batch["members"]):
+            if links := list(_spanning_links(members, method)):
+                ends = [members.field("root").take(list(side)) for side in zip(*links)]
+                yield pa.record_batch(ends, ["node", "other"])
+
+    suspects = screened(tiled, sequential_test, texts)
+    return suspects.mapInArrow(connect, "node binary, other binary")
+
+
+def _spanning_links(members: pa.StructArray, method: MinHash) -> Iterator[tuple[int, int]]:
+    """Verify a tile's surviving pairs, except those that its links so far have connected."""
+    groups = to_numpy(members.field("root").dictionary_encode().indices).copy()
+    texts = members.field("text")
+    parts = (texts[portion] for portion in arrays.portions(texts, _SIGNED_BYTES))
+    sets = [hashes for part in parts for hashes in method.hashed_sets(part)]
+    for one, other in np.argwhere(possible_pairs(members)).tolist():
+        if (
+            groups[one] != groups[other]
+            and method.hashes_similar(sets[one], sets[other])
+            and method.texts_similar(*(texts[at].as_buffer().to_pybytes() for at in (one, other)))
+        ):
+            groups[groups == groups[other]] = groups[one]
+            yield one, other
 
 
 def _merged(roots: DataFrame, bridges: DataFrame) -> DataFrame:
-    """``roots`` after joining the groups that the further links connect."""
-    between = _for_both(bridges, roots, "root").selectExpr("root AS node", "other_root AS other")
-    moves = with_roots(roots.where("node = root").select("node"), between).toDF("root", "merged")
+    """``roots`` after joining the groups that the bridges connect."""
+    moves = with_roots(roots.where("node = root").select("node"), bridges).toDF("root", "merged")
     return roots.join(moves, "root").selectExpr("node", "merged AS root")

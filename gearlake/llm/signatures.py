@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from gearlake.llm.arrays import expand, offsets_of
+from gearlake.llm.arrays import changes, expand, offsets_of
 from gearlake.llm.words import BASES, rabin_karp, scramble, split_words, word_hashes
 
 # How often a byte of two signatures agrees although the hashes differ.
@@ -64,17 +64,22 @@ class MinHash:
         posteriors = (_cdf(n + 1, agreement) / _cdf(n + 1, _BY_CHANCE) for n in looks)
         return [int(np.argmax(posterior >= bound)) for posterior in posteriors]
 
-    def sign(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For texts that each have a word: their numbers of shingles, signatures and band keys."""
+    def hashed_sets(self, texts: pa.Array) -> list[np.ndarray]:
+        """For texts that each have a word: the distinct 64-bit hashes of their shingles, sorted."""
         words, offsets = split_words(pc.ascii_lower(texts))
         counts = np.maximum(np.diff(offsets) - self.shingle_words + 1, 1)
         rows, places = expand(counts)
         starts = offsets[rows] + places
         ends = np.minimum(starts + self.shingle_words, offsets[rows + 1])
         shingles = scramble(rabin_karp(word_hashes(words)[0], starts, ends, BASES[0]))
-        firsts = offsets_of(counts)[:-1]
-        sizes = [1 + np.count_nonzero(np.diff(np.sort(s))) for s in np.split(shingles, firsts[1:])]
+        ordered = map(np.sort, np.split(shingles, offsets_of(counts)[1:-1]))
+        return [hashes[changes(hashes)] for hashes in ordered]
 
+    def sign(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For texts that each have a word: their numbers of shingles, signatures and band keys."""
+        sets = self.hashed_sets(texts)
+        sizes, shingles = np.array(list(map(len, sets)), np.int64), np.concatenate(sets)
+        firsts = offsets_of(sizes)[:-1]
         draws = np.random.RandomState(self.seed).randint(2**32, size=(self.hashes, 2), dtype="u4")
         values, permuted = shingles.astype(np.uint32), np.empty(len(shingles), np.uint32)
         least = np.empty((self.hashes, len(texts)), np.uint64)
@@ -84,7 +89,7 @@ class MinHash:
         mixed = scramble(scramble(least.T | np.arange(self.hashes, dtype=np.uint64) << 32))
         bands, width = self.banding()
         keys = mixed[:, : bands * width].reshape(-1, bands, width).sum(axis=2)
-        return np.array(sizes, np.int64), mixed.astype(np.uint8), keys.astype(np.int64)
+        return sizes, mixed.astype(np.uint8), keys.astype(np.int64)
 
     def survivors(
         self, signatures: np.ndarray, left: np.ndarray, right: np.ndarray, least_matches: list[int]
@@ -99,15 +104,22 @@ class MinHash:
                 break
         return alive
 
-    def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
-        """A text's shingles themselves, without any hashing."""
+    def hashes_similar(self, first: np.ndarray, second: np.ndarray) -> bool:
+        """Whether two of the :meth:`hashed_sets` reach the threshold."""
+        found = first.take(first.searchsorted(second), mode="clip")
+        return self._reached(np.count_nonzero(found == second), len(first) + len(second))
+
+    def texts_similar(self, first: bytes, second: bytes) -> bool:
+        """Whether two texts reach the threshold, by their shingles themselves."""
+        one, other = self._shingles(first), self._shingles(second)
+        return self._reached(len(one & other), len(one) + len(other))
+
+    def _shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
         words = text.lower().split()
         return set(zip(*(words[at:] for at in range(min(self.shingle_words, len(words))))))
 
-    def similar(self, first: set, second: set) -> bool:
-        """Whether two sets of shingles reach the threshold."""
-        shared = len(first & second)
-        return 100 * shared >= self.percent * (len(first) + len(second) - shared)
+    def _reached(self, shared: int, sizes: int) -> bool:
+        return 100 * shared >= self.percent * (sizes - shared)
 
 
 def _cdf(trials: int, chance: float) -> np.ndarray:

@@ -1,21 +1,26 @@
 """Cutting buckets of any size into tiles, within which a task compares members in memory.
 
-Every two members of a bucket meet in exactly one tile, and no pair ever becomes a row.
+Every two members of a bucket meet in exactly one tile. A tile is first screened on small sketches,
+and bulky details are fetched only for the members that still have a partner. Partners are bit
+masks, so no pair ever becomes a row.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gearlake.llm.arrays import list_sizes, offsets_of, to_numpy
+from gearlake.llm.arrays import byte_matrix, byte_rows, to_numpy
 from gearlake.operators.joins import lookup_join
 from gearlake.session import shuffle_partitions
 
 BLOCK_ROWS = 256
 
+# Given the members of two blocks, a matrix of the pairs that deserve a closer look.
+Screen = Callable[[pa.StructArray, pa.StructArray], np.ndarray]
+
 
 def tiles(
     members: DataFrame, bucket: Sequence[str], block_rows: int, facts: DataFrame
@@ -36,26 +41,50 @@ def tiles(
     block = "if(settled, open + pmod(hash(node), closed), pmod(hash(node), open))"
     partners = "explode(sequence(0, if(settled, open, open + closed) - 1))"
     fields = [*facts.columns, *members.drop(*bucket, "node", "settled").columns]
-    tile = [*bucket, "low", "high"]
-    return (
+    dealt = (
         lookup_join(members, grids.where("open > 0"), bucket)
         .join(facts, "node")
         .selectExpr("*", f"{block} AS block", f"{partners} AS partner")
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .repartition(shuffle_partitions(members.sparkSession), *tile)
-        .groupBy(*tile)
-        .agg(F.sort_array(F.collect_list(F.struct("block", *fields))).alias("members"))
-        .where(F.size("members") > 1)
     )
+    return _gathered(dealt, [*bucket, "low", "high"], ["block", *fields]).where("size(members) > 1")
 
 
-def tile_sides(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each tile's row and its two sides, as indices into the batch's flattened members.
+def screened(tiled: DataFrame, screen: Screen, details: DataFrame) -> DataFrame:
+    """The tiles with only the members that have a partner, each with its ``details`` instead."""
+    tile = tiled.drop("members")
+    names = tile.columns
 
-    A left member is to meet the right members with a greater index.
-    """
-    blocks = to_numpy(batch["members"].flatten().field("block"))
-    offsets = offsets_of(list_sizes(batch["members"]))
-    for row, (low, high) in enumerate(zip(to_numpy(batch["low"]), to_numpy(batch["high"]))):
-        own = np.arange(offsets[row], offsets[row + 1])
-        yield row, own[blocks[own] == low], own[blocks[own] == high]
+    def find_partners(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_struct_array()):
+            members = row["members"].values
+            blocks = to_numpy(members.field("block"))
+            left, right = (np.flatnonzero(blocks == row[end].as_py()) for end in ("low", "high"))
+            possible = np.zeros((len(members), len(members)), bool)
+            if len(left) and len(right):
+                passed = screen(members.take(left), members.take(right))
+                possible[np.ix_(left, right)] = passed & (left[:, None] < right)
+            if len(needed := np.flatnonzero(possible.any(axis=0) | possible.any(axis=1))):
+                yield pa.record_batch(
+                    {name: pa.repeat(row[name], len(needed)) for name in names}
+                    | {
+                        "place": np.arange(len(needed)),
+                        "node": members.field("node").take(needed),
+                        "partners": byte_rows(np.packbits(possible[np.ix_(needed, needed)], 1)),
+                    }
+                )
+
+    schema = f"{tile.schema.toDDL()}, place long, node binary, partners binary"
+    suspects = tiled.mapInArrow(find_partners, schema).join(details, "node")
+    return _gathered(suspects, names, ["place", "partners", *details.columns])
+
+
+def possible_pairs(members: pa.StructArray) -> np.ndarray:
+    """For a tile of :func:`screened`, a matrix that has each pair once, above the diagonal."""
+    return np.unpackbits(byte_matrix(members.field("partners")), 1, len(members)).view(bool)
+
+
+def _gathered(rows: DataFrame, tile: list[str], fields: list[str]) -> DataFrame:
+    """The number of tasks is fixed, since a tile costs far more to process than its size shows."""
+    together = rows.repartition(shuffle_partitions(rows.sparkSession), *tile).groupBy(*tile)
+    return together.agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("members"))
