@@ -3,11 +3,13 @@
 import os
 from collections.abc import Iterable, Iterator
 from pathlib import Path
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -19,14 +21,11 @@ from gearlake.operators.partitioning import spread
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_ENCODED_BYTES, _REMEMBERED_WORDS, _WORDS_PER_CALL = 2**22, 2**20, 256
+_ENCODED_BYTES, _REMEMBERED_WORDS, _WORDS_PER_CALL = 6 * 2**20, 2**19, 256
 
 
 def read_tokenizer(path: str | None = None) -> str:
-    """The JSON definition at ``path``, by default ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``.
-
-    It is sent along with the tasks, so executors need no copy of the file.
-    """
+    """The JSON definition at ``path``, by default ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``."""
     if path is None and "TOKENIZER_DIR" not in os.environ:
         raise ValueError("name a tokenizer file, or set TOKENIZER_DIR")
     return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
@@ -35,8 +34,9 @@ def read_tokenizer(path: str | None = None) -> str:
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, for many texts.
 
-    No token of a byte-level tokenizer reaches across the space that begins a word. For those,
-    texts are cut there and each distinct word is encoded only once, which is several times faster.
+    No token of a byte-level tokenizer reaches across the space that begins a word, or from a letter
+    to the punctuation after it. For those, texts are cut there and each distinct word is encoded
+    only once, which is several times faster.
     """
 
     def __init__(self, definition: str):
@@ -58,7 +58,10 @@ class Encoder:
         # Not a control character, nor the first byte of Unicode white space or of an added token.
         self._begins_word = np.arange(256) > 0x20
         self._begins_word[[0xC2, 0xE1, 0xE2, 0xE3]] = False
+        self._is_letter = np.isin(np.arange(256), list(ascii_letters.encode()))
+        self._ends_word = np.isin(np.arange(256), list(f"{punctuation}\n".encode()))
         for number, token in added.items():
+            self._ends_word[list(token.content.encode())] = False
             self._token_bytes[number] = len(token.content.encode())
             self._begins_word[token.content.encode()[0]] = False
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
@@ -69,20 +72,27 @@ class Encoder:
             encoded = [self._call(text) for text in texts.to_pylist()]
             return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
         data, offsets = flat_bytes(texts)
-        spaces = np.flatnonzero(data[:-1] == 0x20)
-        spaces = spaces[self._begins_word[data[spaces + 1]]]
-        cuts = np.sort(np.append(spaces, offsets), kind="stable")
+        places = np.flatnonzero(data < ord("A"))
+        cuts = np.sort(np.append(places[self._may_cut(data, places)], offsets), kind="stable")
+        # What follows a text's last byte belongs to the next text, and cannot justify a cut.
+        cuts = cuts[np.isin(cuts, np.setdiff1d(offsets - 1, offsets), invert=True, kind="table")]
         words = arrays.binaries(data, cuts).dictionary_encode()
         encoded = self._look_up(words.dictionary).take(words.indices)
         ends = offsets_of(list_sizes(encoded))
         return to_numpy(encoded.flatten()), ends[np.searchsorted(cuts, offsets)]
 
+    def _may_cut(self, data: np.ndarray, places: np.ndarray) -> np.ndarray:
+        padded = np.pad(data, (1, 2))
+        before, here, after = padded[places], padded[1:][places], padded[2:][places]
+        begins = (here == 0x20) & self._begins_word[after]
+        return begins | self._is_letter[before] & self._ends_word[here]
+
     def _call(self, text: str) -> np.ndarray:
         [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, np.uint32)
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words. The words that a task meets first are remembered."""
+        """The ids of distinct words. The words that are met first are remembered."""
         places = to_numpy(pc.index_in(words, self._words).fill_null(-1)).copy()
         new = places < 0
         places[new] = len(self._words) + np.arange(np.count_nonzero(new))
@@ -94,22 +104,26 @@ class Encoder:
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode runs of words as one text each, and divide the ids by the bytes they stand for."""
         data, offsets = flat_bytes(words)
-        padded, starts = np.pad(data, (0, 2)), offsets[:-1]
-        joins = (padded[starts] == 0x20) & self._begins_word[padded[starts + 1]]
-        joins &= np.diff(offsets) > 1
+        starts = offsets[:-1]
+        joins = self._may_cut(data, starts) & (np.diff(offsets) > 1)
         joins[::_WORDS_PER_CALL] = False
         runs = np.split(data, starts[~joins])
         ids = np.concatenate([self._call(run.tobytes().decode()) for run in runs])
         return arrays.lists(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
 
+def _shared_encoder(tokenizer_path: str | None) -> Broadcast[Encoder]:
+    """Executors need no copy of the file, and a worker keeps its words from task to task."""
+    return SparkSession.active().sparkContext.broadcast(Encoder(read_tokenizer(tokenizer_path)))
+
+
 def token_count(tokenizer_path: str | None = None) -> Column:
     """The tokens of ``text`` plus one for the end of the document; null is empty."""
-    definition = read_tokenizer(tokenizer_path)
+    shared = _shared_encoder(tokenizer_path)
 
     @F.arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(definition)
+        encoder = shared.value
         for texts in batches:
             parts = (texts[portion] for portion in arrays.portions(texts, _ENCODED_BYTES))
             yield pa.array(np.concatenate([np.diff(encoder.encode(p)[1]) + 1 for p in parts]))
@@ -128,10 +142,10 @@ def token_pieces(
     """
     if max_length < 1:
         raise ValueError("a piece has at least one token")
-    definition = read_tokenizer(tokenizer_path)
+    shared = _shared_encoder(tokenizer_path)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition)
+        encoder = shared.value
         for batch in arrays.small_batches(batches, "text", _ENCODED_BYTES):
             ids, offsets = encoder.encode(batch["text"])
             sizes = np.diff(offsets) + 1
