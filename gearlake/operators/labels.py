@@ -8,7 +8,18 @@ from pyspark.sql import functions as F
 from gearlake.functions.nulls import not_null
 from gearlake.functions.text import slug, slug_name
 
-MAX_LABELS = 1000
+CACHED_LABELS = 1000
+
+# Spark and Parquet cannot handle a much wider table, so a job that would need one is refused.
+MAX_COLUMNS = 20_000
+
+
+def column_names(names: DataFrame, limit: int = MAX_COLUMNS) -> list[str]:
+    """All distinct non-null values of a one-column table, sorted, to become a table's columns."""
+    found = names.dropna().distinct().take(limit + 1)
+    if len(found) > limit:
+        raise ValueError(f"the data names over {limit} columns, which no table can hold")
+    return sorted(name for (name,) in found)
 
 
 class Labels:
@@ -17,7 +28,7 @@ class Labels:
     ``complete`` tells whether these are all. Whatever uses them must also handle the rest.
     """
 
-    def __init__(self, rows: DataFrame, column: str, limit: int = MAX_LABELS):
+    def __init__(self, rows: DataFrame, column: str, limit: int = CACHED_LABELS):
         counts = rows.where(not_null(column)).groupBy(column).count()
         found = counts.orderBy(F.desc("count"), column).limit(limit + 1).collect()
         self.column = column

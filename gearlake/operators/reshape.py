@@ -6,14 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gearlake.operators.joins import MAX_BROADCAST_BYTES, null_safe_join, row_bytes
+from gearlake.operators.joins import MAX_BROADCAST_BYTES, row_bytes
 from gearlake.operators.salting import fanout_join
 from gearlake.session import materialize_summing, shuffle_partitions
 
-# The map column that holds the values whose names are too many to become columns. So a flood of
-# free-text labels loses nothing and cannot swamp the schema.
-OVERFLOW = "outras__colunas"
-
 # A row holds at most about this much of a list of values, and makes at most this many copies.
 PAGE_BYTES = 64 * 2**10
 RUN_ROWS = 25_000
@@ -53,40 +49,27 @@ def repeat_rows(rows: DataFrame, times: str, run_rows: int = RUN_ROWS) -> DataFr
     )
 
 
-def pivot_first(
-    cells: DataFrame, key: Sequence[str], names: Sequence[str], complete: bool
-) -> DataFrame:
+def pivot_first(cells: DataFrame, key: Sequence[str], names: Sequence[str]) -> DataFrame:
     """One row per key, with a column for each of ``names``, from ``(name, value, place)`` rows.
 
-    A column takes its first non-null value by ``place``. Unless the names are ``complete``, the
-    values of all other names go into the map column ``OVERFLOW``.
+    A column takes its first non-null value by ``place``. Cells are reduced before they are
+    gathered, so the work for a row does not grow with the number of columns.
     """
     first = F.min_by("value", F.when(F.isnotnull("value"), F.col("place")))
-    wide = cells.groupBy(*key).pivot("name", list(names)).agg(first)
-    if complete:
-        return wide
-    others = (
-        cells.where(~F.col("name").isin(list(names)) & F.isnotnull("value"))
-        .groupBy(*key, "name")
+    entry = F.when(F.isnotnull("name") & F.isnotnull("value"), F.struct("name", "value"))
+    gathered = (
+        cells.groupBy(*key, "name")
         .agg(first.alias("value"))
         .groupBy(*key)
-        .agg(F.map_from_entries(F.collect_list(F.struct("name", "value"))).alias(OVERFLOW))
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("_cells"))
     )
-    joined = null_safe_join(wide, others, key, "left")
-    return joined.withColumn(OVERFLOW, F.coalesce(OVERFLOW, F.create_map()))
+    return map_to_columns(gathered, "_cells", names)
 
 
-def map_to_columns(rows: DataFrame, column: str, names: Sequence[str], complete: bool) -> DataFrame:
-    """Replace a map by a column for each of ``names``, in alphabetical order.
-
-    Unless the names are ``complete``, the map's other entries stay in the column ``OVERFLOW``.
-    """
-    chosen = sorted(names)
+def map_to_columns(rows: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
+    """Replace a map by a column for each of ``names``."""
     cells = F.col(column)
-    columns = [cells[name].alias(name) for name in chosen]
-    if not complete:
-        columns.append(F.map_filter(cells, lambda name, _: ~name.isin(chosen)).alias(OVERFLOW))
-    return rows.select(*rows.drop(column).columns, *columns)
+    return rows.select(*rows.drop(column).columns, *[cells[name].alias(name) for name in names])
 
 
 def missing_combinations(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gearlake.columns import ALIAS_FIELDS, ATTRIBUTE_FIELDS, LOAD_TIME, VEHICLE_FIELDS
 from gearlake.operators.headers import load_time, slug_headers, with_load_time
-from gearlake.operators.labels import Labels
+from gearlake.operators.labels import column_names
 from gearlake.operators.partitioning import spread
 from gearlake.operators.reshape import map_to_columns
 from gearlake.session import cached, side_by_side
@@ -139,8 +139,8 @@ def ingest_all_columns(
         named = records.dropna(subset=["position"]).select(
             *lineage, named_cells([*lineage, LOAD_TIME]).alias("named")
         )
-        names = Labels(named.select(F.explode(F.map_keys("named")).alias("name")), "name")
-        rows = map_to_columns(named, "named", names.common, names.complete)
+        names = column_names(named.select(F.explode(F.map_keys("named"))))
+        rows = map_to_columns(named, "named", names)
         return store(lake.table(delivery.table), with_load_time(rows, loaded_at))
 
 

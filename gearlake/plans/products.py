@@ -15,8 +15,8 @@ from gearlake.columns import ATTRIBUTE_FIELDS, LOAD_TIME, MEASURES, PRODUCT_KEY
 from gearlake.functions.keys import hash_key
 from gearlake.functions.numbers import decimal_comma
 from gearlake.operators.headers import convert_columns, with_load_time
-from gearlake.operators.labels import MAX_LABELS, Labels
-from gearlake.operators.reshape import OVERFLOW, pivot_first
+from gearlake.operators.labels import Labels, column_names
+from gearlake.operators.reshape import pivot_first
 from gearlake.sources.lake import Lake, Table
 from gearlake.sources.layers import SILVER_PRODUCTS, load, store
 from gearlake.sources.tables import read_table
@@ -27,9 +27,9 @@ RESERVED = [*PRODUCT_KEY, LOAD_TIME, "codigo_alias", "codigo_original_fabricante
 RESERVED_SUFFIX = "__atributo"
 
 
-def wide_products(attributes: DataFrame, max_labels: int = MAX_LABELS) -> DataFrame:
+def wide_products(attributes: DataFrame) -> DataFrame:
     """One row per product with a column per attribute; the six measures always, as floats."""
-    labels = Labels(attributes, "nome_atributo", max_labels)
+    labels = Labels(attributes, "nome_atributo")
     slug = F.col("slug")
     suffixed = F.concat(slug, F.lit(RESERVED_SUFFIX))
     cells = (
@@ -37,10 +37,10 @@ def wide_products(attributes: DataFrame, max_labels: int = MAX_LABELS) -> DataFr
         .withColumn("name", F.when(slug.isin(RESERVED), suffixed).when(slug != "", slug))
         .withColumnsRenamed({"valor_atributo": "value", "row_id": "place"})
     )
-    slugs = {*MEASURES, *labels.slugs("_").values()} - {""}
-    names = sorted(found + RESERVED_SUFFIX if found in RESERVED else found for found in slugs)
-    wide = pivot_first(cells, PRODUCT_KEY, names, labels.complete)
-    return convert_columns(wide, MEASURES, decimal_comma)
+    found = labels.slugs("_").values() if labels.complete else column_names(cells.select("slug"))
+    slugs = {*MEASURES, *found} - {""}
+    names = sorted(name + RESERVED_SUFFIX if name in RESERVED else name for name in slugs)
+    return convert_columns(pivot_first(cells, PRODUCT_KEY, names), MEASURES, decimal_comma)
 
 
 def measure_readings(attributes: DataFrame) -> DataFrame:
@@ -96,10 +96,8 @@ def other_attributes(products: DataFrame) -> Column:
         slug = F.translate(F.replace(name, F.lit(RESERVED_SUFFIX)), "_", "-")
         return F.concat(slug, F.lit("="), value)
 
-    texts = products.drop(*PRODUCT_KEY, *MEASURES, LOAD_TIME, OVERFLOW).columns
+    texts = products.drop(*PRODUCT_KEY, *MEASURES, LOAD_TIME).columns
     entries = F.array(*[entry(F.lit(name), F.col(name)) for name in texts]).cast("array<string>")
-    if OVERFLOW in products.columns:
-        entries = F.concat(entries, F.map_values(F.transform_values(OVERFLOW, entry)))
     return F.sort_array(F.array_compact(entries))
 
 

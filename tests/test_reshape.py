@@ -7,16 +7,9 @@ from pyspark.sql import functions as F
 
 from gearlake.functions.text import slug_name
 from gearlake.operators import headers
-from gearlake.operators.labels import Labels
+from gearlake.operators.labels import Labels, column_names
 from gearlake.operators.partitioning import spread
-from gearlake.operators.reshape import (
-    OVERFLOW,
-    map_to_columns,
-    missing_combinations,
-    pivot_first,
-    repeat_rows,
-    split_rows,
-)
+from gearlake.operators.reshape import missing_combinations, pivot_first, repeat_rows, split_rows
 from tests.awkward import at
 from tests.support import assert_rows, frame, largest_share
 
@@ -73,20 +66,15 @@ def test_many_copies_are_made_by_many_tasks(spark):
 
 
 def test_pivot_takes_the_first_value_that_is_not_null(spark):
-    wide = pivot_first(frame(spark, CELLS, CELL_SCHEMA), ["key"], ["a", "b"], complete=True)
+    wide = pivot_first(frame(spark, CELLS, CELL_SCHEMA), ["key"], ["a", "b"])
     assert_rows(wide, [("p", "first", None), (None, None, ""), ("q", None, None)])
 
 
-def test_pivot_keeps_unlisted_names_in_a_map(spark):
-    wide = pivot_first(frame(spark, CELLS, CELL_SCHEMA), ["key"], ["a"], complete=False)
-    others = {row.key: row[OVERFLOW] for row in wide.collect()}
-    assert others == {"p": {"rare": "x"}, None: {"b": ""}, "q": {}}
-
-
-def test_map_keeps_the_entries_that_get_no_column(spark):
-    rows = spark.sql("SELECT 1 AS id, map('b', 'x', 'c', 'y') AS cells")
-    wide = map_to_columns(rows, "cells", ["b", "a"], complete=False)
-    assert wide.first().asDict() == {"id": 1, "a": None, "b": "x", OVERFLOW: {"c": "y"}}
+def test_an_impossibly_wide_table_is_refused(spark):
+    names = frame(spark, CELLS, CELL_SCHEMA).select("name")
+    assert column_names(names, limit=3) == ["a", "b", "rare"]
+    with pytest.raises(ValueError, match="over 2 columns"):
+        column_names(names, limit=2)
 
 
 @pytest.mark.parametrize("limit", [1, 3])
