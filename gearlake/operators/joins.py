@@ -50,6 +50,15 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     return F.broadcast(saved) if size <= max_bytes else saved.hint("merge")
 
 
+def broadcast_cached(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Like :func:`broadcast_if_small` for rows that are cheap to read again; nothing is stored."""
+    return F.broadcast(rows) if _bytes_of(rows) <= max_bytes else rows.hint("merge")
+
+
+def _bytes_of(rows: DataFrame) -> int:
+    return rows.select(F.zeroifnull(F.sum(row_bytes()))).first()[0]
+
+
 def unmatched(
     batch: DataFrame, known: DataFrame, on: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
@@ -59,6 +68,6 @@ def unmatched(
     its matches first, and the large table is scanned but not shuffled.
     """
     keys = batch.select(*on)
-    if keys.select(F.zeroifnull(F.sum(row_bytes()))).first()[0] <= max_bytes:
+    if _bytes_of(keys) <= max_bytes:
         known = null_safe_join(known, F.broadcast(keys), on, "left_semi")
     return null_safe_join(batch, known, on, "left_anti")

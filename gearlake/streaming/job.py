@@ -31,7 +31,6 @@ class StreamJob:
         self.writer().trigger(availableNow=True).start().awaitTermination()
         if not self.result.table.exists():
             self.handle(self.stream.sparkSession.createDataFrame([], self.stream.schema), "empty")
-        self.result.flush()
         return self.result.read()
 
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:

@@ -11,7 +11,7 @@ from gearlake.session import cached, side_by_side
 from gearlake.sources.lake import Lake
 from gearlake.sources.tables import watch_table
 from gearlake.streaming.job import StreamJob
-from gearlake.streaming.sinks import MergeSink, per_key
+from gearlake.streaming.sinks import Combine, MergeSink, per_key
 
 PRODUCT_MEASURES = "silver/product_measures"
 PRODUCT_LINKS = "silver/product_links"
@@ -24,7 +24,7 @@ def keep_products_wide(lake: Lake, attributes: DataFrame) -> StreamJob:
 
     Each measure is stored with the ``row_id`` that gave it, so a late but earlier row replaces it.
     """
-    products = MergeSink(lake.table(PRODUCT_MEASURES), first_readings)
+    products = MergeSink(lake.table(PRODUCT_MEASURES), Combine(PRODUCT_KEY, first_readings))
 
     def handle(arrived: DataFrame, batch: str) -> None:
         products.take(measure_readings(arrived), batch)

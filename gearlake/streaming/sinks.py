@@ -5,19 +5,27 @@ a sink that finds the same name on its table skips it.
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gearlake.operators.headers import hyphen_headers
+from gearlake.operators.joins import broadcast_cached, null_safe_join
+from gearlake.session import cached
 from gearlake.sources.lake import Table
 from gearlake.sources.layers import load, store
 
-# A table up to this size is rewritten with every batch.
-SMALL_TABLE_BYTES = 2**30
 
-Combine = Callable[[DataFrame], DataFrame]
+@dataclass(frozen=True)
+class Combine:
+    """A reduction to one row per ``key``, which must not depend on batches or on row order."""
+
+    key: Sequence[str]
+    reduce: Callable[[DataFrame], DataFrame]
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        return self.reduce(rows)
 
 
 def _last_batch(table: Table) -> str | None:
@@ -35,70 +43,45 @@ class AppendSink:
         if batch != _last_batch(self.table):
             self.table.append(hyphen_headers(rows), {"batch": batch})
 
-    def flush(self) -> None:
-        """Do nothing, since no batch is ever held back."""
-
     def read(self) -> DataFrame:
         """The rows of all batches."""
         return load(self.table)
 
 
 class MergeSink:
-    """Upserts each batch into a table.
-
-    ``combine`` reduces rows to one per key, and must give the same result however they are batched
-    or ordered. The table is thus the stream's whole state: no watermark is needed and no row is
-    ever too late.
+    """Upserts each batch into a table, where readers see it as soon as it commits.
 
-    Rewriting a large table for each batch would cost far more than the batch. So batches wait in
-    a backlog table until they have grown about as large as the table, or until :meth:`flush`.
+    The table is the stream's whole state: no watermark is needed and no row is ever too late. Only
+    the keys that a batch touches are combined again. All other rows are copied to the new version
+    as they are, and without a shuffle if the batch's keys are few enough to broadcast.
     """
 
-    def __init__(self, table: Table, combine: Combine, small_bytes: int = SMALL_TABLE_BYTES):
+    def __init__(self, table: Table, combine: Combine):
         self.table = table
-        self.backlog = table.lake.table(f"{table.name}_backlog")
         self.combine = combine
-        self.small_bytes = small_bytes
 
     def take(self, rows: DataFrame, batch: str) -> None:
-        """Merge a batch into the table or put it in the backlog, unless either has it."""
-        if batch in (_last_batch(self.table), _last_batch(self.backlog)):
-            return
-        waiting = self.backlog.size() if self._is_behind() else 0
-        if not self.table.exists() or self.table.size() <= self.small_bytes + waiting:
-            self._merge(batch, rows)
-        else:
-            write = self.backlog.append if waiting else self.backlog.write
-            write(hyphen_headers(self.combine(rows)), {"batch": batch})
-
-    def flush(self) -> None:
-        """Merge the backlog into the table, for those who read the table directly."""
-        if self._is_behind():
-            self._merge(_last_batch(self.backlog))
+        """Merge a batch into the table, unless the table has it."""
+        if not self.table.exists():
+            store(self.table, self.combine(rows), {"batch": batch})
+        elif batch != _last_batch(self.table):
+            with cached(self.combine(rows)) as arrived:
+                store(self.table, self._merged(arrived), {"batch": batch})
 
     def read(self) -> DataFrame:
-        """One row per key, the backlog included."""
-        return self._combined() if self._is_behind() else load(self.table)
-
-    def _backlog_number(self) -> int:
-        return self.backlog.latest().number if self.backlog.exists() else 0
-
-    def _is_behind(self) -> bool:
-        number = self._backlog_number()
-        return number > 0 and number != self.table.latest().note.get("merged_backlog")
-
-    def _combined(self, *arrived: DataFrame) -> DataFrame:
-        stored = [self.table] if self.table.exists() else []
-        if self._is_behind():
-            stored.append(self.backlog)
-        return self.combine(reduce(DataFrame.unionByName, [*map(load, stored), *arrived]))
+        """The table's rows."""
+        return load(self.table)
 
-    def _merge(self, batch: str, *arrived: DataFrame) -> None:
-        note = {"batch": batch, "merged_backlog": self._backlog_number()}
-        store(self.table, self._combined(*arrived), note)
+    def _merged(self, arrived: DataFrame) -> DataFrame:
+        stored, key = self.read(), self.combine.key
+        if set(stored.columns) != set(arrived.columns):
+            raise ValueError(f"{self.table.name} does not have the columns {arrived.columns}")
+        keys = broadcast_cached(arrived.select(*key))
+        touched = null_safe_join(stored, keys, key, "left_semi").unionByName(arrived)
+        return null_safe_join(stored, keys, key, "left_anti").unionByName(self.combine(touched))
 
 
 def per_key(key: Sequence[str], **aggregates: str) -> Combine:
-    """A ``combine`` that reduces each named column by ``min``, ``max`` or ``sum``."""
+    """A reduction of each named column by ``min``, ``max`` or ``sum``."""
     columns = [F.expr(f"{how}({name})").alias(name) for name, how in aggregates.items()]
-    return lambda rows: rows.groupBy(*key).agg(*columns)
+    return Combine(key, lambda rows: rows.groupBy(*key).agg(*columns))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gearlake.columns import CODE, LOAD_TIME, VEHICLE, VEHICLE_YEAR
 from gearlake.functions.nulls import not_null
-from gearlake.operators.joins import lookup_join, unmatched
+from gearlake.operators.joins import broadcast_cached, lookup_join, unmatched
 from gearlake.operators.salting import fanout_join
 from gearlake.plans.links import fits, product_links, sold_codes
 from gearlake.plans.vehicles import KEYLESS, is_keyless, keyed_rows, keyless_rows, latest_per_id
@@ -16,7 +16,7 @@ from gearlake.sources.lake import Lake
 from gearlake.sources.layers import SILVER_VEHICLES
 from gearlake.sources.tables import read_products, read_table, watch_table
 from gearlake.streaming.job import StreamJob
-from gearlake.streaming.sinks import AppendSink, MergeSink, per_key
+from gearlake.streaming.sinks import AppendSink, Combine, MergeSink, per_key
 
 PRODUCT_VEHICLES = "gold/product_vehicles"
 NEW_FITMENTS = "serving/new_fitments"
@@ -28,11 +28,12 @@ LATE_AFTER = timedelta(hours=24)
 
 
 def upsert_vehicles(lake: Lake, records: DataFrame) -> StreamJob:
-    """Keep the silver row of the latest pull for each id; rows without an id are quarantined."""
-    silver = MergeSink(lake.table(SILVER_VEHICLES), latest_per_id)
+    """Keep the silver row of the latest pull for each id; rows without an id are quarantined.
+
+    Rows without an id that a batch merge has left in the table stay as they are.
+    """
+    silver = MergeSink(lake.table(SILVER_VEHICLES), Combine(["id"], latest_per_id))
     quarantine = AppendSink(lake.table(KEYLESS))
-    if silver.table.exists() and not silver.read().where(F.isnull("id")).isEmpty():
-        raise ValueError("the silver table has rows without an id, which this stream would merge")
 
     def handle(arrived: DataFrame, batch: str) -> None:
         side_by_side(
@@ -56,7 +57,8 @@ def enrich_records(
 
     def handle(arrived: DataFrame, batch: str) -> None:
         with cached(per_key(fitment, last_listed="max")(arrived)) as listed:
-            pairings.take(fanout_join(links, listed, [CODE]), batch)
+            named = links.join(broadcast_cached(listed.select(CODE).distinct()), CODE, "left_semi")
+            pairings.take(fanout_join(named, listed, [CODE]), batch)
 
     usable = records.where(not_null(CODE, "complemento"))
     stream = usable.select(*fitment, F.col(LOAD_TIME).alias("last_listed"))

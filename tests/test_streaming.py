@@ -86,15 +86,17 @@ def test_a_running_stream_picks_up_files_as_they_land(spark, lake, tmp_path):
     zone.mkdir()
     job = collect_alias_links(lake, landing.alias_files(spark, str(zone), watch=True))
     files = {"a.csv": "alias,codigo_fabricante\n7,K1", "b.csv": "x;y", "c.txt": "not a delivery"}
+    files["d.csv"] = "alias,codigo_fabricante\n7,K1\n8,K2"
     query = job.writer().start()
     try:
         for name, content in files.items():
             (tmp_path / name).write_text(content)
             (tmp_path / name).rename(zone / name)
             query.processAllAvailable()
+            assert spark.table(job.result.table.sql_name).count() == 1 + (name == "d.csv")
     finally:
         query.stop()
-    assert_rows(job.result.read().drop("first_landed_at"), [("K1", "7")])
+    assert_rows(job.result.read().drop("first_landed_at"), [("K1", "7"), ("K2", "8")])
     assert_rows(load(ALIAS_FILES.quarantine(lake)).select("status"), [("missing_columns",)])
 
 
@@ -105,21 +107,18 @@ def test_an_append_sink_skips_a_replayed_batch(spark, lake):
     assert sink.read().count() == 2
 
 
-def test_a_large_table_is_not_rewritten_for_every_small_batch(spark, lake):
+def test_a_merged_batch_is_visible_at_once_and_leaves_other_keys_alone(spark, lake):
     def sink_in(home):
-        return MergeSink(home.table("serving/totals"), per_key(["id"], total="sum"), small_bytes=0)
+        return MergeSink(home.table("serving/totals"), per_key(["id"], total="sum"))
 
-    sink, one = sink_in(lake), frame(spark, [(0, 1)], "id long, total long")
-    sink.take(spark.range(5000).selectExpr("id", "1L AS total"), "0")
-    for batch in ("1", "2", "2"):
+    sink, columns, others = sink_in(lake), "id long, total long", [(7, 1), (7, 1)]
+    sink.table.write(frame(spark, [(None, 1), *others], columns))
+    one = frame(spark, [(None, 1)], columns)
+    for batch, total in (("1", 2), ("2", 3), ("2", 3)):
         sink.take(one, batch)
-    assert sink.table.latest().number == 1
-    assert_rows(sink.read().where("total > 1"), [(0, 3)])
+        assert_rows(spark.table(sink.table.sql_name), [(None, total), *others])
 
     with pytest.raises(Stopped):
-        sink_in(replace(lake, before_commit=stop_at("serving/totals"))).flush()
-    sink.flush()
-    for batch in ("2", "3"):
-        sink.take(one, batch)
-    sink.flush()
-    assert_rows(sink.table.read().where("total > 1"), [(0, 4)])
+        sink_in(replace(lake, before_commit=stop_at("serving/totals"))).take(one, "3")
+    sink.take(one, "3")
+    assert_rows(sink.read(), [(None, 4), *others])
