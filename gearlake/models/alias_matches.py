@@ -3,12 +3,13 @@
 Products and codes each give *clues*, such as a maker together with a model and its years. A code
 that shares a clue with a product is a candidate for it. A logistic regression, trained on the
 products that are linked, learns how much each kind of clue is worth and how that falls with the
-number of ``rivals``: the codes that have the same clue.
+number of ``rivals``: the codes that have the same clue. A pair is wrong only if all its clues
+mislead, which gives its probability.
 """
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearlake.columns import CODE, PLAUSIBLE_YEARS
@@ -16,29 +17,28 @@ from gearlake.functions.nulls import not_null
 from gearlake.functions.text import normal_code, words
 from gearlake.models.evaluation import held_out, linear_score, report
 from gearlake.operators.joins import broadcast_if_small, lookup_join
-from gearlake.operators.merge import keep_greatest
 from gearlake.operators.partitioning import spread
 from gearlake.operators.ranking import top_k
 from gearlake.plans.links import alias_pairs
-from gearlake.session import materialize, materialize_all, side_by_side
+from gearlake.session import materialize, materialize_all
 from gearlake.sources.lake import Lake
 from gearlake.sources.tables import read_catalog
 
 # Each kind of clue, and the fields that must agree between product and code.
 CLUES = {
     "quoted_code": ["code_text"],
+    "short_code": ["short_text"],
     "maker_model_years": ["fabricante", "model", "years"],
     "model_years": ["model", "years"],
     "maker_model": ["fabricante", "model"],
     "maker_years": ["fabricante", "years"],
 }
 
-# A code or a model takes up at most this many words of a name.
-PHRASE_WORDS = 3
-
-# Shorter phrases that end in a digit are years and sizes.
-SHORTEST_CODE = 5
+# A shorter code, or one that does not end in a digit, may be a year, a size or a word by chance.
+# Quoting it is a kind of clue of its own, whose worth is learned apart.
+TELLING_LENGTH = 5
 
+_CLUE = ["evidence", "clue"]
 _LINK = ["codigo", CODE]
 
 
@@ -50,6 +50,11 @@ def _clues(facts: DataFrame, owner: str) -> DataFrame:
     return facts.selectExpr(owner, stacked).dropna().distinct()
 
 
+def _code_texts(text: Column) -> dict[str, Column]:
+    telling = text.rlike("[0-9]$") & (F.length(text) >= TELLING_LENGTH)
+    return {"code_text": F.when(telling, text), "short_text": F.when(~telling, text)}
+
+
 def _code_facts(aliases: DataFrame, vehicles: DataFrame) -> DataFrame:
     """What is known of each code: its text, and each maker and model with the span of years."""
     year = F.when(F.col("ano").between(*PLAUSIBLE_YEARS), F.col("ano"))
@@ -57,58 +62,73 @@ def _code_facts(aliases: DataFrame, vehicles: DataFrame) -> DataFrame:
         F.concat(F.min(year), F.lit("-"), F.max(year)).alias("years")
     )
     return spans.unionByName(aliases.select(CODE).distinct(), allowMissingColumns=True).withColumns(
-        {"model": F.array_join(words("modelo"), " "), "code_text": normal_code(CODE)}
+        {"model": F.array_join(words("modelo"), " ")} | _code_texts(normal_code(CODE))
     )
 
 
-def _product_facts(names: DataFrame, models: DataFrame) -> DataFrame:
+def _product_facts(names: DataFrame, code_facts: DataFrame) -> DataFrame:
     """What each name says: its years, and the phrases that are a model or could be a code."""
+    models = broadcast_if_small(code_facts.select("model").distinct())
+    spelled = F.greatest(F.size(F.split("model", " ")), F.size(words(CODE)))
+    (longest,) = code_facts.select(F.greatest(F.max(spelled), F.lit(1))).first()
     spoken = names.withColumn("words", words("nome_sku")).selectExpr(
         "codigo",
         "fabricante",
         "nullif(array_join(filter(words, w -> w RLIKE '^(19|20)[0-9]{2}$'), '-'), '') AS years",
-        f"""flatten(transform(sequence(1, {PHRASE_WORDS}), n ->
+        f"""flatten(transform(sequence(1, {longest}), n ->
                 transform(words, (w, i) -> array_join(slice(words, i + 1, n), ' ')))) AS phrases""",
     )
     # A seller code may itself be a manufacturer code, so it counts as a phrase.
     phrases = F.array_union(F.coalesce("phrases", F.array()), F.array("codigo"))
     phrase = F.col("phrase")
-    looks_like_code = phrase.rlike("[0-9]$") & (F.length(phrase) >= SHORTEST_CODE)
     return (
         spoken.withColumn("phrase", F.explode(phrases))
         .join(models, phrase == F.col("model"), "left")
-        .withColumn("code_text", F.when(looks_like_code, normal_code(phrase)))
+        .withColumns(_code_texts(normal_code(phrase)))
     )
 
 
-def candidate_links(names: DataFrame, code_facts: DataFrame, k: int) -> DataFrame:
-    """``(codigo, code, evidence, rivals)`` for the codes that share a clue with a product.
+def _clue_probability(tallies: DataFrame) -> Column:
+    """Fit to every pair that shares a clue, given as counts of ``right`` and ``wrong`` pairs."""
+    features = [*[(F.col("evidence") == kind).cast("double") for kind in CLUES], F.log("rivals")]
+    right, wrong = tallies.selectExpr("nvl(sum(right), 0)", "nvl(sum(wrong), 0)").first()
+    if not (right and wrong):
+        return (right + 1) / (right + wrong + 2) / F.col("rivals")
+    examples = tallies.select(
+        F.expr("stack(2, 1D, right, 0D, wrong) AS (label, weight)"),
+        array_to_vector(F.array(*features)).alias("features"),
+    )
+    model = LogisticRegression(regParam=1e-4, tol=1e-4, weightCol="weight").fit(examples)
+    return 1 / (1 + F.exp(-linear_score(model, features)))
 
-    The codes of one clue all get the same score, and ties go to the lowest code. So only a clue's
-    ``k`` lowest can reach a product's top ``k`` through it, however common the clue is.
-    """
-    clue = ["evidence", "clue"]
-    codes, models = side_by_side(
-        names.sparkSession,
-        lambda: materialize(_clues(code_facts, CODE)),
-        lambda: broadcast_if_small(code_facts.select("model").distinct()),
+
+def _tallies(spoken: DataFrame, codes: DataFrame, links: DataFrame) -> DataFrame:
+    """Count the pairs of each kind of clue without listing them: all but the links are wrong."""
+    group = ["evidence", "rivals"]
+    right = spoken.join(links, "codigo").join(codes, [CODE, *_CLUE]).groupBy(*group).count()
+    return (
+        spoken.groupBy(*group)
+        .agg(F.sum("rivals").alias("pairs"))
+        .join(right, group, "left")
+        .selectExpr(*group, "nvl(count, 0) AS right", "pairs - nvl(count, 0) AS wrong")
     )
-    rivals = codes.groupBy(*clue).agg(F.count("*").alias("rivals"))
-    lowest = top_k(codes, clue, [CODE], k).drop("rank").join(rivals, clue)
-    spoken = _clues(_product_facts(spread(names), models), "codigo")
-    return lookup_join(spoken, lowest, clue).drop("clue")
 
 
-def _with_probability(candidates: DataFrame) -> DataFrame:
-    """Score all candidates by a model of the ``training`` ones."""
-    features = [*[(F.col("evidence") == kind).cast("double") for kind in CLUES], F.log("rivals")]
-    training = candidates.where("training")
-    total, right = training.selectExpr("count(*)", "count_if(label = 1)").first()
-    if right in (0, total):
-        return candidates.withColumn("probability", (right + 1) / (total + 2) / F.col("rivals"))
-    examples = training.select("label", array_to_vector(F.array(*features)).alias("features"))
-    model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples)
-    return candidates.withColumn("probability", 1 / (1 + F.exp(-linear_score(model, features))))
+def _scored_links(spoken: DataFrame, codes: DataFrame, probability: Column, k: int) -> DataFrame:
+    """Candidates with the probability from all their clues, and the strongest of those.
+
+    A clue tells nothing between its codes, so it proposes its ``k`` lowest, however common it is.
+    """
+    proposed = lookup_join(spoken, top_k(codes, _CLUE, [CODE], k), _CLUE).select(*_LINK).distinct()
+    strongest = F.max(F.struct(probability, "evidence", "rivals"))
+    combined = F.round(-F.expm1(F.sum(F.log1p(-probability))), 12)
+    return (
+        proposed.join(codes, CODE)
+        .join(spoken, ["codigo", *_CLUE])
+        .groupBy(*_LINK)
+        .agg(combined.alias("probability"), strongest.alias("strongest"))
+        .select(*_LINK, "probability", "strongest.evidence", "strongest.rivals")
+    )
 
 
 def rank_codes(attributes: DataFrame, aliases: DataFrame, vehicles: DataFrame, k: int) -> DataFrame:
@@ -130,14 +150,16 @@ def rank_codes(attributes: DataFrame, aliases: DataFrame, vehicles: DataFrame, k
         .join(links.groupBy("codigo").count(), "codigo", "left")
         .select("codigo", F.isnotnull("count").alias("linked"), held_out().alias("held_out"))
     )
-    roles = sellers.selectExpr("codigo", "linked AND NOT held_out AS training")
-    candidates = materialize(
-        lookup_join(candidate_links(names, code_facts, k), roles, ["codigo"])
-        .join(links.withColumn("label", F.lit(1.0)), _LINK, "left")
-        .fillna({"label": 0.0})
-    )
-    best = keep_greatest(_with_probability(candidates).drop("training"), _LINK, ["probability"])
-    return sellers.join(top_k(best, ["codigo"], [F.desc("probability"), CODE], k), "codigo", "left")
+    codes = materialize(_clues(code_facts, CODE))
+    rivals = codes.groupBy(*_CLUE).agg(F.count("*").alias("rivals"))
+    said = _clues(_product_facts(spread(names), code_facts), "codigo")
+    spoken = materialize(lookup_join(said, rivals, _CLUE))
+    training = spoken.join(sellers.where("linked AND NOT held_out"), "codigo", "left_semi")
+    probability = _clue_probability(materialize(_tallies(training, codes, links)))
+    scored = _scored_links(spoken, codes, probability, k)
+    best = top_k(scored, ["codigo"], [F.desc("probability"), CODE], k)
+    labelled = best.join(links.withColumn("label", F.lit(1.0)), _LINK, "left").fillna({"label": 0})
+    return sellers.join(labelled, "codigo", "left")
 
 
 def match_rates(ranked: DataFrame) -> DataFrame:

@@ -40,12 +40,12 @@ def _products_with_clues(attributes: DataFrame) -> DataFrame:
     )
 
 
-def _train(clues: DataFrame) -> DataFrame:
+def _train(clues: DataFrame, min_share: float) -> DataFrame:
     """Each clue's votes: of its ``total`` products, ``count`` are in the category ``predicted``."""
     counts = clues.where(not_null("label")).groupBy("clue", "label").count()
     totals = counts.groupBy("clue").agg(F.sum("count").alias("total"))
     votes = lookup_join(counts, totals, ["clue"]).withColumnRenamed("label", "predicted")
-    return votes.where(F.col("count") / F.col("total") >= MIN_SHARE)
+    return votes.where(F.col("count") / F.col("total") >= min_share)
 
 
 def _commonest_category(products: DataFrame) -> Column:
@@ -64,7 +64,7 @@ def _commonest_category(products: DataFrame) -> Column:
     return F.array_min(F.array(*without_own))["label"]
 
 
-def predict_categories(attributes: DataFrame) -> DataFrame:
+def predict_categories(attributes: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """Every product with its ``predicted`` category and the ``confidence`` in it.
 
     A product for which no clue votes gets the commonest category, with a confidence of 0.
@@ -77,8 +77,8 @@ def predict_categories(attributes: DataFrame) -> DataFrame:
     others = F.col("total") - F.isnotnull("label").cast("int")
     share = (F.col("count") - own_vote) / (others + 1)
     best = (
-        clues.join(broadcast_if_small(_train(clues)), "clue")
-        .where(share >= MIN_SHARE)
+        clues.join(broadcast_if_small(_train(clues, min_share)), "clue")
+        .where(share >= min_share)
         .groupBy("first_row", "predicted")
         .agg(F.round(F.sum(-F.log1p(-share)), 9).alias("votes"))
         .groupBy("first_row")

@@ -4,12 +4,15 @@ The model is a set of association rules, "a part that fits this vehicle also fit
 with its confidence. A candidate's score is the sum over the rules that lead to it from the part's
 vehicles, plus its share of all known pairs, so that popular vehicles fill the remaining places.
 
+Every code counts towards a score, but a wide code's vehicles are never paired. What it adds to its
+vehicles' scores is the same for all of them, and is summed up once for each part.
+
 A pair is a code (``item``) and a vehicle's number in the order of popularity (``owner``).
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gearlake.columns import CODE, VEHICLE
@@ -17,13 +20,18 @@ from gearlake.models.evaluation import report
 from gearlake.operators.joins import broadcast_if_small, lookup_join
 from gearlake.operators.ranking import global_rank, top_k
 from gearlake.operators.reshape import repeat_rows
+from gearlake.operators.salting import fanout_join
 from gearlake.plans.links import fits
-from gearlake.session import materialize, materialize_summing
+from gearlake.session import materialize, materialize_all, materialize_summing
 from gearlake.sources.lake import Lake
 from gearlake.sources.tables import read_table
 
+# A rule proposes a candidate from this confidence on. Weaker rules still add to its score.
 MIN_CONFIDENCE = 0.02
 
+# A code with more vehicles is wide. That changes how its evidence is summed, not the sum.
+WIDE_VEHICLES = 50
+
 _PAIR = ["item", "owner"]
 
 
@@ -45,24 +53,56 @@ def _popular_candidates(known: DataFrame, k: int) -> DataFrame:
     return repeat_rows(enough, "owner").withColumn("evidence", F.lit(0.0))
 
 
-def _rules(known: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Rules from ``owner`` to ``other``, with their confidence as ``evidence``.
+def _pulls(known: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Each pair with the ``evidence`` that it gives for each other vehicle of its code.
 
-    That is the chance of getting there by picking one of the vehicle's codes, and then one of that
-    code's other vehicles. A vehicle's chances add up to less than 1, so it has few rules. Generic
-    codes spread theirs too thinly to ever make a rule, so their vehicles are not paired.
+    That is the chance of getting there from the pair's vehicle by picking this of its codes, and
+    then one of the code's other vehicles. A rule's confidence is the sum over the codes.
     """
-    chances = known.groupBy("item").agg(F.expr("try_divide(1, count(*) - 1)").alias("chance"))
-    telling = lookup_join(known, chances.where(F.col("chance") >= MIN_CONFIDENCE), ["item"])
-    return (
-        telling.join(telling.selectExpr("item", "owner AS other"), "item")
+    sizes = known.groupBy("item").agg(F.count("*").alias("size"))
+    sized = lookup_join(known, sizes.where("size > 1"), ["item"]).join(vehicles, "owner")
+    return sized.selectExpr(
+        "item AS code",
+        "owner",
+        f"size > {WIDE_VEHICLES} AS wide",
+        "1 / (size - 1) / (count + 1) AS evidence",
+    )
+
+
+def _with_evidence(popular: DataFrame, known: DataFrame, vehicles: DataFrame, k: int) -> DataFrame:
+    """Rows whose ``evidence`` adds up to each candidate's.
+
+    Besides the ``popular`` ones, candidates come from strong rules, of which a vehicle has few, and
+    from the most popular vehicles of the wide code that has the most evidence for a part.
+    """
+    total, pulls = F.sum("evidence").alias("evidence"), materialize(_pulls(known, vehicles))
+    narrow, wide = pulls.where("NOT wide"), pulls.where("wide")
+    place = F.row_number().over(Window.partitionBy("code").orderBy("owner")).alias("place")
+    rules, members, leanings = materialize_all(
+        narrow.join(narrow.selectExpr("code", "owner AS other"), "code")
         .where("owner <> other")
         .groupBy("owner", "other")
-        .agg(F.sum("chance").alias("chances"))
-        .join(vehicles, "owner")
-        .selectExpr("owner", "other", "round(chances / (count + 1), 9) AS evidence")
-        .where(F.col("evidence") >= MIN_CONFIDENCE)
+        .agg(total),
+        wide.select("code", F.col("owner").alias("other"), place),
+        known.join(wide, "owner")
+        .where("item <> code")
+        .groupBy("item", "code")
+        .agg(total, (F.count("*") + k).alias("place")),
+    )
+    strong = broadcast_if_small(rules.where(F.round("evidence", 9) >= MIN_CONFIDENCE))
+    closest = top_k(leanings, ["item"], [F.round("evidence", 12).desc(), "code"], 1)
+    from_wide = repeat_rows(closest, "place").join(members, ["code", "place"])
+    proposed = materialize(
+        popular.selectExpr("item", "owner AS other")
+        .union(known.join(strong, "owner").select("item", "other"))
+        .union(from_wide.select("item", "other"))
+        .distinct()
+        .join(known.toDF("item", "other"), ["item", "other"], "left_anti")
     )
+    by_rules = fanout_join(proposed, known, ["item"]).join(rules, ["owner", "other"])
+    by_wide_codes = proposed.join(members, "other").join(leanings, ["item", "code"])
+    parts = proposed.withColumn("evidence", F.lit(0.0)), by_rules, by_wide_codes
+    return reduce(DataFrame.union, [p.selectExpr("item", "other owner", "evidence") for p in parts])
 
 
 def _best_unpaired(
@@ -114,8 +154,7 @@ def suggest_fitments(stored: DataFrame, later: DataFrame, k: int) -> tuple[DataF
     # With a code's pairs together, its candidates are mostly summed before they are shuffled.
     known = materialize(_pairs(fitted, vehicles).repartitionByRange(*_PAIR))
     popular = _popular_candidates(known, k)
-    implied = known.join(broadcast_if_small(_rules(known, vehicles)), "owner")
-    candidates = popular.union(implied.select("item", "other", "evidence"))
+    candidates = _with_evidence(popular, known, vehicles, k)
     suggested = materialize(_best_unpaired(candidates, known, vehicles, k))
     baseline = _best_unpaired(popular, known, vehicles, k)
     rates = hit_rates(known, _pairs(fits(later, *VEHICLE), vehicles), suggested, baseline)

@@ -22,6 +22,9 @@ from gearlake.sources.tables import read_table
 # A size 5 times off its category's median, or a weight 50 times, was typed in another unit.
 WRONG_SIZE, WRONG_WEIGHT = math.log(5), math.log(50)
 
+# The fit counts an error in full up to this, in logarithms, and is reweighted so many times.
+HUBER_WIDTH, REWEIGHTINGS = 0.3, 3
+
 _USUAL = {name: f"usual_{name}" for name in (*DIMENSIONS, GROSS_WEIGHT)}
 
 
@@ -65,6 +68,17 @@ def _with_features(products: DataFrame) -> DataFrame:
     return products.withColumns(usable).withColumns(filled)
 
 
+def _robust_fit(training: DataFrame, features: list[Column], label: Column) -> Column:
+    """A linear score under Huber's loss, so that a weight in the wrong unit cannot pull it far."""
+    score, vector = F.lit(0.0), array_to_vector(F.array(*features))
+    for _ in range(REWEIGHTINGS):
+        weight = HUBER_WIDTH / F.greatest(F.abs(label - score), F.lit(HUBER_WIDTH))
+        examples = training.select(label, vector, weight).toDF("label", "features", "weight")
+        model = LinearRegression(solver="normal", regParam=1e-3, weightCol="weight").fit(examples)
+        score = linear_score(model, features)
+    return score
+
+
 def predict_weights(attributes: DataFrame) -> DataFrame:
     """Every product with ``predicted_kg``, and its category's median weight as ``baseline_kg``."""
     products = materialize(product_measures(attributes).withColumn("held_out", held_out()))
@@ -74,13 +88,8 @@ def predict_weights(attributes: DataFrame) -> DataFrame:
         none = F.lit(None).cast("double")
         return products.select(*columns, none.alias("predicted_kg"), none.alias("baseline_kg"))
 
-    rows, features = _with_features(known), [F.col(name) for name in DIMENSIONS]
-    label = _log_ratio(GROSS_WEIGHT)
-    examples = rows.where(_is_training() & (F.abs(label) < WRONG_WEIGHT)).select(
-        label.alias("label"), array_to_vector(F.array(*features)).alias("features")
-    )
-    model = LinearRegression(solver="normal", regParam=1e-3).fit(examples)
-    score = linear_score(model, features)
+    rows, features = materialize(_with_features(known)), [F.col(name) for name in DIMENSIONS]
+    score = _robust_fit(rows.where(_is_training()), features, _log_ratio(GROSS_WEIGHT))
     plausible = F.greatest(F.least(score, F.lit(WRONG_WEIGHT)), F.lit(-WRONG_WEIGHT))
     baseline = F.col(_USUAL[GROSS_WEIGHT])
     predicted = baseline * F.exp(plausible)

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from gearlake.columns import PRODUCT_KEY
-from gearlake.models.alias_matches import alias_match_model
+from gearlake.models import fitments
+from gearlake.models.alias_matches import alias_match_model, rank_codes
 from gearlake.models.categories import category_prediction, predict_categories
 from gearlake.models.fitments import fitment_suggestions
 from gearlake.models.weights import gross_weight_prediction, predict_weights
@@ -150,3 +151,35 @@ def test_hidden_alias_links_are_found_again(spark, lake, tmp_path):
     right = [p for p in proposals if p.rank == 1 and (p.codigo, p.codigo_fabricante) in lost]
     assert len(right) >= 0.8 * len({alias for alias, _ in lost})
     assert report(lake, "alias_match_model").first_right >= 0.6
+
+
+def test_a_wide_code_sways_suggestions_just_as_if_its_vehicles_were_paired(spark, monkeypatch):
+    pairs = [("wide", f"w{n:02}") for n in range(60)] + [("part", "w30")]
+    pairs += [(f"one{n}", "popular") for n in range(2)] + [(f"x{n}", f"a{n}") for n in range(400)]
+    rows = [(code, None, "M", model, 2000, "", at(5, 1)) for code, model in pairs]
+    stored = frame(spark, rows, SCHEMAS["vehicle_store"])
+    expected = [(f"w{n:02}", round(1 / 59 / 3, 9) + 1 / len(pairs)) for n in range(2)]
+    for wide_vehicles in (50, 100):
+        monkeypatch.setattr(fitments, "WIDE_VEHICLES", wide_vehicles)
+        monkeypatch.setattr(fitments, "MIN_CONFIDENCE", 0.001)
+        suggested, _ = fitments.suggest_fitments(stored, stored, 2)
+        own = suggested.where("codigo_fabricante = 'part'")
+        assert_rows(own.select("modelo", "score"), expected)
+
+
+def test_long_models_and_short_codes_match_with_probabilities_that_ignore_k(spark):
+    names = {"s1": "Mola Grand New Sport Wagon", "s2": "Mola K7", "s3": "Mola Gol", "s4": "Gol"}
+    models = {"A1": "Grand New Sport Wagon", "K7": "Uno", **{f"G{n}": "Gol" for n in range(9)}}
+    tables = {
+        "product_attributes": [
+            (n, name, "Alfa", seller, None, None, None, None, at(5, 1))
+            for n, (seller, name) in enumerate(names.items(), 1)
+        ],
+        "code_aliases": [("G8", "s3", at(5, 1)), ("G0", "s4", at(5, 1))],
+        "vehicle_store": [(c, "Alfa", "M", m, 2000, "", at(5, 1)) for c, m in models.items()],
+    }
+    inputs = [frame(spark, rows, SCHEMAS[name]) for name, rows in tables.items()]
+    columns = "codigo", "codigo_fabricante", "probability"
+    few, many = (rows_of(rank_codes(*inputs, k).where("rank = 1").select(*columns)) for k in (1, 9))
+    assert_rows(few, many)
+    assert {("s1", "A1"), ("s2", "K7")} <= {row[:2] for row in few}
