@@ -19,15 +19,12 @@ from gearlake.plans.vehicles import (
     vehicle_changes,
     with_id,
 )
-from gearlake.sources.lake import Lake, Table
+from gearlake.sources.lake import Lake, Table, Version
 from gearlake.sources.layers import SILVER_VEHICLES, load, store
 from gearlake.sources.tables import read_table
 
 AS_OF = datetime(2024, 6, 18, tzinfo=UTC)
 
-# How many pending pulls are looked up at a time.
-PULL_PAGE = 1000
-
 MERGE_COUNTS = ["source_rows", "updated_rows", "inserted_keys", "inserted_null_keys", "table_rows"]
 
 
@@ -39,32 +36,48 @@ def latest_pull(feed: DataFrame) -> DataFrame:
 def merge_pending_pulls(
     table: Table, feed: DataFrame, max_pulls: int | None = None, insert_keyless: bool = True
 ) -> int:
-    """Merge the pulls newer than the last merged one, oldest first; return how many there were.
+    """Merge the pulls that the table lacks, oldest first; return how many there were.
 
     Each pull becomes one version of the table, and its time and counts commit with its rows. So a
-    run may stop anywhere, or after ``max_pulls``, and the next one carries on.
+    run may stop anywhere, or after ``max_pulls``, and the next one carries on. If rows have arrived
+    late for a merged pull, that pull and all later ones are merged again, starting from the version
+    before them.
     """
-    merged = 0
-    while True:
-        wanted = PULL_PAGE if max_pulls is None else min(PULL_PAGE, max_pulls - merged)
-        pulls = _pending_pulls(table, feed).take(wanted)
-        for pull in pulls:
-            records = feed.where(F.col(LOAD_TIME) == instant(pull.pull))
-            _commit_pull(table, vehicle_changes(table, records, insert_keyless), pull.asDict())
-        merged += len(pulls)
-        if len(pulls) < PULL_PAGE:
-            return merged
-
-
-def _pending_pulls(table: Table, feed: DataFrame) -> DataFrame:
-    last = next((v.note["pull"] for v in table.history() if "pull" in v.note), None)
-    pending = feed if last is None else feed.where(F.col(LOAD_TIME) > instant(last))
-    pieces = F.regexp_count("complemento", F.lit("[|]")) + 1
-    return (
-        pending.groupBy(F.unix_micros(LOAD_TIME).alias("pull"))
-        .agg(F.zeroifnull(F.sum(pieces)).alias("source_rows"))
-        .orderBy("pull")
-    )
+    pieces = F.zeroifnull(F.sum(F.regexp_count("complemento", F.lit("[|]")) + 1))
+    listed = dict(feed.groupBy(F.unix_micros(LOAD_TIME)).agg(pieces).dropna().collect())
+    base, pending = _resumption(_lineage(table), listed)
+    for pull in pending[:max_pulls]:
+        records = feed.where(F.col(LOAD_TIME) == instant(pull))
+        changes = vehicle_changes(load(table, base) if base else None, records, insert_keyless)
+        note = {"pull": pull, "source_rows": listed[pull], "base": base.number if base else 0}
+        _commit_pull(table, changes, note)
+        base = table.latest()
+    return len(pending[:max_pulls])
+
+
+def _lineage(table: Table) -> list[Version]:
+    """The latest version and those that it was built on, newest first."""
+    lineage, wanted = [], None
+    for version in table.history():
+        if wanted in (None, version.number):
+            lineage.append(version)
+            wanted = version.note.get("base", version.number - 1)
+    return lineage
+
+
+def _resumption(lineage: list[Version], listed: dict[int, int]) -> tuple[Version | None, list[int]]:
+    """The version to build on and the pulls to merge, given the feed's rows in each pull."""
+    merged = {v.note["pull"]: v.note["source_rows"] for v in lineage if "pull" in v.note}
+    first = min((pull for pull in listed if listed[pull] > merged.get(pull, -1)), default=None)
+    if first is None:
+        return None, []
+    redone = [pull for pull in merged if pull >= first]
+    undone, kept = lineage[: len(redone)], lineage[len(redone) :]
+    if any("pull" not in version.note for version in undone):
+        raise ValueError("rows have arrived late, but another job has changed the table since")
+    if any(listed.get(pull, -1) < merged[pull] for pull in redone):
+        raise ValueError("rows have arrived late, but the feed lacks rows of a later pull")
+    return kept[0] if kept else None, sorted(pull for pull in listed if pull >= first)
 
 
 def _commit_pull(table: Table, changes: DataFrame, note: dict) -> None:
@@ -81,7 +94,7 @@ def _commit_pull(table: Table, changes: DataFrame, note: dict) -> None:
 
 def merge_log(table: Table) -> DataFrame:
     """One row per merged pull, with the counts that were committed with it."""
-    notes = [version.note for version in table.history() if "pull" in version.note]
+    notes = [version.note for version in _lineage(table) if "pull" in version.note]
     schema = ", ".join(f"{name} bigint" for name in ["pull", *MERGE_COUNTS])
     log = table.spark.createDataFrame(notes, schema)
     return log.select(F.timestamp_micros("pull").alias(LOAD_TIME), *MERGE_COUNTS)
@@ -89,7 +102,7 @@ def merge_log(table: Table) -> DataFrame:
 
 def vehicles_as_of(table: Table, moment: datetime) -> DataFrame | None:
     """The table as the last pull at or before ``moment`` left it; None if there was none."""
-    for version in table.history():
+    for version in _lineage(table):
         pull = version.note.get("pull")
         if pull is not None and EPOCH + timedelta(microseconds=pull) <= moment:
             return load(table, version)

@@ -63,16 +63,20 @@ def adopt_vehicles(lake: Lake, trims: DataFrame) -> Table:
     return store(table, with_id(trims))
 
 
+def _stored(table: Table) -> DataFrame | None:
+    return load(table) if table.exists() else None
+
+
 def vehicle_changes(
-    table: Table, records: DataFrame, insert_keyless: bool = True, mirror: bool = False
+    stored: DataFrame | None, records: DataFrame, insert_keyless: bool = True, mirror: bool = False
 ) -> DataFrame:
-    """What merging bronze records would do to the silver table, which may be missing.
+    """What merging bronze records would do to the ``stored`` silver rows, if there are any.
 
     Rows without an id never match, so they bypass the join and every merge inserts them anew. A
     table that was :func:`rekeyed` is matched by its safe key, which every row has.
     """
     source = keyed_rows(records)
-    target = load(table) if table.exists() else source.limit(0)
+    target = source.limit(0) if stored is None else stored
     if SAFE_ID in target.columns:
         usable = records if insert_keyless else records.where(~is_keyless())
         return merge_changes(target, rekeyed(split_trims(usable)), SAFE_ID, mirror)
@@ -93,7 +97,7 @@ def merge_vehicles(
     table = lake.table(SILVER_VEHICLES)
     if strict:
         require_unique(with_id(split_trims(records)), "id")
-    changes = vehicle_changes(table, records, insert_keyless=not quarantine_keyless)
+    changes = vehicle_changes(_stored(table), records, insert_keyless=not quarantine_keyless)
     writes = [lambda: store(table, surviving_rows(changes))]
     if quarantine_keyless:
         writes.append(lambda: store(lake.table(KEYLESS), keyless_rows(records)))
@@ -116,7 +120,7 @@ def mirror_vehicles(lake: Lake, listing: DataFrame, max_deleted_share: float = 1
             raise ValueError(f"the listing would delete {deleted} of {stored} rows")
         return seen.get
 
-    proposed = vehicle_changes(table, listing, mirror=True).observe(seen, *counts)
+    proposed = vehicle_changes(_stored(table), listing, mirror=True).observe(seen, *counts)
     changes = store(lake.table(CHANGES), proposed, check)
     store(table, surviving_rows(load(changes)))
     return changes

@@ -20,7 +20,12 @@ def numbered_attributes(table: Table) -> DataFrame:
 
 
 def all_pulls(table: Table) -> DataFrame:
-    """The bronze vehicle records of every load; each load is one pull."""
+    """The bronze vehicle records of every load; each load is one pull.
+
+    A stream stamps each page with its own time, so its rows would pass for many tiny listings.
+    """
+    if any(version.in_batches for version in table.history()):
+        raise ValueError(f"a stream has appended to {table.name}, so it does not tell pulls apart")
     return layers.load(table, table.accumulated()).withColumn("received_at", F.col(LOAD_TIME))
 
 

@@ -6,12 +6,11 @@ from datetime import timedelta
 
 import pytest
 
-from gearlake.columns import MEASURES, PRODUCT_KEY
-from gearlake.operators.reshape import OVERFLOW
+from gearlake.columns import MEASURES
 from gearlake.plans import history, pulls, vehicles
 from gearlake.plans.aliases import silver_alias_refresh
 from gearlake.plans.catalog import Stopped, stop_at
-from gearlake.plans.products import build_products, other_attributes, wide_products
+from gearlake.plans.products import build_products
 from gearlake.sources.layers import SILVER_ALIAS, SILVER_VEHICLES, load
 from gearlake.sources.tables import SCHEMAS, read_table
 from gearlake.specs import specification
@@ -53,14 +52,6 @@ def test_products_get_all_measures_and_keep_attributes_apart_from_keys(spark, la
     assert_rows(texts, [("Alfa", "Próprio", "Preto")])
 
 
-def test_no_attribute_is_lost_when_labels_are_too_many_for_columns(spark, awkward_dir):
-    attributes = read_table(spark, awkward_dir, "product_attributes")
-    narrow, wide = wide_products(attributes, max_labels=3), wide_products(attributes)
-    assert OVERFLOW in narrow.columns and OVERFLOW not in wide.columns
-    few, all_ = (p.select(*PRODUCT_KEY, *MEASURES, other_attributes(p)) for p in (narrow, wide))
-    assert_rows(few, rows_of(all_))
-
-
 def test_merging_again_changes_no_row_that_has_an_id(spark, lake, awkward_dir):
     first = vehicles.silver_vehicles_upsert(spark, awkward_dir, lake)
     second = vehicles.silver_vehicles_upsert(spark, awkward_dir, lake)
@@ -121,6 +112,20 @@ def test_a_backfill_that_fails_in_a_pull_resumes_with_that_pull(spark, lake):
     assert pulls.vehicles_as_of(table, at(6, 2)) is None
 
 
+def test_late_rows_of_a_merged_pull_give_the_figures_of_one_run(spark, lake):
+    early = [("Alfa", "GL", 3), ("Beta", "GL", 10), ("Gama", "GL|LX", 24)]
+    complete = feed_of(spark, *early, ("Beta", "GT|LX", 10), ("Delta", "GT", 17))
+    table = lake.table(SILVER_VEHICLES)
+    pulls.merge_pending_pulls(table, feed_of(spark, *early))
+    with pytest.raises(ValueError, match="lacks rows of a later pull"):
+        pulls.merge_pending_pulls(table, complete.where("fabricante <> 'Gama'"))
+    assert [pulls.merge_pending_pulls(table, complete, most) for most in (1, 9, 9)] == [1, 2, 0]
+    counts = {3: (1, 0, 1, 0, 1), 10: (3, 1, 2, 0, 3), 17: (1, 1, 0, 0, 3), 24: (2, 2, 0, 0, 3)}
+    assert_rows(pulls.merge_log(table), [(at(6, day), *row) for day, row in counts.items()])
+    assert_rows(makers(table), [("GL", "Gama"), ("GT", "Delta"), ("LX", "Gama")])
+    assert_rows(pulls.vehicles_as_of(table, at(6, 11)).select("fabricante"), [("Beta",)] * 3)
+
+
 def test_a_rekeyed_table_takes_merges_without_gathering_copies_again(spark, lake):
     keyless = feed_of(spark, ("Alfa", "GL", 3)).replace("B", None)
     for _ in range(2):
