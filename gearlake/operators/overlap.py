@@ -9,9 +9,16 @@ of those. Among that item's owners, those whose masks agree on all wider items s
 much with the first owner, so the smallest of them (the *leaders*) are at least as similar. Pairing
 owners with leaders therefore loses nothing, and the widest item needs just one set of leaders.
 
+Each owner also has a *bar* that a neighbour must reach: the threshold, or the k-th best among those
+with which it shares a narrow item. It meets an item's leaders only if that item and the wider ones
+weigh enough to reach the bar. A pair is measured from the masks within the join, is kept only at
+the narrowest item that it shares, and goes on to a shuffle only if it reaches the bar.
+
 The functions take ``holdings``: distinct ``(owner, item)`` rows, which they read several times.
 """
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -24,14 +31,25 @@ from gearlake.session import materialize
 WIDE_OWNERS = 50
 MASK_BITS = 62
 
+_PAIR = ["owner", "other", "shared", "similarity"]
+
 
 def top_neighbours(holdings: DataFrame, k: int, wide_owners: int = WIDE_OWNERS) -> DataFrame:
     """Each owner's ``k`` most similar others; ties go to the lowest.
 
     The columns are ``owner``, ``other``, ``shared``, ``similarity`` and ``rank``.
     """
-    pairs = _sufficient_pairs(holdings, k + 1, wide_owners)
-    return top_k(pairs, ["owner"], [F.desc("similarity"), "other"], k)
+
+    def best(pairs: DataFrame) -> DataFrame:
+        return top_k(pairs, ["owner"], [F.desc("similarity"), "other"], k)
+
+    search = _Search(holdings, wide_owners)
+    close = materialize(search.narrow_pairs())
+    bars = best(close).where(F.col("rank") == k).selectExpr("owner", "similarity AS bar")
+    seekers = search.profiles.join(bars, "owner", "left").fillna({"bar": 0.0})
+    # A leader that also shares a narrow item is undervalued here, but is among the close pairs.
+    led = best(search.leader_pairs(seekers, k + 1)).drop("rank")
+    return best(close.unionByName(led.join(close, ["owner", "other"], "left_anti")))
 
 
 def similarity_links(
@@ -42,29 +60,53 @@ def similarity_links(
     If two owners are linked through wide items alone, each is linked to the other's leader and the
     leaders to each other, so one leader is enough.
     """
-    pairs = _sufficient_pairs(holdings, 1, wide_owners)
+    search = _Search(holdings, wide_owners)
+    seekers = search.profiles.withColumn("bar", F.lit(min_similarity))
+    pairs = search.narrow_pairs().union(search.leader_pairs(seekers, 1))
     linked = pairs.where((F.col("shared") >= min_shared) & (F.col("similarity") >= min_similarity))
     return linked.selectExpr("owner AS node", "other")
 
 
-def _sufficient_pairs(holdings: DataFrame, leaders: int, wide_owners: int) -> DataFrame:
-    """Ordered pairs that share a narrow item or have a leader as ``other``, measured exactly."""
-    items = materialize(_merged_items(holdings))
-    widest_first = items.where(F.col("owners") > wide_owners).orderBy(F.desc("owners"), "item")
-    wide = widest_first.take(MASK_BITS)
-    holdings = _with_bits(materialize(holdings.join(items.drop("owners"), "item")), wide)
-    profiles = materialize(_profiles(holdings))
-    return (
-        _narrow_pairs(holdings)
-        .union(_leader_pairs(profiles, leaders).selectExpr("owner", "other", "0"))
-        .groupBy("owner", "other")
-        .agg(F.sum("weight").alias("narrow"))
-        .join(profiles.toDF("other", "other_size", "other_mask"), "other")
-        .join(profiles, "owner")
-        .withColumn("shared", F.col("narrow") + _weight_of(F.expr("mask & other_mask"), wide))
-        .selectExpr("*", "shared / (size + other_size - shared) AS similarity")
-        .select("owner", "other", "shared", "similarity")
-    )
+class _Search:
+    """Holdings with their wide items as bits. Pairs are ``(owner, other, shared, similarity)``."""
+
+    def __init__(self, holdings: DataFrame, wide_owners: int):
+        items = materialize(_merged_items(holdings))
+        widest_first = items.where(F.col("owners") > wide_owners).orderBy(F.desc("owners"), "item")
+        self._wide = widest_first.take(MASK_BITS)
+        weighted = materialize(holdings.join(items.drop("owners"), "item"))
+        self._holdings = _with_bits(weighted, self._wide)
+        self.profiles = materialize(_profiles(self._holdings))
+
+    def narrow_pairs(self) -> DataFrame:
+        """The ordered pairs that share a narrow item, measured exactly."""
+        narrow = self._holdings.where("bit IS NULL").drop("bit")
+        pairs = (
+            fanout_join(narrow, narrow.selectExpr("item", "owner AS other"), ["item"])
+            .where("owner <> other")
+            .groupBy("owner", "other")
+            .agg(F.sum("weight").alias("narrow"))
+            .join(self.profiles.toDF("other", "other_size", "other_mask"), "other")
+            .join(self.profiles, "owner")
+        )
+        return self._measured(pairs, F.col("narrow")).select(*_PAIR)
+
+    def leader_pairs(self, seekers: DataFrame, leaders: int) -> DataFrame:
+        """The pairs of a profile and a leader whose wide items alone reach the former's ``bar``."""
+        wider = F.expr("mask & (shiftleft(1L, bit) - 1)")
+        grouped = _by_bit(self.profiles).withColumn("wider", wider)
+        others = top_k(grouped, ["bit", "wider"], ["size", "owner"], leaders).selectExpr(
+            "bit", "owner AS other", "size AS other_size", "mask AS other_mask"
+        )
+        at_most = _weight_of(F.expr("mask & (shiftleft(2L, bit) - 1)"), self._wide) / F.col("size")
+        pairs = fanout_join(_by_bit(seekers).where(at_most >= F.col("bar")), others, ["bit"])
+        once = pairs.where("owner <> other AND shiftright(mask & other_mask, bit) = 1")
+        return self._measured(once, F.lit(0)).where("similarity >= bar").select(*_PAIR)
+
+    def _measured(self, pairs: DataFrame, narrow: Column) -> DataFrame:
+        shared = (narrow + _weight_of(F.expr("mask & other_mask"), self._wide)).cast("long")
+        similarity = F.expr("shared / (size + other_size - shared)")
+        return pairs.withColumn("shared", shared).withColumn("similarity", similarity)
 
 
 def _merged_items(holdings: DataFrame) -> DataFrame:
@@ -90,23 +132,15 @@ def _profiles(holdings: DataFrame) -> DataFrame:
 
 
 def _weight_of(mask: Column, wide: list[Row]) -> Column:
-    """How many items the bits of ``mask`` stand for."""
-    return sum((F.getbit(mask, F.lit(bit)) * row.weight for bit, row in enumerate(wide)), F.lit(0))
-
-
-def _narrow_pairs(holdings: DataFrame) -> DataFrame:
-    narrow = holdings.where("bit IS NULL").drop("bit")
-    pairs = fanout_join(narrow, narrow.selectExpr("item", "owner AS other"), ["item"])
-    return pairs.where("owner <> other").select("owner", "other", "weight")
-
-
-def _leader_pairs(profiles: DataFrame, leaders: int) -> DataFrame:
-    wide = (
-        profiles.where("mask <> 0")
-        .selectExpr("*", f"explode(sequence(0, {MASK_BITS - 1})) AS bit")
-        .where("getbit(mask, bit) = 1")
-        .selectExpr("*", "mask & (shiftleft(1L, bit) - 1) AS wider")
-    )
-    leading = top_k(wide, ["bit", "wider"], ["size", "owner"], leaders)
-    others = leading.selectExpr("bit", "owner AS other")
-    return fanout_join(wide.select("bit", "owner"), others, ["bit"]).where("owner <> other")
+    """How many items the bits of ``mask`` stand for. Bits of equal weight are counted together."""
+    alike = Counter()
+    for bit, row in enumerate(wide):
+        alike[row.weight] |= 1 << bit
+    counts = (F.bit_count(mask.bitwiseAND(bits)).cast("long") * n for n, bits in alike.items())
+    return sum(counts, F.lit(0))
+
+
+def _by_bit(profiles: DataFrame) -> DataFrame:
+    """Each profile once for each ``bit`` of its mask."""
+    bits = F.explode(F.sequence(F.lit(0), F.lit(MASK_BITS - 1)))
+    return profiles.where("mask <> 0").withColumn("bit", bits).where("getbit(mask, bit) = 1")

@@ -170,3 +170,13 @@ def test_links_connect_the_same_owners_as_all_pairs_do(spark, holdings, similari
 def test_owners_of_common_items_are_not_all_paired(spark, items):
     rows = members_of(spark, dict.fromkeys(range(2000), range(items)), "owner int, item int")
     assert overlap.similarity_links(rows, 2, 0.25).count() < 2 * 2000
+
+
+def test_many_different_wide_items_give_each_pair_once_and_only_above_the_bar(spark):
+    chance = random.Random(3)
+    held = {owner: set(chance.sample(range(40), 20)) for owner in range(200)}
+    close = [pair for pair in permutations(held, 2) if jaccard(*map(held.get, pair)) >= 0.6]
+    rows = members_of(spark, held, "owner int, item int")
+    edges = rows_of(overlap.similarity_links(rows, 2, 0.6))
+    assert len(edges) == len(set(edges)) <= len(close) < len(held) and set(edges) <= set(close)
+    assert components(held, edges) == components(held, close)
