@@ -6,6 +6,7 @@ These joins count rows per key first. Each heavy key is then salted into a grid
 the plain join, which is what runs if no key is heavy.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -36,8 +37,8 @@ def fanout_join(
 ) -> DataFrame:
     """A many-to-many ``inner``, ``left`` or ``full`` join in which either side may have hot keys.
 
-    The number of tasks is fixed, since small inputs can give a large output and adaptive
-    execution would merge their cells again.
+    If a key is heavy the number of tasks is fixed, since small inputs can give a large output and
+    adaptive execution would merge their cells again.
     """
     if how not in ("inner", "left", "full"):
         raise ValueError(f"cannot salt a {how!r} join")
@@ -45,7 +46,8 @@ def fanout_join(
     sizes = keys.groupBy(*on).agg(
         F.count_if("_is_left").alias("_left"), F.count_if(~F.col("_is_left")).alias("_right")
     )
-    grids = _grids(sizes, on, cell_rows)
+    if (grids := _grids(sizes, on, cell_rows)) is None:
+        return left.join(right, list(on), how)
     return _join_by_cell(left, right, list(on), how, grids, shuffle_partitions(left.sparkSession))
 
 
@@ -57,8 +59,10 @@ def full_lookup_join(
     Counting every key would cost a shuffle of its own, so hash buckets are counted first.
     """
     bucket = F.pmod(F.xxhash64(*on), F.lit(BUCKETS))
-    buckets = facts.groupBy(bucket.alias("bucket")).count().where(F.col("count") > cell_rows)
-    fullest = [row.bucket for row in buckets.orderBy(F.desc("count")).take(FULLEST_BUCKETS)]
+    sizes = Counter(dict(facts.groupBy(bucket).count().collect()))
+    usual = sizes.total() / BUCKETS
+    suspicious = max(cell_rows, 2 * usual)
+    fullest = [number for number, size in sizes.most_common(FULLEST_BUCKETS) if size > suspicious]
     if not fullest:
         return facts.join(lookup, list(on), "full")
     suspects = facts.where(bucket.isin(fullest)).groupBy(*on)

@@ -3,99 +3,142 @@
 Both joins keep unmatched rows, and repeated alias or vehicle rows multiply the product.
 """
 
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from gearlake.columns import CODE, LOAD_TIME, MEASURES, PRODUCT_KEY
+from gearlake.columns import CODE, LOAD_TIME, MEASURES, PRODUCT_KEY, VEHICLE_FIELDS
 from gearlake.operators.headers import (
     hyphen_headers,
     prefix_headers,
     underscore_headers,
     with_load_time,
 )
-from gearlake.operators.salting import fanout_join
+from gearlake.operators.salting import CELL_ROWS, MAX_SPLIT_KEYS, fanout_join
 from gearlake.plans.aliases import refresh_aliases
 from gearlake.plans.products import build_products
-from gearlake.plans.vehicles import adopt_vehicles
-from gearlake.session import side_by_side
+from gearlake.plans.vehicles import adopt_vehicles, with_id
+from gearlake.session import materialize, shuffle_partitions, side_by_side
 from gearlake.sources.lake import Lake, Table
 from gearlake.sources.layers import GOLD, SILVER_ALIAS, SILVER_PRODUCTS, SILVER_VEHICLES, load
 from gearlake.sources.tables import read_catalog, read_products
 
 SELLER_CODE = "produto_codigo_alias"
 ORIGINAL_CODE = "produto_codigo_original_fabricante"
-DEFAULT_AUTHOR = "catalog_team"
+AUTHOR, DEFAULT_AUTHOR = "candidate_name", "catalog_team"
 
 PRODUCT_COLUMNS = [SELLER_CODE if name == "codigo" else f"produto_{name}" for name in PRODUCT_KEY]
 FITMENT_COLUMNS = ["veiculo_marca", "veiculo_modelo", "veiculo_ano", "veiculo_complemento"]
 
-# Each left join is spelled as an inner join plus its unmatched rows, because adaptive execution can
-# split a hot key on either side of an inner join, but not on the right of a left join.
+# A code whose aliases and vehicles would make many rows is cut into a grid of cells. A row takes
+# one part of its own side and is copied to every part of the other. Such a code is known to have
+# vehicles, so a copy that lands in an empty cell is not padded.
 CATALOG_SQL = """
-WITH linked AS (
-    SELECT p.*, a.`codigo-fabricante` AS `codigo-produto`
-    FROM {products} p JOIN {aliases} a ON a.alias = p.codigo
-    UNION ALL
-    SELECT p.*, NULL
-    FROM {products} p ANTI JOIN (SELECT DISTINCT alias FROM {aliases}) a ON a.alias = p.codigo
+WITH sizes AS (
+    SELECT code, double(count_if(is_link)) AS links, double(count_if(NOT is_link)) AS fits
+    FROM (SELECT `codigo-fabricante` AS code, true AS is_link FROM {aliases}
+          UNION ALL SELECT `codigo-fabricante`, false FROM {vehicles})
+    WHERE code IS NOT NULL GROUP BY code
+), heavy AS (
+    SELECT code, int(least(ceil(links / {cell_side}), {tasks})) AS link_parts,
+           int(least(ceil(fits / {cell_side}), {tasks})) AS fit_parts
+    FROM sizes WHERE links * fits > {cell_side} * {cell_side}
+    ORDER BY links * fits DESC, code LIMIT {max_heavy}
+), linked AS (
+    SELECT /*+ BROADCAST(h), REPARTITION({tasks}, `codigo-produto`, link_part, fit_part) */
+           p.*, a.`codigo-fabricante` AS `codigo-produto`, h.code IS NOT NULL AS is_heavy,
+           pmod(hash(p.*), nvl(link_parts, 1)) AS link_part,
+           explode(sequence(0, nvl(fit_parts, 1) - 1)) AS fit_part
+    FROM {products} p
+    LEFT JOIN {aliases} a ON a.alias = p.codigo
+    LEFT JOIN heavy h ON h.code = a.`codigo-fabricante`
+), fitted AS (
+    SELECT /*+ BROADCAST(h) */ v.*,
+           pmod(hash(v.*, spark_partition_id()), nvl(fit_parts, 1)) AS fit_part,
+           explode(sequence(0, nvl(link_parts, 1) - 1)) AS link_part
+    FROM {vehicles} v LEFT JOIN heavy h ON h.code = v.`codigo-fabricante`
 )
-SELECT l.*, v.ano, v.complemento, v.`codigo-fabricante`,
+SELECT l.* EXCEPT (is_heavy, link_part, fit_part), v.ano, v.complemento, v.`codigo-fabricante`,
        v.fabricante AS `veiculo-fabricante`, v.marca, v.modelo
-FROM linked l JOIN {vehicles} v ON v.`codigo-fabricante` = l.`codigo-produto`
-UNION ALL
-SELECT l.*, NULL, NULL, NULL, NULL, NULL, NULL
-FROM linked l ANTI JOIN (SELECT DISTINCT `codigo-fabricante` FROM {vehicles}) v
-    ON v.`codigo-fabricante` = l.`codigo-produto`
+FROM linked l LEFT JOIN fitted v ON v.`codigo-fabricante` = l.`codigo-produto`
+    AND v.link_part = l.link_part AND v.fit_part = l.fit_part
+WHERE v.`codigo-fabricante` IS NOT NULL OR NOT l.is_heavy
 """
 
 
+def _product_side(products: DataFrame) -> DataFrame:
+    return prefix_headers(products, "produto_").withColumnRenamed("produto_codigo", SELLER_CODE)
+
+
+def _alias_side(aliases: DataFrame) -> DataFrame:
+    return aliases.select(F.col("alias").alias(SELLER_CODE), F.col(CODE).alias(ORIGINAL_CODE))
+
+
+def _vehicle_side(vehicles: DataFrame) -> DataFrame:
+    return prefix_headers(vehicles, "veiculo_").withColumnRenamed(f"veiculo_{CODE}", ORIGINAL_CODE)
+
+
 def with_original_codes(products: DataFrame, aliases: DataFrame) -> DataFrame:
     """Products under ``produto_`` names, once per alias row with that row's manufacturer code."""
-    named = prefix_headers(products, "produto_").withColumnRenamed("produto_codigo", SELLER_CODE)
-    codes = aliases.select(F.col("alias").alias(SELLER_CODE), F.col(CODE).alias(ORIGINAL_CODE))
-    return fanout_join(named, codes, [SELLER_CODE], "left").select(*named.columns, ORIGINAL_CODE)
+    named = _product_side(products)
+    linked = fanout_join(named, _alias_side(aliases), [SELLER_CODE], "left")
+    return linked.select(*named.columns, ORIGINAL_CODE)
 
 
 def catalog_rows(products: DataFrame, aliases: DataFrame, vehicles: DataFrame) -> DataFrame:
     """One row per pairing of product, alias row and vehicle row, with all their columns."""
-    linked = with_original_codes(products, aliases)
-    fits = prefix_headers(vehicles, "veiculo_").withColumnRenamed(f"veiculo_{CODE}", ORIGINAL_CODE)
+    linked, fits = materialize(with_original_codes(products, aliases)), _vehicle_side(vehicles)
     paired = fanout_join(linked, fits, [ORIGINAL_CODE], "left")
     return paired.select(*linked.columns, *fits.drop(ORIGINAL_CODE).columns)
 
 
-def gold_rows(
-    products: DataFrame,
-    aliases: DataFrame,
-    vehicles: DataFrame,
-    candidate_name: str = DEFAULT_AUTHOR,
-    loaded_at: datetime | None = None,
+def catalog_schema(products: DataFrame, aliases: DataFrame, vehicles: DataFrame) -> StructType:
+    """The columns of :func:`catalog_rows`, without running anything."""
+    code = _alias_side(aliases).schema[ORIGINAL_CODE]
+    fitment = _vehicle_side(vehicles).drop(ORIGINAL_CODE).schema
+    return StructType([*_product_side(products).schema, code, *fitment]).toNullable()
+
+
+def signed(
+    pairings: DataFrame, candidate_name: str = DEFAULT_AUTHOR, loaded_at: datetime | None = None
 ) -> DataFrame:
-    """Gold as it is stored, from silver rows. ``candidate_name`` says who built it."""
-    paired = catalog_rows(products, aliases, vehicles)
-    signed = with_load_time(paired.withColumn("candidate_name", F.lit(candidate_name)), loaded_at)
-    return hyphen_headers(signed).withColumnRenamed("candidate-name", "candidate_name")
+    """:func:`catalog_rows` as gold stores them. ``candidate_name`` says who built it."""
+    rows = with_load_time(pairings.withColumn(AUTHOR, F.lit(candidate_name)), loaded_at)
+    return hyphen_headers(rows).withColumnRenamed("candidate-name", AUTHOR)
 
 
 def build_gold(
     lake: Lake, candidate_name: str = DEFAULT_AUTHOR, loaded_at: datetime | None = None
 ) -> Table:
-    """Replace the gold table by the :func:`gold_rows` of the three silver tables."""
-    silver = [load(lake.table(name)) for name in (SILVER_PRODUCTS, SILVER_ALIAS, SILVER_VEHICLES)]
+    """Replace the gold table by the pairings of the three silver tables.
+
+    Gold has the same columns whether or not the vehicle table was migrated to the safe key.
+    """
+    names = SILVER_PRODUCTS, SILVER_ALIAS, SILVER_VEHICLES
+    products, aliases, vehicles = (load(lake.table(name)) for name in names)
+    vehicles = vehicles if "id" in vehicles.columns else with_id(vehicles)
     table = lake.table(GOLD)
-    table.write(gold_rows(*silver, candidate_name, loaded_at))
+    table.write(signed(catalog_rows(products, aliases, vehicles), candidate_name, loaded_at))
     return table
 
 
-def query_catalog(lake: Lake) -> DataFrame:
+def query_catalog(lake: Lake, cell_rows: int = CELL_ROWS) -> DataFrame:
     """Gold's pairings by SQL on the registered silver tables, with nothing stored."""
-    columns = ", ".join(f"`{name.replace('_', '-')}`" for name in [*PRODUCT_KEY, *MEASURES])
+
+    def columns_of(table: str, names: list[str]) -> str:
+        quoted = ", ".join(f"`{name.replace('_', '-')}`" for name in names)
+        return f"(SELECT {quoted} FROM {lake.table(table).sql_name})"
+
     statement = CATALOG_SQL.format(
-        products=f"(SELECT {columns} FROM {lake.table(SILVER_PRODUCTS).sql_name})",
+        products=columns_of(SILVER_PRODUCTS, [*PRODUCT_KEY, *MEASURES]),
         aliases=lake.table(SILVER_ALIAS).sql_name,
-        vehicles=lake.table(SILVER_VEHICLES).sql_name,
+        vehicles=columns_of(SILVER_VEHICLES, VEHICLE_FIELDS),
+        cell_side=math.isqrt(cell_rows),
+        tasks=shuffle_partitions(lake.spark),
+        max_heavy=MAX_SPLIT_KEYS,
     )
     return underscore_headers(lake.spark.sql(statement))
 

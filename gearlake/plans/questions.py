@@ -80,7 +80,7 @@ def _sold_codes_per(spark: SparkSession, data_dir: str, group: Sequence[str]) ->
 def warehouse_questions_report(
     spark: SparkSession, data_dir: str, lake: Lake | None = None
 ) -> DataFrame:
-    """Publish the catalogue and answer all five questions from the warehouse table."""
+    """Answer all five questions from the warehouse table, which is published if it is missing."""
     return questions_report(published_catalog(spark, data_dir, lake))
 
 

@@ -1,124 +1,140 @@
-"""Keeping the warehouse's pairings in step with gold without rebuilding all of them.
+"""Keeping the warehouse table in step with gold without joining all of gold again.
 
-Each version of the table notes the newest load time that it reflects. A sync looks only at the
-products that later rows touch, and applies the rows by which their pairings differ.
-
-New data only ever removes the null-padded rows of products that had no vehicle yet. Those few lie
-in a folder of their own, so a sync rewrites just them and adds its other rows beside the old files.
+Load times cannot tell what is new, since rows arrive late, are changed in place or go. Instead each
+seller code has a digest of its pairings. It is a sum of products of hashes, one for the product,
+the code and the vehicle, and so can be had from the inputs without pairing them. Only the seller
+codes whose digest differs from the warehouse's are joined again.
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearlake.columns import CODE, LOAD_TIME, PRODUCT_KEY, VEHICLE_YEAR
-from gearlake.functions.times import instant, newest_load
 from gearlake.operators.differences import apply_differences, checksum, row_differences
-from gearlake.operators.joins import broadcast_if_small, lookup_join, null_safe_join
-from gearlake.plans.gold import SELLER_CODE, catalog_rows
+from gearlake.operators.headers import load_time, underscore_headers
+from gearlake.operators.joins import broadcast_cached, lookup_join, null_safe_join
+from gearlake.plans import gold
+from gearlake.plans.gold import AUTHOR, ORIGINAL_CODE, SELLER_CODE, catalog_rows, signed
 from gearlake.plans.links import fits
-from gearlake.session import materialize_all, materialize_summing, side_by_side
-from gearlake.sources.lake import Lake, Note, Table
+from gearlake.plans.warehouse import publish, silver_rows
+from gearlake.session import materialize, materialize_all, materialize_summing
+from gearlake.sources.lake import Lake
+from gearlake.sources.layers import WAREHOUSE
 from gearlake.sources.tables import read_catalog
 
-PAIRINGS = "warehouse/pairings"
 LAST_PUBLISHED = datetime(2024, 6, 1, tzinfo=UTC)
 
-_IS_PADDED = "veiculo_complemento IS NULL"
+# When silver's products were built. Like gold's own stamps, it is no reason to replace a row.
+_BUILT_AT = f"produto_{LOAD_TIME}"
+
+# A digest has two independent parts, each modulo a prime whose square fits a long.
+_PARTS, _PRIME = ["_digest_a", "_digest_b"], 2**31 - 1
 
 
-def pairings(attributes: DataFrame, aliases: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Gold's products, codes and fitments under their warehouse names, without attributes."""
-    products = attributes.select(*PRODUCT_KEY).distinct()
-    return catalog_rows(products, aliases, vehicles.select(CODE, *VEHICLE_YEAR, "complemento"))
+def _hash(part: str, columns: Sequence[str | Column]) -> Column:
+    return F.pmod(F.xxhash64(F.lit(part), *columns, *map(F.isnull, columns)), F.lit(_PRIME))
 
 
-def _amend(table: Table, kept: list[str], rows: DataFrame, note: Note) -> None:
-    table.amend(kept, rows.withColumn("padded", F.expr(_IS_PADDED)), "padded", note)
+def _digests(rows: DataFrame, key: str, *hashed: Sequence[str]) -> DataFrame:
+    """Per key, the sum over rows of the product of their hashes and of any digest they have."""
 
+    def total(part: str) -> Column:
+        term = F.col(part) if part in rows.columns else F.lit(1)
+        for columns in hashed:
+            term = term * _hash(part, columns) % _PRIME
+        return (F.sum(term.cast("decimal(10, 0)")) % _PRIME).cast("long").alias(part)
 
-def publish_pairings(
-    lake: Lake, attributes: DataFrame, aliases: DataFrame, vehicles: DataFrame
-) -> Table:
-    """Replace the warehouse's pairings in full. Do this at first, and after rows were deleted."""
-    table = lake.table(PAIRINGS)
-    note = {"loaded_through": newest_load(attributes, aliases, vehicles)}
-    _amend(table, [], pairings(attributes, aliases, vehicles), note)
-    return table
+    return rows.groupBy(key).agg(*map(total, _PARTS))
 
 
 def touched_sellers(
-    attributes: DataFrame, aliases: DataFrame, vehicles: DataFrame, after: int | None
+    published: DataFrame, products: DataFrame, aliases: DataFrame, vehicles: DataFrame
 ) -> DataFrame:
-    """The seller codes whose pairings can depend on a row loaded ``after`` a microsecond."""
-    recent = F.lit(True) if after is None else F.col(LOAD_TIME) > instant(after)
-    refitted = fits(vehicles.where(recent))
-    relinked = aliases.where(recent).union(lookup_join(aliases, refitted, [CODE], "left_semi"))
-    return attributes.where(recent).select("codigo").union(relinked.select("alias")).distinct()
+    """The seller codes whose ``published`` rows are not the pairings of the silver rows."""
+    fitment = vehicles.drop(CODE).columns
 
+    def padded(rows: DataFrame, *widths: int) -> DataFrame:
+        """A row without a match stands for one pairing, in which the missing sides are null."""
+        for part in _PARTS:
+            term = F.lit(1)
+            for width in widths:
+                term = term * _hash(part, [F.lit(None)] * width) % _PRIME
+            rows = rows.withColumn(part, F.coalesce(part, term))
+        return rows
 
-def _differences(published: DataFrame, inputs: Sequence[DataFrame], after: int | None) -> DataFrame:
-    """How the touched products' pairings differ. If they are few, nothing else is shuffled."""
-    attributes, aliases, vehicles = inputs
-    touched = broadcast_if_small(touched_sellers(*inputs, after))
+    fitted = lookup_join(aliases, _digests(vehicles, CODE, fitment), [CODE], "left")
+    by_alias = _digests(padded(fitted, len(fitment)), "alias", [CODE]).toDF("codigo", *_PARTS)
+    linked = padded(lookup_join(products, by_alias, ["codigo"], "left"), 1, len(fitment))
+    wanted = _digests(linked, "codigo", products.columns)
 
-    def of_touched(rows: DataFrame, seller_code: str) -> DataFrame:
-        return null_safe_join(rows, touched.toDF(seller_code), [seller_code], "left_semi")
+    names, code_at = published.columns, published.columns.index(ORIGINAL_CODE)
+    found = _digests(published, SELLER_CODE, names[:code_at], [ORIGINAL_CODE], names[code_at + 1 :])
+    return row_differences(found.toDF(*wanted.columns), wanted).select("codigo").distinct()
 
-    products, links = materialize_all(
-        of_touched(attributes, "codigo").select(*PRODUCT_KEY).distinct(),
-        of_touched(aliases, "alias"),
-    )
-    fitted = vehicles.join(broadcast_if_small(fits(links)), CODE, "left_semi")
-    return row_differences(of_touched(published, SELLER_CODE), pairings(products, links, fitted))
+
+def _differences(published: DataFrame, inputs: Sequence[DataFrame], codes: DataFrame) -> DataFrame:
+    """How some seller codes' pairings differ. If they are few, nothing else is shuffled."""
+    (products, aliases, vehicles), codes = inputs, broadcast_cached(codes)
+
+    def of_codes(rows: DataFrame, seller_code: str) -> DataFrame:
+        return null_safe_join(rows, codes.toDF(seller_code), [seller_code], "left_semi")
+
+    products, links = materialize_all(of_codes(products, "codigo"), of_codes(aliases, "alias"))
+    fitted = vehicles.join(broadcast_cached(fits(links)), CODE, "left_semi")
+    return row_differences(of_codes(published, SELLER_CODE), catalog_rows(products, links, fitted))
 
 
-def sync_pairings(
-    lake: Lake, attributes: DataFrame, aliases: DataFrame, vehicles: DataFrame, verify: bool = False
+def sync_warehouse(
+    lake: Lake, products: DataFrame, aliases: DataFrame, vehicles: DataFrame, verify: bool = False
 ) -> DataFrame:
-    """Apply what was loaded since the last version; return the distinct rows with their ``delta``.
+    """Make the warehouse table the gold of silver rows; return the changed rows with a ``delta``.
 
-    With ``verify``, the result is compared with a full rebuild before it becomes visible.
+    Columns come and go with the attributes, the author stays, and a sync that finds nothing writes
+    nothing. With ``verify``, the outcome is compared with a full rebuild before it is visible.
     """
-    table, inputs = lake.table(PAIRINGS), (attributes, aliases, vehicles)
-    version = table.latest()
-    published = table.read(version)
-    after, newest = version.note["loaded_through"], newest_load(*inputs)
-    if newest == after:
-        return published.limit(0).selectExpr("*", "0L AS delta")
-    loses_fitment = F.expr(f"delta < 0 AND NOT ({_IS_PADDED})")
-    (differences, lost_fitments), expected = side_by_side(
-        lake.spark,
-        lambda: materialize_summing(_differences(published, inputs, after), loses_fitment),
-        lambda: checksum(pairings(*inputs)) if verify else None,
-    )
+    table, inputs = lake.table(WAREHOUSE), (products.drop(LOAD_TIME), aliases, vehicles)
+    stored = table.read()
+    published = stored.to(gold.catalog_schema(*inputs))
 
     def check(synced: DataFrame) -> dict:
-        if verify and checksum(synced) != expected:
+        if verify and checksum(synced.to(published.schema)) != checksum(catalog_rows(*inputs)):
             raise RuntimeError("the synced warehouse table would differ from gold")
-        return {"loaded_through": newest}
+        return {"rows": synced.count()}
 
-    # Only an input row that was changed in place takes a fitment away; then all is rewritten.
-    stale = [name for name in version.folders if lost_fitments or name.endswith("padded=true")]
-    rows = apply_differences(table.read(replace(version, folders=stale)), differences)
-    _amend(table, [name for name in version.folders if name not in stale], rows, check)
+    codes, count = materialize_summing(touched_sellers(published, *inputs), F.lit(1))
+    columns = gold.catalog_schema(products, aliases, vehicles).names
+    if not count and stored.drop(AUTHOR, LOAD_TIME).columns == columns:
+        check(stored)
+        return published.limit(0).selectExpr("*", "0L AS delta")
+
+    differences = materialize(_differences(published, inputs, codes))
+    synced = apply_differences(published, differences).withColumn(_BUILT_AT, load_time())
+    (author,) = stored.select(AUTHOR).first() or [gold.DEFAULT_AUTHOR]
+    table.write(underscore_headers(signed(synced.select(*columns), author)), check)
     return differences.drop("copies")
 
 
 def warehouse_incremental_sync(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, cutoff: datetime = LAST_PUBLISHED
 ) -> DataFrame:
-    """Sync newly loaded rows into the warehouse, verify it, and return the differences.
+    """Sync the warehouse table, verify it, and return the pairings that it gained or lost.
 
     A warehouse that does not exist yet starts with what was loaded before ``cutoff``.
     """
     lake, tables = lake or Lake.scratch(spark), read_catalog(spark, data_dir)
-    if not lake.table(PAIRINGS).exists():
-        publish_pairings(lake, *[rows.where(F.col(LOAD_TIME) < F.lit(cutoff)) for rows in tables])
-    applied = sync_pairings(lake, *tables, verify=True)
-    if not sync_pairings(lake, *tables).isEmpty():
+    if not lake.table(WAREHOUSE).exists():
+        old = silver_rows(*[rows.where(F.col(LOAD_TIME) < F.lit(cutoff)) for rows in tables])
+        publish(lake, signed(catalog_rows(*old)))
+    silver = silver_rows(*tables)
+    applied = sync_warehouse(lake, *silver, verify=True)
+    if not sync_warehouse(lake, *silver).isEmpty():
         raise RuntimeError("a second sync still found differences")
-    return applied.toDF(*PRODUCT_KEY, CODE, *VEHICLE_YEAR, "complemento", "delta")
+    return (
+        applied.groupBy(*gold.PRODUCT_COLUMNS, ORIGINAL_CODE, *gold.FITMENT_COLUMNS)
+        .sum("delta")
+        .toDF(*PRODUCT_KEY, CODE, *VEHICLE_YEAR, "complemento", "delta")
+        .where("delta <> 0")
+    )

@@ -10,13 +10,14 @@ from gearlake.plans.gold import (
     ORIGINAL_CODE,
     PRODUCT_COLUMNS,
     SELLER_CODE,
-    gold_rows,
+    catalog_rows,
+    signed,
 )
 from gearlake.plans.products import wide_products
 from gearlake.plans.vehicles import with_id
 from gearlake.session import materialize
 from gearlake.sources.lake import Lake, Table
-from gearlake.sources.layers import WAREHOUSE
+from gearlake.sources.layers import GOLD, WAREHOUSE
 from gearlake.sources.tables import read_catalog
 
 # The measures that analysts see rounded to one decimal.
@@ -50,24 +51,32 @@ def rounded_measures(warehouse: DataFrame) -> DataFrame:
     return convert_columns(warehouse, ROUNDED, round_float)
 
 
-def published_catalog(
-    spark: SparkSession, data_dir: str, lake: Lake | None, files: int | None = None
-) -> DataFrame:
-    """Publish the gold rows of the tables in ``data_dir``, and read the warehouse table.
+def silver_rows(
+    attributes: DataFrame, aliases: DataFrame, vehicles: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three input tables in the shape of the silver tables, which are left as they are."""
+    return materialize(with_load_time(wide_products(attributes))), aliases, with_id(vehicles)
 
-    The lake's silver and gold tables are left as they are.
-    """
-    attributes, aliases, vehicles = read_catalog(spark, data_dir)
-    products = materialize(with_load_time(wide_products(attributes)))
-    gold = gold_rows(products, aliases, with_id(vehicles))
-    return publish(lake or Lake.scratch(spark), gold, files).read()
+
+def publish_gold(data_dir: str, lake: Lake, files: int | None = None) -> Table:
+    """Publish the lake's gold table, or if it has none, the gold rows of ``data_dir``."""
+    if lake.table(GOLD).exists():
+        return publish(lake, lake.table(GOLD).read(), files)
+    pairings = catalog_rows(*silver_rows(*read_catalog(lake.spark, data_dir)))
+    return publish(lake, signed(pairings), files)
+
+
+def published_catalog(spark: SparkSession, data_dir: str, lake: Lake | None) -> DataFrame:
+    """The warehouse table's rows. Gold is published first only if there is no such table."""
+    table = (lake or Lake.scratch(spark)).table(WAREHOUSE)
+    return (table if table.exists() else publish_gold(data_dir, table.lake)).read()
 
 
 def warehouse_publish(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, files: int | None = None
 ) -> DataFrame:
     """Publish gold to the warehouse and return products, codes and vehicles from there."""
-    warehouse = published_catalog(spark, data_dir, lake, files)
+    warehouse = publish_gold(data_dir, lake or Lake.scratch(spark), files).read()
     return warehouse.select(*PRODUCT_COLUMNS, ORIGINAL_CODE, *FITMENT_COLUMNS)
 
 

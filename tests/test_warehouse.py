@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from gearlake.operators.salting import fanout_join
 from gearlake.plans import catalog, sync
+from gearlake.plans.gold import catalog_rows, signed
 from gearlake.plans.vehicles import adopt_vehicles
-from gearlake.plans.warehouse import publish, rounded_measures
+from gearlake.plans.warehouse import publish, rounded_measures, silver_rows
 from gearlake.sources import layers
 from gearlake.sources.tables import read_catalog, read_table
 from tests.awkward import at
@@ -97,32 +98,31 @@ def test_rounding_names_the_measure_that_the_table_lacks(spark):
         rounded_measures(rows)
 
 
-def test_syncs_in_several_steps_give_the_full_rebuild(spark, lake, awkward_dir):
-    tables = read_catalog(spark, awkward_dir)
-    table = sync.publish_pairings(lake, *loaded_before(tables, at(5, 21)))
-    fitments = {name for name in table.read().inputFiles() if "padded=false" in name}
-    assert not sync.sync_pairings(lake, *loaded_before(tables, at(6, 2))).isEmpty()
-    assert not sync.sync_pairings(lake, *tables).isEmpty()
-    assert sync.sync_pairings(lake, *tables).isEmpty()
-    assert table.latest().number == 3
-    assert_rows(table.read(), rows_of(sync.pairings(*tables)))
-    assert_rows(spark.table(table.sql_name).drop("load_batch"), rows_of(table.read()))
-    assert fitments and fitments <= set(table.read().inputFiles())
-
-
-def test_a_sync_follows_vehicle_rows_that_were_changed_in_place(spark, lake, awkward_dir):
-    attributes, aliases, vehicles = read_catalog(spark, awkward_dir)
-    table = sync.publish_pairings(lake, attributes, aliases, vehicles)
-    renamed = vehicles.replace("GL", "GLS").withColumn("dt_insert", F.lit(at(7, 1)))
-    sync.sync_pairings(lake, attributes, aliases, renamed)
-    assert_rows(table.read(), rows_of(sync.pairings(attributes, aliases, renamed)))
-
-
-def test_a_verified_sync_notices_rows_deleted_behind_its_back(spark, lake, awkward_dir):
-    attributes, aliases, vehicles = read_catalog(spark, awkward_dir)
-    gone = attributes.withColumns({"codigo": F.lit("gone"), "dt_insert": F.lit(at(5, 1))})
-    earlier = loaded_before([attributes.union(gone), aliases, vehicles], at(6, 1))
-    table = sync.publish_pairings(lake, *earlier)
+def test_syncs_give_the_full_rebuild_whatever_the_load_times(spark, lake, awkward_dir):
+    attributes, aliases, vehicles = tables = read_catalog(spark, awkward_dir)
+    old = catalog_rows(*silver_rows(*loaded_before(tables, at(5, 21))))
+    table = publish(lake, signed(old, "night shift"))
+    late = vehicles.withColumns({"ano": F.lit(1999), "dt_insert": F.lit(at(1, 1))})
+    relabelled = attributes.withColumn("nome_atributo", F.concat(F.lit("novo "), "nome_atributo"))
+    steps = [
+        tables,
+        (attributes, aliases.where("hash(alias) > 0"), vehicles.replace("GL", "X").union(late)),
+        (relabelled, aliases, vehicles),
+    ]
+    for inputs in steps:
+        silver = silver_rows(*inputs)
+        assert not sync.sync_warehouse(lake, *silver).isEmpty()
+        rebuilt = catalog_rows(*silver).drop("produto_dt_insert")
+        assert_rows(spark.table(table.sql_name).select(*rebuilt.columns), rows_of(rebuilt))
+    assert sync.sync_warehouse(lake, *silver, verify=True).isEmpty()
+    assert table.latest().number == 1 + len(steps)
+    assert_rows(table.read().select("candidate_name").distinct(), [("night shift",)])
+
+
+def test_a_sync_is_verified_even_if_it_finds_nothing(spark, lake, awkward_dir, monkeypatch):
+    products, aliases, vehicles = silver_rows(*read_catalog(spark, awkward_dir))
+    table = publish(lake, signed(catalog_rows(products, aliases, vehicles.limit(1))))
+    monkeypatch.setattr(sync, "touched_sellers", lambda *_: products.select("codigo").limit(0))
     with pytest.raises(RuntimeError, match="differ from gold"):
-        sync.sync_pairings(lake, attributes, aliases, vehicles, verify=True)
+        sync.sync_warehouse(lake, products, aliases, vehicles, verify=True)
     assert table.latest().number == 1
