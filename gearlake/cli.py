@@ -51,7 +51,7 @@ def _ingest(options: argparse.Namespace) -> None:
     if options.json_schema:
         rows = landing.read_json_lines(lake.spark, options.path, options.json_schema)
     else:
-        rows = landing.read_csv(lake.spark, options.path)
+        rows = landing.read_csv(lake.spark, options.path, options.multi_line)
     table = ingest_export(lake.table(options.table), rows)
     print(f"{table.sql_name}: {table.read().count()} rows")
 
@@ -117,6 +117,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("path")
     ingest.add_argument("table", help="the table to replace, such as bronze/alias")
     ingest.add_argument("--json-schema", help="the columns of JSON lines; without it, CSV is read")
+    ingest.add_argument("--multi-line", action="store_true", help="CSV fields may span lines")
     _add_lake_options(ingest)
     ingest.set_defaults(command=_ingest)
 

@@ -1,6 +1,6 @@
 """Connectivity and distance in undirected graphs, given as edges ``(node, other)``.
 
-Both algorithms run until nothing changes, shorten chains geometrically, and keep only the last pass.
+Both algorithms run until nothing changes, shorten chains geometrically, and store every pass.
 A hub's edges only meet map-side aggregates and joins that adaptive execution can split.
 """
 

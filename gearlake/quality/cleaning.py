@@ -4,22 +4,29 @@ Plain gold joins the silver tables exactly as they are. Here each of them is cle
 product meets each vehicle once, under one spelling, even if a code lost its zeros on the way.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearlake.columns import ALIAS_FIELDS, CODE, PLAUSIBLE_YEARS, PRODUCT_KEY, VEHICLE
 from gearlake.functions.text import is_blank, normal_code
 from gearlake.operators.joins import broadcast_if_small, lookup_join
-from gearlake.plans.gold import catalog_rows
+from gearlake.plans.gold import SELLER_CODE, catalog_rows
 from gearlake.plans.links import alias_pairs
 from gearlake.quality.attributes import merged_variants
 from gearlake.quality.vehicles import standard_names
-from gearlake.session import materialize_all
+from gearlake.session import materialize_all, side_by_side
 from gearlake.sources.lake import Lake
 from gearlake.sources.layers import load, store
 from gearlake.sources.tables import read_catalog
 
 CLEAN_CATALOG = "gold/clean_catalog"
+CODELESS_PRODUCTS = "quarantine/codeless_products"
+UNUSABLE_VEHICLES = "quarantine/unusable_vehicles"
+
+
+def _is_usable() -> Column:
+    real_year = F.isnotnull("ano") & F.col("ano").between(*PLAUSIBLE_YEARS)
+    return F.isnotnull(normal_code(CODE)) & ~is_blank("marca") & ~is_blank("modelo") & real_year
 
 
 def clean_aliases(attributes: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -31,12 +38,11 @@ def clean_aliases(attributes: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def clean_vehicles(vehicles: DataFrame) -> DataFrame:
-    """The distinct fitments that have a make, a model and a real year, under standard names.
+    """The distinct fitments with a code, a make, a model and a real year, under standard names.
 
     Codes are in normal form. Trims lose their outer spaces, and an empty one is null.
     """
-    is_usable = ~is_blank("marca") & ~is_blank("modelo") & F.col("ano").between(*PLAUSIBLE_YEARS)
-    named = vehicles.where(is_usable).join(broadcast_if_small(standard_names(vehicles)), VEHICLE)
+    named = vehicles.where(_is_usable()).join(broadcast_if_small(standard_names(vehicles)), VEHICLE)
     return named.select(
         normal_code(CODE).alias(CODE),
         *[F.trim(f"standard_{name}").alias(name) for name in VEHICLE],
@@ -53,6 +59,18 @@ def clean_catalog(attributes: DataFrame, aliases: DataFrame, vehicles: DataFrame
 
 
 def clean_catalog_build(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Build gold without repeated rows, respelled vehicles and links lost to mistyped codes."""
-    rows = clean_catalog(*read_catalog(spark, data_dir))
-    return load(store((lake or Lake.scratch(spark)).table(CLEAN_CATALOG), rows))
+    """Build gold without repeated rows, respelled vehicles and links lost to mistyped codes.
+
+    Products without a seller code and unusable vehicle rows go to tables under ``quarantine/``.
+    """
+    lake = lake or Lake.scratch(spark)
+    attributes, aliases, vehicles = read_catalog(spark, data_dir)
+    clean = load(store(lake.table(CLEAN_CATALOG), clean_catalog(attributes, aliases, vehicles)))
+    listed = clean.select(F.col(SELLER_CODE).alias("codigo")).distinct()
+    left_out = attributes.select(*PRODUCT_KEY).distinct().join(listed, "codigo", "left_anti")
+    side_by_side(
+        spark,
+        lambda: store(lake.table(CODELESS_PRODUCTS), left_out.select(*PRODUCT_KEY)),
+        lambda: store(lake.table(UNUSABLE_VEHICLES), vehicles.where(~_is_usable())),
+    )
+    return clean

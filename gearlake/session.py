@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gearlake.sources.filesystem import Location
 
-# What the jobs' plans are tuned for. None of it changes a result.
+# What the jobs' plans are tuned for. None of it changes a result, and no job sets it by itself.
 TUNING = {
     # Split a skewed join even if the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -43,14 +43,6 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return builder.config(map=SETTINGS | (settings or {})).getOrCreate()
 
 
-def tuned(spark: SparkSession) -> SparkSession:
-    """Give a session that was started elsewhere each value of ``TUNING`` that it leaves unset."""
-    for name, value in TUNING.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session uses for a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -28,15 +28,6 @@ class Location:
         """How many files and folders the folder holds; 0 if it is missing."""
         return len(self._files.listStatus(self._path)) if self.exists() else 0
 
-    def partition_names(self) -> list[str]:
-        """The names of the folders that a partitioned write has made in this one."""
-        found = self._files.globStatus((self / "*=*")._path) or []
-        return sorted(entry.getPath().getName() for entry in found)
-
-    def size(self) -> int:
-        """The bytes in the file, or in all files below the folder."""
-        return self._files.getContentSummary(self._path).getLength()
-
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path)

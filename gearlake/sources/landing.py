@@ -10,6 +10,9 @@ from gearlake.sources.tables import file_stream
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
+# A line that ends within a quoted field.
+_OPEN_QUOTE = r'^(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+$'
+
 
 def _files(spark: SparkSession, folder: str, pattern: str, watch: bool) -> DataFrame:
     """One row per file. Its id is a hash of its path, so it is the same in every run."""
@@ -47,12 +50,17 @@ def api_responses(spark: SparkSession, folder: str, watch: bool = False) -> Data
     )
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """A CSV export of any size, all columns as text. Spark splits large files among tasks.
 
-    All files must have the same header; one that differs fails the job instead of being misread.
+    A split could fall within a quoted line break. So an export that has one is refused, unless
+    ``multi_line`` has each file read by a single task. All files must have the same header; one
+    that differs fails the job instead of being misread.
     """
-    return spark.read.csv(path, header=True, escape='"', enforceSchema=False)
+    broken = spark.read.text(path).where(F.col("value").rlike(_OPEN_QUOTE))
+    if not multi_line and (line := broken.first()):
+        raise ValueError(f"a quoted field goes on after the line {line.value[:80]!r}")
+    return spark.read.csv(path, header=True, escape='"', enforceSchema=False, multiLine=multi_line)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from gearlake.session import tuned
 from gearlake.sources.filesystem import Location
 from gearlake.sources.lake import Lake
 from gearlake.sources.lake_inputs import STAND_INS
@@ -35,7 +34,7 @@ BATCH_BYTES = 256 * 2**30
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The file or folder ``<data_dir>/<name>.parquet``, or its stand-in if that is a lake."""
-    spark, path = tuned(spark), f"{data_dir}/{name}.parquet"
+    path = f"{data_dir}/{name}.parquet"
     if name in STAND_INS and not Location(spark, path).exists():
         layer, read = STAND_INS[name]
         table = Lake(spark, data_dir).table(layer)
@@ -47,7 +46,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader that takes every file of a folder once, in batches of bounded size."""
     # By default Spark skips files that are stamped a week before the newest one it has seen.
-    return tuned(spark).readStream.options(maxBytesPerTrigger=BATCH_BYTES, maxFileAge="36500d")
+    return spark.readStream.options(maxBytesPerTrigger=BATCH_BYTES, maxFileAge="36500d")
 
 
 def watch_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -118,3 +118,13 @@ def test_a_damaged_line_fails_a_json_export(spark, tmp_path):
     (tmp_path / "b.json").write_text('{"Ano": ')
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         landing.read_json_lines(spark, str(tmp_path), "Ano int").collect()
+
+
+def test_a_quoted_line_break_is_refused_or_kept(spark, tmp_path):
+    (tmp_path / "whole.csv").write_text('code,alias\n5" tube,"a ""b"", c"\n')
+    rows = [('5" tube', 'a "b", c')]
+    assert_rows(landing.read_csv(spark, str(tmp_path)), rows)
+    (tmp_path / "broken.csv").write_text('code,alias\n"A\nB",x\n')
+    with pytest.raises(ValueError, match="quoted field goes on"):
+        landing.read_csv(spark, str(tmp_path))
+    assert_rows(landing.read_csv(spark, str(tmp_path), multi_line=True), [*rows, ("A\nB", "x")])

@@ -6,14 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from gearlake.session import (
-    TUNING,
-    materialize,
-    materialize_summing,
-    shared_folder,
-    side_by_side,
-    tuned,
-)
+from gearlake.session import materialize, materialize_summing, release, shared_folder, side_by_side
+from gearlake.sources.filesystem import Location
+from gearlake.sources.tables import read_table, watch_table
 from tests.support import assert_rows
 
 
@@ -69,16 +64,6 @@ def test_appends_add_rows_without_rewriting_any(spark, lake):
     assert_rows(spark.table(table.sql_name), [(0,)])
 
 
-def test_an_amendment_replaces_some_folders_and_removes_no_file(spark, lake):
-    table = lake.table("warehouse/things")
-    first = table.amend([], spark.range(4).selectExpr("id", "id % 2 AS odd"), "odd")
-    even = [name for name in first.folders if name.endswith("odd=0")]
-    table.amend(even, spark.sql("SELECT 7L AS id, 1 AS odd"), "odd")
-    assert_rows(table.read(), [(0,), (2,), (7,)])
-    assert_rows(spark.table(table.sql_name).select("id"), [(0,), (2,), (7,)])
-    assert table.read(first).count() == 4
-
-
 def test_a_partitioned_table_is_registered_with_its_partitions(spark, lake):
     table = lake.table("serving/things")
     table.write(spark.range(4).selectExpr("id", "string(id % 2) AS part"), partition_by=["part"])
@@ -106,11 +91,23 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark) in name for name in materialize(saved).inputFiles())
 
 
-def test_tuning_fills_in_only_what_a_session_leaves_unset(spark):
-    other, (chosen, unset, *_) = spark.newSession(), TUNING
-    other.conf.set(chosen, "false")
-    other.conf.unset(unset)
-    assert [tuned(other).conf.get(name) for name in (chosen, unset)] == ["false", TUNING[unset]]
+def test_only_intermediate_results_can_be_released(spark, lake):
+    table = lake.table("silver/things")
+    table.write(spark.range(5))
+    saved, stored = materialize(spark.range(5)), table.read()
+    files = [Location(spark, rows.inputFiles()[0]) for rows in (saved, stored)]
+    release(saved, stored, saved)
+    Location(spark, table.path).remove_temporary_folder()
+    assert [file.exists() for file in files] == [False, True]
+
+
+def test_reading_leaves_the_settings_of_a_session_alone(spark, awkward_dir):
+    other = spark.newSession()
+    other.conf.unset("spark.sql.parquet.outputTimestampType")
+    before = other.conf.getAll
+    for read in (read_table, watch_table):
+        read(other, awkward_dir, "code_aliases")
+    assert other.conf.getAll == before
 
 
 def test_a_cluster_must_name_its_shared_folder():
