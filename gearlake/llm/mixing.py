@@ -98,7 +98,8 @@ def mix_sources(
     with null or no tokens counts as one token. Rows equal in id, text and source all count, and are
     taken or left together.
     """
-    keys = {"source": F.struct(F.col(source).alias("name")), "key": F.xxhash64("doc_id", "text")}
+    named = F.struct(F.col(source).cast("string").alias("name"))
+    keys = {"source": named, "key": F.xxhash64("doc_id", "text")}
     size = F.greatest(tokens.cast("long"), F.lit(1)).alias("size")
     measured = spread(docs).select(*[key.alias(name) for name, key in keys.items()], size)
     units = materialize(

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from gearlake.llm.rows import annotate, text_or_empty, unused_name
 from gearlake.llm.signals import text_signals
 from gearlake.operators.joins import broadcast_if_small
-from gearlake.operators.partitioning import spread
 from gearlake.session import materialize
 
 Rules = Mapping[str, Callable[[Column], Column]]
@@ -64,8 +63,9 @@ def apply_quality_rules(
             "failed_rules": failed,
         }
 
-    measured = spread(docs).withColumn(name, _signals_once())
-    return annotate(measured, {"stratum": F.col(stratum)}, per_stratum, columns).drop(name)
+    measured = docs.withColumn(name, _signals_once())
+    keys = {"stratum": F.col(stratum).cast("string")}
+    return annotate(measured, keys, per_stratum, columns).drop(name)
 
 
 def calibrate_cutoffs(
@@ -158,7 +158,7 @@ def _holdout(docs: DataFrame, labels: DataFrame, stratum: str, rules: Rules) ->
     steps = F.array(*[_step(rule(signals)) for rule in rules.values()])
     by_rule = F.explode(F.map_from_arrays(F.lit(list(rules)), "steps")).alias("rule", "step")
     return (
-        spread(docs.select("doc_id", F.col(stratum).alias("stratum"), "text"))
+        docs.select("doc_id", F.col(stratum).cast("string").alias("stratum"), "text")
         .join(verdicts, "doc_id")
         .withColumn("signals", _signals_once())
         .where(~_base_failed(signals))
