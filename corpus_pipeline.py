@@ -5,17 +5,19 @@ last return the columns that they were given. Nulls, repeated rows and empty tab
 each operator's docstring says.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearlake.llm.minhash import drop_near_duplicates
 from gearlake.llm.mixing import mix_sources
-from gearlake.llm.packing import pack
+from gearlake.llm.packing import pack, sequences
 from gearlake.llm.quality import apply_quality_rules, calibrate_cutoffs
 from gearlake.llm.queries import read_corpus_table
 from gearlake.llm.suffixes import without_repeated_bytes
 from gearlake.llm.tokens import token_count, token_pieces
-from gearlake.session import materialize, release
+from gearlake.session import build_session, materialize, release
 
 
 def _shielded(docs: DataFrame, *inputs: str) -> DataFrame:
@@ -68,3 +70,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         before, docs = docs, materialize(stage(spark, docs, sf_dir))
         release(before)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write its training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args()
+    sequences(run(build_session(), options.tables)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
