@@ -11,7 +11,7 @@ from gearlake.operators.reshape import split_rows
 from gearlake.session import side_by_side
 from gearlake.sources.lake import Lake, Table
 from gearlake.sources.layers import SILVER_VEHICLES, load, store
-from gearlake.sources.tables import read_table
+from gearlake.sources.tables import read_records, read_table
 
 VALUE_COLUMNS = ["ano", "complemento", CODE, "fabricante", "marca", "modelo", LOAD_TIME]
 SAFE_ID = "safe_id"
@@ -151,14 +151,14 @@ def silver_vehicles_upsert(
 ) -> DataFrame:
     """Upsert the whole feed into the existing silver vehicle table and return the table."""
     table = stored_vehicles(spark, data_dir, lake)
-    return load(merge_vehicles(table.lake, read_table(spark, data_dir, "vehicle_feed")))
+    return load(merge_vehicles(table.lake, read_records(spark, data_dir)))
 
 
 def silver_vehicles_first_load(
     spark: SparkSession, data_dir: str, lake: Lake | None = None
 ) -> DataFrame:
     """Create the silver vehicle table from the feed, setting aside rows that have no id."""
-    feed = read_table(spark, data_dir, "vehicle_feed")
+    feed = read_records(spark, data_dir)
     return load(merge_vehicles(lake or Lake.scratch(spark), feed, quarantine_keyless=True))
 
 
@@ -169,5 +169,5 @@ def vehicle_store_rekey(spark: SparkSession, data_dir: str, lake: Lake | None =
 
 def vehicle_trims_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the feed's trim lists into numbered, keyed rows; records without a list stay."""
-    feed = read_table(spark, data_dir, "vehicle_feed")
+    feed = read_records(spark, data_dir)
     return with_id(split_rows(feed, "complemento", "|", position="position"), "position")

@@ -19,6 +19,11 @@ def numbered_attributes(table: Table) -> DataFrame:
     return rows.join(broadcast_if_small(workbooks), "workbook_id").withColumn("row_id", row_id)
 
 
+def all_records(table: Table) -> DataFrame:
+    """The bronze vehicle records of every load and every micro-batch."""
+    return layers.load(table, table.accumulated()).withColumn("received_at", F.col(LOAD_TIME))
+
+
 def all_pulls(table: Table) -> DataFrame:
     """The bronze vehicle records of every load; each load is one pull.
 
@@ -26,7 +31,7 @@ def all_pulls(table: Table) -> DataFrame:
     """
     if any(version.in_batches for version in table.history()):
         raise ValueError(f"a stream has appended to {table.name}, so it does not tell pulls apart")
-    return layers.load(table, table.accumulated()).withColumn("received_at", F.col(LOAD_TIME))
+    return all_records(table)
 
 
 # For each input table, the layer table that stands in for it and how that is read.

@@ -1,12 +1,14 @@
 """The Parquet input tables, read whole or as streams, always with a declared schema."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from gearlake.sources.filesystem import Location
-from gearlake.sources.lake import Lake
-from gearlake.sources.lake_inputs import STAND_INS
+from gearlake.sources.lake import Lake, Table
+from gearlake.sources.lake_inputs import STAND_INS, all_records
 
 _VEHICLE_RECORD = (
     "codigo_fabricante string, fabricante string, marca string, modelo string, ano int,"
@@ -34,12 +36,23 @@ BATCH_BYTES = 256 * 2**30
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The file or folder ``<data_dir>/<name>.parquet``, or its stand-in if that is a lake."""
+    return _read(spark, data_dir, name, None)
+
+
+def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vehicle feed for a job that needs no full listings, so that streamed pages count too."""
+    return _read(spark, data_dir, "vehicle_feed", all_records)
+
+
+def _read(
+    spark: SparkSession, data_dir: str, name: str, stand_in: Callable[[Table], DataFrame] | None
+) -> DataFrame:
     path = f"{data_dir}/{name}.parquet"
     if name in STAND_INS and not Location(spark, path).exists():
         layer, read = STAND_INS[name]
         table = Lake(spark, data_dir).table(layer)
         if table.exists():
-            return read(table).to(StructType.fromDDL(SCHEMAS[name]))
+            return (stand_in or read)(table).to(StructType.fromDDL(SCHEMAS[name]))
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 

@@ -5,7 +5,6 @@ may use ``$name`` for a fragment from this package's own ``sql`` folder. The sta
 for clarity rather than scale; the tests hold each job to its statement.
 """
 
-import sys
 from collections.abc import Callable
 from importlib.resources import files
 from string import Template
@@ -13,7 +12,7 @@ from string import Template
 
 def specification(job: Callable) -> str | None:
     """The SQL that states the result of ``job``, or None if SQL cannot state it."""
-    statement = files(sys.modules[job.__module__].__package__) / "sql" / f"{job.__name__}.sql"
+    statement = files(job.__module__) / "sql" / f"{job.__name__}.sql"
     return expand(statement.read_text("utf-8")) if statement.is_file() else None
 
 

@@ -34,6 +34,8 @@ def test_streamed_pages_are_not_mistaken_for_full_listings(spark, lake, awkward_
     with pytest.raises(ValueError, match="does not tell pulls apart"):
         pulls.silver_vehicles_mirror(spark, lake.root, lake)
     assert table.latest().number == 1
+    before = table.read().count()
+    assert vehicles.silver_vehicles_upsert(spark, lake.root, lake).count() > before
 
 
 def test_a_stream_carries_on_from_a_batch_merge(spark, lake, awkward_dir):
