@@ -26,7 +26,7 @@ from gearlake.llm.arrays import changes, run_offsets, small_batches, to_numpy
 from gearlake.llm.ranges import RANGES, range_rows, united
 from gearlake.session import shuffle_partitions
 
-BATCH_BYTES = 3 * 2**20
+BATCH_BYTES = 2**21
 
 _BLOCKS = "bucket long, fingerprints binary, labels binary"
 
@@ -55,7 +55,7 @@ class Prints(NamedTuple):
 class Buckets:
     """How fingerprints are dealt to tasks. It does not change the result."""
 
-    entries: int = 1_000_000
+    entries: int = 600_000
     fan_out: int = 4096
 
 
