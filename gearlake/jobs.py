@@ -24,7 +24,8 @@ def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         package = importlib.import_module(f"{__package__}.{name}")
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             functions = inspect.getmembers(importlib.import_module(found.name), inspect.isfunction)
-            jobs |= {key: job for key, job in functions if key[0] != "_" and _is_job(job)}
+            own = [(key, job) for key, job in functions if job.__module__ == found.name]
+            jobs |= {key: job for key, job in own if key[0] != "_" and _is_job(job)}
     return jobs
 
 
