@@ -15,7 +15,7 @@ from gearlake.llm.arrays import changes, expand
 _SYMBOL_BITS = 9
 
 # The bytes by which one pass of a merge refines the interleave.
-_STRIDE = 4
+_STRIDE = 7
 
 
 def _tied(leads: np.ndarray) -> np.ndarray:
@@ -115,16 +115,18 @@ class Transforms:
         for matched in range(_STRIDE, depth, _STRIDE):
             tied = _tied(leads)
             settled, unsettled = np.flatnonzero(~tied), np.flatnonzero(tied)
-            interleave[slots[settled]] = rows[settled]
-            longer[self._ahead[rows[settled]]] = -1
-            slots, led, blocks = slots[unsettled], leads[unsettled], np.cumsum(leads, dtype="i4")
+            interleave[slots.take(settled)] = placed = rows.take(settled)
+            longer[self._ahead.take(placed)] = -1
+            slots, led = slots.take(unsettled), leads.take(unsettled)
 
-            reached = longer[rows]
+            reached = longer.take(rows)
             feeding = np.flatnonzero(reached >= 0)
-            pile = piles[reached[feeding]]
+            pile = piles.take(reached.take(feeding))
             order = np.argsort(pile, kind="stable")
-            dealt = feeding[order]
-            rows, tails, leads = reached[dealt], tails[dealt], changes(pile[order], blocks[dealt])
+            dealt = feeding.take(order)
+            blocks = np.cumsum(leads.astype(np.int32), dtype=np.int32)
+            rows, tails = reached.take(dealt), tails.take(dealt)
+            leads = changes(pile.take(order), blocks.take(dealt))
             new = np.flatnonzero(leads & ~led)
             common[slots[new]] = matched + self._shared_front(tails[new - 1], tails[new])
             if not len(rows):

@@ -292,8 +292,11 @@ def _first_windows(table: pa.Table, length: int) -> pa.Table:
     intervals[interleave] = np.cumsum(common < length)
 
     # Windows are listed in corpus order, so the first to name an interval is its earliest.
-    _, firsts = np.unique(intervals[transforms.rows_from(heads, windows)], return_index=True)
-    owners, places = (column[np.sort(firsts)] for column in expand(windows))
+    named = intervals[transforms.rows_from(heads, windows)]
+    numbers, earliest = np.arange(len(named)), np.full(len(intervals) + 1, len(named))
+    np.minimum.at(earliest, named, numbers)
+    firsts = np.flatnonzero(earliest[named] == numbers)
+    owners, places = (column[firsts] for column in expand(windows))
     runs = arrays.run_offsets(owners, places - np.arange(len(places)))
     owners, begins = owners[runs[:-1]], (starts[owners] + places)[runs[:-1]]
     return pa.table(range_rows(doc[owners], variant[owners], begins, begins + np.diff(runs)))
