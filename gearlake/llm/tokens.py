@@ -1,14 +1,13 @@
 """Turning texts into token ids with a ready-made tokenizer of the ``tokenizers`` library."""
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -112,18 +111,28 @@ class Encoder:
         return arrays.lists(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
 
-def _shared_encoder(tokenizer_path: str | None) -> Broadcast[Encoder]:
-    """Executors need no copy of the file, and a worker keeps its words from task to task."""
-    return SparkSession.active().sparkContext.broadcast(Encoder(read_tokenizer(tokenizer_path)))
+def shared_encoder(tokenizer_path: str | None) -> Callable[[], Encoder]:
+    """A function that gives a task its worker's encoder, whose words last from task to task.
+
+    Only the definition is broadcast, so executors need neither the file nor this library.
+    """
+    shared = SparkSession.active().sparkContext.broadcast({"json": read_tokenizer(tokenizer_path)})
+
+    def own_encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["json"])
+        return shared.value["encoder"]
+
+    return own_encoder
 
 
 def token_count(tokenizer_path: str | None = None) -> Column:
     """The tokens of ``text`` plus one for the end of the document; null is empty."""
-    shared = _shared_encoder(tokenizer_path)
+    own_encoder = shared_encoder(tokenizer_path)
 
     @F.arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = shared.value
+        encoder = own_encoder()
         for texts in batches:
             parts = (texts[portion] for portion in arrays.portions(texts, _ENCODED_BYTES))
             yield pa.array(np.concatenate([np.diff(encoder.encode(p)[1]) + 1 for p in parts]))
@@ -142,10 +151,10 @@ def token_pieces(
     """
     if max_length < 1:
         raise ValueError("a piece has at least one token")
-    shared = _shared_encoder(tokenizer_path)
+    own_encoder = shared_encoder(tokenizer_path)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared.value
+        encoder = own_encoder()
         for batch in arrays.small_batches(batches, "text", _ENCODED_BYTES):
             ids, offsets = encoder.encode(batch["text"])
             sizes = np.diff(offsets) + 1
