@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from gearlake.llm.chat_template import ChatTemplate
 from gearlake.llm.rows import text_or_empty
 from gearlake.operators.ranking import top_k
-from gearlake.session import materialize, materialize_summing, release, side_by_side
+from gearlake.session import materialize, materialize_summing, side_by_side
+
+_AT = ["tree", "node"]
 
 
 def thread_by_turn(turns: DataFrame) -> DataFrame:
@@ -39,7 +41,8 @@ def format_reply_trees(
     A null role or text is empty, and a null ``conv_id`` is an id like any other. A message whose
     parent is missing is a root. One without an id, or below a cycle, is on no path. Of messages
     that share an id, the one with the highest score stands. Other columns are ignored. A tree may
-    be of any size and depth, but one formatted path has to fit in a row.
+    be of any size and depth, since only the chosen paths are written out message by message, but
+    one formatted path has to fit in a row.
     """
     content = F.struct(
         F.nanvl(F.col("score").cast("double"), F.lit(None)).alias("score"),
@@ -53,52 +56,65 @@ def format_reply_trees(
         .agg(F.max(content).alias("content"))
         .select("tree", "node", "content.*")
     )
-    steps = _paths(nodes.select("tree", "node", "parent"))
-    scored = (
-        steps.join(nodes, ["tree", "node"])
-        .groupBy("tree", "leaf")
-        .agg(F.avg("score").alias("score"), F.count("*").alias("turns"))
+    levels = _climbed(nodes)
+    paths = (
+        _finished(levels)
+        .join(nodes.selectExpr("tree", "parent AS node").distinct(), _AT, "left_anti")
+        .selectExpr("tree", "node AS leaf", "try_divide(total, scored) AS score", "turns")
     )
     # Rounded, so that the order in which scores were added up cannot decide a tie.
     order = [F.round("score", 9).desc_nulls_last(), F.desc("turns"), "leaf"]
-    chosen = top_k(scored, ["tree"], order, 2**31 - 1 if branches is None else branches)
-    turns = steps.join(chosen, ["tree", "leaf"]).join(nodes.drop("score"), ["tree", "node"])
-    return _formatted(turns, template)
+    chosen = top_k(paths, ["tree"], order, 2**31 - 1 if branches is None else branches)
+    return _formatted(_unrolled(chosen, levels).join(nodes.drop("score"), _AT), template)
 
 
-def _paths(nodes: DataFrame) -> DataFrame:
-    """``(tree, leaf, node, height)`` for every node on the way from a leaf up to a root.
+def _climbed(nodes: DataFrame) -> list[DataFrame]:
+    """Level ``n`` has the stretch of up to ``2**n`` messages from each unfinished node upwards.
 
-    Each pass joins the table of jumps with itself, which doubles their reach, and extends the paths
-    by as much. So the number of passes is the logarithm of the greatest depth.
+    A stretch is one row however long it is: its ``turns``, how many of them are ``scored``, their
+    ``total``, and the message ``above`` it, which is null once it has reached a root. Each pass
+    joins stretches to stretches, so the number of passes is the logarithm of the greatest depth.
     """
-    spark, at = nodes.sparkSession, ["tree", "node"]
-    parents = nodes.selectExpr("tree", "node AS parent")
-    answers = nodes.join(parents, ["tree", "parent"], "left_semi")
-    leaves = nodes.join(nodes.selectExpr("tree", "parent AS node").distinct(), at, "left_anti")
-    sizes = nodes.groupBy("tree").count()
-    (jumps, remaining), first, (largest,) = side_by_side(
-        spark,
-        partial(materialize_summing, answers.selectExpr(*at, "parent AS above"), F.lit(1)),
-        partial(materialize, leaves.selectExpr("tree", "node AS leaf", "node", "0L AS height")),
-        sizes.agg(F.max("count")).first,
+    parents = nodes.selectExpr("tree", "node AS parent", "node AS above")
+    single = nodes.join(parents, ["tree", "parent"], "left").selectExpr(
+        *_AT, "above", "1L AS turns", "nvl2(score, 1L, 0L) AS scored", "nvl(score, 0D) AS total"
+    )
+    (first, unfinished), (largest,) = side_by_side(
+        nodes.sparkSession,
+        partial(materialize_summing, single, F.isnotnull("above")),
+        nodes.groupBy("tree").count().agg(F.max("count")).first,
     )
-    parts, reach = [first], 1
+    sums = [f"{name} + upper.{name} AS {name}" for name in ("turns", "scored", "total")]
+    levels = [first]
     # Only a cycle can still be followed for as many steps as the largest tree has messages.
-    while remaining and reach < largest:
-        further = reduce(DataFrame.union, parts).join(jumps, at)
-        further = further.selectExpr("tree", "leaf", "above AS node", f"height + {reach} AS height")
-        chained = jumps.toDF("tree", "below", "node").join(jumps, at)
-        doubled = chained.selectExpr("tree", "below AS node", "above")
-        part, (longer, remaining) = side_by_side(
-            spark,
-            partial(materialize, further),
-            partial(materialize_summing, doubled, F.lit(1)),
+    while unfinished and 2 ** (len(levels) - 1) < largest:
+        lower = levels[-1].where("above IS NOT NULL")
+        upper = _finished(levels).union(lower).selectExpr("tree", "node above", "struct(*) upper")
+        doubled = lower.join(upper, ["tree", "above"]).selectExpr(*_AT, "upper.above", *sums)
+        level, unfinished = materialize_summing(doubled, F.isnotnull("above"))
+        levels.append(level)
+    return levels
+
+
+def _finished(levels: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, levels).where("above IS NULL")
+
+
+def _unrolled(paths: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """Each path once for each ``node`` on it, with its ``height`` above the leaf.
+
+    The longest jumps come first, so a path stays one row until the jumps are shorter than it is.
+    """
+    own = ["tree", "leaf", "rank", "score"]
+    steps = paths.selectExpr(*own, "leaf AS node", "0L AS height")
+    for number in reversed(range(len(levels) - 1)):
+        steps = (
+            steps.join(levels[number].select(*_AT, "above").dropna(subset="above"), _AT, "left")
+            .selectExpr(*own, "height", "posexplode(array(node, above)) AS (jumped, node)")
+            .where("node IS NOT NULL")
+            .selectExpr(*own, "node", f"height + jumped * {2**number}L AS height")
         )
-        release(jumps)
-        parts, jumps, reach = [*parts, part], longer, 2 * reach
-    steps = reduce(DataFrame.union, parts)
-    return steps.join(jumps, at, "left_anti") if remaining else steps
+    return steps
 
 
 def _formatted(turns: DataFrame, template: ChatTemplate) -> DataFrame:

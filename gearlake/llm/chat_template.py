@@ -6,6 +6,11 @@ from itertools import product
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gearlake.llm.rows import let
+
+# Spark finds a code point by walking its string, so spans are read from chunks of this length.
+_CHUNK = 256
+
 
 def _literally(text: str) -> str:
     return "".join(rf"\x{{{ord(character):x}}}" for character in text)
@@ -64,9 +69,15 @@ class ChatTemplate:
 
     def under_mask(self, formatted: Column, spans: Column) -> Column:
         """All the text that the spans cover, unescaped, with nothing in between."""
-        parts = F.transform(spans, lambda span: formatted.substr(*_from_and_count(span)))
-        return self.unescape(F.concat_ws("", parts))
+
+        def covered(chunks: Column) -> Column:
+            return F.concat_ws("", F.transform(spans, lambda span: _stretch(chunks, span)))
+
+        chunked = F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_CHUNK}}}"), 0)
+        return self.unescape(let(chunked, covered))
 
 
-def _from_and_count(span: Column) -> tuple[Column, Column]:
-    return (span.start + 1).cast("int"), (span.end - span.start).cast("int")
+def _stretch(chunks: Column, span: Column) -> Column:
+    numbers = F.sequence(*(F.floor(end / _CHUNK).cast("int") for end in (span.start, span.end)))
+    near = F.concat_ws("", F.transform(numbers, lambda number: F.get(chunks, number)))
+    return near.substr((span.start % _CHUNK + 1).cast("int"), (span.end - span.start).cast("int"))

@@ -42,6 +42,24 @@ def test_branches_are_ranked_as_by_walking_every_path(spark, no_broadcast):
     assert "Python" not in plan_of(chats)
 
 
+def test_a_deep_tree_with_a_rejected_reply_at_every_turn(spark):
+    """Its paths have fifty million steps in all, of which only the best path's may be made."""
+    depth = 10_000
+    rows = [(1, n, n - 2 - n % 2, "assistant", f"{n}😀", 1.0 - n % 2) for n in range(2 * depth)]
+    [chat] = read_back(format_reply_trees(frame(spark, rows, MESSAGES)))
+    assert (chat["leaf_id"], chat["score"]) == (2 * depth - 2, 1.0)
+    assert chat["trained"] == "".join(f"{2 * turn}😀" for turn in range(depth))
+
+
+def test_spans_are_read_wherever_they_start_and_end(spark):
+    text = "".join(random.Random(2).choices("a\né😀\u2028", k=1024))
+    places = [0, 1, 255, 256, 257, 511, 512, 1023, 1024]
+    spans = [{"start": start, "end": end} for start in places for end in places if start <= end]
+    rows = frame(spark, [(text, spans)], "text string, spans array<struct<start:long,end:long>>")
+    masked = rows.select(ChatTemplate().under_mask(F.col("text"), F.col("spans")))
+    assert_rows(masked, [("".join(text[span["start"] : span["end"]] for span in spans),)])
+
+
 def test_broken_trees(spark):
     rows = [
         *[(None, 1, 99, "user", "orphan", float("nan"))] * 2,
