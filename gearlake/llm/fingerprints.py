@@ -4,7 +4,8 @@ There is a fingerprint for every few bytes of text, so a shuffle row for each wo
 times the corpus. They travel in packed blocks instead, at about eleven bytes each:
 
 * A task first settles the repeats among its own entries and sends each fingerprint on once, so a
-  passage that a third of all documents share loads no bucket more than any other.
+  passage that a third of all documents share loads no bucket more than any other. A row that is
+  repeated, id and all, is read once by each task.
 * The number of buckets follows the corpus, which bounds the memory of the task that counts one.
 * No task deals to more than ``fan_out`` buckets. A corpus that needs more is dealt in several
   passes, as in a radix sort, so that blocks stay full.
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame
 
 from gearlake.llm.arrays import changes, run_offsets, small_batches, to_numpy
 from gearlake.llm.ranges import RANGES, range_rows, united
+from gearlake.llm.rows import DOCUMENT_KEY
 from gearlake.session import shuffle_partitions
 
 BATCH_BYTES = 2**21
@@ -78,7 +80,7 @@ def repeated_places(
     deal = partial(_deal, fan=fan, later_only=later_only)
 
     def start(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text", BATCH_BYTES):
+        for batch in small_batches(_first_rows(batches), "text", BATCH_BYTES):
             yield from deal(0, _entries(batch, fingerprint(batch["text"]), fan**passes))
 
     def deal_again(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,6 +103,16 @@ def repeated_places(
     return united(by_bucket(blocks).mapInArrow(finish, RANGES))
 
 
+def _first_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's rows, one for each document, since all ranges of a document meet in one place."""
+    seen = set()
+    for batch in batches:
+        keys = zip(*(batch[name].to_pylist() for name in DOCUMENT_KEY))
+        if fresh := {key: row for row, key in enumerate(keys) if key not in seen}:
+            seen.update(fresh)
+            yield batch if len(fresh) == len(batch) else batch.take(list(fresh.values()))
+
+
 def _entries(batch: pa.RecordBatch, prints: Prints, routes: int) -> np.ndarray:
     return np.stack(
         [

@@ -3,10 +3,12 @@ import random
 import numpy as np
 import pytest
 
-from gearlake.llm.fingerprints import Buckets
+from gearlake.llm.fingerprints import Buckets, Prints, repeated_places
+from gearlake.llm.rows import keyed_texts
 from gearlake.llm.substrings import remove_repeated_passages
 from gearlake.llm.words import BASES, rabin_karp
 from tests.llm.corpus import documents, prose, records, spans_of, words_of
+from tests.support import assert_rows
 
 
 def brute_force(rows, window):
@@ -67,6 +69,21 @@ def test_random_texts_however_the_hashes_are_dealt(spark, buckets):
     check(spark, rows, 7, buckets=buckets)
 
 
+def test_a_task_hashes_a_row_once_however_often_it_is_repeated(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
+    hashed = spark.sparkContext.accumulator(0)
+
+    def all_alike(texts):
+        hashed.add(len(texts))
+        rows, same = np.arange(len(texts)), np.full(len(texts), 7, np.uint64)
+        return Prints(rows, np.zeros_like(rows), 1, same, same)
+
+    texts = keyed_texts(documents(spark, [*[(2, "a")] * 1000, (1, "a")])).coalesce(1)
+    found = repeated_places(texts, all_alike, 1001, later_only=True)
+    assert_rows(found.select("doc", "edges"), [(2, [0, 1])])
+    assert hashed.value == 2
+
+
 def test_a_null_id_comes_last(spark):
     rows = [(None, "a b c"), (9, "a b c"), (None, "x y z")]
     found = records(remove_repeated_passages(documents(spark, rows), 3))
