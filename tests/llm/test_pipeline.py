@@ -1,8 +1,10 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from gearlake.operators import joins
 from gearlake.session import materialize
 from tests.llm.corpus import prose, records, with_clashes
 from tests.support import frame
@@ -19,8 +21,8 @@ def write_tables(spark, folder, rows, labels):
 
 
 @pytest.fixture(scope="module")
-def outputs(spark, tmp_path_factory):
-    """The rows after each stage, for a made-up corpus with a planted case for each."""
+def folder(spark, tmp_path_factory):
+    """A made-up corpus with a planted case for each stage."""
     texts = {n: prose(n, 120) for n in range(200)}
     texts |= {200 + n: prose(200 + n, 50).replace(" ", "### ") for n in range(30)}
     texts |= {300: texts[0], 301: f"{texts[1]} more", 302: None, 303: "", 304: "same " * 99}
@@ -28,8 +30,12 @@ def outputs(spark, tmp_path_factory):
     rows = [(n, text, "en", "hot" if n % 5 else "rare", None) for n, text in texts.items()]
     rows += [rows[2], (None, prose(500, 3000), None, None, None)]
     labels = [(n, int(n < 200)) for n in range(220)]
-    folder = write_tables(spark, tmp_path_factory.mktemp("corpus"), rows, labels)
+    return write_tables(spark, tmp_path_factory.mktemp("corpus"), rows, labels)
 
+
+@pytest.fixture(scope="module")
+def outputs(spark, folder):
+    """The rows after each stage."""
     tables = [spark.read.parquet(f"{folder}/documents.parquet")]
     for _, stage in corpus_pipeline.STAGES:
         tables.append(materialize(stage(spark, tables[-1], folder)))
@@ -65,5 +71,15 @@ def test_every_use_of_a_document_is_packed(outputs):
     assert ids_of(row for row in outputs[4] if row["piece"] == 0) == ids_of(outputs[3])
 
 
+def test_the_same_pieces_when_no_side_is_small_enough_to_broadcast(
+    spark, folder, outputs, monkeypatch, no_broadcast
+):
+    def pieces(rows):
+        return Counter((row["doc_id"], row["piece"], row["ids"]) for row in rows)
+
+    monkeypatch.setattr(joins, "row_bytes", lambda: F.lit(joins.MAX_BROADCAST_BYTES + 1))
+    assert pieces(records(corpus_pipeline.run(spark, folder))) == pieces(outputs[4])
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert records(corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], []))) == []
