@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from gearlake.llm.arrays import changes, run_offsets, small_batches, to_numpy
 from gearlake.llm.ranges import RANGES, range_rows, united
 from gearlake.llm.rows import DOCUMENT_KEY
+from gearlake.llm.words import scramble
 from gearlake.session import shuffle_partitions
 
 BATCH_BYTES = 2**21
@@ -147,7 +148,8 @@ def _deal(bucket: int, entries: np.ndarray, fan: int, later_only: bool) -> Itera
     repeats, travels = _judge(entries, later_only)
     settled = entries[:, repeats]
     settled[_FINGERPRINT] = _SETTLED
-    settled[_ROUTE] = (settled[_DOC] ^ settled[_VARIANT]) // (bucket + 1) % fan
+    owners = scramble((settled[_DOC] ^ settled[_VARIANT]).view(np.uint64))
+    settled[_ROUTE] = scramble(owners + bucket) % fan
     entries = np.concatenate([entries.compress(travels, axis=1), settled], axis=1)
     entries[_ROUTE], digits = np.divmod(entries[_ROUTE], fan)
     order = np.argsort(digits.astype(np.min_scalar_type(fan)), kind="stable")

@@ -5,6 +5,7 @@ that are keyed by content, and join their findings to the caller's rows at the e
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,22 +25,33 @@ def text_digest() -> Column:
     return F.unhex(F.substring(F.sha2(text_or_empty(), 256), 1, 32))
 
 
-def document_key() -> dict[str, Column]:
-    """``doc`` orders documents by id, and ``variant`` tells apart texts that share an id.
+class Corpus(NamedTuple):
+    """``(doc, variant, text)`` for each row, how a row's ``key`` is computed, and the text bytes."""
+
+    texts: DataFrame
+    key: dict[str, Column]
+    size: int
 
-    A null id counts as a very large one, above 2**62, that is drawn from the text.
-    """
-    stand_in = F.shiftrightunsigned(F.xxhash64(text_or_empty()), 2) + 2**62
-    return {
-        "doc": F.coalesce(F.col("doc_id").cast("long"), stand_in),
-        "variant": F.hash(text_or_empty()).cast("long") + 2**31,
-    }
 
+def keyed_corpus(docs: DataFrame) -> Corpus:
+    """Key documents by ``doc``, which orders them by id, and ``variant``, for texts that share one.
 
-def keyed_texts(docs: DataFrame) -> DataFrame:
-    """``(doc, variant, text)`` for each row."""
-    keys = [key.alias(name) for name, key in document_key().items()]
-    return docs.select(*keys, text_or_empty().alias("text"))
+    A null id counts as a very large one, above 2**62, that is drawn from the text. A variant is a
+    64-bit hash of the text. It travels with every fingerprint, so it is 0 if no id is repeated.
+    """
+    doc_id, text = F.col("doc_id").cast("long"), text_or_empty()
+    size, most_rows = (
+        docs.groupBy(doc_id)
+        .agg(F.sum(F.octet_length(text)).alias("size"), F.count(doc_id).alias("rows"))
+        .agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.max("rows")))
+        .first()
+    )
+    key = {
+        "doc": F.coalesce(doc_id, F.shiftrightunsigned(F.xxhash64(text), 2) + 2**62),
+        "variant": F.xxhash64(text) if most_rows > 1 else F.lit(0).cast("long"),
+    }
+    named = [column.alias(name) for name, column in key.items()]
+    return Corpus(docs.select(*named, text.alias("text")), key, size)
 
 
 def unused_name(rows: DataFrame) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gearlake.llm.arrays import expand, list_sizes, lists, offsets_of, portions
 from gearlake.llm.fingerprints import BATCH_BYTES, Buckets, Prints, repeated_places
 from gearlake.llm.ranges import SPANS, flat_edges, inside, maximal_spans
-from gearlake.llm.rows import annotate, document_key, keyed_texts, text_or_empty
+from gearlake.llm.rows import annotate, keyed_corpus, text_or_empty
 from gearlake.llm.words import BASES, rabin_karp, scramble, split_words, word_hashes
 from gearlake.operators.joins import broadcast_if_small
 from gearlake.operators.partitioning import spread
@@ -41,12 +41,11 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError("a window has at least one word")
-    texts = keyed_texts(docs)
-    size = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+    corpus = keyed_corpus(docs)
     repeats = repeated_places(
-        spread(texts),
+        spread(corpus.texts),
         lambda batch: _window_prints(*split_words(batch), window),
-        expected_entries=size / _BYTES_PER_WORD,
+        expected_entries=corpus.size / _BYTES_PER_WORD,
         later_only=True,
         buckets=buckets,
     )
@@ -60,7 +59,7 @@ def remove_repeated_passages(
         result = cut(text_or_empty(), found.edges)
         return {name: result[name] for name in cut.returnType.names}
 
-    return annotate(docs, document_key(), broadcast_if_small(repeats), columns)
+    return annotate(docs, corpus.key, broadcast_if_small(repeats), columns)
 
 
 def _window_prints(words: pa.Array, offsets: np.ndarray, window: int) -> Prints:

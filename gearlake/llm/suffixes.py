@@ -34,7 +34,7 @@ from gearlake.llm.ranges import (
     toggled,
     united,
 )
-from gearlake.llm.rows import DOCUMENT_KEY, annotate, document_key, keyed_texts, text_or_empty
+from gearlake.llm.rows import DOCUMENT_KEY, Corpus, annotate, keyed_corpus, text_or_empty
 from gearlake.llm.words import BASES, scramble
 from gearlake.operators.joins import broadcast_if_small, lookup_join
 from gearlake.operators.partitioning import spread
@@ -77,7 +77,8 @@ def remove_repeated_bytes(
         untouched = F.when(found.isNull(), text_or_empty().cast("binary"))
         return {"removed": result.removed, "kept_bytes": untouched.otherwise(result.kept_bytes)}
 
-    return annotate(docs, document_key(), _later_windows(docs, min_length, index_bytes), columns)
+    corpus = keyed_corpus(docs)
+    return annotate(docs, corpus.key, _later_windows(corpus, min_length, index_bytes), columns)
 
 
 def without_repeated_bytes(
@@ -105,7 +106,8 @@ def without_repeated_bytes(
         # A generator cuts once, where a filter on the result would have the text cut again.
         return {"text": F.explode(texts)}
 
-    return annotate(docs, document_key(), _later_windows(docs, min_length, INDEX_BYTES), columns)
+    corpus = keyed_corpus(docs)
+    return annotate(docs, corpus.key, _later_windows(corpus, min_length, INDEX_BYTES), columns)
 
 
 def _spans(edges: pa.Array, offsets: np.ndarray, length: int) -> tuple[pa.Array, np.ndarray]:
@@ -113,14 +115,12 @@ def _spans(edges: pa.Array, offsets: np.ndarray, length: int) -> tuple[pa.Array,
     return maximal_spans(starts, ends + length - 1, offsets)
 
 
-def _later_windows(docs: DataFrame, length: int, index_bytes: int) -> DataFrame:
+def _later_windows(corpus: Corpus, length: int, index_bytes: int) -> DataFrame:
     """``(doc, variant, edges)``: the starts of the windows that are not the first of their kind."""
     if length < 1:
         raise ValueError("a repeat has at least one byte")
-    texts, tasks = keyed_texts(docs), shuffle_partitions(docs.sparkSession)
-    size = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
-    texts = spread(texts)
-    expected = 2 * size / min(length - _anchor_length(length) + 2, _SEGMENT_WINDOWS)
+    texts, tasks = spread(corpus.texts), shuffle_partitions(corpus.texts.sparkSession)
+    expected = 2 * corpus.size / min(length - _anchor_length(length) + 2, _SEGMENT_WINDOWS)
     suspects = broadcast_if_small(
         repeated_places(texts, partial(_anchor_prints, length=length), expected, later_only=False)
     )

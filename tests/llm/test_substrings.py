@@ -2,9 +2,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gearlake.llm.fingerprints import Buckets, Prints, repeated_places
-from gearlake.llm.rows import keyed_texts
+from gearlake.llm.rows import keyed_corpus
 from gearlake.llm.substrings import remove_repeated_passages
 from gearlake.llm.words import BASES, rabin_karp
 from tests.llm.corpus import documents, prose, records, spans_of, words_of
@@ -78,7 +79,7 @@ def test_a_task_hashes_a_row_once_however_often_it_is_repeated(spark, settings):
         rows, same = np.arange(len(texts)), np.full(len(texts), 7, np.uint64)
         return Prints(rows, np.zeros_like(rows), 1, same, same)
 
-    texts = keyed_texts(documents(spark, [*[(2, "a")] * 1000, (1, "a")])).coalesce(1)
+    texts = keyed_corpus(documents(spark, [*[(2, "a")] * 1000, (1, "a")])).texts.coalesce(1)
     found = repeated_places(texts, all_alike, 1001, later_only=True)
     assert_rows(found.select("doc", "edges"), [(2, [0, 1])])
     assert hashed.value == 2
@@ -94,3 +95,12 @@ def test_a_null_id_comes_last(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_tables_without_words(spark, rows):
     check(spark, rows, 50)
+
+
+def test_a_crowd_of_different_texts_under_one_id_is_told_apart(spark):
+    crowd = spark.range(300_000).selectExpr(
+        "7L AS doc_id", "concat(md5(string(id)), if(id % 2 = 0, ' a b', ' c d')) AS text"
+    )
+    cut = remove_repeated_passages(crowd.union(spark.sql("SELECT 1L, 'a b'")), 2)
+    expected = "if(doc_id = 7, replace(text, ' a b', ''), text)"
+    assert_rows(cut.groupBy(F.expr(f"kept_text = {expected}")).count(), [(True, 300_001)])
