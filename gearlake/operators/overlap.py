@@ -18,12 +18,14 @@ The functions take ``holdings``: distinct ``(owner, item)`` rows, which they rea
 """
 
 from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gearlake.functions.keys import set_key
-from gearlake.operators.ranking import top_k
+from gearlake.operators.graph import with_roots
+from gearlake.operators.ranking import commonest, top_k
 from gearlake.operators.salting import fanout_join
 from gearlake.session import materialize
 
@@ -31,6 +33,9 @@ from gearlake.session import materialize
 WIDE_OWNERS = 50
 MASK_BITS = 62
 
+# The leaders of a wide item that its owners meet first. They meet the others if need be.
+_SCOUTS = 8
+
 _PAIR = ["owner", "other", "shared", "similarity"]
 
 
@@ -46,9 +51,9 @@ def top_neighbours(holdings: DataFrame, k: int, wide_owners: int = WIDE_OWNERS)
     search = _Search(holdings, wide_owners)
     close = materialize(search.narrow_pairs())
     bars = best(close).where(F.col("rank") == k).selectExpr("owner", "similarity AS bar")
-    seekers = search.profiles.join(bars, "owner", "left").fillna({"bar": 0.0})
+    seekers = search.seekers(search.profiles.join(bars, "owner", "left").fillna({"bar": 0.0}))
     # A leader that also shares a narrow item is undervalued here, but is among the close pairs.
-    led = best(search.leader_pairs(seekers, k + 1)).drop("rank")
+    led = best(search.wide_pairs(seekers, search.leaders(k + 1)).select(*_PAIR)).drop("rank")
     return best(close.unionByName(led.join(close, ["owner", "other"], "left_anti")))
 
 
@@ -59,16 +64,49 @@ def similarity_links(
 
     If two owners are linked through wide items alone, each is linked to the other's leader and the
     leaders to each other, so one leader is enough.
+
+    Owners first meet only a few of an item's leaders, which joins a crowd of similar owners with
+    work in proportion to its size. Then the pairs that could still join two groups are measured.
     """
+    linked = (F.col("shared") >= min_shared) & (F.col("similarity") >= min_similarity)
     search = _Search(holdings, wide_owners)
-    seekers = search.profiles.withColumn("bar", F.lit(min_similarity))
-    pairs = search.narrow_pairs().union(search.leader_pairs(seekers, 1))
-    linked = pairs.where((F.col("shared") >= min_shared) & (F.col("similarity") >= min_similarity))
-    return linked.selectExpr("owner AS node", "other")
+    seekers = search.seekers(search.profiles.withColumn("bar", F.lit(min_similarity)))
+    leaders = materialize(search.leaders(1))
+    scouts = top_k(leaders, ["bit"], [F.xxhash64("bit", "other"), "other"], _SCOUTS).drop("rank")
+    first = search.narrow_pairs().union(search.wide_pairs(seekers, scouts).select(*_PAIR))
+    edges = materialize(first.where(linked).selectExpr("owner AS node", "other"))
+
+    roots = with_roots(search.profiles.selectExpr("owner AS node"), edges)
+    bridges = (
+        search.wide_pairs(*_still_apart(seekers, leaders, roots), on=["bit", "settled"])
+        .where(linked & (F.col("root") != F.col("other_root")))
+        .groupBy("root", "other_root")
+        .agg(F.min(F.struct("owner", "other")).alias("edge"))
+    )
+    return edges.union(bridges.select("edge.*"))
+
+
+def _still_apart(
+    seekers: DataFrame, leaders: DataFrame, roots: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with their roots, keyed so that no two of a bit's largest group meet again.
+
+    The seekers of that group are ``settled``, and only the leaders outside it get a row for them.
+    """
+    leaders = leaders.join(roots.toDF("other", "other_root"), "other")
+    largest = commonest(leaders.withColumn("one", F.lit(1)), ["bit"], "other_root", "one")
+    # A row for each bit, so at most MASK_BITS rows.
+    largest = F.broadcast(largest.toDF("bit", "largest"))
+    meets = F.expr("explode(if(other_root = largest, array(false), array(false, true)))")
+    seekers = seekers.join(roots.toDF("owner", "root"), "owner").join(largest, "bit")
+    return (
+        seekers.withColumn("settled", F.expr("root = largest")).drop("largest"),
+        leaders.join(largest, "bit").withColumn("settled", meets).drop("largest"),
+    )
 
 
 class _Search:
-    """Holdings with their wide items as bits. Pairs are ``(owner, other, shared, similarity)``."""
+    """Holdings with their wide items as bits. Pairs have ``owner, other, shared, similarity``."""
 
     def __init__(self, holdings: DataFrame, wide_owners: int):
         items = materialize(_merged_items(holdings))
@@ -91,17 +129,26 @@ class _Search:
         )
         return self._measured(pairs, F.col("narrow")).select(*_PAIR)
 
-    def leader_pairs(self, seekers: DataFrame, leaders: int) -> DataFrame:
-        """The pairs of a profile and a leader whose wide items alone reach the former's ``bar``."""
+    def leaders(self, count: int) -> DataFrame:
+        """For each ``bit``, the ``count`` smallest of the owners that agree on all wider items."""
         wider = F.expr("mask & (shiftleft(1L, bit) - 1)")
         grouped = _by_bit(self.profiles).withColumn("wider", wider)
-        others = top_k(grouped, ["bit", "wider"], ["size", "owner"], leaders).selectExpr(
+        return top_k(grouped, ["bit", "wider"], ["size", "owner"], count).selectExpr(
             "bit", "owner AS other", "size AS other_size", "mask AS other_mask"
         )
+
+    def seekers(self, profiles: DataFrame) -> DataFrame:
+        """Each profile for each ``bit`` that, with the wider ones, could reach its ``bar``."""
         at_most = _weight_of(F.expr("mask & (shiftleft(2L, bit) - 1)"), self._wide) / F.col("size")
-        pairs = fanout_join(_by_bit(seekers).where(at_most >= F.col("bar")), others, ["bit"])
+        return _by_bit(profiles).where(at_most >= F.col("bar"))
+
+    def wide_pairs(
+        self, seekers: DataFrame, leaders: DataFrame, on: Sequence[str] = ("bit",)
+    ) -> DataFrame:
+        """The pairs of a seeker and a leader whose wide items alone reach the former's ``bar``."""
+        pairs = fanout_join(seekers, leaders, on)
         once = pairs.where("owner <> other AND shiftright(mask & other_mask, bit) = 1")
-        return self._measured(once, F.lit(0)).where("similarity >= bar").select(*_PAIR)
+        return self._measured(once, F.lit(0)).where("similarity >= bar")
 
     def _measured(self, pairs: DataFrame, narrow: Column) -> DataFrame:
         shared = (narrow + _weight_of(F.expr("mask & other_mask"), self._wide)).cast("long")

@@ -180,3 +180,21 @@ def test_many_different_wide_items_give_each_pair_once_and_only_above_the_bar(sp
     edges = rows_of(overlap.similarity_links(rows, 2, 0.6))
     assert len(edges) == len(set(edges)) <= len(close) < len(held) and set(edges) <= set(close)
     assert components(held, edges) == components(held, close)
+
+
+def test_a_crowd_with_many_different_wide_items_is_linked_without_pairing_it(spark, monkeypatch):
+    chance = random.Random(4)
+    held = {owner: set(chance.sample(range(40), 20)) for owner in range(1500)}
+    compared, fanout_join = [], overlap.fanout_join
+
+    def counting(*sides):
+        pairs = fanout_join(*sides)
+        compared.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(overlap, "fanout_join", counting)
+    rows = members_of(spark, held, "owner int, item int")
+    edges = rows_of(overlap.similarity_links(rows, 2, 0.25))
+    assert all(jaccard(held[one], held[other]) >= 0.25 for one, other in edges)
+    assert components(held, edges) == components(held, [(0, owner) for owner in held])
+    assert sum(compared) < 200 * len(held) and len(edges) < 40 * len(held)
