@@ -6,7 +6,7 @@ times the corpus. They travel in packed blocks instead, at about eleven bytes ea
 * A task first settles the repeats among its own entries and sends each fingerprint on once, so a
   passage that a third of all documents share loads no bucket more than any other. A row that is
   repeated, id and all, is read once by each task.
-* The number of buckets follows the corpus, which bounds the memory of the task that counts one.
+* The numbers of buckets and of tasks follow the corpus, which bounds a task's memory and its input.
 * No task deals to more than ``fan_out`` buckets. A corpus that needs more is dealt in several
   passes, as in a radix sort, so that blocks stay full.
 """
@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gearlake.llm.arrays import changes, run_offsets, small_batches, to_numpy
 from gearlake.llm.ranges import RANGES, range_rows, united
@@ -60,6 +61,7 @@ class Buckets:
 
     entries: int = 600_000
     fan_out: int = 4096
+    per_task: int = 16
 
 
 def repeated_places(
@@ -74,8 +76,9 @@ def repeated_places(
     With ``later_only``, a range counts only if a smaller ``doc`` has its fingerprint. Of a
     document's ranges with the same fingerprint, at least the first is then reported.
     """
-    tasks = shuffle_partitions(texts.sparkSession)
-    count = max(tasks, math.ceil(expected_entries / buckets.entries), 2)
+    needed = math.ceil(expected_entries / buckets.entries)
+    tasks = max(shuffle_partitions(texts.sparkSession), math.ceil(needed / buckets.per_task))
+    count = max(tasks, needed, 2)
     passes = math.ceil(math.log(count, buckets.fan_out))
     fan = math.ceil(count ** (1 / passes))
     deal = partial(_deal, fan=fan, later_only=later_only)
@@ -96,7 +99,9 @@ def repeated_places(
             yield range_rows(doc, variant, starts, starts + (place >> 32))
 
     def by_bucket(blocks: DataFrame) -> DataFrame:
-        return blocks.repartition(tasks, "bucket").sortWithinPartitions("bucket")
+        # Dealt in turn, since hashing so few keys gives some tasks several times their share.
+        task = (F.col("bucket") % tasks).cast("int")
+        return blocks.repartitionById(tasks, task).sortWithinPartitions("bucket")
 
     blocks = texts.mapInArrow(start, _BLOCKS)
     for _ in range(passes - 1):

@@ -26,7 +26,7 @@ def text_digest() -> Column:
 
 
 class Corpus(NamedTuple):
-    """``(doc, variant, text)`` for each row, how a row's ``key`` is computed, and the text bytes."""
+    """``(doc, variant, text)`` for each row, the ``key`` of an input row, and the text bytes."""
 
     texts: DataFrame
     key: dict[str, Column]
