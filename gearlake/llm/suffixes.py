@@ -44,6 +44,8 @@ from gearlake.session import materialize_summing, release, shuffle_partitions
 # anchor may add to it. A merge takes about a hundred bytes of memory for each.
 INDEX_BYTES, _CROWD_FACTOR = 2**17, 8
 
+_INDEXES_PER_TASK = 512
+
 _ANCHOR_BYTES, _SEGMENT_WINDOWS, _HASHED_AT_ONCE = 32, 72, 2**15
 
 
@@ -141,6 +143,7 @@ def _later_windows(corpus: Corpus, length: int, index_bytes: int) -> DataFrame:
             " doc array<long>, variant array<long>, start array<long>",
         )
     )
+    tasks = max(tasks, math.ceil(buckets / _INDEXES_PER_TASK))
     merged = shards.repartition(tasks, "bucket").groupBy("bucket")
     firsts = united(merged.applyInArrow(lambda table: _first_windows(table, length), RANGES))
 
