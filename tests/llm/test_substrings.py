@@ -63,7 +63,9 @@ def test_passages_and_odd_rows(spark):
     check(spark, rows, 50)
 
 
-@pytest.mark.parametrize("buckets", [Buckets(), Buckets(entries=40, fan_out=3)])
+@pytest.mark.parametrize(
+    "buckets", [Buckets(), Buckets(entries=40, fan_out=3), Buckets(entries=40, per_task=3)]
+)
 def test_random_texts_however_the_hashes_are_dealt(spark, buckets):
     draw = random.Random(1)
     rows = [(n, " ".join(draw.choices("abc", k=draw.randrange(60)))) for n in range(120)]
