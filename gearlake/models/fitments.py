@@ -7,12 +7,15 @@ vehicles, plus its share of all known pairs, so that popular vehicles fill the r
 Every code counts towards a score, but a wide code's vehicles are never paired. What it adds to its
 vehicles' scores is the same for all of them, and is summed up once for each part.
 
+The result is that of scoring every vehicle for every part. The likeliest candidates are scored
+first, and a part's ``k``-th score is its bar. Then every vehicle that might reach it is scored.
+
 A pair is a code (``item``) and a vehicle's number in the order of popularity (``owner``).
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gearlake.columns import CODE, VEHICLE
@@ -26,12 +29,15 @@ from gearlake.session import materialize, materialize_all, materialize_summing
 from gearlake.sources.lake import Lake
 from gearlake.sources.tables import read_table
 
-# A rule proposes a candidate from this confidence on. Weaker rules still add to its score.
+# Rules of this confidence or more help to set the bar. That changes the work, not the result.
 MIN_CONFIDENCE = 0.02
 
 # A code with more vehicles is wide. That changes how its evidence is summed, not the sum.
 WIDE_VEHICLES = 50
 
+# A bound may fall this far short of the bar, since a score's evidence is rounded to nine places.
+_SLACK = 1e-8
+
 _PAIR = ["item", "owner"]
 
 
@@ -69,16 +75,15 @@ def _pulls(known: DataFrame, vehicles: DataFrame) -> DataFrame:
     )
 
 
-def _with_evidence(popular: DataFrame, known: DataFrame, vehicles: DataFrame, k: int) -> DataFrame:
-    """Rows whose ``evidence`` adds up to each candidate's.
+def _learn(known: DataFrame, vehicles: DataFrame, k: int) -> list[DataFrame]:
+    """The narrow codes' rules, the wide codes' members, and each part's leanings to wide codes.
 
-    Besides the ``popular`` ones, candidates come from strong rules, of which a vehicle has few, and
-    from the most popular vehicles of the wide code that has the most evidence for a part.
+    A leaning's ``place`` is how many members are sure to hold ``k`` that the part does not have.
     """
     total, pulls = F.sum("evidence").alias("evidence"), materialize(_pulls(known, vehicles))
     narrow, wide = pulls.where("NOT wide"), pulls.where("wide")
     place = F.row_number().over(Window.partitionBy("code").orderBy("owner")).alias("place")
-    rules, members, leanings = materialize_all(
+    return materialize_all(
         narrow.join(narrow.selectExpr("code", "owner AS other"), "code")
         .where("owner <> other")
         .groupBy("owner", "other")
@@ -89,34 +94,123 @@ def _with_evidence(popular: DataFrame, known: DataFrame, vehicles: DataFrame, k:
         .groupBy("item", "code")
         .agg(total, (F.count("*") + k).alias("place")),
     )
-    strong = broadcast_if_small(rules.where(F.round("evidence", 9) >= MIN_CONFIDENCE))
+
+
+def _likeliest(
+    popular: DataFrame, known: DataFrame, rules: DataFrame, members: DataFrame, leanings: DataFrame
+) -> DataFrame:
+    """The ``popular`` vehicles, those of strong rules, and the first of the closest wide code."""
+    strong = broadcast_if_small(rules.where(_is_strong()))
     closest = top_k(leanings, ["item"], [F.round("evidence", 12).desc(), "code"], 1)
     from_wide = repeat_rows(closest, "place").join(members, ["code", "place"])
-    proposed = materialize(
+    return (
         popular.selectExpr("item", "owner AS other")
         .union(known.join(strong, "owner").select("item", "other"))
         .union(from_wide.select("item", "other"))
-        .distinct()
-        .join(known.toDF("item", "other"), ["item", "other"], "left_anti")
     )
+
+
+def _is_strong() -> Column:
+    return F.round("evidence", 9) >= MIN_CONFIDENCE
+
+
+def _placed_among_alike(members: DataFrame) -> DataFrame:
+    """The members, each with its ``place`` among the vehicles that have just its wide codes."""
+    place = F.row_number().over(Window.partitionBy("codes").orderBy("other"))
+    return (
+        members.groupBy("other")
+        .agg(F.sort_array(F.collect_list("code")).alias("codes"))
+        .withColumn("place", place)
+        .select(F.explode("codes").alias("code"), "other", "place")
+    )
+
+
+def _contenders(
+    bars: DataFrame,
+    known: DataFrame,
+    vehicles: DataFrame,
+    rules: DataFrame,
+    members: DataFrame,
+    leanings: DataFrame,
+) -> DataFrame:
+    """Every vehicle that weak rules and wide codes might lift to a part's ``bar``.
+
+    A part's sources are put in a row: its wide codes, then the weak rules of each of its vehicles.
+    A candidate scores at most its share, what its last source gives it, and the most that all
+    earlier ones give to any. So a source proposes only the vehicles for which that is enough.
+
+    If the last source is a wide code, no rule leads to the candidate. It then ranks behind all
+    more popular vehicles with the same wide codes, so only the first of those can matter.
+    """
+    shares = vehicles.selectExpr("owner AS other", "share")
+    reach = (F.col("evidence") + F.col("share")).alias("reach")
+    weak, alike = materialize_all(
+        rules.where(~_is_strong()).join(shares, "other").select(*rules.columns, reach),
+        _placed_among_alike(members).join(shares, "other"),
+    )
+    ceilings = weak.groupBy("owner").agg(*[F.max(c).alias(c) for c in ("evidence", "reach")])
+    top_shares = alike.groupBy("code").agg(F.max("share").alias("share"))
+    in_a_row = Window.partitionBy("item").orderBy(F.isnull("code"), "evidence", "code", "owner")
+    earlier = F.sum("evidence").over(in_a_row.rowsBetween(Window.unboundedPreceding, -1))
+    wide = lookup_join(leanings, top_shares, ["code"]).select(*leanings.columns, reach)
+    sources = materialize(
+        lookup_join(known, ceilings, ["owner"])
+        .unionByName(wide, allowMissingColumns=True)
+        .join(bars, "item")
+        .withColumn("needed", F.col("bar") - _SLACK - F.zeroifnull(earlier))
+        .where("reach >= needed")
+    )
+    owners = sources.where("code IS NULL").select("item", "owner", "needed")
+    codes = sources.where("code IS NOT NULL").select("item", "code", "place", "evidence", "needed")
+    by_rules = fanout_join(owners, weak, ["owner"]).select("item", "other", "needed", "reach")
+    by_wide_codes = fanout_join(repeat_rows(codes, "place"), alike, ["code", "place"])
+    found = by_rules.union(by_wide_codes.select("item", "other", "needed", reach))
+    return found.where("reach >= needed").select("item", "other")
+
+
+def _except(proposed: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The distinct ``proposed`` pairs that are not among ``pairs``."""
+    columns = proposed.columns
+    return materialize(proposed.distinct().join(pairs.toDF(*columns), columns, "left_anti"))
+
+
+def _with_evidence(
+    proposed: DataFrame, known: DataFrame, rules: DataFrame, members: DataFrame, leanings: DataFrame
+) -> DataFrame:
+    """Rows whose ``evidence`` adds up to each candidate's, over all rules and wide codes."""
     by_rules = fanout_join(proposed, known, ["item"]).join(rules, ["owner", "other"])
     by_wide_codes = proposed.join(members, "other").join(leanings, ["item", "code"])
     parts = proposed.withColumn("evidence", F.lit(0.0)), by_rules, by_wide_codes
     return reduce(DataFrame.union, [p.selectExpr("item", "other owner", "evidence") for p in parts])
 
 
-def _best_unpaired(
-    candidates: DataFrame, known: DataFrame, vehicles: DataFrame, k: int
-) -> DataFrame:
-    """Each code's top ``k`` new vehicles by the candidates' summed ``evidence`` and popularity."""
+def _best(scored: DataFrame, k: int) -> DataFrame:
+    return top_k(scored.select(*_PAIR, *VEHICLE, "score"), ["item"], [F.desc("score"), "owner"], k)
+
+
+def _best_candidates(candidates: DataFrame, vehicles: DataFrame, k: int) -> DataFrame:
+    """Each code's top ``k`` candidates by their summed ``evidence`` and popularity."""
     scored = (
         candidates.groupBy(*_PAIR)
         .agg(F.sum("evidence").alias("evidence"))
-        .join(known, _PAIR, "left_anti")
         .join(vehicles, "owner")
         .withColumn("score", F.round("evidence", 9) + F.col("share"))
     )
-    return top_k(scored.select(*_PAIR, *VEHICLE, "score"), ["item"], [F.desc("score"), "owner"], k)
+    return _best(scored, k)
+
+
+def _best_of_all(popular: DataFrame, known: DataFrame, vehicles: DataFrame, k: int) -> DataFrame:
+    """Each code's top ``k`` of all its new vehicles. With fewer than ``k`` it needs no bar."""
+    model = _learn(known, vehicles, k)
+
+    def best_of(proposed: DataFrame) -> DataFrame:
+        return _best_candidates(_with_evidence(proposed, known, *model), vehicles, k)
+
+    likeliest = _except(_likeliest(popular, known, *model), known)
+    leaders = materialize(best_of(likeliest))
+    bars = leaders.where(F.col("rank") == k).selectExpr("item", "score AS bar")
+    contenders = _except(_contenders(bars, known, vehicles, *model), known.union(likeliest))
+    return _best(leaders.union(best_of(contenders)), k)
 
 
 def hit_rates(
@@ -154,9 +248,8 @@ def suggest_fitments(stored: DataFrame, later: DataFrame, k: int) -> tuple[DataF
     # With a code's pairs together, its candidates are mostly summed before they are shuffled.
     known = materialize(_pairs(fitted, vehicles).repartitionByRange(*_PAIR))
     popular = _popular_candidates(known, k)
-    candidates = _with_evidence(popular, known, vehicles, k)
-    suggested = materialize(_best_unpaired(candidates, known, vehicles, k))
-    baseline = _best_unpaired(popular, known, vehicles, k)
+    suggested = materialize(_best_of_all(popular, known, vehicles, k))
+    baseline = _best_candidates(popular.join(known, _PAIR, "left_anti"), vehicles, k)
     rates = hit_rates(known, _pairs(fits(later, *VEHICLE), vehicles), suggested, baseline)
     return suggested.selectExpr(f"item AS {CODE}", "rank", *VEHICLE, "score"), rates
 

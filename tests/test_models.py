@@ -1,6 +1,7 @@
 """The models on held-out data, with their reports recomputed in Python."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from statistics import mean, median
 
@@ -167,6 +168,49 @@ def test_a_wide_code_sways_suggestions_just_as_if_its_vehicles_were_paired(spark
         assert_rows(own.select("modelo", "score"), expected)
 
 
+def best_of_every_vehicle(fitted, k):
+    """``(code, rank, model, score)`` from scoring every model that a code does not fit yet."""
+    counts, best = Counter(model for models in fitted.values() for model in models), []
+    for code, own in fitted.items():
+        evidence = Counter()
+        for models in filter(own.intersection, fitted.values()):
+            pull = sum(1 / (counts[model] + 1) for model in models & own)
+            evidence.update({model: pull / (len(models) - 1) for model in models - own})
+        scores = {m: round(evidence[m], 9) + counts[m] / counts.total() for m in set(counts) - own}
+        ranked = sorted((-score, -counts[model], model) for model, score in scores.items())
+        best += [(code, rank, m, scores[m]) for rank, (*_, m) in enumerate(ranked[:k], 1)]
+    return best
+
+
+def suggestions_for(spark, fitted, k):
+    rows = [(code, None, "M", m, 2000, "", at(5, 1)) for code in fitted for m in fitted[code]]
+    stored = frame(spark, rows, SCHEMAS["vehicle_store"])
+    suggested, _ = fitments.suggest_fitments(stored, stored, k)
+    return rows_of(suggested.select("codigo_fabricante", "rank", "modelo", "score"))
+
+
+def test_weak_rules_and_further_wide_codes_add_up_to_the_first_suggestion(spark):
+    def filled(name, size, *models):
+        return {name: {*models, *[f"{name}-{n}" for n in range(size - len(models))]}}
+
+    fitted = {"narrow part": {"a", "b"}, "wide part": {"c"}}
+    fitted |= filled("n1", 30, "a", "by rules") | filled("n2", 30, "b", "by rules")
+    fitted |= filled("w1", 55, "c")
+    fitted |= filled("w2", 60, "c", "by wide codes") | filled("w3", 60, "c", "by wide codes")
+    fitted |= {f"common{n}": {f"popular{m}" for m in range(8)} for n in range(3)}
+    found = suggestions_for(spark, fitted, 2)
+    first = {code: model for code, rank, model, _ in found if rank == 1}
+    assert (first["narrow part"], first["wide part"]) == ("by rules", "by wide codes")
+    assert_rows(found, best_of_every_vehicle(fitted, 2))
+
+
+def test_suggestions_are_those_of_scoring_every_vehicle(spark):
+    draw, models = random.Random(1), [f"m{n:03}" for n in range(250)]
+    sizes = [1, 2, 3] * 30 + [20, 35, 50] * 5 + [51, 60, 90] * 2
+    fitted = {f"c{n}": set(draw.sample(models, size)) for n, size in enumerate(sizes)}
+    assert_rows(suggestions_for(spark, fitted, 5), best_of_every_vehicle(fitted, 5))
+
+
 def test_long_models_and_short_codes_match_with_probabilities_that_ignore_k(spark):
     names = {"s1": "Mola Grand New Sport Wagon", "s2": "Mola K7", "s3": "Mola Gol", "s4": "Gol"}
     models = {"A1": "Grand New Sport Wagon", "K7": "Uno", **{f"G{n}": "Gol" for n in range(9)}}
