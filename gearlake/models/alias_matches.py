@@ -5,11 +5,14 @@ that shares a clue with a product is a candidate for it. A logistic regression,
 products that are linked, learns how much each kind of clue is worth and how that falls with the
 number of ``rivals``: the codes that have the same clue. A pair is wrong only if all its clues
 mislead, which gives its probability.
+
+The result is that of scoring every candidate. Each clue's lowest codes are scored first, and a
+seller code's ``k``-th is its bar. Then every code that several clues might lift past it is scored.
 """
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gearlake.columns import CODE, PLAUSIBLE_YEARS
@@ -19,6 +22,7 @@ from gearlake.models.evaluation import held_out, linear_score, report
 from gearlake.operators.joins import broadcast_if_small, lookup_join
 from gearlake.operators.partitioning import spread
 from gearlake.operators.ranking import top_k
+from gearlake.operators.salting import fanout_join
 from gearlake.plans.links import alias_pairs
 from gearlake.session import materialize, materialize_all
 from gearlake.sources.lake import Lake
@@ -114,23 +118,84 @@ def _tallies(spoken: DataFrame, codes: DataFrame, links: DataFrame) -> DataFrame
     )
 
 
-def _scored_links(spoken: DataFrame, codes: DataFrame, probability: Column, k: int) -> DataFrame:
-    """Candidates with the probability from all their clues, and the strongest of those.
+def _weighed(spoken: DataFrame, probability: Column) -> DataFrame:
+    """Each clue with its ``chance`` of being right, and as ``doubt`` the log of the opposite.
 
-    A clue tells nothing between its codes, so it proposes its ``k`` lowest, however common it is.
+    Decimals add up alike in any order, so a bound can be told from a probability even in a tie.
     """
-    proposed = lookup_join(spoken, top_k(codes, _CLUE, [CODE], k), _CLUE).select(*_LINK).distinct()
-    strongest = F.max(F.struct(probability, "evidence", "rivals"))
-    combined = F.round(-F.expm1(F.sum(F.log1p(-probability))), 12)
+    doubt = F.log1p(-probability).cast("decimal(28, 20)")
+    return spoken.withColumns({"chance": probability, "doubt": doubt})
+
+
+def _combined(doubt: Column) -> Column:
+    return F.round(-F.expm1(doubt), 12)
+
+
+def _scored_links(shared: DataFrame) -> DataFrame:
+    """Candidates with the probability from all their ``shared`` clues, and the strongest one."""
+    strongest = F.max(F.struct("chance", "evidence", "rivals"))
     return (
-        proposed.join(codes, CODE)
-        .join(spoken, ["codigo", *_CLUE])
-        .groupBy(*_LINK)
-        .agg(combined.alias("probability"), strongest.alias("strongest"))
+        shared.groupBy(*_LINK)
+        .agg(_combined(F.sum("doubt")).alias("probability"), strongest.alias("strongest"))
         .select(*_LINK, "probability", "strongest.evidence", "strongest.rivals")
     )
 
 
+def _common_clues(spoken: DataFrame, lowest: DataFrame, leaders: DataFrame, k: int) -> DataFrame:
+    """The clues that have codes beyond their ``lowest``, and whether those are still ``open``.
+
+    Such a code can only win with several clues. It scores at most the rarest of them together with
+    all the seller code's commoner ones, so a clue is open if that would displace a leader.
+    """
+    last = F.col("rank") == k
+    bars = leaders.where(last).selectExpr("codigo", "probability AS bar", f"{CODE} AS bar_code")
+    ends = lowest.where(last).selectExpr(*_CLUE, f"{CODE} AS last_scored")
+    commonest_first = Window.partitionBy("codigo").orderBy(F.desc("rivals"), *_CLUE)
+    several = F.row_number().over(commonest_first) > 1
+    displaces = F.expr("bound > bar OR bound = bar AND last_scored < bar_code")
+    return (
+        lookup_join(spoken.where(F.col("rivals") > k), ends, _CLUE)
+        .join(bars, "codigo")
+        .withColumn("bound", _combined(F.sum("doubt").over(commonest_first)))
+        .select(*spoken.columns, (several & displaces).alias("open"))
+    )
+
+
+def _lowest_alike(codes: DataFrame, common: DataFrame, k: int) -> DataFrame:
+    """The codes' ``common`` clues. Codes with just the same ones tie, so ``k`` of them suffice."""
+    clue_sets = (
+        lookup_join(codes, common.select(*_CLUE).distinct(), _CLUE, "left_semi")
+        .groupBy(CODE)
+        .agg(F.sort_array(F.collect_list(F.struct(*_CLUE))).alias("clues"))
+        .where("size(clues) > 1")
+    )
+    return top_k(clue_sets, ["clues"], [CODE], k).select(CODE, F.inline("clues"))
+
+
+def _contenders(common: DataFrame, codes: DataFrame, proposed: DataFrame) -> DataFrame:
+    """All clues shared by the pairs that have an open one and were not ``proposed`` already."""
+    listed = fanout_join(common.where("open"), codes, _CLUE)
+    by_open = materialize(listed.join(proposed, _LINK, "left_anti"))
+    others = fanout_join(by_open.select(*_LINK).distinct(), common.where("NOT open"), ["codigo"])
+    return by_open.unionByName(others.join(codes, [CODE, *_CLUE], "left_semi"))
+
+
+def _best_links(spoken: DataFrame, codes: DataFrame, k: int) -> DataFrame:
+    """Each seller code's top ``k`` of all codes that share a clue; ties go to the lowest code."""
+
+    def best(scored: DataFrame) -> DataFrame:
+        return top_k(scored, ["codigo"], [F.desc("probability"), CODE], k)
+
+    lowest = top_k(codes, _CLUE, [CODE], k)
+    proposed = lookup_join(spoken, lowest, _CLUE).select(*_LINK).distinct()
+    scored = materialize(_scored_links(proposed.join(codes, CODE).join(spoken, ["codigo", *_CLUE])))
+    common, alike = materialize_all(
+        _common_clues(spoken, lowest, best(scored), k),
+        _lowest_alike(codes, spoken.where(F.col("rivals") > k), k),
+    )
+    return best(scored.union(_scored_links(_contenders(common, alike, scored))))
+
+
 def rank_codes(attributes: DataFrame, aliases: DataFrame, vehicles: DataFrame, k: int) -> DataFrame:
     """Every seller code with its ``k`` most probable codes, or one row of nulls if it has none.
 
@@ -156,8 +221,7 @@ def rank_codes(attributes: DataFrame, aliases: DataFrame, vehicles: DataFrame, k
     spoken = materialize(lookup_join(said, rivals, _CLUE))
     training = spoken.join(sellers.where("linked AND NOT held_out"), "codigo", "left_semi")
     probability = _clue_probability(materialize(_tallies(training, codes, links)))
-    scored = _scored_links(spoken, codes, probability, k)
-    best = top_k(scored, ["codigo"], [F.desc("probability"), CODE], k)
+    best = _best_links(_weighed(spoken, probability), codes, k)
     labelled = best.join(links.withColumn("label", F.lit(1.0)), _LINK, "left").fillna({"label": 0})
     return sellers.join(labelled, "codigo", "left")
 

@@ -227,3 +227,40 @@ def test_long_models_and_short_codes_match_with_probabilities_that_ignore_k(spar
     few, many = (rows_of(rank_codes(*inputs, k).where("rank = 1").select(*columns)) for k in (1, 9))
     assert_rows(few, many)
     assert {("s1", "A1"), ("s2", "K7")} <= {row[:2] for row in few}
+
+
+def proposals_for(spark, names, links, vehicles, k):
+    """The ranked codes for ``(seller code, name, maker)`` and ``(code, maker, model, year)``."""
+    tables = {
+        "product_attributes": [
+            (n, name, maker, seller, None, None, None, None, at(5, 1))
+            for n, (seller, name, maker) in enumerate(names, 1)
+        ],
+        "code_aliases": [(code, seller, at(5, 1)) for code, seller in links],
+        "vehicle_store": [(c, maker, "M", m, year, "", at(5, 1)) for c, maker, m, year in vehicles],
+    }
+    ranked = rank_codes(*[frame(spark, rows, SCHEMAS[name]) for name, rows in tables.items()], k)
+    columns = "codigo", "rank", "codigo_fabricante", "probability", "evidence", "rivals"
+    return sorted(rows_of(ranked.where("rank IS NOT NULL").select(*columns)))
+
+
+def test_a_code_that_is_last_in_two_common_clues_is_proposed_first(spark):
+    spans = [(f"A{n}", "Gol", 1990) for n in range(5)] + [(f"B{n}", "Uno", 2000) for n in range(5)]
+    spans += [("Z9", "Gol", 1990), ("Z9", "Uno", 2000)]
+    vehicles = [(c, "Alfa", model, year) for c, model, first in spans for year in (first, 2005)]
+    found = proposals_for(spark, [("s1", "Mola Gol 2000 2005", "Alfa")], [], vehicles, 3)
+    one, both = 1 / 12, 1 - (11 / 12) ** 2
+    assert_rows([row[1:4] for row in found], [(1, "Z9", both), (2, "A0", one), (3, "A1", one)])
+
+
+def test_proposals_are_those_of_scoring_every_code(spark):
+    draw, models = random.Random(1), ["Gol", "Uno", "Ka", "Fox", "Up", "Clio", "Palio", "Corsa"]
+    names, links, vehicles, codes = [], [], [], 90
+    for n in range(codes):
+        maker = draw.choice(["Alfa", "Beta"])
+        spans = [(m, draw.randint(2000, 2008)) for m in draw.sample(models, draw.randint(1, 3))]
+        vehicles += [(f"C{n:02}", maker, m, year) for m, first in spans for year in (first, 2010)]
+        names.append((f"s{n % 80}", f"Mola {spans[0][0]} {spans[-1][1]} 2010", maker))
+        links.append((f"C{n:02}", f"s{n % 80}"))
+    few, every = (proposals_for(spark, names, links[::2], vehicles, k) for k in (3, codes))
+    assert_rows(few, [row for row in every if row[1] <= 3])
