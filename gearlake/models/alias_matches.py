@@ -7,7 +7,8 @@ number of ``rivals``: the codes that have the same clue. A pair is wrong only if
 mislead, which gives its probability.
 
 The result is that of scoring every candidate. Each clue's lowest codes are scored first, and a
-seller code's ``k``-th is its bar. Then every code that several clues might lift past it is scored.
+seller code's ``k``-th is its bar. Then every code that several clues lift past it is scored. The
+other candidates are ruled out inside a join, so they are neither shuffled nor stored.
 """
 
 from pyspark.ml.classification import LogisticRegression
@@ -42,6 +43,13 @@ CLUES = {
 # Quoting it is a kind of clue of its own, whose worth is learned apart.
 TELLING_LENGTH = 5
 
+# To rule candidates out, a code carries its clues if it has at most this many, and a seller code's
+# clue this many others. What is not carried counts as shared: that changes the work, not the result.
+CARRIED_BY_CODE, CARRIED_BY_SELLER = 256, 16
+
+# How many candidates are compared in one cell of that join.
+COMPARISONS = 1_000_000
+
 _CLUE = ["evidence", "clue"]
 _LINK = ["codigo", CODE]
 
@@ -51,7 +59,29 @@ def _clues(facts: DataFrame, owner: str) -> DataFrame:
     separator = ", '|', "
     kinds = [f"'{kind}', concat({separator.join(fields)})" for kind, fields in CLUES.items()]
     stacked = f"stack({len(kinds)}, {', '.join(kinds)}) AS (evidence, clue)"
-    return facts.selectExpr(owner, stacked).dropna().distinct()
+    return facts.selectExpr(owner, stacked).dropna()
+
+
+def _numbered(said: DataFrame, held: DataFrame) -> list[DataFrame]:
+    """The distinct clues of seller codes and of codes; one that no code has is left out.
+
+    ``clue`` becomes a number, and ``said`` or ``held`` tells how many clues the row's owner has.
+    """
+    held = materialize(held.distinct())
+    rivals = held.groupBy(*_CLUE).agg(F.count("*").alias("rivals"))
+    clues = materialize(rivals.withColumn("number", F.monotonically_increasing_id()))
+    # Most phrases do not even begin like a code of their length, and need no shuffle to tell.
+    outline = F.hash("evidence", F.substring("clue", 1, 3), F.length("clue"))
+    outlines = broadcast_if_small(clues.select(outline.alias("outline")).distinct())
+    said = said.join(outlines, outline == F.col("outline"), "left_semi").distinct()
+    spoken = lookup_join(said, clues, _CLUE).selectExpr(
+        "codigo", "number AS clue", "evidence", "rivals", "count(*) OVER (PARTITION BY codigo) said"
+    )
+    sized = lookup_join(held, held.groupBy(CODE).agg(F.count("*").alias("held")), [CODE])
+    codes = lookup_join(sized, clues, _CLUE).selectExpr(
+        CODE, "number AS clue", "evidence", "rivals", "held"
+    )
+    return materialize_all(spoken, codes)
 
 
 def _code_texts(text: Column) -> dict[str, Column]:
@@ -109,7 +139,8 @@ def _clue_probability(tallies: DataFrame) -> Column:
 def _tallies(spoken: DataFrame, codes: DataFrame, links: DataFrame) -> DataFrame:
     """Count the pairs of each kind of clue without listing them: all but the links are wrong."""
     group = ["evidence", "rivals"]
-    right = spoken.join(links, "codigo").join(codes, [CODE, *_CLUE]).groupBy(*group).count()
+    linked = spoken.join(links, "codigo").join(codes, [CODE, "clue"], "left_semi")
+    right = linked.groupBy(*group).count()
     return (
         spoken.groupBy(*group)
         .agg(F.sum("rivals").alias("pairs"))
@@ -141,59 +172,104 @@ def _scored_links(shared: DataFrame) -> DataFrame:
     )
 
 
-def _common_clues(spoken: DataFrame, lowest: DataFrame, leaders: DataFrame, k: int) -> DataFrame:
-    """The clues that have codes beyond their ``lowest``, and whether those are still ``open``.
+def _pairs(candidates: DataFrame) -> DataFrame:
+    return candidates.selectExpr(*_LINK, "said <= held AS by_seller").distinct()
+
+
+def _shared_clues(pairs: DataFrame, spoken: DataFrame, codes: DataFrame) -> DataFrame:
+    """The clues that each pair shares, looked up from the side that has fewer.
+
+    So a generic code's clues are not spelled out for each of the seller codes that it may suit.
+    """
+    said = pairs.where("by_seller").join(spoken.select("codigo", "clue"), "codigo")
+    held = pairs.where("NOT by_seller").join(codes.select(CODE, "clue"), CODE)
+    columns = [*_LINK, "evidence", "rivals"]
+    by_seller = said.join(codes, [CODE, "clue"]).select(*columns)
+    return by_seller.union(held.join(spoken, ["codigo", "clue"]).select(*columns))
+
+
+def _displaces(doubt: Column, code: str) -> Column:
+    bound, bar = _combined(doubt), F.col("bar")
+    return (bound > bar) | (bound == bar) & (F.col(code) < F.col("bar_code"))
 
-    Such a code can only win with several clues. It scores at most the rarest of them together with
-    all the seller code's commoner ones, so a clue is open if that would displace a leader.
+
+def _open_clues(common: DataFrame, lowest: DataFrame, leaders: DataFrame, k: int) -> DataFrame:
+    """The ``common`` clues whose codes beyond the ``lowest`` might still displace a leader.
+
+    Such a code can only win with several clues. Its doubt is at best the ``bound``: that of the
+    rarest of them together with all the seller code's commoner ones, the nearest being ``others``.
     """
     last = F.col("rank") == k
     bars = leaders.where(last).selectExpr("codigo", "probability AS bar", f"{CODE} AS bar_code")
-    ends = lowest.where(last).selectExpr(*_CLUE, f"{CODE} AS last_scored")
-    commonest_first = Window.partitionBy("codigo").orderBy(F.desc("rivals"), *_CLUE)
-    several = F.row_number().over(commonest_first) > 1
-    displaces = F.expr("bound > bar OR bound = bar AND last_scored < bar_code")
+    ends = lowest.where(last).selectExpr("clue", f"{CODE} AS last_scored")
+    commonest_first = Window.partitionBy("codigo").orderBy(F.desc("rivals"), "clue")
+    nearest = commonest_first.rowsBetween(-CARRIED_BY_SELLER, -1)
+    columns = {
+        "commoner": F.row_number().over(commonest_first) - 1,
+        "bound": F.sum("doubt").over(commonest_first),
+        "others": F.collect_list("clue").over(nearest),
+        "doubts": F.collect_list("doubt").over(nearest),
+    }
     return (
-        lookup_join(spoken.where(F.col("rivals") > k), ends, _CLUE)
+        lookup_join(common, ends, ["clue"])
         .join(bars, "codigo")
-        .withColumn("bound", _combined(F.sum("doubt").over(commonest_first)))
-        .select(*spoken.columns, (several & displaces).alias("open"))
+        .withColumns(columns)
+        .where((F.col("commoner") > 0) & _displaces(F.col("bound"), "last_scored"))
+        .select("codigo", "clue", "said", "bar", "bar_code", *columns)
     )
 
 
 def _lowest_alike(codes: DataFrame, common: DataFrame, k: int) -> DataFrame:
-    """The codes' ``common`` clues. Codes with just the same ones tie, so ``k`` of them suffice."""
+    """The codes' ``common`` clues. Codes with just the same ones tie, so ``k`` of them suffice.
+
+    Each row lists all of them as ``clues``, unless the code has too many to carry.
+    """
+    asked = lookup_join(codes, common.select("clue").distinct(), ["clue"], "left_semi")
+    carries = F.col("held") <= CARRIED_BY_CODE
     clue_sets = (
-        lookup_join(codes, common.select(*_CLUE).distinct(), _CLUE, "left_semi")
-        .groupBy(CODE)
-        .agg(F.sort_array(F.collect_list(F.struct(*_CLUE))).alias("clues"))
+        asked.where(carries)
+        .groupBy(CODE, "held")
+        .agg(F.sort_array(F.collect_list("clue")).alias("clues"))
         .where("size(clues) > 1")
     )
-    return top_k(clue_sets, ["clues"], [CODE], k).select(CODE, F.inline("clues"))
+    return (
+        top_k(clue_sets, ["clues"], [CODE], k)
+        .select(CODE, "held", F.explode("clues").alias("clue"), "clues")
+        .union(asked.where(~carries).select(CODE, "held", "clue", F.lit(None)))
+    )
 
 
-def _contenders(common: DataFrame, codes: DataFrame, proposed: DataFrame) -> DataFrame:
-    """All clues shared by the pairs that have an open one and were not ``proposed`` already."""
-    listed = fanout_join(common.where("open"), codes, _CLUE)
-    by_open = materialize(listed.join(proposed, _LINK, "left_anti"))
-    others = fanout_join(by_open.select(*_LINK).distinct(), common.where("NOT open"), ["codigo"])
-    return by_open.unionByName(others.join(codes, [CODE, *_CLUE], "left_semi"))
+def _contenders(opened: DataFrame, alike: DataFrame) -> DataFrame:
+    """The pairs with an open clue that might displace a leader without the clues they lack."""
+    several = F.expr("clues IS NULL OR commoner > size(others) OR arrays_overlap(others, clues)")
+    lacking = "filter(doubts, (doubt, i) -> NOT array_contains(clues, others[i]))"
+    doubt = F.expr(
+        f"aggregate({lacking}, CAST(bound AS decimal(36, 20)),"
+        " (total, doubt) -> CAST(total - doubt AS decimal(36, 20)))"
+    )
+    listed = fanout_join(opened, alike, ["clue"], cell_rows=COMPARISONS)
+    return _pairs(listed.where(F.when(several, _displaces(doubt, CODE))))
 
 
-def _best_links(spoken: DataFrame, codes: DataFrame, k: int) -> DataFrame:
+def _best_links(spoken: DataFrame, codes: DataFrame, probability: Column, k: int) -> DataFrame:
     """Each seller code's top ``k`` of all codes that share a clue; ties go to the lowest code."""
 
-    def best(scored: DataFrame) -> DataFrame:
-        return top_k(scored, ["codigo"], [F.desc("probability"), CODE], k)
+    def scored(pairs: DataFrame) -> DataFrame:
+        return _scored_links(_weighed(_shared_clues(pairs, spoken, codes), probability))
+
+    def best(links: DataFrame) -> DataFrame:
+        return top_k(links, ["codigo"], [F.desc("probability"), CODE], k)
 
-    lowest = top_k(codes, _CLUE, [CODE], k)
-    proposed = lookup_join(spoken, lowest, _CLUE).select(*_LINK).distinct()
-    scored = materialize(_scored_links(proposed.join(codes, CODE).join(spoken, ["codigo", *_CLUE])))
-    common, alike = materialize_all(
-        _common_clues(spoken, lowest, best(scored), k),
-        _lowest_alike(codes, spoken.where(F.col("rivals") > k), k),
+    lowest = materialize(top_k(codes.select(CODE, "held", "clue"), ["clue"], [CODE], k))
+    proposed = materialize(_pairs(spoken.join(lowest, "clue")))
+    leaders = materialize(best(scored(proposed)))
+    is_common = F.col("rivals") > k
+    common = _weighed(spoken.where(is_common), probability)
+    opened, alike = materialize_all(
+        _open_clues(common, lowest, leaders, k), _lowest_alike(codes.where(is_common), common, k)
     )
-    return best(scored.union(_scored_links(_contenders(common, alike, scored))))
+    contenders = materialize(_contenders(opened, alike).join(proposed, _LINK, "left_anti"))
+    return best(leaders.drop("rank").union(scored(contenders)))
 
 
 def rank_codes(attributes: DataFrame, aliases: DataFrame, vehicles: DataFrame, k: int) -> DataFrame:
@@ -215,13 +291,11 @@ def rank_codes(attributes: DataFrame, aliases: DataFrame, vehicles: DataFrame, k
         .join(links.groupBy("codigo").count(), "codigo", "left")
         .select("codigo", F.isnotnull("count").alias("linked"), held_out().alias("held_out"))
     )
-    codes = materialize(_clues(code_facts, CODE))
-    rivals = codes.groupBy(*_CLUE).agg(F.count("*").alias("rivals"))
     said = _clues(_product_facts(spread(names), code_facts), "codigo")
-    spoken = materialize(lookup_join(said, rivals, _CLUE))
+    spoken, codes = _numbered(said, _clues(code_facts, CODE))
     training = spoken.join(sellers.where("linked AND NOT held_out"), "codigo", "left_semi")
     probability = _clue_probability(materialize(_tallies(training, codes, links)))
-    best = _best_links(_weighed(spoken, probability), codes, k)
+    best = _best_links(spoken, codes, probability, k)
     labelled = best.join(links.withColumn("label", F.lit(1.0)), _LINK, "left").fillna({"label": 0})
     return sellers.join(labelled, "codigo", "left")
 
