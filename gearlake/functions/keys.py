@@ -19,6 +19,12 @@ def hash_key(fields: Sequence[str]) -> Column:
     return F.sha2(key_text(fields), 256)
 
 
+def hash_key_sql(fields: Sequence[str]) -> str:
+    """:func:`hash_key` as SQL, for a table that computes its id when it is read."""
+    texts = ", ".join(f"CAST(`{field}` AS string)" for field in fields)
+    return f"sha2(concat({texts}), 256)"
+
+
 def safe_key(fields: Sequence[str]) -> Column:
     """A key that is never null or ambiguous: each field is hashed as ``length:text``, or ``-``."""
     texts = [F.col(field).cast("string") for field in fields]

@@ -1,13 +1,16 @@
-"""Upserts, expressed as joins over plain Parquet tables."""
+"""Upserts, expressed as joins or windows over plain Parquet tables."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gearlake.functions.nulls import not_null
 from gearlake.operators.salting import full_lookup_join
 
+# Where target and source share a DataFrame, whether a row is the source's.
+INCOMING = "_incoming"
+
 
 def keep_greatest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the greatest by ``order``, then by the other columns, nulls lowest.
@@ -51,6 +54,28 @@ def merge_changes(
     )
 
 
+def merge_sorted(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], mirror: bool = False
+) -> DataFrame:
+    """:func:`keep_greatest` and :func:`merge_changes` in one sort of both sides' ``rows``.
+
+    This needs no shuffle if they are partitioned by a part of ``key``, which must be neither null
+    nor hot. The result has ``action`` and the columns besides the key.
+    """
+    values = rows.drop(*key, INCOMING).columns
+    ranking = [INCOMING, *order, *[name for name in values if name not in order]]
+    best_first = Window.partitionBy(*key).orderBy(*map(F.desc, ranking))
+    whole = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = rows.withColumns(
+        {f"_best_{name}": F.first(name).over(whole) for name in ranking}
+        | {"_is_new": (F.row_number().over(best_first) == 1) & F.last(INCOMING).over(whole)}
+    )
+    listed, unmatched = F.col(f"_best_{INCOMING}"), "deleted" if mirror else "kept"
+    action = F.when(F.col("_is_new"), "inserted").when(listed, "updated").otherwise(unmatched)
+    row = [F.when(listed, F.col(f"_best_{c}")).otherwise(F.col(c)).alias(c) for c in values]
+    return ranked.where(f"_is_new OR NOT {INCOMING}").select(action.alias("action"), *row)
+
+
 def surviving_rows(changes: DataFrame) -> DataFrame:
     """The table that the output of :func:`merge_changes` leaves behind."""
     return changes.where("action <> 'deleted'").drop("action")

@@ -1,6 +1,21 @@
-"""Using all cores for costly work on few rows."""
+"""Dealing rows out to tasks: evenly for costly work, or alike ones together for a small shuffle."""
 
-from pyspark.sql import DataFrame
+import math
+from collections import Counter
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from gearlake.operators.salting import BUCKETS, CELL_ROWS
+from gearlake.session import shuffle_partitions
+
+CLUSTER = "_cluster"
+
+# A task gets about this many values at most, which it can sort or group in memory.
+TASK_VALUES = 8_000_000
+
+Work = Callable[[DataFrame], DataFrame]
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -11,3 +26,32 @@ def spread(scan: DataFrame) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+
+
+def by_cluster(
+    rows: DataFrame,
+    near: Sequence[Column | str],
+    work: Work,
+    crowded_work: Work | None = None,
+    weight: Column | int = 1,
+) -> DataFrame:
+    """Do ``work`` after one shuffle that keeps the rows with equal ``near`` values together.
+
+    Alike rows that stay neighbours compress far better than rows scattered by their whole key. They
+    get a column ``CLUSTER``, and a grouping or window that includes it needs no further shuffle.
+
+    Clusters too large for one task are not shuffled here. They go to ``crowded_work``, or else to
+    ``work``, which must then spread them itself. ``weight`` is how many rows a row will become.
+    """
+    rows = rows.withColumn(CLUSTER, F.hash(*near))
+    bucket = F.pmod(CLUSTER, F.lit(BUCKETS))
+    sizes = Counter(dict(rows.groupBy(bucket).agg(F.sum(F.lit(weight))).collect()))
+    total = max(sizes.total(), 1)
+    busy = min(shuffle_partitions(rows.sparkSession), math.ceil(total / CELL_ROWS))
+    tasks = max(busy, math.ceil(total * len(rows.columns) / TASK_VALUES))
+    most = max(CELL_ROWS, total / tasks / 2, 2 * total / BUCKETS)
+    crowded = [number for number, size in sizes.items() if size > most]
+    if not crowded:
+        return work(rows.repartition(tasks, CLUSTER))
+    together = rows.where(~bucket.isin(crowded)).repartition(tasks, CLUSTER)
+    return work(together).unionByName((crowded_work or work)(rows.where(bucket.isin(crowded))))

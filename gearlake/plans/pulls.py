@@ -15,12 +15,13 @@ from gearlake.operators.merge import surviving_rows
 from gearlake.plans.vehicles import (
     is_keyless,
     mirror_vehicles,
+    store_vehicles,
     stored_vehicles,
     vehicle_changes,
     with_id,
 )
 from gearlake.sources.lake import Lake, Table, Version
-from gearlake.sources.layers import SILVER_VEHICLES, load, store
+from gearlake.sources.layers import SILVER_VEHICLES, load
 from gearlake.sources.tables import read_table
 
 AS_OF = datetime(2024, 6, 18, tzinfo=UTC)
@@ -89,7 +90,7 @@ def _commit_pull(table: Table, changes: DataFrame, note: dict) -> None:
         F.count_if(inserted & is_keyless()).alias("inserted_null_keys"),
         F.count("*").alias("table_rows"),
     )
-    store(table, surviving_rows(counted), lambda _: note | seen.get)
+    store_vehicles(table, surviving_rows(counted), lambda _: note | seen.get)
 
 
 def merge_log(table: Table) -> DataFrame:

@@ -3,22 +3,36 @@
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from gearlake.columns import CODE, FITMENT_KEY, LOAD_TIME, VEHICLE_FIELDS
-from gearlake.functions.keys import hash_key, safe_key
+from gearlake.columns import CODE, FITMENT_KEY, LOAD_TIME, VEHICLE, VEHICLE_FIELDS
+from gearlake.functions.keys import hash_key, hash_key_sql, key_text, safe_key
 from gearlake.functions.nulls import any_null
-from gearlake.operators.merge import keep_greatest, merge_changes, require_unique, surviving_rows
+from gearlake.operators.headers import hyphen_headers
+from gearlake.operators.merge import (
+    INCOMING,
+    keep_greatest,
+    merge_changes,
+    merge_sorted,
+    require_unique,
+    surviving_rows,
+)
+from gearlake.operators.partitioning import CLUSTER, Work, by_cluster
 from gearlake.operators.reshape import split_rows
 from gearlake.session import side_by_side
-from gearlake.sources.lake import Lake, Table
+from gearlake.sources.lake import Lake, Note, Table
 from gearlake.sources.layers import SILVER_VEHICLES, load, store
 from gearlake.sources.tables import read_records, read_table
 
 VALUE_COLUMNS = ["ano", "complemento", CODE, "fabricante", "marca", "modelo", LOAD_TIME]
 SAFE_ID = "safe_id"
+_LATEST = [LOAD_TIME, "fabricante"]
 
 KEYLESS = "quarantine/keyless_vehicles"
 CHANGES = "silver/vehicle_changes"
 
+# Rows are clustered by this many bytes from the end of their key's text. Equal ids agree in
+# them however the text was cut into fields, and so do most years and trims of a code and vehicle.
+KEY_ENDING = 24
+
 
 def is_keyless() -> Column:
     """Whether a null field leaves a row without an id."""
@@ -37,7 +51,7 @@ def with_id(trims: DataFrame, *extra: str) -> DataFrame:
 
 def latest_per_id(rows: DataFrame) -> DataFrame:
     """One silver row per id: the latest pull's, with ties settled by maker and the other values."""
-    return keep_greatest(rows, ["id"], [LOAD_TIME, "fabricante"])
+    return keep_greatest(rows, ["id"], _LATEST)
 
 
 def keyed_rows(records: DataFrame) -> DataFrame:
@@ -67,6 +81,57 @@ def _stored(table: Table) -> DataFrame | None:
     return load(table) if table.exists() else None
 
 
+def store_vehicles(table: Table, rows: DataFrame, note: Note = None) -> Table:
+    """Replace a table by silver rows. Ids would fill most of each version, so they are computed."""
+    fields = [name.replace("_", "-") for name in FITMENT_KEY]
+    computed = {"id": hash_key_sql(fields)} if "id" in rows.columns else None
+    table.write(hyphen_headers(rows), note, computed=computed)
+    return table
+
+
+def match_trims(
+    trims: DataFrame, records: DataFrame, work: Work, crowded_work: Work | None = None
+) -> DataFrame:
+    """Run :func:`by_cluster` on stored ``trims`` and those of bronze ``records`` that have an id.
+
+    The work gets rows with their key's ``text``, and the records' are marked ``INCOMING``. A list
+    of trims crosses the shuffle unsplit, unless the end of the key reaches into it.
+    """
+
+    def split(rows: DataFrame, wanted: Column) -> DataFrame:
+        pieces = F.when(wanted, F.split("complemento", r"\|")).otherwise(F.array("complemento"))
+        return rows.withColumn("complemento", F.explode(pieces))
+
+    def on_trims(step: Work) -> Work:
+        return lambda rows: step(split(rows, F.col(INCOMING)).withColumn("text", text))
+
+    text = key_text(FITMENT_KEY)
+    stored, arrived = (
+        rows.where(~is_keyless()).select(*VALUE_COLUMNS, F.lit(incoming).alias(INCOMING))
+        for rows, incoming in ((trims, False), (records, True))
+    )
+    separators = F.expr("octet_length(complemento) - octet_length(replace(complemento, '|'))")
+    return by_cluster(
+        stored.union(split(arrived, F.octet_length(F.concat(CODE, *VEHICLE)) < KEY_ENDING)),
+        [F.substring(text.cast("binary"), -KEY_ENDING, KEY_ENDING)],
+        on_trims(work),
+        on_trims(crowded_work or work),
+        weight=separators + 1,
+    )
+
+
+def _keyed_changes(target: DataFrame, records: DataFrame, mirror: bool) -> DataFrame:
+    def by_sorting(rows: DataFrame) -> DataFrame:
+        changes = merge_sorted(rows, [CLUSTER, "text"], _LATEST, mirror)
+        return with_id(changes, "action")
+
+    def by_joining(rows: DataFrame) -> DataFrame:
+        old, new = with_id(rows.where(~F.col(INCOMING))), keyed_rows(rows.where(INCOMING))
+        return merge_changes(old, new, "id", mirror)
+
+    return match_trims(target, records, by_sorting, by_joining).select("action", *target.columns)
+
+
 def vehicle_changes(
     stored: DataFrame | None, records: DataFrame, insert_keyless: bool = True, mirror: bool = False
 ) -> DataFrame:
@@ -75,12 +140,12 @@ def vehicle_changes(
     Rows without an id never match, so they bypass the join and every merge inserts them anew. A
     table that was :func:`rekeyed` is matched by its safe key, which every row has.
     """
-    source = keyed_rows(records)
-    target = source.limit(0) if stored is None else stored
+    target = with_id(records.limit(0)) if stored is None else stored
     if SAFE_ID in target.columns:
         usable = records if insert_keyless else records.where(~is_keyless())
         return merge_changes(target, rekeyed(split_trims(usable)), SAFE_ID, mirror)
-    changes = merge_changes(target, source, "id", mirror)
+    unmatched = target.where(is_keyless()).select(F.lit("deleted" if mirror else "kept"), "*")
+    changes = _keyed_changes(target, records, mirror).union(unmatched)
     if not insert_keyless:
         return changes
     return changes.unionByName(keyless_rows(records).withColumn("action", F.lit("inserted")))

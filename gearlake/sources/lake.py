@@ -8,15 +8,21 @@ never disturbed and earlier versions stay readable. A table takes one writer at
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gearlake.session import scratch_path
 from gearlake.sources.filesystem import Location
-from gearlake.sources.sql_tables import ensure_database, register_batches, register_folder
+from gearlake.sources.sql_tables import (
+    ensure_database,
+    register_batches,
+    register_folder,
+    register_view,
+)
 
 DEFAULT_DATABASE = "catalog"
 
@@ -28,7 +34,8 @@ Note = dict | Callable[[DataFrame], dict] | None
 class Version:
     """One committed state of a table: a single folder, or any number if it grows ``in_batches``.
 
-    ``note`` is the writer's, and commits with the rows.
+    ``note`` is the writer's, and commits with the rows. The ``computed`` columns are not in the
+    files: each is given by SQL over the other columns.
     """
 
     number: int
@@ -38,6 +45,7 @@ class Version:
     partition_by: list[str] = field(default_factory=list)
     in_batches: bool = False
     note: dict = field(default_factory=dict)
+    computed: dict[str, str] = field(default_factory=dict)
 
     @property
     def columns(self) -> StructType:
@@ -101,7 +109,8 @@ class Table:
     def accumulated(self) -> Version:
         """A version for reading every row that was ever committed with the latest columns."""
         latest = self.latest()
-        alike = [version for version in self.history() if version.columns == latest.columns]
+        shape = latest.columns, latest.computed
+        alike = [old for old in self.history() if (old.columns, old.computed) == shape]
         return replace(latest, folders=sorted({name for old in alike for name in old.folders}))
 
     def locations(self, version: Version | None = None) -> list[str]:
@@ -111,16 +120,23 @@ class Table:
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the latest."""
         version = version or self.latest()
-        return self.spark.read.schema(version.columns).parquet(*self.locations(version))
+        rows = self.spark.read.schema(version.columns).parquet(*self.locations(version))
+        computed = {name: F.expr(sql) for name, sql in version.computed.items()}
+        return rows.withColumns(computed) if computed else rows
 
     def write(
-        self, rows: DataFrame, note: Note = None, partition_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        note: Note = None,
+        partition_by: Sequence[str] = (),
+        computed: Mapping[str, str] | None = None,
     ) -> Version:
         """Replace the table's rows and schema, all or nothing.
 
-        If ``note`` is a function, it can also refuse the written rows by raising.
+        If ``note`` is a function, it can also refuse the written rows by raising. ``computed`` has
+        the SQL for columns that follow from the others, and need no room in the files.
         """
-        return self._commit(self._draft(rows, partition_by), note)
+        return self._commit(self._draft(rows, partition_by, computed), note)
 
     def append(self, rows: DataFrame, note: Note = None) -> Version:
         """Add rows as a further folder, all or nothing. They must have the table's columns."""
@@ -139,23 +155,33 @@ class Table:
         if version.in_batches:
             batches = dict(zip(version.folders, locations))
             register_batches(self.spark, self.sql_name, schema, f"{self.path}/data", batches)
+        elif version.computed:
+            register_view(self.spark, self.sql_name, schema, locations[0], version.computed)
         else:
             register_folder(self.spark, self.sql_name, schema, locations[0], version.partition_by)
 
     def _require_fit(self, rows: DataFrame) -> None:
         current = self.latest()
-        if current.partition_by or current.columns.simpleString() != rows.schema.simpleString():
+        same_columns = current.columns.simpleString() == rows.schema.simpleString()
+        if current.partition_by or current.computed or not same_columns:
             raise ValueError(f"the rows do not fit the columns or the layout of {self.path}")
 
     def _record(self, number: int) -> Location:
         return self._versions / f"{number:06d}.json"
 
-    def _draft(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Version:
+    def _draft(
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        computed: Mapping[str, str] | None = None,
+    ) -> Version:
         """Write ``rows`` to a new folder, and describe the version that would hold just that."""
         number = self._versions.entry_count() + 1
         folder, layout = f"{number:06d}-{uuid.uuid4().hex[:12]}", list(partition_by)
         draft = Version(number, [folder], rows.schema.jsonValue(), self.lake.run_id, layout)
-        rows.write.partitionBy(layout).parquet(*self.locations(draft))
+        draft = replace(draft, computed=dict(computed or {}))
+        writer = rows.drop(*draft.computed).write.partitionBy(layout)
+        writer.parquet(*self.locations(draft), compression="zstd")
         return draft
 
     def _commit(self, draft: Version, note: Note) -> Version:

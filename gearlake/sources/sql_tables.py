@@ -9,6 +9,9 @@ from pyspark.sql.types import StringType, StructType
 # The partition column of a table that grows by appends.
 BATCH = "load_batch"
 
+# The comment on the views that are made here, which are the only ones that may be replaced.
+_OWN_VIEW = "A gearlake table with computed columns"
+
 
 def ensure_database(spark: SparkSession, name: str, location: str) -> None:
     """Create a database if it is missing."""
@@ -31,6 +34,19 @@ def register_folder(
         spark.catalog.recoverPartitions(name)
 
 
+def register_view(
+    spark: SparkSession, name: str, schema: StructType, location: str, computed: Mapping[str, str]
+) -> None:
+    """Make ``name`` a view of one folder that adds the ``computed`` columns, given by their SQL."""
+    if _registered_as(spark, name) == "TABLE":
+        spark.sql(f"DROP TABLE {name}")
+    columns = [f"{computed.get(c, _identifier(c))} AS {_identifier(c)}" for c in schema.names]
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {name} COMMENT {_quoted(_OWN_VIEW)}"
+        f" AS SELECT {', '.join(columns)} FROM parquet.{_identifier(location)}"
+    )
+
+
 def register_batches(
     spark: SparkSession, name: str, schema: StructType, home: str, batches: Mapping[str, str]
 ) -> None:
@@ -52,24 +68,27 @@ def _partition(batch: str) -> str:
 
 
 def _has_schema(spark: SparkSession, name: str, schema: StructType) -> bool:
-    registered = _is_registered(spark, name)
+    registered = _registered_as(spark, name) == "TABLE"
     return registered and spark.table(name).schema.simpleString() == schema.simpleString()
 
 
-def _is_registered(spark: SparkSession, name: str) -> bool:
-    """Whether ``name`` is taken. Dropping a managed table deletes its data, so that is refused."""
+def _registered_as(spark: SparkSession, name: str) -> str | None:
+    """What ``name`` is, if taken. Dropping a managed table deletes its data, so that is refused."""
     if not spark.catalog.tableExists(name):
-        return False
-    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        return None
+    found = spark.catalog.getTable(name)
+    if (found.tableType, found.description) == ("VIEW", _OWN_VIEW):
+        return "VIEW"
+    if found.tableType != "EXTERNAL":
         raise ValueError(f"{name} exists and is not an external table")
-    return True
+    return "TABLE"
 
 
 def _define(
     spark: SparkSession, name: str, schema: StructType, location: str, partition_by: Sequence[str]
 ) -> None:
-    if _is_registered(spark, name):
-        spark.sql(f"DROP TABLE {name}")
+    if kind := _registered_as(spark, name):
+        spark.sql(f"DROP {kind} {name}")
     layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(
         f"CREATE TABLE {name} ({schema.toNullable().toDDL()})"
@@ -77,5 +96,9 @@ def _define(
     )
 
 
+def _identifier(text: str) -> str:
+    return "`" + text.replace("`", "``") + "`"
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

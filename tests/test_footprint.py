@@ -3,10 +3,19 @@
 from contextlib import suppress
 from pathlib import Path
 
+import pytest
+
 from gearlake.models import alias_matches
-from tests.support import assert_rows
+from gearlake.operators import partitioning
+from gearlake.plans import pulls, vehicles
+from gearlake.sources.layers import SILVER_VEHICLES, load
+from gearlake.sources.tables import SCHEMAS
+from tests.awkward import at
+from tests.support import assert_rows, frame, rows_of
 from tests.test_models import proposals_for
 
+TRIMS = 20_000
+
 
 def shuffled_bytes(spark, job):
     """The size of the shuffle files that ``job`` leaves."""
@@ -40,3 +49,50 @@ def test_a_code_with_more_clues_than_it_carries_is_still_proposed(spark, monkeyp
     fitted = [(c, "Alfa", model, year) for c, model, first in spans for year in (first, 2005)]
     found = proposals_for(spark, [("s1", "Mola Gol 2000 2005", "Alfa")], [], fitted, 3)
     assert [row[2] for row in found] == ["Z9", "B0", "B1"]
+
+
+def listing(spark, day):
+    """A pull of ``TRIMS`` trims: each code fits one vehicle in five years and four trims."""
+    return spark.range(TRIMS // 4).selectExpr(
+        "concat('CODE-', 1000000 + id DIV 5) AS codigo_fabricante",
+        "'Alfa' AS fabricante",
+        "'Montadora' AS marca",
+        "concat('Modelo ', id DIV 50) AS modelo",
+        "int(2000 + id % 5) AS ano",
+        "'1.0 GL|1.6 GL|1.6 GT|2.0 LX' AS complemento",
+        f"TIMESTAMP '{at(6, day).isoformat()}' AS dt_insert",
+    )
+
+
+def stored_bytes(table):
+    return sum(file.stat().st_size for file in Path(table.lake.root, table.name).rglob("*.parquet"))
+
+
+def test_merging_pulls_shuffles_less_than_an_id_for_a_row(spark, lake):
+    table, feed = lake.table(SILVER_VEHICLES), listing(spark, 3).union(listing(spark, 10))
+    assert shuffled_bytes(spark, lambda: pulls.merge_pending_pulls(table, feed)) < 3 * TRIMS * 20
+    assert_rows(load(table), rows_of(vehicles.keyed_rows(feed)))
+
+
+@pytest.mark.parametrize("copies", [2, 2 * partitioning.CELL_ROWS])
+def test_keys_match_however_they_are_cut_and_however_often_they_are_stored(spark, copies):
+    model = "Grand New Sport Wagon Turbo"
+    kept = ("K1", "Alfa", "A", model, 2000, "GL|GT", at(5, 1))
+    stored = [kept, *[("1", "Alfa", "AGrand", model[5:], 2000, "GLK", at(7, 1))] * copies]
+    arrived = [("K1", maker, "A", model, 2000, "GL|GT", at(6, 3)) for maker in ("Beta", None)]
+    target, records = (frame(spark, rows, SCHEMAS["vehicle_store"]) for rows in (stored, arrived))
+    changes = vehicles.vehicle_changes(vehicles.with_id(target), records)
+    others = [("inserted", "GT", "Beta"), ("kept", "GL|GT", "Alfa")]
+    expected = [("updated", "GL", "Beta")] * copies + others
+    assert_rows(changes.select("action", "complemento", "fabricante"), expected)
+
+
+def test_a_computed_column_comes_and_goes_but_replaces_no_foreign_view(spark, lake):
+    table, rows = lake.table("silver/things"), spark.range(2).selectExpr("id + 1 AS `a-b`", "id")
+    for computed in (None, {"a-b": "id + 1"}, {"a-b": "1 + id"}, None):
+        table.write(rows, computed=computed)
+        assert_rows(spark.table(table.sql_name).union(table.read()), [(1, 0), (2, 1)] * 2)
+    other = lake.table("silver/others")
+    spark.sql(f"CREATE VIEW {other.sql_name} AS SELECT 7 AS id")
+    with pytest.raises(ValueError, match="not an external table"):
+        other.write(rows, computed={"a-b": "id + 1"})
