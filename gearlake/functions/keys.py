@@ -25,6 +25,19 @@ def hash_key_sql(fields: Sequence[str]) -> str:
     return f"sha2(concat({texts}), 256)"
 
 
+def shortened_key(column: str, fields: Sequence[str]) -> Column:
+    """Null where ``column`` is the :func:`hash_key` of ``fields``, else its value in an array.
+
+    Hashes hardly compress, so rows are shuffled in this form. :func:`restored_key` undoes it.
+    """
+    return F.when(~F.col(column).eqNullSafe(hash_key(fields)), F.array(column))
+
+
+def restored_key(column: str, fields: Sequence[str]) -> Column:
+    """The key that :func:`shortened_key` was given."""
+    return F.when(F.isnull(column), hash_key(fields)).otherwise(F.col(column)[0])
+
+
 def safe_key(fields: Sequence[str]) -> Column:
     """A key that is never null or ambiguous: each field is hashed as ``length:text``, or ``-``."""
     texts = [F.col(field).cast("string") for field in fields]

@@ -1,31 +1,64 @@
 """Differences between tables that have no key and may repeat rows."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gearlake.operators.joins import broadcast_if_small, null_safe_join
+from gearlake.operators.joins import MAX_BROADCAST_BYTES, null_safe_join, row_bytes
+from gearlake.operators.partitioning import CLUSTER, by_cluster
 from gearlake.operators.reshape import repeat_rows
+from gearlake.session import materialize_summing
+
+
+def row_differences(old: DataFrame, new: DataFrame, near: Sequence[str] = ()) -> DataFrame:
+    """The distinct rows whose number differs: ``copies`` in ``new``, and ``delta`` from ``old``.
+
+    Wide rows shuffle smaller if ``near`` names columns whose rows are much alike.
+    """
 
+    def counted(rows: DataFrame) -> DataFrame:
+        counts = rows.groupBy(*rows.drop("_sign").columns).agg(
+            F.count_if(F.col("_sign") > 0).alias("copies"), F.sum("_sign").alias("delta")
+        )
+        return counts.where("delta <> 0").drop(CLUSTER)
 
-def row_differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The distinct rows whose number differs: ``copies`` in ``new``, and ``delta`` from ``old``."""
     signed = old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1)))
-    counts = signed.groupBy(*old.columns).agg(
-        F.count_if(F.col("_sign") > 0).alias("copies"), F.sum("_sign").alias("delta")
-    )
-    return counts.where("delta <> 0")
+    return by_cluster(signed, near, counted) if near else counted(signed)
+
+
+def _without(rows: DataFrame, gone: DataFrame, near: Sequence[str]) -> DataFrame:
+    """The ``rows`` that equal none of those ``gone``. If those are few, nothing is shuffled."""
+    columns = rows.columns
+    gone, size = materialize_summing(gone, row_bytes())
+    if size <= MAX_BROADCAST_BYTES:
+        return null_safe_join(rows, F.broadcast(gone), columns, "left_anti")
+
+    def by_sorting(both: DataFrame) -> DataFrame:
+        is_gone = F.max("_gone").over(Window.partitionBy(CLUSTER, *columns))
+        return both.withColumn("_gone", is_gone).where("NOT _gone").select(*columns)
+
+    def by_joining(both: DataFrame) -> DataFrame:
+        kept, lost = (both.where(side).select(*columns) for side in ("NOT _gone", "_gone"))
+        return null_safe_join(kept, lost.hint("merge"), columns, "left_anti")
+
+    both = rows.withColumn("_gone", F.lit(False)).union(gone.withColumn("_gone", F.lit(True)))
+    return by_cluster(both, near or columns, by_sorting, by_joining)
 
 
-def apply_differences(old: DataFrame, differences: DataFrame) -> DataFrame:
+def apply_differences(
+    old: DataFrame, differences: DataFrame, near: Sequence[str] = ()
+) -> DataFrame:
     """Turn ``old`` into the table that :func:`row_differences` compared it with.
 
     A row that loses copies is removed altogether and written anew, so no copy has to be chosen.
     """
     shrinks = F.col("delta") < 0
-    shrunk = broadcast_if_small(differences.where(shrinks).select(*old.columns))
     times = F.when(shrinks, F.col("copies")).otherwise(F.col("delta"))
-    written = repeat_rows(differences.select(*old.columns, times.alias("_times")), "_times")
-    return null_safe_join(old, shrunk, old.columns, "left_anti").union(written.drop("_times"))
+    added = differences.select(*old.columns, times.alias("_times"))
+    written = added.where("_times = 1").union(repeat_rows(added.where("_times > 1"), "_times"))
+    kept = _without(old, differences.where(shrinks).select(*old.columns), near)
+    return kept.union(written.drop("_times"))
 
 
 def checksum(rows: DataFrame) -> tuple:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gearlake.operators.joins import MAX_BROADCAST_BYTES, row_bytes
+from gearlake.operators.partitioning import CLUSTER, by_cluster
 from gearlake.operators.salting import fanout_join
 from gearlake.session import materialize_summing, shuffle_partitions
 
@@ -57,13 +58,18 @@ def pivot_first(cells: DataFrame, key: Sequence[str], names: Sequence[str]) -> D
     """
     first = F.min_by("value", F.when(F.isnotnull("value"), F.col("place")))
     entry = F.when(F.isnotnull("name") & F.isnotnull("value"), F.struct("name", "value"))
-    gathered = (
-        cells.groupBy(*key, "name")
-        .agg(first.alias("value"))
-        .groupBy(*key)
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("_cells"))
-    )
-    return map_to_columns(gathered, "_cells", names)
+
+    def gathered(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(CLUSTER, *key, "name")
+            .agg(first.alias("value"))
+            .groupBy(CLUSTER, *key)
+            .agg(F.map_from_entries(F.collect_list(entry)).alias("_cells"))
+            .drop(CLUSTER)
+        )
+
+    maps = by_cluster(cells.select(*key, "name", "value", "place"), key, gathered)
+    return map_to_columns(maps, "_cells", names)
 
 
 def map_to_columns(rows: DataFrame, column: str, names: Sequence[str]) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gearlake.columns import CODE, LOAD_TIME, MEASURES, PRODUCT_KEY, VEHICLE_FIELDS
+from gearlake.columns import CODE, FITMENT_KEY, LOAD_TIME, MEASURES, PRODUCT_KEY, VEHICLE_FIELDS
+from gearlake.functions.keys import restored_key, shortened_key
 from gearlake.operators.headers import (
     hyphen_headers,
     prefix_headers,
@@ -33,6 +34,10 @@ AUTHOR, DEFAULT_AUTHOR = "candidate_name", "catalog_team"
 PRODUCT_COLUMNS = [SELLER_CODE if name == "codigo" else f"produto_{name}" for name in PRODUCT_KEY]
 FITMENT_COLUMNS = ["veiculo_marca", "veiculo_modelo", "veiculo_ano", "veiculo_complemento"]
 
+# The vehicle row's id, its shortened form, and the columns that it is hashed from.
+_ID, _SHORT_ID = "veiculo_id", "_short_id"
+_ID_FIELDS = [ORIGINAL_CODE if name == CODE else f"veiculo_{name}" for name in FITMENT_KEY]
+
 # A code whose aliases and vehicles would make many rows is cut into a grid of cells. A row takes
 # one part of its own side and is copied to every part of the other. Such a code is known to have
 # vehicles, so a copy that lands in an empty cell is not padded.
@@ -81,6 +86,20 @@ def _vehicle_side(vehicles: DataFrame) -> DataFrame:
     return prefix_headers(vehicles, "veiculo_").withColumnRenamed(f"veiculo_{CODE}", ORIGINAL_CODE)
 
 
+def shorten_ids(rows: DataFrame) -> DataFrame:
+    """Gold rows in the form for a shuffle, without the vehicle ids that their fields imply."""
+    if (_ID, "string") not in rows.dtypes or not set(_ID_FIELDS) <= set(rows.columns):
+        return rows
+    return rows.withColumn(_ID, shortened_key(_ID, _ID_FIELDS)).withColumnRenamed(_ID, _SHORT_ID)
+
+
+def restore_ids(rows: DataFrame) -> DataFrame:
+    """Undo :func:`shorten_ids`."""
+    if _SHORT_ID not in rows.columns:
+        return rows
+    return rows.withColumnRenamed(_SHORT_ID, _ID).withColumn(_ID, restored_key(_ID, _ID_FIELDS))
+
+
 def with_original_codes(products: DataFrame, aliases: DataFrame) -> DataFrame:
     """Products under ``produto_`` names, once per alias row with that row's manufacturer code."""
     named = _product_side(products)
@@ -91,7 +110,7 @@ def with_original_codes(products: DataFrame, aliases: DataFrame) -> DataFrame:
 def catalog_rows(products: DataFrame, aliases: DataFrame, vehicles: DataFrame) -> DataFrame:
     """One row per pairing of product, alias row and vehicle row, with all their columns."""
     linked, fits = materialize(with_original_codes(products, aliases)), _vehicle_side(vehicles)
-    paired = fanout_join(linked, fits, [ORIGINAL_CODE], "left")
+    paired = restore_ids(fanout_join(linked, shorten_ids(fits), [ORIGINAL_CODE], "left"))
     return paired.select(*linked.columns, *fits.drop(ORIGINAL_CODE).columns)
 
 

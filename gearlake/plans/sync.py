@@ -30,6 +30,9 @@ LAST_PUBLISHED = datetime(2024, 6, 1, tzinfo=UTC)
 # When silver's products were built. Like gold's own stamps, it is no reason to replace a row.
 _BUILT_AT = f"produto_{LOAD_TIME}"
 
+# Rows that agree in these repeat all of a product's columns.
+_LINK = [SELLER_CODE, ORIGINAL_CODE]
+
 # A digest has two independent parts, each modulo a prime whose square fits a long.
 _PARTS, _PRIME = ["_digest_a", "_digest_b"], 2**31 - 1
 
@@ -76,7 +79,10 @@ def touched_sellers(
 
 
 def _differences(published: DataFrame, inputs: Sequence[DataFrame], codes: DataFrame) -> DataFrame:
-    """How some seller codes' pairings differ. If they are few, nothing else is shuffled."""
+    """How some seller codes' pairings differ. If they are few, nothing else is shuffled.
+
+    The ``published`` rows and the result have shortened ids.
+    """
     (products, aliases, vehicles), codes = inputs, broadcast_cached(codes)
 
     def of_codes(rows: DataFrame, seller_code: str) -> DataFrame:
@@ -84,7 +90,8 @@ def _differences(published: DataFrame, inputs: Sequence[DataFrame], codes: DataF
 
     products, links = materialize_all(of_codes(products, "codigo"), of_codes(aliases, "alias"))
     fitted = vehicles.join(broadcast_cached(fits(links)), CODE, "left_semi")
-    return row_differences(of_codes(published, SELLER_CODE), catalog_rows(products, links, fitted))
+    wanted = gold.shorten_ids(catalog_rows(products, links, fitted))
+    return row_differences(of_codes(published, SELLER_CODE), wanted, _LINK)
 
 
 def sync_warehouse(
@@ -110,11 +117,13 @@ def sync_warehouse(
         check(stored)
         return published.limit(0).selectExpr("*", "0L AS delta")
 
-    differences = materialize(_differences(published, inputs, codes))
-    synced = apply_differences(published, differences).withColumn(_BUILT_AT, load_time())
+    shortened = gold.shorten_ids(published)
+    differences = materialize(_differences(shortened, inputs, codes))
+    applied = gold.restore_ids(apply_differences(shortened, differences, _LINK))
+    synced = applied.withColumn(_BUILT_AT, load_time())
     (author,) = stored.select(AUTHOR).first() or [gold.DEFAULT_AUTHOR]
     table.write(underscore_headers(signed(synced.select(*columns), author)), check)
-    return differences.drop("copies")
+    return gold.restore_ids(differences).drop("copies")
 
 
 def warehouse_incremental_sync(

@@ -1,13 +1,14 @@
 """How much the jobs shuffle and store, and that the ways of saving on it keep their rows."""
 
+import random
 from contextlib import suppress
 from pathlib import Path
 
 import pytest
 
 from gearlake.models import alias_matches
-from gearlake.operators import partitioning
-from gearlake.plans import pulls, vehicles
+from gearlake.operators import differences, partitioning
+from gearlake.plans import gold, pulls, vehicles
 from gearlake.sources.layers import SILVER_VEHICLES, load
 from gearlake.sources.tables import SCHEMAS
 from tests.awkward import at
@@ -96,3 +97,24 @@ def test_a_computed_column_comes_and_goes_but_replaces_no_foreign_view(spark, la
     spark.sql(f"CREATE VIEW {other.sql_name} AS SELECT 7 AS id")
     with pytest.raises(ValueError, match="not an external table"):
         other.write(rows, computed={"a-b": "id + 1"})
+
+
+def test_pairings_keep_every_id_without_shuffling_the_usual_ones(spark, no_broadcast):
+    usual = vehicles.with_id(vehicles.split_trims(listing(spark, 3)))
+    odd = [(key, 2000, "GL", "K1", "Alfa", "A", "B", at(6, 3)) for key in ("by hand", None)]
+    fitted = usual.union(frame(spark, odd, usual.schema.toNullable().toDDL()))
+    codes = [(f"CODE-{1000000 + n}", "s1") for n in range(TRIMS // 20)] + [("K1", "s1")]
+    aliases = frame(spark, codes, "codigo_fabricante string, alias string")
+    paired = gold.catalog_rows(frame(spark, [("s1",)], "codigo string"), aliases, fitted)
+    assert shuffled_bytes(spark, paired.toArrow) < TRIMS * 40
+    assert_rows(paired.select("veiculo_id"), rows_of(fitted.select("id")))
+
+
+def test_differences_that_are_too_many_to_broadcast_give_the_new_table(spark, monkeypatch):
+    monkeypatch.setattr(differences, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(partitioning, "CELL_ROWS", 30)
+    pick, keys = random.Random(1).choice, [None, "", "a", *["hot"] * 9]
+    old, new = ([(pick(keys), pick([None, 0, 1, 2])) for _ in range(90)] for _ in range(2))
+    before, after = (frame(spark, rows, "key string, value int") for rows in (old, new))
+    changed = differences.row_differences(before, after, ["key"])
+    assert_rows(differences.apply_differences(before, changed, ["key"]), new)
