@@ -118,3 +118,10 @@ def test_differences_that_are_too_many_to_broadcast_give_the_new_table(spark, mo
     before, after = (frame(spark, rows, "key string, value int") for rows in (old, new))
     changed = differences.row_differences(before, after, ["key"])
     assert_rows(differences.apply_differences(before, changed, ["key"]), new)
+
+
+def test_every_version_has_its_ids_though_it_takes_less_room_than_they_would(spark, lake):
+    table, first = lake.table(SILVER_VEHICLES), listing(spark, 3)
+    pulls.merge_pending_pulls(table, first.union(listing(spark, 10)), insert_keyless=False)
+    assert stored_bytes(table) < 2 * TRIMS * 10
+    assert_rows(pulls.vehicles_as_of(table, at(6, 9)), rows_of(vehicles.keyed_rows(first)))
