@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gearlake.columns import CODE, FITMENT_KEY, LOAD_TIME, MEASURES, PRODUCT_KEY, VEHICLE_FIELDS
-from gearlake.functions.keys import restored_key, shortened_key
+from gearlake.functions.keys import hash_key_sql, restored_key, shortened_key
 from gearlake.operators.headers import (
     hyphen_headers,
     prefix_headers,
@@ -134,13 +134,16 @@ def build_gold(
 ) -> Table:
     """Replace the gold table by the pairings of the three silver tables.
 
-    Gold has the same columns whether or not the vehicle table was migrated to the safe key.
+    Gold has the same columns whether or not the vehicle table was migrated to the safe key. The
+    vehicle's id would fill most of its files, so the table computes it.
     """
     names = SILVER_PRODUCTS, SILVER_ALIAS, SILVER_VEHICLES
     products, aliases, vehicles = (load(lake.table(name)) for name in names)
     vehicles = vehicles if "id" in vehicles.columns else with_id(vehicles)
     table = lake.table(GOLD)
-    table.write(signed(catalog_rows(products, aliases, vehicles), candidate_name, loaded_at))
+    rows = signed(catalog_rows(products, aliases, vehicles), candidate_name, loaded_at)
+    key, *fields = (name.replace("_", "-") for name in (_ID, *_ID_FIELDS))
+    table.write(rows, computed={key: hash_key_sql(fields)})
     return table
 
 

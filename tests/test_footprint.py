@@ -8,8 +8,8 @@ import pytest
 
 from gearlake.models import alias_matches
 from gearlake.operators import differences, partitioning
-from gearlake.plans import gold, pulls, vehicles
-from gearlake.sources.layers import SILVER_VEHICLES, load
+from gearlake.plans import catalog, gold, pulls, vehicles
+from gearlake.sources.layers import GOLD, SILVER_VEHICLES, load
 from gearlake.sources.tables import SCHEMAS
 from tests.awkward import at
 from tests.support import assert_rows, frame, rows_of
@@ -125,3 +125,14 @@ def test_every_version_has_its_ids_though_it_takes_less_room_than_they_would(spa
     pulls.merge_pending_pulls(table, first.union(listing(spark, 10)), insert_keyless=False)
     assert stored_bytes(table) < 2 * TRIMS * 10
     assert_rows(pulls.vehicles_as_of(table, at(6, 9)), rows_of(vehicles.keyed_rows(first)))
+
+
+def test_gold_computes_the_ids_that_the_export_spells_out(spark, lake):
+    product = 1, "Mola", "Alfa", "s1", None, "Molas", "Cor", "Azul", at(6, 1)
+    attributes, records = frame(spark, [product], SCHEMAS["product_attributes"]), listing(spark, 3)
+    aliases = records.selectExpr("codigo_fabricante", "'s1' AS alias", "dt_insert").distinct()
+    warehouse = catalog.run_from_bronze(lake, attributes, aliases, records)
+    assert stored_bytes(lake.table(GOLD)) < TRIMS * 10
+    ids = rows_of(vehicles.keyed_rows(records).select("id"))
+    assert_rows(spark.table(lake.table(GOLD).sql_name).select("veiculo-id"), ids)
+    assert_rows(spark.read.parquet(*warehouse.locations()).select("veiculo_id"), ids)
