@@ -32,12 +32,15 @@ from gearlake.sources.tables import read_table
 # Rules of this confidence or more help to set the bar. That changes the work, not the result.
 MIN_CONFIDENCE = 0.02
 
-# A code with more vehicles is wide. That changes how its evidence is summed, not the sum.
+# A code with more vehicles may be wide. That changes how its evidence is summed, not the sum.
 WIDE_VEHICLES = 50
 
 # A bound may fall this far short of the bar, since a score's evidence is rounded to nine places.
 _SLACK = 1e-8
 
+# The rules that a part does not look at may together give this much of what a candidate lacks.
+_UNSEEN = 0.75
+
 _PAIR = ["item", "owner"]
 
 
@@ -64,13 +67,15 @@ def _pulls(known: DataFrame, vehicles: DataFrame) -> DataFrame:
 
     That is the chance of getting there from the pair's vehicle by picking this of its codes, and
     then one of the code's other vehicles. A rule's confidence is the sum over the codes.
+
+    A code is ``wide`` only if pairing its vehicles takes more rows than meeting all their codes.
     """
-    sizes = known.groupBy("item").agg(F.count("*").alias("size"))
-    sized = lookup_join(known, sizes.where("size > 1"), ["item"]).join(vehicles, "owner")
-    return sized.selectExpr(
+    counted = known.join(vehicles.select("owner", "count"), "owner")
+    sizes = counted.groupBy("item").agg(F.count("*").alias("size"), F.sum("count").alias("met"))
+    return lookup_join(counted, sizes.where("size > 1"), ["item"]).selectExpr(
         "item AS code",
         "owner",
-        f"size > {WIDE_VEHICLES} AS wide",
+        f"size > {WIDE_VEHICLES} AND size * size > met AS wide",
         "1 / (size - 1) / (count + 1) AS evidence",
     )
 
@@ -125,47 +130,79 @@ def _placed_among_alike(members: DataFrame) -> DataFrame:
     )
 
 
-def _contenders(
-    bars: DataFrame,
-    known: DataFrame,
-    vehicles: DataFrame,
-    rules: DataFrame,
-    members: DataFrame,
-    leanings: DataFrame,
+def _lifted_by_rules(
+    bars: DataFrame, known: DataFrame, shares: DataFrame, rules: DataFrame, k: int
 ) -> DataFrame:
-    """Every vehicle that weak rules and wide codes might lift to a part's ``bar``.
+    """Every vehicle past the popular ones whose share and weak rules might add up to a ``bar``.
 
-    A part's sources are put in a row: its wide codes, then the weak rules of each of its vehicles.
-    A candidate scores at most its share, what its last source gives it, and the most that all
-    earlier ones give to any. So a source proposes only the vehicles for which that is enough.
-
-    If the last source is a wide code, no rule leads to the candidate. It then ranks behind all
-    more popular vehicles with the same wide codes, so only the first of those can matter.
+    What it lacks is divided among the part's vehicles, and a ``floor`` is set below that, so one of
+    its rules must reach the floor. Only such rules are read, and any other counts as the floor. A
+    vehicle's confidences add up to less than 1, so it has at most ``1 / floor`` such rules.
     """
-    shares = vehicles.selectExpr("owner AS other", "share")
-    reach = (F.col("evidence") + F.col("share")).alias("reach")
-    weak, alike = materialize_all(
-        rules.where(~_is_strong()).join(shares, "other").select(*rules.columns, reach),
-        _placed_among_alike(members).join(shares, "other"),
+    sizes = known.groupBy("item").agg(F.count("*").alias("size"))
+    each = _UNSEEN * (F.col("bar") - F.col("share")) / F.col("size")
+    # Floors are powers of two, so that many parts ask a vehicle for the same rules.
+    floor = F.when(each > 0, F.pow(2.0, F.floor(F.log2(each)))).otherwise(0.0)
+    sources = materialize(
+        bars.join(sizes, "item")
+        .join(shares, F.col("other") == F.col("size") + k + 1)
+        .withColumn("floor", floor)
+        .join(known, "item")
+        .selectExpr(*_PAIR, "floor", "bar - size * floor AS needed")
+    )
+    asked = sources.select("owner", "floor").distinct()
+    read = materialize(rules.where(~_is_strong()).join(asked, "owner").where("evidence >= floor"))
+    return (
+        fanout_join(sources, read, ["owner", "floor"])
+        .groupBy("item", "other", "needed")
+        .agg(F.expr("sum(evidence - floor) AS excess"))
+        .join(shares, "other")
+        .where("excess + share >= needed")
+        .select("item", "other")
     )
-    ceilings = weak.groupBy("owner").agg(*[F.max(c).alias(c) for c in ("evidence", "reach")])
+
+
+def _lifted_by_wide_codes(
+    bars: DataFrame, shares: DataFrame, members: DataFrame, leanings: DataFrame
+) -> DataFrame:
+    """Every vehicle that wide codes might lift to a part's ``bar`` without any rule.
+
+    A part's wide codes are put in a row. A candidate scores at most its share, what its last one
+    gives it, and all that the earlier ones give. It also ranks behind all more popular vehicles
+    with the same wide codes, so only the first of those can matter.
+    """
+    alike = materialize(_placed_among_alike(members).join(shares, "other"))
     top_shares = alike.groupBy("code").agg(F.max("share").alias("share"))
-    in_a_row = Window.partitionBy("item").orderBy(F.isnull("code"), "evidence", "code", "owner")
+    in_a_row = Window.partitionBy("item").orderBy("evidence", "code")
     earlier = F.sum("evidence").over(in_a_row.rowsBetween(Window.unboundedPreceding, -1))
-    wide = lookup_join(leanings, top_shares, ["code"]).select(*leanings.columns, reach)
+    reaches = F.expr("evidence + share >= needed")
     sources = materialize(
-        lookup_join(known, ceilings, ["owner"])
-        .unionByName(wide, allowMissingColumns=True)
+        lookup_join(leanings, top_shares, ["code"])
         .join(bars, "item")
-        .withColumn("needed", F.col("bar") - _SLACK - F.zeroifnull(earlier))
-        .where("reach >= needed")
+        .withColumn("needed", F.col("bar") - F.zeroifnull(earlier))
+        .where(reaches)
+        .select(*leanings.columns, "needed")
     )
-    owners = sources.where("code IS NULL").select("item", "owner", "needed")
-    codes = sources.where("code IS NOT NULL").select("item", "code", "place", "evidence", "needed")
-    by_rules = fanout_join(owners, weak, ["owner"]).select("item", "other", "needed", "reach")
-    by_wide_codes = fanout_join(repeat_rows(codes, "place"), alike, ["code", "place"])
-    found = by_rules.union(by_wide_codes.select("item", "other", "needed", reach))
-    return found.where("reach >= needed").select("item", "other")
+    found = fanout_join(repeat_rows(sources, "place"), alike, ["code", "place"])
+    return found.where(reaches).select("item", "other")
+
+
+def _contenders(
+    bars: DataFrame,
+    known: DataFrame,
+    vehicles: DataFrame,
+    rules: DataFrame,
+    members: DataFrame,
+    leanings: DataFrame,
+    k: int,
+) -> DataFrame:
+    """Every vehicle that weak rules and wide codes might lift to a part's ``bar``."""
+    shares = vehicles.selectExpr("owner AS other", "share")
+    bars = bars.withColumn("bar", F.col("bar") - _SLACK)
+    most = leanings.groupBy("item").agg(F.sum("evidence").alias("most"))
+    rest = bars.join(most, "item", "left").selectExpr("item", "bar - nvl(most, 0) AS bar")
+    by_rules = _lifted_by_rules(rest, known, shares, rules, k)
+    return by_rules.union(_lifted_by_wide_codes(bars, shares, members, leanings))
 
 
 def _except(proposed: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -209,7 +246,7 @@ def _best_of_all(popular: DataFrame, known: DataFrame, vehicles: DataFrame, k: i
     likeliest = _except(_likeliest(popular, known, *model), known)
     leaders = materialize(best_of(likeliest))
     bars = leaders.where(F.col("rank") == k).selectExpr("item", "score AS bar")
-    contenders = _except(_contenders(bars, known, vehicles, *model), known.union(likeliest))
+    contenders = _except(_contenders(bars, known, vehicles, *model, k), known.union(likeliest))
     return _best(leaders.union(best_of(contenders)), k)
 
 

@@ -6,14 +6,14 @@ from pathlib import Path
 
 import pytest
 
-from gearlake.models import alias_matches
+from gearlake.models import alias_matches, fitments
 from gearlake.operators import differences, partitioning
 from gearlake.plans import catalog, gold, pulls, vehicles
 from gearlake.sources.layers import GOLD, SILVER_VEHICLES, load
 from gearlake.sources.tables import SCHEMAS
 from tests.awkward import at
 from tests.support import assert_rows, frame, rows_of
-from tests.test_models import proposals_for
+from tests.test_models import best_of_every_vehicle, proposals_for, suggestions_for
 
 TRIMS = 20_000
 
@@ -136,3 +136,17 @@ def test_gold_computes_the_ids_that_the_export_spells_out(spark, lake):
     ids = rows_of(vehicles.keyed_rows(records).select("id"))
     assert_rows(spark.table(lake.table(GOLD).sql_name).select("veiculo-id"), ids)
     assert_rows(spark.read.parquet(*warehouse.locations()).select("veiculo_id"), ids)
+
+
+def test_a_part_with_many_weak_rules_does_not_score_every_vehicle(spark, monkeypatch):
+    draw, models = random.Random(2), [f"m{n:03}" for n in range(400)]
+    fitted = {f"c{n}": set(draw.sample(models, 30)) for n in range(60)}
+    scored, with_evidence = [], fitments._with_evidence
+
+    def counting(proposed, *model):
+        scored.append(proposed.count())
+        return with_evidence(proposed, *model)
+
+    monkeypatch.setattr(fitments, "_with_evidence", counting)
+    assert_rows(suggestions_for(spark, fitted, 5), best_of_every_vehicle(fitted, 5))
+    assert sum(scored) < len(fitted) * len(models) / 2
