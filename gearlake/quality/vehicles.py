@@ -10,8 +10,10 @@ from gearlake.functions.keys import hash_key, key_text
 from gearlake.functions.nulls import not_null
 from gearlake.functions.text import is_blank, words
 from gearlake.operators.joins import lookup_join
+from gearlake.operators.merge import INCOMING
+from gearlake.operators.partitioning import CLUSTER
 from gearlake.operators.ranking import commonest
-from gearlake.plans.vehicles import is_keyless, split_trims
+from gearlake.plans.vehicles import is_keyless, match_trims
 from gearlake.session import materialize, side_by_side
 from gearlake.sources.lake import Lake, Table
 from gearlake.sources.layers import load, store
@@ -69,14 +71,19 @@ def pull_profiles(feed: DataFrame) -> DataFrame:
 
 def source_conflicts(feed: DataFrame, target: DataFrame) -> DataFrame:
     """The ids that one pull holds more than once, and what a strict merge would make of them."""
-    text = key_text(FITMENT_KEY).alias("text")
-    repeated = (
-        split_trims(feed.where(~is_keyless()))
-        .groupBy(LOAD_TIME, text)
-        .agg(F.count("*").alias("source_rows"), F.count_distinct("fabricante").alias("makers"))
-        .where("source_rows > 1")
-    )
-    return repeated.join(target.groupBy(text).count(), "text", "left").selectExpr(
+
+    def repeated(trims: DataFrame) -> DataFrame:
+        stored = F.sum(F.when(~F.col(INCOMING), F.col("source_rows")))
+        return (
+            trims.groupBy(CLUSTER, "text", INCOMING, LOAD_TIME)
+            .agg(F.count("*").alias("source_rows"), F.count_distinct("fabricante").alias("makers"))
+            .where(f"source_rows > 1 OR NOT {INCOMING}")
+            .withColumn("count", stored.over(Window.partitionBy(CLUSTER, "text")))
+            .where(INCOMING)
+        )
+
+    keys = target.withColumns({"fabricante": F.lit(None), LOAD_TIME: F.lit(None)})
+    return match_trims(keys, feed, repeated).selectExpr(
         LOAD_TIME,
         "sha2(text, 256) AS id",
         "source_rows",

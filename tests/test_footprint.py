@@ -9,10 +9,11 @@ import pytest
 from gearlake.models import alias_matches, fitments
 from gearlake.operators import differences, partitioning
 from gearlake.plans import catalog, gold, pulls, vehicles
+from gearlake.quality.vehicles import source_conflicts
 from gearlake.sources.layers import GOLD, SILVER_VEHICLES, load
 from gearlake.sources.tables import SCHEMAS
 from tests.awkward import at
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, plan_of, rows_of
 from tests.test_models import best_of_every_vehicle, proposals_for, suggestions_for
 
 TRIMS = 20_000
@@ -150,3 +151,19 @@ def test_a_part_with_many_weak_rules_does_not_score_every_vehicle(spark, monkeyp
     monkeypatch.setattr(fitments, "_with_evidence", counting)
     assert_rows(suggestions_for(spark, fitted, 5), best_of_every_vehicle(fitted, 5))
     assert sum(scored) < len(fitted) * len(models) / 2
+
+
+def test_conflicts_are_found_with_one_shuffle(spark):
+    records = listing(spark, 3)
+    feed = records.union(records.where("ano = 2000").replace("Alfa", "Beta"))
+    found = source_conflicts(feed, vehicles.split_trims(records).where("complemento = '1.6 GT'"))
+    assert plan_of(found).count("Exchange") == 1
+    kinds = [(2, 2, 1, "ambiguous_update"), *[(2, 2, 0, "duplicate_insert")] * 3]
+    assert_rows(found.drop("dt_insert", "id"), kinds * (TRIMS // 20))
+
+
+def test_a_conflict_too_large_for_one_task_is_counted_whole(spark):
+    row, copies = ("K1", "Alfa", "A", "B", 2000, "GL", at(6, 3)), 2 * partitioning.CELL_ROWS
+    feed, target = (frame(spark, [row] * n, SCHEMAS["vehicle_store"]) for n in (copies, 2))
+    found = source_conflicts(feed, target).drop("id")
+    assert_rows(found, [(at(6, 3), copies, 1, 2, "ambiguous_update")])
