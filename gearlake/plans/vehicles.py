@@ -163,7 +163,7 @@ def merge_vehicles(
     if strict:
         require_unique(with_id(split_trims(records)), "id")
     changes = vehicle_changes(_stored(table), records, insert_keyless=not quarantine_keyless)
-    writes = [lambda: store(table, surviving_rows(changes))]
+    writes = [lambda: store_vehicles(table, surviving_rows(changes))]
     if quarantine_keyless:
         writes.append(lambda: store(lake.table(KEYLESS), keyless_rows(records)))
     side_by_side(lake.spark, *writes)

@@ -167,3 +167,9 @@ def test_a_conflict_too_large_for_one_task_is_counted_whole(spark):
     feed, target = (frame(spark, [row] * n, SCHEMAS["vehicle_store"]) for n in (copies, 2))
     found = source_conflicts(feed, target).drop("id")
     assert_rows(found, [(at(6, 3), copies, 1, 2, "ambiguous_update")])
+
+
+def test_an_upsert_stores_less_than_an_id_for_a_row(spark, lake):
+    table = vehicles.merge_vehicles(lake, listing(spark, 3))
+    assert stored_bytes(table) < TRIMS * 10
+    assert_rows(spark.table(table.sql_name), rows_of(vehicles.keyed_rows(listing(spark, 3))))
