@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gearlake.operators.joins import lookup_join
+from gearlake.operators.partitioning import CLUSTER, by_cluster
 from gearlake.operators.salting import fanout_join
 from gearlake.operators.similarity import ROUNDING, least_overlap
 from gearlake.session import materialize, materialize_summing
@@ -61,18 +62,22 @@ def near_matches(blocks: DataFrame, members: DataFrame, threshold: float) -> Dat
 
 
 def _sketches(members: DataFrame, bands: int) -> DataFrame:
-    """Each set's size, band hashes and ``parity``: one bit flipped per token."""
+    """Each set's size, band hashes and ``parity``: one bit flipped per token.
+
+    A sketch is far larger than a token, so tokens are shuffled unless their set is very large.
+    """
     minima = [f"min(xxhash64({seed}, hashed))" for seed in range(bands * BAND_ROWS)]
     hashes = [f"xxhash64({', '.join(minima[band::bands])})" for band in range(bands)]
-    return (
-        members.selectExpr("id", "xxhash64(token) AS hashed")
-        .groupBy("id")
-        .agg(
+
+    def sketched(tokens: DataFrame) -> DataFrame:
+        return tokens.groupBy(CLUSTER, "id").agg(
             F.count("*").alias("size"),
             F.expr("bit_xor(shiftleft(1L, int(hashed & 63)))").alias("parity"),
             F.expr(f"array({', '.join(hashes)})").alias("bands"),
         )
-    )
+
+    tokens = members.selectExpr("id", "xxhash64(token) AS hashed")
+    return by_cluster(tokens, ["id"], sketched).drop(CLUSTER)
 
 
 def _shared_buckets(buckets: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from gearlake.models import alias_matches, fitments
-from gearlake.operators import differences, partitioning
+from gearlake.operators import differences, matching, partitioning
 from gearlake.plans import catalog, gold, pulls, vehicles
 from gearlake.quality.vehicles import source_conflicts
 from gearlake.sources.layers import GOLD, SILVER_VEHICLES, load
@@ -173,3 +173,10 @@ def test_an_upsert_stores_less_than_an_id_for_a_row(spark, lake):
     table = vehicles.merge_vehicles(lake, listing(spark, 3))
     assert stored_bytes(table) < TRIMS * 10
     assert_rows(spark.table(table.sql_name), rows_of(vehicles.keyed_rows(listing(spark, 3))))
+
+
+def test_a_set_that_is_scattered_over_tasks_is_not_sketched_in_each(spark):
+    members = spark.range(8000, numPartitions=8).selectExpr("id % 1000 AS id", "id AS token")
+    sketches = matching._sketches(members, bands=17)
+    assert shuffled_bytes(spark, sketches.toArrow) < 8000 * 100
+    assert_rows(sketches.select("id", "size"), [(n, 8) for n in range(1000)])
