@@ -186,8 +186,8 @@ def mirror_vehicles(lake: Lake, listing: DataFrame, max_deleted_share: float = 1
         return seen.get
 
     proposed = vehicle_changes(_stored(table), listing, mirror=True).observe(seen, *counts)
-    changes = store(lake.table(CHANGES), proposed, check)
-    store(table, surviving_rows(load(changes)))
+    changes = store_vehicles(lake.table(CHANGES), proposed, check)
+    store_vehicles(table, surviving_rows(load(changes)))
     return changes
 
 

@@ -180,3 +180,11 @@ def test_a_set_that_is_scattered_over_tasks_is_not_sketched_in_each(spark):
     sketches = matching._sketches(members, bands=17)
     assert shuffled_bytes(spark, sketches.toArrow) < 8000 * 100
     assert_rows(sketches.select("id", "size"), [(n, 8) for n in range(1000)])
+
+
+def test_a_mirror_and_its_changes_store_less_than_an_id_for_a_row(spark, lake):
+    changes, table = vehicles.mirror_vehicles(lake, listing(spark, 3)), lake.table(SILVER_VEHICLES)
+    assert stored_bytes(changes) + stored_bytes(table) < 2 * TRIMS * 10
+    expected = rows_of(vehicles.keyed_rows(listing(spark, 3)))
+    assert_rows(load(table), expected)
+    assert_rows(load(changes), [("inserted", *row) for row in expected])
