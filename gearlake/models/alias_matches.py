@@ -44,7 +44,7 @@ CLUES = {
 TELLING_LENGTH = 5
 
 # To rule candidates out, a code carries its clues if it has at most this many, and a seller code's
-# clue this many others. What is not carried counts as shared: that changes the work, not the result.
+# clue this many others. What is not carried counts as shared, so only the work changes.
 CARRIED_BY_CODE, CARRIED_BY_SELLER = 256, 16
 
 # How many candidates are compared in one cell of that join.
