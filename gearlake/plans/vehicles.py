@@ -33,6 +33,9 @@ CHANGES = "silver/vehicle_changes"
 # them however the text was cut into fields, and so do most years and trims of a code and vehicle.
 KEY_ENDING = 24
 
+# A crowded cluster is divided by the key's text after this many characters, usually the year's.
+KEY_OPENING = 4
+
 
 def is_keyless() -> Column:
     """Whether a null field leaves a row without an id."""
@@ -96,6 +99,9 @@ def match_trims(
 
     The work gets rows with their key's ``text``, and the records' are marked ``INCOMING``. A list
     of trims crosses the shuffle unsplit, unless the end of the key reaches into it.
+
+    A long vehicle name fills the end of the key, so its cluster grows with the number of codes.
+    Crowded clusters are therefore divided once more, which leaves ``crowded_work`` the hot keys.
     """
 
     def split(rows: DataFrame, wanted: Column) -> DataFrame:
@@ -105,6 +111,9 @@ def match_trims(
     def on_trims(step: Work) -> Work:
         return lambda rows: step(split(rows, F.col(INCOMING)).withColumn("text", text))
 
+    def divided(rows: DataFrame) -> DataFrame:
+        return by_cluster(rows, [F.substr("text", F.lit(KEY_OPENING + 1))], work, crowded_work)
+
     text = key_text(FITMENT_KEY)
     stored, arrived = (
         rows.where(~is_keyless()).select(*VALUE_COLUMNS, F.lit(incoming).alias(INCOMING))
@@ -115,7 +124,7 @@ def match_trims(
         stored.union(split(arrived, F.octet_length(F.concat(CODE, *VEHICLE)) < KEY_ENDING)),
         [F.substring(text.cast("binary"), -KEY_ENDING, KEY_ENDING)],
         on_trims(work),
-        on_trims(crowded_work or work),
+        on_trims(divided),
         weight=separators + 1,
     )
 

@@ -5,9 +5,11 @@ from contextlib import suppress
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from gearlake.models import alias_matches, fitments
 from gearlake.operators import differences, matching, partitioning
+from gearlake.operators.merge import merge_changes
 from gearlake.plans import catalog, gold, pulls, vehicles
 from gearlake.quality.vehicles import source_conflicts
 from gearlake.sources.layers import GOLD, SILVER_VEHICLES, load
@@ -76,6 +78,30 @@ def test_merging_pulls_shuffles_less_than_an_id_for_a_row(spark, lake):
     assert_rows(load(table), rows_of(vehicles.keyed_rows(feed)))
 
 
+def test_a_common_vehicle_with_a_long_name_is_merged_without_shuffling_ids(spark, lake):
+    table, feed = lake.table(SILVER_VEHICLES), listing(spark, 3).union(listing(spark, 10))
+    feed = feed.withColumn("modelo", F.lit("Grand New Sport Wagon Turbo"))
+    assert shuffled_bytes(spark, lambda: pulls.merge_pending_pulls(table, feed)) < 3 * TRIMS * 20
+    assert_rows(load(table), rows_of(vehicles.keyed_rows(feed)))
+
+
+@pytest.mark.parametrize("mirror", [False, True])
+def test_rare_vehicles_common_ones_and_hot_keys_merge_as_in_a_join(spark, monkeypatch, mirror):
+    monkeypatch.setattr(partitioning, "CELL_ROWS", 30)
+    pick, common = random.Random(3).choice, "Grand New Sport Wagon Turbo"
+    cuts = [(2012, "GL"), (20, "12GL"), (2, "012GL|GT"), (20121, ".6"), (2012, "1.6|"), (0, "")]
+
+    def rows(time):
+        fitments = [(pick("123"), pick(["B", *[common] * 5]), pick(cuts)) for _ in range(60)]
+        fitments += [("ANY", common, cuts[0])] * 50 + [(f"K{time.month}", common, cuts[0])]
+        made = [(c, pick(["Alfa", "Beta", None]), "A", m, *cut, time) for c, m, cut in fitments]
+        return frame(spark, made, SCHEMAS["vehicle_store"])
+
+    target, records = vehicles.with_id(rows(at(5, 1))), rows(at(6, 3))
+    expected = merge_changes(target, vehicles.keyed_rows(records), "id", mirror)
+    assert_rows(vehicles.vehicle_changes(target, records, mirror=mirror), rows_of(expected))
+
+
 @pytest.mark.parametrize("copies", [2, 2 * partitioning.CELL_ROWS])
 def test_keys_match_however_they_are_cut_and_however_often_they_are_stored(spark, copies):
     model = "Grand New Sport Wagon Turbo"
