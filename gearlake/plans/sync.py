@@ -12,7 +12,8 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearlake.columns import CODE, LOAD_TIME, PRODUCT_KEY, VEHICLE_YEAR
+from gearlake.columns import CODE, FITMENT_KEY, LOAD_TIME, PRODUCT_KEY, VEHICLE_YEAR
+from gearlake.functions.keys import restored_key, shortened_key
 from gearlake.operators.differences import apply_differences, checksum, row_differences
 from gearlake.operators.headers import load_time, underscore_headers
 from gearlake.operators.joins import broadcast_cached, lookup_join, null_safe_join
@@ -53,10 +54,8 @@ def _digests(rows: DataFrame, key: str, *hashed: Sequence[str]) -> DataFrame:
     return rows.groupBy(key).agg(*map(total, _PARTS))
 
 
-def touched_sellers(
-    published: DataFrame, products: DataFrame, aliases: DataFrame, vehicles: DataFrame
-) -> DataFrame:
-    """The seller codes whose ``published`` rows are not the pairings of the silver rows."""
+def seller_digests(products: DataFrame, aliases: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Each seller code with the digest of the pairings that the silver rows give it."""
     fitment = vehicles.drop(CODE).columns
 
     def padded(rows: DataFrame, *widths: int) -> DataFrame:
@@ -71,50 +70,75 @@ def touched_sellers(
     fitted = lookup_join(aliases, _digests(vehicles, CODE, fitment), [CODE], "left")
     by_alias = _digests(padded(fitted, len(fitment)), "alias", [CODE]).toDF("codigo", *_PARTS)
     linked = padded(lookup_join(products, by_alias, ["codigo"], "left"), 1, len(fitment))
-    wanted = _digests(linked, "codigo", products.columns)
+    return _digests(linked, "codigo", products.drop(LOAD_TIME).columns)
+
 
+def touched_sellers(published: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The seller codes whose ``published`` rows lack the ``wanted`` :func:`seller_digests`."""
     names, code_at = published.columns, published.columns.index(ORIGINAL_CODE)
     found = _digests(published, SELLER_CODE, names[:code_at], [ORIGINAL_CODE], names[code_at + 1 :])
     return row_differences(found.toDF(*wanted.columns), wanted).select("codigo").distinct()
 
 
+def _materialize_vehicles(vehicles: DataFrame) -> DataFrame:
+    """Materialize vehicle rows. Ids that their fields imply stay out of the files."""
+    if ("id", "string") not in vehicles.dtypes or not set(FITMENT_KEY) <= set(vehicles.columns):
+        return materialize(vehicles)
+    saved = materialize(vehicles.withColumn("id", shortened_key("id", FITMENT_KEY)))
+    return saved.withColumn("id", restored_key("id", FITMENT_KEY))
+
+
 def _differences(published: DataFrame, inputs: Sequence[DataFrame], codes: DataFrame) -> DataFrame:
     """How some seller codes' pairings differ. If they are few, nothing else is shuffled.
 
-    The ``published`` rows and the result have shortened ids.
+    The ``published`` rows and the result have shortened ids. The joins and the comparison count
+    their input before they run, so the codes' rows are first picked out of each table, in one scan.
     """
     (products, aliases, vehicles), codes = inputs, broadcast_cached(codes)
 
     def of_codes(rows: DataFrame, seller_code: str) -> DataFrame:
         return null_safe_join(rows, codes.toDF(seller_code), [seller_code], "left_semi")
 
-    products, links = materialize_all(of_codes(products, "codigo"), of_codes(aliases, "alias"))
-    fitted = vehicles.join(broadcast_cached(fits(links)), CODE, "left_semi")
+    products, links, found = materialize_all(
+        of_codes(products, "codigo"), of_codes(aliases, "alias"), of_codes(published, SELLER_CODE)
+    )
+    fitted = _materialize_vehicles(vehicles.join(broadcast_cached(fits(links)), CODE, "left_semi"))
     wanted = gold.shorten_ids(catalog_rows(products, links, fitted))
-    return row_differences(of_codes(published, SELLER_CODE), wanted, _LINK)
+    return row_differences(found, wanted, _LINK)
 
 
 def sync_warehouse(
-    lake: Lake, products: DataFrame, aliases: DataFrame, vehicles: DataFrame, verify: bool = False
+    lake: Lake,
+    products: DataFrame,
+    aliases: DataFrame,
+    vehicles: DataFrame,
+    verify: bool = False,
+    digests: DataFrame | None = None,
 ) -> DataFrame:
     """Make the warehouse table the gold of silver rows; return the changed rows with a ``delta``.
 
     Columns come and go with the attributes, the author stays, and a sync that finds nothing writes
     nothing. With ``verify``, the outcome is compared with a full rebuild before it is visible.
+    Several syncs to the same silver rows can share their :func:`seller_digests` as ``digests``.
     """
     table, inputs = lake.table(WAREHOUSE), (products.drop(LOAD_TIME), aliases, vehicles)
     stored = table.read()
     published = stored.to(gold.catalog_schema(*inputs))
 
     def check(synced: DataFrame) -> dict:
-        if verify and checksum(synced.to(published.schema)) != checksum(catalog_rows(*inputs)):
+        if not verify:
+            return {"rows": synced.count()}
+        rows, hashes = checksum(synced.to(published.schema))
+        if (rows, hashes) != checksum(catalog_rows(*inputs)):
             raise RuntimeError("the synced warehouse table would differ from gold")
-        return {"rows": synced.count()}
+        return {"rows": rows}
 
-    codes, count = materialize_summing(touched_sellers(published, *inputs), F.lit(1))
+    wanted = seller_digests(*inputs) if digests is None else digests
+    codes, count = materialize_summing(touched_sellers(published, wanted), F.lit(1))
     columns = gold.catalog_schema(products, aliases, vehicles).names
     if not count and stored.drop(AUTHOR, LOAD_TIME).columns == columns:
-        check(stored)
+        if verify:
+            check(stored)
         return published.limit(0).selectExpr("*", "0L AS delta")
 
     shortened = gold.shorten_ids(published)
@@ -138,8 +162,9 @@ def warehouse_incremental_sync(
         old = silver_rows(*[rows.where(F.col(LOAD_TIME) < F.lit(cutoff)) for rows in tables])
         publish(lake, signed(catalog_rows(*old)))
     silver = silver_rows(*tables)
-    applied = sync_warehouse(lake, *silver, verify=True)
-    if not sync_warehouse(lake, *silver).isEmpty():
+    digests = materialize(seller_digests(*silver))
+    applied = sync_warehouse(lake, *silver, verify=True, digests=digests)
+    if not sync_warehouse(lake, *silver, digests=digests).isEmpty():
         raise RuntimeError("a second sync still found differences")
     return (
         applied.groupBy(*gold.PRODUCT_COLUMNS, ORIGINAL_CODE, *gold.FITMENT_COLUMNS)
