silver_vehicles_backfill: share feed scans between pulls

Symptom: Catching up on five pulls scanned the feed 17 times.
Evidence: In the event log every merge scans the feed a second time for its few keyless records, and the resumed half counts all pulls of the same feed again: 14.2 million rows in all.
Fix: Pick out the keyless records once for up to eight pulls, and count the pulls once for both halves. What is still pending is read from the table's committed versions, as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2667 -> 1764 s, shuffle 3.73 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 1.96 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 117 -> 109 MB; at 6 GB of input CPU 11010 -> 9297 s, shuffle 22.60 -> 23.07 GB, spill 10.49 -> 9.60 GB, read 30.35 -> 11.56 GB, longest task 48 -> 58 s, peak JVM execution memory of a task 1174 -> 1309 MB; with hot keys, at 1 GB of input CPU 2580 -> 2014 s, shuffle 4.97 -> 5.19 GB, spill 0.00 -> 0.00 GB, read 5.79 -> 2.19 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 117 -> 109 MB.

@@ -5,6 +5,7 @@ Its time passes through Python as microseconds, which no time zone can shift.
 """
 
 from datetime import UTC, datetime, timedelta
+from itertools import batched
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +14,16 @@ from gearlake.columns import LOAD_TIME
 from gearlake.functions.times import EPOCH, instant, newest_load
 from gearlake.operators.merge import surviving_rows
 from gearlake.plans.vehicles import (
+    SAFE_ID,
     is_keyless,
+    keyless_records,
     mirror_vehicles,
     store_vehicles,
     stored_vehicles,
     vehicle_changes,
     with_id,
 )
+from gearlake.session import materialize, release
 from gearlake.sources.lake import Lake, Table, Version
 from gearlake.sources.layers import SILVER_VEHICLES, load
 from gearlake.sources.tables import read_table
@@ -28,34 +32,65 @@ AS_OF = datetime(2024, 6, 18, tzinfo=UTC)
 
 MERGE_COUNTS = ["source_rows", "updated_rows", "inserted_keys", "inserted_null_keys", "table_rows"]
 
+# This many pulls share the scans that prepare their merges. The limit keeps what each merge is
+# handed from growing with the backlog.
+BATCH_PULLS = 8
+
 
 def latest_pull(feed: DataFrame) -> DataFrame:
     """The records of the newest pull. Its time is looked up first, so that the scan can skip."""
     return feed.where(F.col(LOAD_TIME) == instant(newest_load(feed)))
 
 
+def pull_sizes(feed: DataFrame) -> dict[int, int]:
+    """The number of trims that each pull lists."""
+    pieces = F.zeroifnull(F.sum(F.regexp_count("complemento", F.lit("[|]")) + 1))
+    return dict(feed.groupBy(F.unix_micros(LOAD_TIME)).agg(pieces).dropna().collect())
+
+
 def merge_pending_pulls(
-    table: Table, feed: DataFrame, max_pulls: int | None = None, insert_keyless: bool = True
+    table: Table,
+    feed: DataFrame,
+    max_pulls: int | None = None,
+    insert_keyless: bool = True,
+    listed: dict[int, int] | None = None,
 ) -> int:
     """Merge the pulls that the table lacks, oldest first; return how many there were.
 
     Each pull becomes one version of the table, and its time and counts commit with its rows. So a
     run may stop anywhere, or after ``max_pulls``, and the next one carries on. If rows have arrived
     late for a merged pull, that pull and all later ones are merged again, starting from the version
-    before them.
+    before them. Several calls on the same feed can share its :func:`pull_sizes` as ``listed``.
     """
-    pieces = F.zeroifnull(F.sum(F.regexp_count("complemento", F.lit("[|]")) + 1))
-    listed = dict(feed.groupBy(F.unix_micros(LOAD_TIME)).agg(pieces).dropna().collect())
+    listed = pull_sizes(feed) if listed is None else listed
     base, pending = _resumption(_lineage(table), listed)
-    for pull in pending[:max_pulls]:
-        records = feed.where(F.col(LOAD_TIME) == instant(pull))
-        changes = vehicle_changes(load(table, base) if base else None, records, insert_keyless)
-        note = {"pull": pull, "source_rows": listed[pull], "base": base.number if base else 0}
-        _commit_pull(table, changes, note)
+    for batch in batched(pending[:max_pulls], BATCH_PULLS):
+        _merge_batch(table, base, feed, {pull: listed[pull] for pull in batch}, insert_keyless)
         base = table.latest()
     return len(pending[:max_pulls])
 
 
+def _merge_batch(
+    table: Table, base: Version | None, feed: DataFrame, sizes: dict[int, int], insert_keyless: bool
+) -> None:
+    """Commit a version for each of the consecutive pulls in ``sizes``, starting from ``base``."""
+    stored = load(table, base) if base else None
+    records = feed.where(F.col(LOAD_TIME).between(instant(min(sizes)), instant(max(sizes))))
+    # A lone pull has nothing to share, and a rekeyed table is merged by a join alone.
+    sharing = len(sizes) > 1 and (stored is None or SAFE_ID not in stored.columns)
+    keyless = materialize(keyless_records(records)) if sharing and insert_keyless else records
+    for pull, size in sizes.items():
+        in_pull = F.col(LOAD_TIME) == instant(pull)
+        changes = vehicle_changes(
+            stored, feed.where(in_pull), insert_keyless, keyless=keyless.where(in_pull)
+        )
+        note = {"pull": pull, "source_rows": size, "base": base.number if base else 0}
+        _commit_pull(table, changes, note)
+        base = table.latest()
+        stored = load(table, base)
+    release(keyless)
+
+
 def _lineage(table: Table) -> list[Version]:
     """The latest version and those that it was built on, newest first."""
     lineage, wanted = [], None
@@ -125,8 +160,9 @@ def silver_vehicles_backfill(
     """Merge all pulls in order, stopping and resuming once on the way; return counts per pull."""
     table = stored_vehicles(spark, data_dir, lake)
     feed = read_table(spark, data_dir, "vehicle_feed")
-    merge_pending_pulls(table, feed, max_pulls=stop_after)
-    merge_pending_pulls(table, feed)
+    listed = pull_sizes(feed)
+    merge_pending_pulls(table, feed, max_pulls=stop_after, listed=listed)
+    merge_pending_pulls(table, feed, listed=listed)
     return merge_log(table)
 
 

@@ -66,6 +66,11 @@ def keyed_rows(records: DataFrame) -> DataFrame:
     return latest_per_id(with_id(split_trims(repeats.agg(F.max(LOAD_TIME).alias(LOAD_TIME)))))
 
 
+def keyless_records(records: DataFrame) -> DataFrame:
+    """The bronze records that give :func:`keyless_rows`."""
+    return records.where(is_keyless() & F.isnotnull("complemento")).select(*VALUE_COLUMNS)
+
+
 def keyless_rows(records: DataFrame) -> DataFrame:
     """The silver rows that get no id, all of them."""
     return with_id(split_trims(records.where(is_keyless())))
@@ -142,12 +147,18 @@ def _keyed_changes(target: DataFrame, records: DataFrame, mirror: bool) -> DataF
 
 
 def vehicle_changes(
-    stored: DataFrame | None, records: DataFrame, insert_keyless: bool = True, mirror: bool = False
+    stored: DataFrame | None,
+    records: DataFrame,
+    insert_keyless: bool = True,
+    mirror: bool = False,
+    keyless: DataFrame | None = None,
 ) -> DataFrame:
     """What merging bronze records would do to the ``stored`` silver rows, if there are any.
 
     Rows without an id never match, so they bypass the join and every merge inserts them anew. A
     table that was :func:`rekeyed` is matched by its safe key, which every row has.
+
+    Passing the :func:`keyless_records` as ``keyless`` saves a scan of ``records``.
     """
     target = with_id(records.limit(0)) if stored is None else stored
     if SAFE_ID in target.columns:
@@ -157,7 +168,8 @@ def vehicle_changes(
     changes = _keyed_changes(target, records, mirror).union(unmatched)
     if not insert_keyless:
         return changes
-    return changes.unionByName(keyless_rows(records).withColumn("action", F.lit("inserted")))
+    inserted = keyless_rows(records if keyless is None else keyless)
+    return changes.unionByName(inserted.withColumn("action", F.lit("inserted")))
 
 
 def merge_vehicles(

@@ -5,14 +5,15 @@ All rows here are made up for the tests.
 
 import pytest
 
-from gearlake.plans import sync
+from gearlake.plans import pulls, sync
 from gearlake.plans.gold import catalog_rows, signed
+from gearlake.plans.vehicles import rekey_vehicles, stored_vehicles
 from gearlake.plans.warehouse import publish, silver_rows
 from gearlake.sources.lake import Table
 from gearlake.sources.layers import WAREHOUSE
-from gearlake.sources.tables import read_catalog
+from gearlake.sources.tables import read_catalog, read_table
 from gearlake.specs import specification
-from tests.awkward import at
+from tests.awkward import at, write_tables
 from tests.support import assert_matches_sql, assert_rows, frame, rows_of
 
 
@@ -80,3 +81,43 @@ def test_a_sync_keeps_null_codes_repeated_rows_and_unusual_ids(spark, lake, awkw
     rebuilt = catalog_rows(products, aliases, vehicles).drop("produto_dt_insert")
     assert_rows(table.read().select(*rebuilt.columns), rows_of(rebuilt))
     assert table.latest().note == {"rows": rebuilt.count()}
+
+
+@pytest.fixture
+def pulls_dir(tmp_path):
+    """Five pulls with repeated, keyless, empty and missing trims, and a table to merge them into."""
+    feed = []
+    for day in (3, 10, 17, 24, 30):
+        records = [("K1", f"GL|T{day}|"), ("K1", None), (None, "GL|GL"), (None, ""), (None, None)]
+        time = at(6, day)
+        feed += [(code, "Alfa", "A", "B", 2000, trims, time, time) for code, trims in records] * 2
+    store = [(code, None, "A", "B", 2000, "GL", at(5, 1)) for code in ("K1", "K1", "K2", None)]
+    return write_tables(tmp_path, {"vehicle_feed": feed, "vehicle_store": store})
+
+
+def feed_passes(job, lake, data_dir, monkeypatch):
+    """Assert that a job on pulls equals its SQL; return how often it scanned the feed."""
+    feed = Watched(read_table(lake.spark, data_dir, "vehicle_feed"))
+    monkeypatch.setattr(pulls, "read_table", lambda *_: feed.rows)
+    assert_matches_sql(job(lake.spark, data_dir, lake), specification(job), data_dir)
+    return feed.passes
+
+
+def test_a_backfill_does_not_search_the_feed_for_each_pulls_keyless_rows(
+    lake, pulls_dir, monkeypatch
+):
+    # One listing, a search before and after the stop, and a count and a merge for each pull.
+    assert feed_passes(pulls.silver_vehicles_backfill, lake, pulls_dir, monkeypatch) <= 1 + 2 + 10
+
+
+def test_a_backlog_of_several_batches_is_merged_whole(spark, lake, pulls_dir, monkeypatch):
+    monkeypatch.setattr(pulls, "BATCH_PULLS", 2)
+    job = pulls.silver_vehicles_backfill
+    assert_matches_sql(job(spark, pulls_dir, lake, stop_after=0), specification(job), pulls_dir)
+
+
+def test_a_rekeyed_table_takes_the_keyless_rows_of_many_pulls_once(spark, lake, pulls_dir):
+    table = rekey_vehicles(stored_vehicles(spark, pulls_dir, lake))
+    assert pulls.merge_pending_pulls(table, read_table(spark, pulls_dir, "vehicle_feed"), 2) == 2
+    keyless = table.read().where("`codigo-fabricante` IS NULL")
+    assert_rows(keyless.select("complemento"), [("GL",), ("",)])
