@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,14 @@ TASK_VALUES = 8_000_000
 Work = Callable[[DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class Census:
+    """At most how many rows a shuffle has, and the buckets that hold too many for one task."""
+
+    size: int
+    crowded: list[int]
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan's rows out evenly, unless it has splits enough to keep all cores busy.
 
@@ -28,12 +37,32 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
 
 
+def bucket_of(*near: Column | str) -> Column:
+    """The hash bucket in which :func:`by_cluster` counts the rows with these values."""
+    return F.pmod(F.hash(*near), F.lit(BUCKETS))
+
+
+def _tasks(rows: DataFrame, size: int) -> int:
+    busy = min(shuffle_partitions(rows.sparkSession), math.ceil(size / CELL_ROWS))
+    return max(1, busy, math.ceil(size * len({*rows.columns, CLUSTER}) / TASK_VALUES))
+
+
+def crowded_buckets(rows: DataFrame, size: int, sizes: Counter) -> list[int]:
+    """The buckets that would overload a task in a shuffle of ``size`` rows shaped like ``rows``.
+
+    The buckets' ``sizes`` may be upper bounds, and then add up to more than ``size``.
+    """
+    most = max(CELL_ROWS, size / _tasks(rows, size) / 2, (sizes.total() + size) / BUCKETS)
+    return [number for number, count in sizes.items() if count > most]
+
+
 def by_cluster(
     rows: DataFrame,
     near: Sequence[Column | str],
     work: Work,
     crowded_work: Work | None = None,
     weight: Column | int = 1,
+    census: Census | None = None,
 ) -> DataFrame:
     """Do ``work`` after one shuffle that keeps the rows with equal ``near`` values together.
 
@@ -42,15 +71,15 @@ def by_cluster(
 
     Clusters too large for one task are not shuffled here. They go to ``crowded_work``, or else to
     ``work``, which must then spread them itself. ``weight`` is how many rows a row will become.
+
+    Finding those clusters takes a scan of its own, unless the caller already has a ``census``.
     """
     rows = rows.withColumn(CLUSTER, F.hash(*near))
     bucket = F.pmod(CLUSTER, F.lit(BUCKETS))
-    sizes = Counter(dict(rows.groupBy(bucket).agg(F.sum(F.lit(weight))).collect()))
-    total = max(sizes.total(), 1)
-    busy = min(shuffle_partitions(rows.sparkSession), math.ceil(total / CELL_ROWS))
-    tasks = max(busy, math.ceil(total * len(rows.columns) / TASK_VALUES))
-    most = max(CELL_ROWS, total / tasks / 2, 2 * total / BUCKETS)
-    crowded = [number for number, size in sizes.items() if size > most]
+    if census is None:
+        sizes = Counter(dict(rows.groupBy(bucket).agg(F.sum(F.lit(weight))).collect()))
+        census = Census(sizes.total(), crowded_buckets(rows, sizes.total(), sizes))
+    tasks, crowded = _tasks(rows, census.size), census.crowded
     if not crowded:
         return work(rows.repartition(tasks, CLUSTER))
     together = rows.where(~bucket.isin(crowded)).repartition(tasks, CLUSTER)

@@ -4,6 +4,7 @@ A *pull* is one full listing of the compatibility service: the records that shar
 Its time passes through Python as microseconds, which no time zone can shift.
 """
 
+import math
 from datetime import UTC, datetime, timedelta
 from itertools import batched
 
@@ -15,6 +16,7 @@ from gearlake.functions.times import EPOCH, instant, newest_load
 from gearlake.operators.merge import surviving_rows
 from gearlake.plans.vehicles import (
     SAFE_ID,
+    find_crowding,
     is_keyless,
     keyless_records,
     mirror_vehicles,
@@ -79,10 +81,16 @@ def _merge_batch(
     # A lone pull has nothing to share, and a rekeyed table is merged by a join alone.
     sharing = len(sizes) > 1 and (stored is None or SAFE_ID not in stored.columns)
     keyless = materialize(keyless_records(records)) if sharing and insert_keyless else records
+    crowding = find_crowding(stored, records, list(sizes)) if sharing else None
     for pull, size in sizes.items():
         in_pull = F.col(LOAD_TIME) == instant(pull)
+        stored_rows = base.note.get("table_rows", math.inf) if base else 0
         changes = vehicle_changes(
-            stored, feed.where(in_pull), insert_keyless, keyless=keyless.where(in_pull)
+            stored,
+            feed.where(in_pull),
+            insert_keyless,
+            keyless=keyless.where(in_pull),
+            crowding=crowding.at_most(stored_rows + size) if crowding else None,
         )
         note = {"pull": pull, "source_rows": size, "base": base.number if base else 0}
         _commit_pull(table, changes, note)

@@ -1,11 +1,16 @@
 """Bronze to silver for vehicles: one row per trim, keyed by hash and merged into the table."""
 
+from collections import Counter
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gearlake.columns import CODE, FITMENT_KEY, LOAD_TIME, VEHICLE, VEHICLE_FIELDS
 from gearlake.functions.keys import hash_key, hash_key_sql, key_text, safe_key
 from gearlake.functions.nulls import any_null
+from gearlake.functions.times import instant
 from gearlake.operators.headers import hyphen_headers
 from gearlake.operators.merge import (
     INCOMING,
@@ -15,7 +20,14 @@ from gearlake.operators.merge import (
     require_unique,
     surviving_rows,
 )
-from gearlake.operators.partitioning import CLUSTER, Work, by_cluster
+from gearlake.operators.partitioning import (
+    CLUSTER,
+    Census,
+    Work,
+    bucket_of,
+    by_cluster,
+    crowded_buckets,
+)
 from gearlake.operators.reshape import split_rows
 from gearlake.session import side_by_side
 from gearlake.sources.lake import Lake, Note, Table
@@ -37,6 +49,18 @@ KEY_ENDING = 24
 KEY_OPENING = 4
 
 
+@dataclass(frozen=True)
+class Crowding:
+    """The buckets of key endings so ``common`` that a merge divides them, and what is left then."""
+
+    common: list[int]
+    census: Census
+
+    def at_most(self, size: float) -> "Crowding":
+        """The same for a merge that is known to have no more than ``size`` rows."""
+        return replace(self, census=replace(self.census, size=min(size, self.census.size)))
+
+
 def is_keyless() -> Column:
     """Whether a null field leaves a row without an id."""
     return any_null(FITMENT_KEY)
@@ -97,8 +121,55 @@ def store_vehicles(table: Table, rows: DataFrame, note: Note = None) -> Table:
     return table
 
 
+def _key_ending() -> Column:
+    return F.substring(key_text(FITMENT_KEY).cast("binary"), -KEY_ENDING, KEY_ENDING)
+
+
+def _key_after_opening() -> Column:
+    return F.substr(key_text(FITMENT_KEY), F.lit(KEY_OPENING + 1)).cast("binary")
+
+
+def _split_where(rows: DataFrame, wanted: Column) -> DataFrame:
+    pieces = F.when(wanted, F.split("complemento", r"\|")).otherwise(F.array("complemento"))
+    return rows.withColumn("complemento", F.explode(pieces))
+
+
+def _side(rows: DataFrame, incoming: bool) -> DataFrame:
+    return rows.where(~is_keyless()).select(*VALUE_COLUMNS, F.lit(incoming).alias(INCOMING))
+
+
+def find_crowding(trims: DataFrame | None, records: DataFrame, pulls: Sequence[int]) -> Crowding:
+    """Count once for merging the ``pulls`` in ``records``, in turn, into any stored ``trims``.
+
+    Every pull may bring new keys with the same ending, so endings are counted over all pulls. The
+    copies of a key leave just one row in the table, so for hot keys the fullest pull counts.
+    """
+    rows = split_trims(_side(records, incoming=True))
+    if trims is not None:
+        rows = rows.union(_side(trims, incoming=False))
+    incoming = F.col(INCOMING)
+    per_pull = [F.count_if(incoming & (F.col(LOAD_TIME) == instant(pull))) for pull in pulls]
+    at_once = F.count_if(~incoming) + F.greatest(F.lit(0), *per_pull)
+    counts = (
+        rows.withColumns({"end": bucket_of(_key_ending()), "key": bucket_of(_key_after_opening())})
+        .unpivot([INCOMING, LOAD_TIME], ["end", "key"], "kind", "bucket")
+        .groupBy("kind", "bucket")
+        .agg(F.count("*").alias("overall"), at_once.alias("at_once"))
+        .collect()
+    )
+    endings = Counter({row.bucket: row.overall for row in counts if row.kind == "end"})
+    keys = Counter({row.bucket: row.at_once for row in counts if row.kind == "key"})
+    common = crowded_buckets(rows, keys.total(), endings)
+    hot = crowded_buckets(rows, keys.total(), keys) if common else []
+    return Crowding(common, Census(endings.total(), hot))
+
+
 def match_trims(
-    trims: DataFrame, records: DataFrame, work: Work, crowded_work: Work | None = None
+    trims: DataFrame,
+    records: DataFrame,
+    work: Work,
+    crowded_work: Work | None = None,
+    crowding: Crowding | None = None,
 ) -> DataFrame:
     """Run :func:`by_cluster` on stored ``trims`` and those of bronze ``records`` that have an id.
 
@@ -107,34 +178,40 @@ def match_trims(
 
     A long vehicle name fills the end of the key, so its cluster grows with the number of codes.
     Crowded clusters are therefore divided once more, which leaves ``crowded_work`` the hot keys.
+    If the ``crowding`` is known, nothing is counted and they are divided within the one shuffle.
     """
 
-    def split(rows: DataFrame, wanted: Column) -> DataFrame:
-        pieces = F.when(wanted, F.split("complemento", r"\|")).otherwise(F.array("complemento"))
-        return rows.withColumn("complemento", F.explode(pieces))
-
     def on_trims(step: Work) -> Work:
-        return lambda rows: step(split(rows, F.col(INCOMING)).withColumn("text", text))
+        text = key_text(FITMENT_KEY)
+        return lambda rows: step(_split_where(rows, F.col(INCOMING)).withColumn("text", text))
 
     def divided(rows: DataFrame) -> DataFrame:
-        return by_cluster(rows, [F.substr("text", F.lit(KEY_OPENING + 1))], work, crowded_work)
-
-    text = key_text(FITMENT_KEY)
-    stored, arrived = (
-        rows.where(~is_keyless()).select(*VALUE_COLUMNS, F.lit(incoming).alias(INCOMING))
-        for rows, incoming in ((trims, False), (records, True))
-    )
+        return by_cluster(rows, [_key_after_opening()], work, crowded_work)
+
+    stored, arrived = _side(trims, incoming=False), _side(records, incoming=True)
+    short = F.octet_length(F.concat(CODE, *VEHICLE)) < KEY_ENDING
+    if crowding is not None:
+        common = bucket_of(_key_ending()).isin(crowding.common)
+        return by_cluster(
+            stored.union(_split_where(arrived, short | common)),
+            [F.when(common, _key_after_opening()).otherwise(_key_ending())],
+            on_trims(work),
+            on_trims(crowded_work or work),
+            census=crowding.census,
+        )
     separators = F.expr("octet_length(complemento) - octet_length(replace(complemento, '|'))")
     return by_cluster(
-        stored.union(split(arrived, F.octet_length(F.concat(CODE, *VEHICLE)) < KEY_ENDING)),
-        [F.substring(text.cast("binary"), -KEY_ENDING, KEY_ENDING)],
+        stored.union(_split_where(arrived, short)),
+        [_key_ending()],
         on_trims(work),
         on_trims(divided),
         weight=separators + 1,
     )
 
 
-def _keyed_changes(target: DataFrame, records: DataFrame, mirror: bool) -> DataFrame:
+def _keyed_changes(
+    target: DataFrame, records: DataFrame, mirror: bool, crowding: Crowding | None
+) -> DataFrame:
     def by_sorting(rows: DataFrame) -> DataFrame:
         changes = merge_sorted(rows, [CLUSTER, "text"], _LATEST, mirror)
         return with_id(changes, "action")
@@ -143,7 +220,8 @@ def _keyed_changes(target: DataFrame, records: DataFrame, mirror: bool) -> DataF
         old, new = with_id(rows.where(~F.col(INCOMING))), keyed_rows(rows.where(INCOMING))
         return merge_changes(old, new, "id", mirror)
 
-    return match_trims(target, records, by_sorting, by_joining).select("action", *target.columns)
+    changes = match_trims(target, records, by_sorting, by_joining, crowding)
+    return changes.select("action", *target.columns)
 
 
 def vehicle_changes(
@@ -152,20 +230,22 @@ def vehicle_changes(
     insert_keyless: bool = True,
     mirror: bool = False,
     keyless: DataFrame | None = None,
+    crowding: Crowding | None = None,
 ) -> DataFrame:
     """What merging bronze records would do to the ``stored`` silver rows, if there are any.
 
     Rows without an id never match, so they bypass the join and every merge inserts them anew. A
     table that was :func:`rekeyed` is matched by its safe key, which every row has.
 
-    Passing the :func:`keyless_records` as ``keyless`` saves a scan of ``records``.
+    Passing the :func:`keyless_records` as ``keyless`` saves a scan of ``records``, and the
+    ``crowding`` from :func:`find_crowding` saves at least one of both sides.
     """
     target = with_id(records.limit(0)) if stored is None else stored
     if SAFE_ID in target.columns:
         usable = records if insert_keyless else records.where(~is_keyless())
         return merge_changes(target, rekeyed(split_trims(usable)), SAFE_ID, mirror)
     unmatched = target.where(is_keyless()).select(F.lit("deleted" if mirror else "kept"), "*")
-    changes = _keyed_changes(target, records, mirror).union(unmatched)
+    changes = _keyed_changes(target, records, mirror, crowding).union(unmatched)
     if not insert_keyless:
         return changes
     inserted = keyless_rows(records if keyless is None else keyless)

@@ -3,18 +3,21 @@
 All rows here are made up for the tests.
 """
 
+import random
+
 import pytest
 
+from gearlake.operators import partitioning
 from gearlake.plans import pulls, sync
 from gearlake.plans.gold import catalog_rows, signed
-from gearlake.plans.vehicles import rekey_vehicles, stored_vehicles
+from gearlake.plans.vehicles import find_crowding, rekey_vehicles, stored_vehicles, vehicle_changes
 from gearlake.plans.warehouse import publish, silver_rows
 from gearlake.sources.lake import Table
 from gearlake.sources.layers import WAREHOUSE
-from gearlake.sources.tables import read_catalog, read_table
+from gearlake.sources.tables import SCHEMAS, read_catalog, read_table
 from gearlake.specs import specification
 from tests.awkward import at, write_tables
-from tests.support import assert_matches_sql, assert_rows, frame, rows_of
+from tests.support import assert_matches_sql, assert_rows, frame, largest_share, plan_of, rows_of
 
 
 class Watched:
@@ -85,7 +88,7 @@ def test_a_sync_keeps_null_codes_repeated_rows_and_unusual_ids(spark, lake, awkw
 
 @pytest.fixture
 def pulls_dir(tmp_path):
-    """Five pulls with repeated, keyless, empty and missing trims, and a table to merge them into."""
+    """Five pulls with repeated, keyless, empty and missing trims, and a stored table."""
     feed = []
     for day in (3, 10, 17, 24, 30):
         records = [("K1", f"GL|T{day}|"), ("K1", None), (None, "GL|GL"), (None, ""), (None, None)]
@@ -106,8 +109,8 @@ def feed_passes(job, lake, data_dir, monkeypatch):
 def test_a_backfill_does_not_search_the_feed_for_each_pulls_keyless_rows(
     lake, pulls_dir, monkeypatch
 ):
-    # One listing, a search before and after the stop, and a count and a merge for each pull.
-    assert feed_passes(pulls.silver_vehicles_backfill, lake, pulls_dir, monkeypatch) <= 1 + 2 + 10
+    # One listing, a search and a count before and after the stop, and a merge for each pull.
+    assert feed_passes(pulls.silver_vehicles_backfill, lake, pulls_dir, monkeypatch) <= 1 + 4 + 5
 
 
 def test_a_backlog_of_several_batches_is_merged_whole(spark, lake, pulls_dir, monkeypatch):
@@ -121,3 +124,51 @@ def test_a_rekeyed_table_takes_the_keyless_rows_of_many_pulls_once(spark, lake,
     assert pulls.merge_pending_pulls(table, read_table(spark, pulls_dir, "vehicle_feed"), 2) == 2
     keyless = table.read().where("`codigo-fabricante` IS NULL")
     assert_rows(keyless.select("complemento"), [("GL",), ("",)])
+
+
+def test_keeping_a_version_per_pull_counts_clusters_once(lake, pulls_dir, versions, monkeypatch):
+    # One listing, one count, and a merge for each pull.
+    assert feed_passes(pulls.silver_vehicles_as_of, lake, pulls_dir, monkeypatch) <= 1 + 1 + 5
+    # A merge reads a version's keyed and its keyless rows. The third version is also returned.
+    assert [versions[number].passes for number in range(1, 6)] == [2, 2, 3, 2, 0]
+
+
+LONG_NAME = "Grand New Sport Wagon Turbo"
+
+
+def test_a_vehicle_that_grows_common_over_the_pulls_is_spread_in_one_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "CELL_ROWS", 30)
+    rows = [(f"K{n}", "Alfa", "A", LONG_NAME, 2000, "GL", at(6, 1 + n % 8)) for n in range(200)]
+    records = frame(spark, rows, SCHEMAS["vehicle_store"])
+    crowding = find_crowding(None, records, list(pulls.pull_sizes(records)))
+    changes = vehicle_changes(None, records, crowding=crowding)
+    assert plan_of(changes).count("Exchange") == 1
+    assert largest_share(changes) < 0.5
+
+
+@pytest.mark.parametrize(("stored", "hot"), [(0, 0), (20, 1)])
+def test_a_key_is_hot_by_its_copies_in_one_merge(spark, monkeypatch, stored, hot):
+    monkeypatch.setattr(partitioning, "CELL_ROWS", 30)
+    rows = [("K1", "Alfa", "A", "B", 2000, "GL", at(6, 1 + n % 5)) for n in range(100)]
+    trims, records = (frame(spark, r, SCHEMAS["vehicle_store"]) for r in (rows[:stored], rows))
+    crowding = find_crowding(trims, records, list(pulls.pull_sizes(records)))
+    assert len(crowding.census.crowded) == hot
+
+
+@pytest.mark.parametrize("job", [pulls.silver_vehicles_as_of, pulls.silver_vehicles_backfill])
+def test_pulls_with_common_vehicles_hot_keys_and_nulls_merge_whole(
+    spark, lake, tmp_path, monkeypatch, job
+):
+    monkeypatch.setattr(partitioning, "CELL_ROWS", 30)
+    pick = random.Random(5).choice
+    cuts = [(2012, "GL"), (20, "12GL"), (2, "012GL|GT"), (2012, "1.6|"), (0, ""), (None, "GL")]
+
+    def rows(*times):
+        codes, models = ["1", "2", "3", None], ["B", LONG_NAME, LONG_NAME]
+        fitments = [(pick(codes), pick(models), pick(cuts)) for _ in range(60)]
+        fitments += [("ANY", LONG_NAME, (2012, "GL|LX")), ("ANY", "B", cuts[0])] * 40
+        return [(c, pick(["Alfa", "Beta", None]), "A", m, *cut, *times) for c, m, cut in fitments]
+
+    feed = [row for day in (3, 10) for row in rows(at(6, day), at(6, day))]
+    data_dir = write_tables(tmp_path, {"vehicle_feed": feed, "vehicle_store": rows(at(5, 1))})
+    assert_matches_sql(job(spark, data_dir, lake), specification(job), data_dir)
