silver_vehicles_as_of: count new pulls in one scan of the feed

Symptom: The whole feed was scanned twice before the first pull was merged.
Evidence: In the event log one scan sums each pull's trims and the next counts the same trims by bucket to find crowded keys, 4,732,820 rows each.
Fix: Count the new pulls once by pull and bucket, and take both sizes and crowding from that small table. Pulls that are already merged still get only the cheap count that reveals late rows.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1714 -> 1680 s, shuffle 3.05 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 1.20 GB, longest task 9 -> 17 s, peak JVM execution memory of a task 109 -> 75 MB; at 6 GB of input CPU 8071 -> 6961 s, shuffle 18.45 -> 19.04 GB, spill 9.71 -> 10.45 GB, read 19.57 -> 6.94 GB, longest task 47 -> 33 s, peak JVM execution memory of a task 1174 -> 1309 MB; with hot keys, at 1 GB of input CPU 2185 -> 1464 s, shuffle 3.77 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 5.16 -> 1.30 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 109 -> 75 MB.

@@ -5,10 +5,11 @@ Its time passes through Python as microseconds, which no time zone can shift.
 """
 
 import math
+from contextlib import closing, nullcontext
 from datetime import UTC, datetime, timedelta
 from itertools import batched
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gearlake.columns import LOAD_TIME
@@ -16,12 +17,14 @@ from gearlake.functions.times import EPOCH, instant, newest_load
 from gearlake.operators.merge import surviving_rows
 from gearlake.plans.vehicles import (
     SAFE_ID,
+    Crowding,
     find_crowding,
     is_keyless,
     keyless_records,
     mirror_vehicles,
     store_vehicles,
     stored_vehicles,
+    trim_counts,
     vehicle_changes,
     with_id,
 )
@@ -44,10 +47,43 @@ def latest_pull(feed: DataFrame) -> DataFrame:
     return feed.where(F.col(LOAD_TIME) == instant(newest_load(feed)))
 
 
-def pull_sizes(feed: DataFrame) -> dict[int, int]:
-    """The number of trims that each pull lists."""
-    pieces = F.zeroifnull(F.sum(F.regexp_count("complemento", F.lit("[|]")) + 1))
-    return dict(feed.groupBy(F.unix_micros(LOAD_TIME)).agg(pieces).dropna().collect())
+def _during(pulls: list[int]) -> Column:
+    return F.col(LOAD_TIME).between(instant(min(pulls)), instant(max(pulls)))
+
+
+def pull_sizes(feed: DataFrame, counted: DataFrame | None = None) -> dict[int, int]:
+    """The number of trims that each pull lists, in ``feed`` and in any :func:`trim_counts`."""
+    rows = feed.select(LOAD_TIME, (F.regexp_count("complemento", F.lit("[|]")) + 1).alias("trims"))
+    if counted is not None:
+        rows = rows.union(counted.select(LOAD_TIME, "key"))
+    pieces = F.zeroifnull(F.sum("trims"))
+    return dict(rows.groupBy(F.unix_micros(LOAD_TIME)).agg(pieces).dropna().collect())
+
+
+class Backlog:
+    """The ``sizes`` of a feed's pulls, and what their merges into a table can share.
+
+    Pulls after the table's last one are sure to be merged, so a single scan counts them for both
+    their sizes and their crowding. The others need only their sizes, unless rows have arrived late.
+    """
+
+    def __init__(self, table: Table, feed: DataFrame):
+        merged = [version.note["pull"] for version in _lineage(table) if "pull" in version.note]
+        self._feed, self._last = feed, max(merged, default=-math.inf)
+        is_new = F.col(LOAD_TIME) > instant(self._last) if merged else F.lit(True)
+        self._counted = materialize(trim_counts(feed.where(is_new)))
+        # A pull of any size has just a row for each bucket, which is not worth a shuffle.
+        self.sizes = pull_sizes(feed.where(~is_new), self._counted.coalesce(1))
+
+    def crowding(self, stored: DataFrame | None, pulls: list[int]) -> Crowding:
+        """What :func:`find_crowding` gives for consecutive ``pulls``."""
+        during = _during(pulls)
+        counted = self._counted.where(during).coalesce(1) if pulls[0] > self._last else None
+        return find_crowding(stored, self._feed.where(during), pulls, counted)
+
+    def close(self) -> None:
+        """Free what was stored for the merges."""
+        release(self._counted)
 
 
 def merge_pending_pulls(
@@ -55,35 +91,41 @@ def merge_pending_pulls(
     feed: DataFrame,
     max_pulls: int | None = None,
     insert_keyless: bool = True,
-    listed: dict[int, int] | None = None,
+    backlog: Backlog | None = None,
 ) -> int:
     """Merge the pulls that the table lacks, oldest first; return how many there were.
 
     Each pull becomes one version of the table, and its time and counts commit with its rows. So a
     run may stop anywhere, or after ``max_pulls``, and the next one carries on. If rows have arrived
     late for a merged pull, that pull and all later ones are merged again, starting from the version
-    before them. Several calls on the same feed can share its :func:`pull_sizes` as ``listed``.
+    before them. Several calls on the same table and feed can share a ``backlog``.
     """
-    listed = pull_sizes(feed) if listed is None else listed
-    base, pending = _resumption(_lineage(table), listed)
-    for batch in batched(pending[:max_pulls], BATCH_PULLS):
-        _merge_batch(table, base, feed, {pull: listed[pull] for pull in batch}, insert_keyless)
-        base = table.latest()
+    with nullcontext(backlog) if backlog else closing(Backlog(table, feed)) as shared:
+        base, pending = _resumption(_lineage(table), shared.sizes)
+        for batch in batched(pending[:max_pulls], BATCH_PULLS):
+            _merge_batch(table, base, feed, shared, list(batch), insert_keyless)
+            base = table.latest()
     return len(pending[:max_pulls])
 
 
 def _merge_batch(
-    table: Table, base: Version | None, feed: DataFrame, sizes: dict[int, int], insert_keyless: bool
+    table: Table,
+    base: Version | None,
+    feed: DataFrame,
+    backlog: Backlog,
+    pulls: list[int],
+    insert_keyless: bool,
 ) -> None:
-    """Commit a version for each of the consecutive pulls in ``sizes``, starting from ``base``."""
+    """Commit a version for each of the consecutive ``pulls``, starting from ``base``."""
     stored = load(table, base) if base else None
-    records = feed.where(F.col(LOAD_TIME).between(instant(min(sizes)), instant(max(sizes))))
-    # A lone pull has nothing to share, and a rekeyed table is merged by a join alone.
-    sharing = len(sizes) > 1 and (stored is None or SAFE_ID not in stored.columns)
-    keyless = materialize(keyless_records(records)) if sharing and insert_keyless else records
-    crowding = find_crowding(stored, records, list(sizes)) if sharing else None
-    for pull, size in sizes.items():
-        in_pull = F.col(LOAD_TIME) == instant(pull)
+    records = feed.where(_during(pulls))
+    # A rekeyed table is merged by a join alone, and a lone pull has no search to share.
+    clustered = stored is None or SAFE_ID not in stored.columns
+    sharing = clustered and insert_keyless and len(pulls) > 1
+    keyless = materialize(keyless_records(records)) if sharing else records
+    crowding = backlog.crowding(stored, pulls) if clustered else None
+    for pull in pulls:
+        size, in_pull = backlog.sizes[pull], F.col(LOAD_TIME) == instant(pull)
         stored_rows = base.note.get("table_rows", math.inf) if base else 0
         changes = vehicle_changes(
             stored,
@@ -168,9 +210,9 @@ def silver_vehicles_backfill(
     """Merge all pulls in order, stopping and resuming once on the way; return counts per pull."""
     table = stored_vehicles(spark, data_dir, lake)
     feed = read_table(spark, data_dir, "vehicle_feed")
-    listed = pull_sizes(feed)
-    merge_pending_pulls(table, feed, max_pulls=stop_after, listed=listed)
-    merge_pending_pulls(table, feed, listed=listed)
+    with closing(Backlog(table, feed)) as backlog:
+        merge_pending_pulls(table, feed, max_pulls=stop_after, backlog=backlog)
+        merge_pending_pulls(table, feed, backlog=backlog)
     return merge_log(table)
 
 

@@ -138,29 +138,61 @@ def _side(rows: DataFrame, incoming: bool) -> DataFrame:
     return rows.where(~is_keyless()).select(*VALUE_COLUMNS, F.lit(incoming).alias(INCOMING))
 
 
-def find_crowding(trims: DataFrame | None, records: DataFrame, pulls: Sequence[int]) -> Crowding:
+def _bucketed(trims: DataFrame) -> DataFrame:
+    """Each trim as a 1 in the bucket of its key's ``ending`` and a 1 in that of its ``key``."""
+    parts = {"ending": _key_ending(), "key": _key_after_opening()}
+    buckets = {kind: F.when(~is_keyless(), bucket_of(part)) for kind, part in parts.items()}
+    return (
+        trims.withColumns(buckets | {"one": F.isnotnull("complemento").cast("long")})
+        .unpivot([LOAD_TIME, "one"], list(parts), "kind", "bucket")
+        .withColumns({kind: F.expr(f"if(kind = '{kind}', one, 0)") for kind in parts})
+        .select(LOAD_TIME, "bucket", *parts)
+    )
+
+
+def trim_counts(records: DataFrame) -> DataFrame:
+    """Per pull and ``bucket``, the number of trims whose ``ending`` and whose ``key`` is in it.
+
+    Trims without an id count in a null bucket. A pull that lists no trims still has a row.
+    """
+    rows = _bucketed(split_rows(records, "complemento", "|", position="position"))
+    return rows.groupBy(LOAD_TIME, "bucket").sum("ending", "key").toDF(*rows.columns)
+
+
+def find_crowding(
+    trims: DataFrame | None,
+    records: DataFrame,
+    pulls: Sequence[int],
+    counted: DataFrame | None = None,
+) -> Crowding:
     """Count once for merging the ``pulls`` in ``records``, in turn, into any stored ``trims``.
 
     Every pull may bring new keys with the same ending, so endings are counted over all pulls. The
     copies of a key leave just one row in the table, so for hot keys the fullest pull counts.
+
+    Passing their :func:`trim_counts` as ``counted`` saves the scan of ``records``.
     """
-    rows = split_trims(_side(records, incoming=True))
+
+    def keys_where(wanted: Column) -> Column:
+        return F.sum(F.when(wanted, F.col("key")).otherwise(0))
+
+    rows = (trim_counts(records) if counted is None else counted).withColumn(INCOMING, F.lit(True))
     if trims is not None:
-        rows = rows.union(_side(trims, incoming=False))
+        rows = rows.union(_bucketed(trims).withColumn(INCOMING, F.lit(False)))
     incoming = F.col(INCOMING)
-    per_pull = [F.count_if(incoming & (F.col(LOAD_TIME) == instant(pull))) for pull in pulls]
-    at_once = F.count_if(~incoming) + F.greatest(F.lit(0), *per_pull)
+    per_pull = [keys_where(incoming & (F.col(LOAD_TIME) == instant(pull))) for pull in pulls]
+    at_once = keys_where(~incoming) + F.greatest(F.lit(0), *per_pull)
     counts = (
-        rows.withColumns({"end": bucket_of(_key_ending()), "key": bucket_of(_key_after_opening())})
-        .unpivot([INCOMING, LOAD_TIME], ["end", "key"], "kind", "bucket")
-        .groupBy("kind", "bucket")
-        .agg(F.count("*").alias("overall"), at_once.alias("at_once"))
+        rows.dropna(subset=["bucket"])
+        .groupBy("bucket")
+        .agg(F.sum("ending").alias("overall"), at_once.alias("at_once"))
         .collect()
     )
-    endings = Counter({row.bucket: row.overall for row in counts if row.kind == "end"})
-    keys = Counter({row.bucket: row.at_once for row in counts if row.kind == "key"})
-    common = crowded_buckets(rows, keys.total(), endings)
-    hot = crowded_buckets(rows, keys.total(), keys) if common else []
+    endings = Counter({row.bucket: row.overall for row in counts})
+    keys = Counter({row.bucket: row.at_once for row in counts})
+    shuffled = _side(records, incoming=True)
+    common = crowded_buckets(shuffled, keys.total(), endings)
+    hot = crowded_buckets(shuffled, keys.total(), keys) if common else []
     return Crowding(common, Census(endings.total(), hot))
 
 

@@ -4,6 +4,7 @@ All rows here are made up for the tests.
 """
 
 import random
+from contextlib import closing
 
 import pytest
 
@@ -13,7 +14,7 @@ from gearlake.plans.gold import catalog_rows, signed
 from gearlake.plans.vehicles import find_crowding, rekey_vehicles, stored_vehicles, vehicle_changes
 from gearlake.plans.warehouse import publish, silver_rows
 from gearlake.sources.lake import Table
-from gearlake.sources.layers import WAREHOUSE
+from gearlake.sources.layers import SILVER_VEHICLES, WAREHOUSE
 from gearlake.sources.tables import SCHEMAS, read_catalog, read_table
 from gearlake.specs import specification
 from tests.awkward import at, write_tables
@@ -109,8 +110,8 @@ def feed_passes(job, lake, data_dir, monkeypatch):
 def test_a_backfill_does_not_search_the_feed_for_each_pulls_keyless_rows(
     lake, pulls_dir, monkeypatch
 ):
-    # One listing, a search and a count before and after the stop, and a merge for each pull.
-    assert feed_passes(pulls.silver_vehicles_backfill, lake, pulls_dir, monkeypatch) <= 1 + 4 + 5
+    # One count, a search before and after the stop, and a merge for each pull.
+    assert feed_passes(pulls.silver_vehicles_backfill, lake, pulls_dir, monkeypatch) <= 1 + 2 + 5
 
 
 def test_a_backlog_of_several_batches_is_merged_whole(spark, lake, pulls_dir, monkeypatch):
@@ -127,12 +128,24 @@ def test_a_rekeyed_table_takes_the_keyless_rows_of_many_pulls_once(spark, lake,
 
 
 def test_keeping_a_version_per_pull_counts_clusters_once(lake, pulls_dir, versions, monkeypatch):
-    # One listing, one count, and a merge for each pull.
-    assert feed_passes(pulls.silver_vehicles_as_of, lake, pulls_dir, monkeypatch) <= 1 + 1 + 5
+    # One count for sizes and clusters alike, and a merge for each pull.
+    assert feed_passes(pulls.silver_vehicles_as_of, lake, pulls_dir, monkeypatch) <= 1 + 5
     # A merge reads a version's keyed and its keyless rows. The third version is also returned.
     assert [versions[number].passes for number in range(1, 6)] == [2, 2, 3, 2, 0]
 
 
+@pytest.mark.parametrize("merged", [0, 1])
+def test_pull_sizes_hold_keyless_repeated_empty_and_missing_trims(spark, lake, merged):
+    lists = [("K1", "GL||", 3), (None, "GL|GL", 3), ("K1", None, 10), (None, "", 17)]
+    rows = [(code, None, "A", "B", 2000, trims, at(6, day)) for code, trims, day in lists] * 2
+    feed = frame(spark, [*rows, ("K1", None, "A", "B", 2000, "GL", None)], SCHEMAS["vehicle_store"])
+    table = lake.table(SILVER_VEHICLES)
+    pulls.merge_pending_pulls(table, feed, merged)
+    with closing(pulls.Backlog(table, feed)) as backlog:
+        assert backlog.sizes == pulls.pull_sizes(feed)
+        assert [size for _, size in sorted(backlog.sizes.items())] == [10, 0, 2]
+
+
 LONG_NAME = "Grand New Sport Wagon Turbo"
 
 
