silver_vehicles_backfill: prepare a batch once, even across a stop

Symptom: Resuming after a stop counted the whole silver table again and searched the feed for keyless records again.
Evidence: In the event log the resumed half reads 2,768,693 stored rows and 2,982,820 feed rows before its first merge, because the stop also ended the batch.
Fix: Calls that share a backlog now share its prepared batch of up to eight pulls. What is pending still comes from the committed versions, and a new process prepares its own batch.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2667 -> 1764 s, shuffle 3.73 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 1.96 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 117 -> 109 MB; at 6 GB of input CPU 11010 -> 9297 s, shuffle 22.60 -> 23.07 GB, spill 10.49 -> 9.60 GB, read 30.35 -> 11.56 GB, longest task 48 -> 58 s, peak JVM execution memory of a task 1174 -> 1309 MB; with hot keys, at 1 GB of input CPU 2580 -> 2014 s, shuffle 4.97 -> 5.19 GB, spill 0.00 -> 0.00 GB, read 5.79 -> 2.19 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 117 -> 109 MB.

@@ -7,7 +7,6 @@ Its time passes through Python as microseconds, which no time zone can shift.
 import math
 from contextlib import closing, nullcontext
 from datetime import UTC, datetime, timedelta
-from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -47,10 +46,6 @@ def latest_pull(feed: DataFrame) -> DataFrame:
     return feed.where(F.col(LOAD_TIME) == instant(newest_load(feed)))
 
 
-def _during(pulls: list[int]) -> Column:
-    return F.col(LOAD_TIME).between(instant(min(pulls)), instant(max(pulls)))
-
-
 def pull_sizes(feed: DataFrame, counted: DataFrame | None = None) -> dict[int, int]:
     """The number of trims that each pull lists, in ``feed`` and in any :func:`trim_counts`."""
     rows = feed.select(LOAD_TIME, (F.regexp_count("complemento", F.lit("[|]")) + 1).alias("trims"))
@@ -65,6 +60,8 @@ class Backlog:
 
     Pulls after the table's last one are sure to be merged, so a single scan counts them for both
     their sizes and their crowding. The others need only their sizes, unless rows have arrived late.
+
+    The ``keyless`` records and the ``crowding`` are those of the ``batch`` that was prepared last.
     """
 
     def __init__(self, table: Table, feed: DataFrame):
@@ -74,16 +71,27 @@ class Backlog:
         self._counted = materialize(trim_counts(feed.where(is_new)))
         # A pull of any size has just a row for each bucket, which is not worth a shuffle.
         self.sizes = pull_sizes(feed.where(~is_new), self._counted.coalesce(1))
-
-    def crowding(self, stored: DataFrame | None, pulls: list[int]) -> Crowding:
-        """What :func:`find_crowding` gives for consecutive ``pulls``."""
-        during = _during(pulls)
-        counted = self._counted.where(during).coalesce(1) if pulls[0] > self._last else None
-        return find_crowding(stored, self._feed.where(during), pulls, counted)
+        self.batch: list[int] = []
+        self.keyless = keyless_records(feed)
+        self.crowding: Crowding | None = None
+
+    def prepare(self, batch: list[int], stored: DataFrame | None, insert_keyless: bool) -> None:
+        """Do the scans for merging a ``batch`` of consecutive pulls into the ``stored`` rows."""
+        release(self.keyless)
+        during = F.col(LOAD_TIME).between(instant(batch[0]), instant(batch[-1]))
+        records = self._feed.where(during)
+        self.batch, self.keyless, self.crowding = batch, keyless_records(records), None
+        # A rekeyed table is merged by a join alone, and a lone pull has no search to share.
+        if stored is not None and SAFE_ID in stored.columns:
+            return
+        if insert_keyless and len(batch) > 1:
+            self.keyless = materialize(self.keyless)
+        counted = self._counted.where(during).coalesce(1) if batch[0] > self._last else None
+        self.crowding = find_crowding(stored, records, batch, counted)
 
     def close(self) -> None:
         """Free what was stored for the merges."""
-        release(self._counted)
+        release(self._counted, self.keyless)
 
 
 def merge_pending_pulls(
@@ -98,47 +106,32 @@ def merge_pending_pulls(
     Each pull becomes one version of the table, and its time and counts commit with its rows. So a
     run may stop anywhere, or after ``max_pulls``, and the next one carries on. If rows have arrived
     late for a merged pull, that pull and all later ones are merged again, starting from the version
-    before them. Several calls on the same table and feed can share a ``backlog``.
+    before them.
+
+    Several calls on the same table and feed can share the scans of a ``backlog``, whose batches
+    then reach past ``max_pulls``. What is pending is always read from the table's versions.
     """
     with nullcontext(backlog) if backlog else closing(Backlog(table, feed)) as shared:
         base, pending = _resumption(_lineage(table), shared.sizes)
-        for batch in batched(pending[:max_pulls], BATCH_PULLS):
-            _merge_batch(table, base, feed, shared, list(batch), insert_keyless)
+        due = pending[:max_pulls]
+        ahead = pending if backlog else due
+        for place, pull in enumerate(due):
+            stored = load(table, base) if base else None
+            if pull not in shared.batch:
+                shared.prepare(ahead[place : place + BATCH_PULLS], stored, insert_keyless)
+            size, in_pull = shared.sizes[pull], F.col(LOAD_TIME) == instant(pull)
+            stored_rows = base.note.get("table_rows", math.inf) if base else 0
+            changes = vehicle_changes(
+                stored,
+                feed.where(in_pull),
+                insert_keyless,
+                keyless=shared.keyless.where(in_pull),
+                crowding=shared.crowding.at_most(stored_rows + size) if shared.crowding else None,
+            )
+            note = {"pull": pull, "source_rows": size, "base": base.number if base else 0}
+            _commit_pull(table, changes, note)
             base = table.latest()
-    return len(pending[:max_pulls])
-
-
-def _merge_batch(
-    table: Table,
-    base: Version | None,
-    feed: DataFrame,
-    backlog: Backlog,
-    pulls: list[int],
-    insert_keyless: bool,
-) -> None:
-    """Commit a version for each of the consecutive ``pulls``, starting from ``base``."""
-    stored = load(table, base) if base else None
-    records = feed.where(_during(pulls))
-    # A rekeyed table is merged by a join alone, and a lone pull has no search to share.
-    clustered = stored is None or SAFE_ID not in stored.columns
-    sharing = clustered and insert_keyless and len(pulls) > 1
-    keyless = materialize(keyless_records(records)) if sharing else records
-    crowding = backlog.crowding(stored, pulls) if clustered else None
-    for pull in pulls:
-        size, in_pull = backlog.sizes[pull], F.col(LOAD_TIME) == instant(pull)
-        stored_rows = base.note.get("table_rows", math.inf) if base else 0
-        changes = vehicle_changes(
-            stored,
-            feed.where(in_pull),
-            insert_keyless,
-            keyless=keyless.where(in_pull),
-            crowding=crowding.at_most(stored_rows + size) if crowding else None,
-        )
-        note = {"pull": pull, "source_rows": size, "base": base.number if base else 0}
-        _commit_pull(table, changes, note)
-        base = table.latest()
-        stored = load(table, base)
-    release(keyless)
+    return len(due)
 
 
 def _lineage(table: Table) -> list[Version]:

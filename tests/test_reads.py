@@ -110,8 +110,25 @@ def feed_passes(job, lake, data_dir, monkeypatch):
 def test_a_backfill_does_not_search_the_feed_for_each_pulls_keyless_rows(
     lake, pulls_dir, monkeypatch
 ):
-    # One count, a search before and after the stop, and a merge for each pull.
-    assert feed_passes(pulls.silver_vehicles_backfill, lake, pulls_dir, monkeypatch) <= 1 + 2 + 5
+    # One count, one search, and a merge for each pull.
+    assert feed_passes(pulls.silver_vehicles_backfill, lake, pulls_dir, monkeypatch) <= 1 + 1 + 5
+
+
+def test_a_backfill_does_not_count_the_table_again_after_its_stop(spark, lake, pulls_dir, versions):
+    pulls.silver_vehicles_backfill(spark, pulls_dir, lake)
+    # A merge reads a version's keyed and its keyless rows. Only the first version is also counted.
+    assert [versions[number].passes for number in range(1, 6)] == [3, 2, 2, 2, 2]
+
+
+@pytest.mark.parametrize("restarted", [False, True])
+def test_a_backfill_may_stop_within_a_batch(spark, lake, pulls_dir, monkeypatch, restarted):
+    monkeypatch.setattr(pulls, "BATCH_PULLS", 3)
+    if restarted:
+        feed = read_table(spark, pulls_dir, "vehicle_feed")
+        pulls.merge_pending_pulls(stored_vehicles(spark, pulls_dir, lake), feed, max_pulls=1)
+    job = pulls.silver_vehicles_backfill
+    assert_matches_sql(job(spark, pulls_dir, lake), specification(job), pulls_dir)
+    assert lake.table(SILVER_VEHICLES).latest().number == 1 + 5
 
 
 def test_a_backlog_of_several_batches_is_merged_whole(spark, lake, pulls_dir, monkeypatch):
