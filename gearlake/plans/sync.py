@@ -16,7 +16,13 @@ from gearlake.columns import CODE, FITMENT_KEY, LOAD_TIME, PRODUCT_KEY, VEHICLE_
 from gearlake.functions.keys import restored_key, shortened_key
 from gearlake.operators.differences import apply_differences, checksum, row_differences
 from gearlake.operators.headers import load_time, underscore_headers
-from gearlake.operators.joins import broadcast_cached, lookup_join, null_safe_join
+from gearlake.operators.joins import (
+    MAX_BROADCAST_BYTES,
+    broadcast_cached,
+    lookup_join,
+    null_safe_join,
+    row_bytes,
+)
 from gearlake.plans import gold
 from gearlake.plans.gold import AUTHOR, ORIGINAL_CODE, SELLER_CODE, catalog_rows, signed
 from gearlake.plans.links import fits
@@ -88,23 +94,31 @@ def _materialize_vehicles(vehicles: DataFrame) -> DataFrame:
     return saved.withColumn("id", restored_key("id", FITMENT_KEY))
 
 
-def _differences(published: DataFrame, inputs: Sequence[DataFrame], codes: DataFrame) -> DataFrame:
-    """How some seller codes' pairings differ. If they are few, nothing else is shuffled.
+def _rejoin(
+    published: DataFrame, inputs: Sequence[DataFrame], codes: DataFrame, few: bool
+) -> tuple[DataFrame, DataFrame]:
+    """How some seller codes' pairings differ, and the ``published`` rows with that applied.
 
-    The ``published`` rows and the result have shortened ids. The joins and the comparison count
-    their input before they run, so the codes' rows are first picked out of each table, in one scan.
+    The joins and the comparison count their input before they run, so the codes' rows are first
+    picked out of each table, in one scan. If the codes are ``few`` enough to broadcast, all other
+    rows are copied as they are: neither hashed, compared nor shuffled.
     """
-    (products, aliases, vehicles), codes = inputs, broadcast_cached(codes)
+    products, aliases, vehicles = inputs
+    codes, shortened = codes.hint("broadcast" if few else "merge"), gold.shorten_ids(published)
 
-    def of_codes(rows: DataFrame, seller_code: str) -> DataFrame:
-        return null_safe_join(rows, codes.toDF(seller_code), [seller_code], "left_semi")
+    def of_codes(rows: DataFrame, seller_code: str, how: str = "left_semi") -> DataFrame:
+        return null_safe_join(rows, codes.toDF(seller_code), [seller_code], how)
 
     products, links, found = materialize_all(
-        of_codes(products, "codigo"), of_codes(aliases, "alias"), of_codes(published, SELLER_CODE)
+        of_codes(products, "codigo"), of_codes(aliases, "alias"), of_codes(shortened, SELLER_CODE)
     )
     fitted = _materialize_vehicles(vehicles.join(broadcast_cached(fits(links)), CODE, "left_semi"))
     wanted = gold.shorten_ids(catalog_rows(products, links, fitted))
-    return row_differences(found, wanted, _LINK)
+    differences = materialize(row_differences(found, wanted, _LINK))
+    applied = gold.restore_ids(apply_differences(found if few else shortened, differences, _LINK))
+    if few:
+        applied = of_codes(published, SELLER_CODE, "left_anti").union(applied)
+    return gold.restore_ids(differences), applied
 
 
 def sync_warehouse(
@@ -134,20 +148,18 @@ def sync_warehouse(
         return {"rows": rows}
 
     wanted = seller_digests(*inputs) if digests is None else digests
-    codes, count = materialize_summing(touched_sellers(published, wanted), F.lit(1))
+    codes, size = materialize_summing(touched_sellers(published, wanted), row_bytes())
     columns = gold.catalog_schema(products, aliases, vehicles).names
-    if not count and stored.drop(AUTHOR, LOAD_TIME).columns == columns:
+    if not size and stored.drop(AUTHOR, LOAD_TIME).columns == columns:
         if verify:
             check(stored)
         return published.limit(0).selectExpr("*", "0L AS delta")
 
-    shortened = gold.shorten_ids(published)
-    differences = materialize(_differences(shortened, inputs, codes))
-    applied = gold.restore_ids(apply_differences(shortened, differences, _LINK))
+    differences, applied = _rejoin(published, inputs, codes, few=size <= MAX_BROADCAST_BYTES)
     synced = applied.withColumn(_BUILT_AT, load_time())
     (author,) = stored.select(AUTHOR).first() or [gold.DEFAULT_AUTHOR]
     table.write(underscore_headers(signed(synced.select(*columns), author)), check)
-    return gold.restore_ids(differences).drop("copies")
+    return differences.drop("copies")
 
 
 def warehouse_incremental_sync(

@@ -8,9 +8,9 @@ from contextlib import closing
 
 import pytest
 
-from gearlake.operators import partitioning
+from gearlake.operators import differences, partitioning
 from gearlake.plans import pulls, sync
-from gearlake.plans.gold import catalog_rows, signed
+from gearlake.plans.gold import SELLER_CODE, catalog_rows, signed
 from gearlake.plans.vehicles import find_crowding, rekey_vehicles, stored_vehicles, vehicle_changes
 from gearlake.plans.warehouse import publish, silver_rows
 from gearlake.sources.lake import Table
@@ -87,6 +87,35 @@ def test_a_sync_keeps_null_codes_repeated_rows_and_unusual_ids(spark, lake, awkw
     assert table.latest().note == {"rows": rebuilt.count()}
 
 
+def small_silver(spark, links):
+    """Silver rows with null seller codes, a repeated product and a repeated vehicle."""
+    products = [("a", "s1"), ("a", "s1"), ("b", "s2"), ("c", "s3"), ("d", None), (None, None)]
+    vehicles = [("K1", "A", None), ("K1", "A", None), ("K2", None, "B"), (None, "A", "B")]
+    return (
+        frame(spark, products, "nome_sku string, codigo string"),
+        frame(spark, links, "codigo_fabricante string, alias string"),
+        frame(spark, vehicles, "codigo_fabricante string, marca string, modelo string"),
+    )
+
+
+@pytest.mark.parametrize(("limit", "passes"), [(2**20, 3), (0, 4)])
+def test_a_sync_that_removes_many_rows_only_copies_those_of_other_sellers(
+    spark, lake, versions, monkeypatch, limit, passes
+):
+    monkeypatch.setattr(differences, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(sync, "MAX_BROADCAST_BYTES", limit, raising=False)
+    old = small_silver(spark, [("K1", "s1"), ("K1", "s2"), ("K1", "s2")])
+    new = small_silver(spark, [("K1", "s1"), ("K1", "s2"), ("K2", "s3")])
+    table = publish(lake, signed(catalog_rows(*old)), files=1)
+    before = versions[1].passes
+    changes = sync.sync_warehouse(lake, *new, verify=True)
+    # The digests, the touched rows and the copy. Codes too many to broadcast add a count.
+    assert versions[1].passes - before == passes
+    assert_rows(changes.select(SELLER_CODE, "delta"), [("s2", -2), ("s3", -1), ("s3", 1)])
+    rebuilt = catalog_rows(*new)
+    assert_rows(table.read().select(*rebuilt.columns), rows_of(rebuilt))
+
+
 @pytest.fixture
 def pulls_dir(tmp_path):
     """Five pulls with repeated, keyless, empty and missing trims, and a stored table."""
